@@ -1,0 +1,41 @@
+"""Tables laid out by a key, so that joins and aggregations on it need no shuffle."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tillworks.sources.destination import Draft, StoredTable, Version
+
+
+def write_bucketed(draft: Draft, name: str, rows: DataFrame, key: str, buckets: int) -> None:
+    """Replace a table with one that is bucketed and sorted by `key`.
+
+    Rebalancing gives a bucket one file as a rule, and spreads a hot key's bucket over many writers.
+    """
+    folder = draft.new_folder(name)
+    catalog_name = f"{name}_by_{key}_{uuid.uuid4().hex}"
+    writer = rows.hint("rebalance", buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(catalog_name, path=draft.home.path(folder))
+    layout = {"catalog_name": catalog_name, "key": key, "buckets": buckets}
+    draft.stored[name] = StoredTable(rows.schema.json(), {folder: 1}, layout=layout)
+
+
+def read_bucketed(version: Version, name: str) -> DataFrame:
+    """Read a table with its layout known to Spark. `version[name]` reads the same rows as plain files.
+
+    Spark keeps layouts in its catalog, so the table is declared there first if this session lacks it.
+    """
+    layout = version.stored[name].layout
+    if not layout:
+        raise ValueError(f"Table {name!r} is not bucketed")
+    catalog_name, key, buckets = layout["catalog_name"], layout["key"], layout["buckets"]
+    spark = version.home.spark
+    if not spark.catalog.tableExists(catalog_name):
+        spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {catalog_name} ({version[name].schema.toDDL()}) USING parquet
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :location
+            """,
+            {"location": version.paths(name)[0]},
+        )
+    return spark.table(catalog_name)
