@@ -1,7 +1,8 @@
 """Views of the raw tables that many jobs share.
 
 Purchases and lines may be delivered more than once. Purchases with the same id are copies; lines
-are copies only if they agree in all five columns.
+are copies only if they agree in all five columns. The lines are by far the largest table, and each
+view here shuffles them once.
 """
 
 from collections.abc import Mapping
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, present
 from tillworks.model.schemas import FILLED, PRODUCT_KEY
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 
 Tables = Mapping[str, DataFrame]
@@ -21,46 +23,59 @@ def line_amount() -> Column:
     return F.col("quantity_kg") * F.col("unit_price")
 
 
+def priced_lines(tables: Tables) -> DataFrame:
+    """The lines that have both a quantity and a price, copies included."""
+    return tables["purchase_lines"].where(present("quantity_kg", "unit_price"))
+
+
 def once_per_purchase(purchases: DataFrame, *columns: ColumnLike) -> DataFrame:
     """One row per purchase_id, with the given columns."""
     return purchases.select("purchase_id", *columns).dropDuplicates(["purchase_id"])
 
 
-def lines_of(lines: DataFrame, purchases: DataFrame, *columns: ColumnLike) -> DataFrame:
+def lines_of(lines: DataFrame, purchases: DataFrame, *columns: str, like: DataFrame | None = None) -> Colocated:
     """The distinct lines of these purchases, with the given columns of the purchase.
 
-    Copies are dropped after the join, so lines of other purchases are shuffled at most once.
+    If `lines` is the result of a join, pass their table as `like`.
     """
-    return lookup(lines, once_per_purchase(purchases, *columns), ["purchase_id"], "inner").distinct()
+    return Colocated.by(lines, ["purchase_id"], like).join(once_per_purchase(purchases, *columns)).distinct()
 
 
-def priced_lines(tables: Tables) -> DataFrame:
-    """The lines that have both a quantity and a price, copies included."""
-    return tables["purchase_lines"].where(present("quantity_kg", "unit_price"))
+def tickets(lines: DataFrame, purchases: DataFrame, *columns: str) -> DataFrame:
+    """Each of these purchases that has lines, with the given columns and the lines' worth as `ticket`."""
+    totals = Colocated.by(lines, ["purchase_id"]).distinct().aggregate(F.sum(line_amount()).alias("ticket"))
+    return totals.join(once_per_purchase(purchases, *columns)).rows()
 
 
-def purchases_with_store(tables: Tables, *columns: ColumnLike) -> DataFrame:
+def purchases_with_store(tables: Tables, *columns: str) -> DataFrame:
     """Each purchase of a known customer once: purchase_id, customer_id, the columns and store_id."""
-    purchases = once_per_purchase(tables["purchases"], "customer_id", *columns)
+    purchases = tables["purchases"].where(present("customer_id")).select("purchase_id", "customer_id", *columns)
     customers = tables["store_customers"].select("customer_id", "store_id")
-    return lookup(purchases, customers, ["customer_id"], "inner")
+    joined = Colocated.by(purchases, ["customer_id"]).distinct().join(customers)
+    return joined.rows().select(*purchases.columns, "store_id")
 
 
 def spend_per_customer(tables: Tables) -> DataFrame:
     """Per customer_id, known or not: `purchase_count` and `spend` of the purchases with priced lines."""
-    tickets = priced_lines(tables).distinct().groupBy("purchase_id").agg(F.sum(line_amount()).alias("ticket"))
-    purchases = once_per_purchase(tables["purchases"].where(present("customer_id")), "customer_id")
     return (
-        tickets.join(purchases, "purchase_id")
+        tickets(priced_lines(tables), tables["purchases"].where(present("customer_id")), "customer_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("purchase_count"), F.sum("ticket").alias("spend"))
     )
 
 
+def purchases_per_customer(tables: Tables) -> DataFrame:
+    """Per customer_id, known or not: its `purchase_count`."""
+    purchases = tables["purchases"].where(present("customer_id")).select("customer_id", "purchase_id")
+    by_customer = Colocated.by(purchases, ["customer_id"])
+    return by_customer.distinct().aggregate(F.count("*").alias("purchase_count")).rows()
+
+
 def kilos_per_product(tables: Tables) -> DataFrame:
     """`total_kg` of every store and product code that has a line with a quantity."""
-    lines = tables["purchase_lines"].where(present("product_code", "quantity_kg")).distinct()
-    return lines.groupBy(*PRODUCT_KEY).agg(F.sum("quantity_kg").alias("total_kg"))
+    lines = tables["purchase_lines"].where(present("product_code", "quantity_kg"))
+    by_product = Colocated.by(lines, PRODUCT_KEY, like=tables["purchase_lines"])
+    return by_product.distinct().aggregate(F.sum("quantity_kg").alias("total_kg")).rows()
 
 
 def filled_listings(tables: Tables) -> DataFrame:

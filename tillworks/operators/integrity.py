@@ -1,17 +1,19 @@
 """Finding what breaks a constraint. An empty result means that the constraint holds."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import any_of, holds, names_where, present
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.ordered import OrderedGroups, running_count
 from tillworks.operators.rules import Check, ForeignKey, GroupCap, Required, Rule, Unique
+from tillworks.runtime.scratch import materialize
 
 FAILED_RULES = "failed_rules"
+_SHARERS = "_sharers"
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -61,16 +63,25 @@ def broken_row_rules(rows: DataFrame, rules: Sequence[Required | Check]) -> Data
     return rows.where(any_of(broken)).select("*", F.inline(F.array(*findings))).where(present("problem"))
 
 
-def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
+def with_failed_rules(
+    rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame], drop_copies: bool = False
+) -> DataFrame:
     """Add `failed_rules`: the names of the rules that each row breaks, empty for a valid row.
 
-    Foreign keys are judged against `parents`. A repeated key fails all the rows that share it.
+    Foreign keys are judged against `parents`. A repeated key fails all the rows that share it. With
+    `drop_copies`, exact copies are reduced to one before any rule is judged.
     """
+    different = rows.distinct() if drop_copies else rows
     broken: dict[str, Column] = {}
-    marked_keys: dict[tuple[str, ...], list[DataFrame]] = defaultdict(list)
+    marks: dict[tuple[str, ...], DataFrame] = {}
+    primary_key: tuple[str, ...] = ()
 
     def is_among(keys: DataFrame, rule: Unique | ForeignKey | GroupCap) -> Column:
-        marked_keys[rule.columns].append(keys.select(*rule.columns, F.lit(True).alias(f"_{rule.name}")))
+        marked = keys.select(*rule.columns, F.lit(True).alias(f"_{rule.name}"))
+        if rule.columns in marks:
+            # Rules on the same columns share one join with the table.
+            marked = marked.join(marks[rule.columns], list(rule.columns), "full")
+        marks[rule.columns] = marked
         return present(f"_{rule.name}")
 
     for rule in rules:
@@ -80,26 +91,25 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[s
             case ForeignKey():
                 has_parent = is_among(_parent_keys(parents[rule.parent], rule), rule)
                 broken[rule.name] = F.expr(rule.only_where) & present(*rule.columns) & ~has_parent
+            case Unique(primary=True):
+                primary_key = rule.columns
+                broken[f"{rule.name}_repeated"] = F.col(_SHARERS) > 1
+                broken[f"{rule.name}_key_incomplete"] = ~present(*rule.columns)
             case Unique():
-                repeated = is_among(oversized_groups(rows, rule.columns, 1), rule)
-                broken[f"{rule.name}_repeated"] = repeated
-                if rule.primary:
-                    broken[f"{rule.name}_key_incomplete"] = ~present(*rule.columns)
+                broken[f"{rule.name}_repeated"] = is_among(repeated_keys(different, rule), rule)
             case GroupCap(admit_by=()):
-                broken[rule.name] = is_among(oversized_groups(rows, rule.columns, rule.limit), rule)
+                broken[rule.name] = is_among(oversized_groups(different, rule.columns, rule.limit), rule)
 
-    judged = rows
-    for columns, key_sets in marked_keys.items():
-        # Rules on the same columns share one join, so the table moves once per distinct key.
-        marks = key_sets[0]
-        for more in key_sets[1:]:
-            marks = marks.join(more, list(columns), "full")
-        judged = lookup(judged, marks, columns)
+    judged = different
+    if primary_key:
+        judged = _by_primary_key(rows, primary_key, marks.pop(primary_key[:1], None), drop_copies)
+    for columns, marked in marks.items():
+        judged = lookup(judged, marked, columns)
 
     for cap in (rule for rule in rules if isinstance(rule, GroupCap) and rule.admit_by):
         applies = present(*cap.columns) & ~holds(any_of([F.lit(False), *broken.values()]))
         seats = {f"_{cap.name}": running_count(applies)}
-        judged = OrderedGroups(rows, cap.columns, cap.admit_by).running(judged, **seats)
+        judged = OrderedGroups(rows, cap.columns, cap.admit_by).running(materialize(judged), **seats)
         broken[cap.name] = applies & (F.col(f"_{cap.name}") > cap.limit)
 
     return judged.select(*rows.columns, names_where(broken).alias(FAILED_RULES))
@@ -111,8 +121,17 @@ def is_valid() -> Column:
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that break no rule."""
-    return with_failed_rules(rows, rules, parents).where(is_valid()).drop(FAILED_RULES)
+    """The distinct rows that break no rule."""
+    return with_failed_rules(rows, rules, parents, drop_copies=True).where(is_valid()).drop(FAILED_RULES)
+
+
+def _by_primary_key(
+    rows: DataFrame, key: Sequence[str], marks: DataFrame | None, drop_copies: bool
+) -> DataFrame:
+    """In one shuffle by the key's first column: drop copies, count each key's rows and join `marks`."""
+    together = Colocated.by(rows, key[:1])
+    counted = (together.distinct() if drop_copies else together).with_group_size(key, _SHARERS)
+    return (counted if marks is None else counted.join(marks, "left")).rows()
 
 
 def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
@@ -42,6 +42,14 @@ def mark_matches(rows: DataFrame, table: DataFrame, on: JoinKeys, flag: str) ->
     return lookup(rows, keys, on).withColumn(flag, present(flag))
 
 
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """A condition that `column` lies between its least and greatest value in `rows`, found at once.
+
+    Put on the other side of a join, it lets the scan skip the files that cannot match.
+    """
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillworks.functions.columns import ColumnLike, all_of, as_column
-from tillworks.runtime.session import shuffle_partitions
-
-MIN_SLICE_ROWS_SETTING = "spark.tillworks.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+from tillworks.runtime.session import hot_key_rows, shuffle_partitions
 
 # Bounds everything that is collected or broadcast: about this many cuts, and two summaries per cut.
 MAX_SLICES = 100_000
@@ -145,8 +142,7 @@ class OrderedGroups:
         spark = points.sparkSession
         total = points.count()
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(least_rows, math.ceil(total / slices))
+        slice_rows = max(hot_key_rows(spark), math.ceil(total / slices))
         if total <= slice_rows:
             return None
 

@@ -1,9 +1,11 @@
 """Which products and fillings are customers' favourites across the chain.
 
 A favourite is matched by its code alone, so a customer counts once for every product document with
-that code. The pairs are never formed: each product document is weighted by its code's customers.
+that code. The pairs are never formed: both sides are counted per code, and the counts multiplied.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,44 +18,44 @@ from tillworks.sources.tables import Source, open_tables
 
 def favorite_ranking(spark: SparkSession, data: Source) -> DataFrame:
     """Rank product names by how often they are favourites, with the first document's kind and code."""
-    totals = (
-        _favored_products(open_tables(spark, data))
-        .groupBy("product_name")
-        .agg(
-            F.min_by(F.struct("kind", "product_code"), "doc_id").alias("first"),
-            F.sum("fans").alias("pair_count"),
-        )
-    )
-    return with_dense_rank(totals.select("product_name", "first.*", "pair_count"), "pair_count")
+    tables = open_tables(spark, data)
+    totals = _pair_counts(tables, tables["product_docs"], ["product_name"], ["kind", "product_code"])
+    return with_dense_rank(totals, "pair_count")
 
 
 def filling_ranking(spark: SparkSession, data: Source) -> DataFrame:
     """Rank fillings by how often they are favourites, with the first document's ingredient names."""
-    totals = (
-        _favored_products(open_tables(spark, data))
+    tables = open_tables(spark, data)
+    fillings = (
+        tables["product_docs"]
         .where(F.col("kind") == FILLED)
-        .groupBy("filling.filling_name")
-        .agg(
-            F.min_by("filling.ingredients.ingredient_name", "doc_id").alias("ingredient_names"),
-            F.sum("fans").alias("pair_count"),
-        )
+        .selectExpr("*", "filling.filling_name", "filling.ingredients.ingredient_name AS ingredient_names")
     )
-    return with_dense_rank(totals, "pair_count")
+    return with_dense_rank(_pair_counts(tables, fillings, ["filling_name"], ["ingredient_names"]), "pair_count")
 
 
-def both_rankings(collections: Tables) -> DataFrame:
+def both_rankings(tables: Tables) -> DataFrame:
     """The two rankings from one pass: `pair_count` and `place` per `ranking` and `label`."""
-    totals = (
-        _favored_products(collections)
-        .selectExpr("kind", "fans", "product_name AS product", "filling.filling_name AS filling")
-        .unpivot(["kind", "fans"], ["product", "filling"], "ranking", "label")
+    labelled = (
+        tables["product_docs"]
+        .withColumns({"product": F.col("product_name"), "filling": F.col("filling.filling_name")})
+        .unpivot(["doc_id", "product_code", "kind"], ["product", "filling"], "ranking", "label")
         .where((F.col("ranking") == "product") | (F.col("kind") == FILLED))
-        .groupBy("ranking", "label")
-        .agg(F.sum("fans").alias("pair_count"))
     )
-    return with_dense_rank(totals, "pair_count", ["ranking"])
+    return with_dense_rank(_pair_counts(tables, labelled, ["ranking", "label"]), "pair_count", ["ranking"])
 
 
-def _favored_products(collections: Tables) -> DataFrame:
-    fans = collections["customer_docs"].groupBy("favorite_code").agg(F.count("*").alias("fans"))
-    return lookup(collections["product_docs"], fans, {"product_code": "favorite_code"}, "inner")
+def _pair_counts(
+    tables: Tables, products: DataFrame, group: Sequence[str], shown: Sequence[str] = ()
+) -> DataFrame:
+    """Per `group` of products: the `shown` columns of its first favoured document, and `pair_count`."""
+    fans = tables["customer_docs"].groupBy("favorite_code").agg(F.count("*").alias("fans"))
+    listings = products.groupBy("product_code", *group).agg(
+        F.count("*").alias("listings"), F.min_by(F.struct("doc_id", *shown), "doc_id").alias("first")
+    )
+    return (
+        lookup(listings, fans, {"product_code": "favorite_code"}, "inner")
+        .groupBy(*group)
+        .agg(F.min_by("first", "first.doc_id").alias("first"), F.expr("sum(listings * fans) AS pair_count"))
+        .select(*group, *(f"first.{name}" for name in shown), "pair_count")
+    )

@@ -21,11 +21,9 @@ def purchase_frequency(spark: SparkSession, data: Source) -> DataFrame:
     """Show the long tail of loyalty: how many customers made each number of purchases."""
     tables = open_tables(spark, data)
     customers = tables["store_customers"]
-    purchases = views.once_per_purchase(tables["purchases"], "customer_id")
-    per_customer = purchases.groupBy("customer_id").agg(F.count("*").alias("purchases"))
     return (
-        customers.join(per_customer, "customer_id", "left")
-        .groupBy(F.coalesce("purchases", F.lit(0)).alias("purchase_count"))
+        customers.join(views.purchases_per_customer(tables), "customer_id", "left")
+        .groupBy(F.coalesce("purchase_count", F.lit(0)).alias("purchase_count"))
         .agg(F.count("*").alias("customers"))
         .withColumn("total", customers.agg(F.count("*")).scalar())
         .select("purchase_count", "customers", share_percent("customers", "total").alias("share_pct"))
@@ -37,19 +35,20 @@ def favorite_vs_bought(spark: SparkSession, data: Source) -> DataFrame:
     tables = open_tables(spark, data)
     customers = tables["store_customers"]
     favorites = customers.where(present("favorite_code")).selectExpr(
-        "customer_id", "store_id AS own_store_id", "favorite_code"
+        "customer_id", "store_id", "favorite_code AS product_code", "true AS favorite"
     )
     bought = tables["purchase_lines"].where("product_code IS NOT NULL AND quantity_kg > 0")
+    purchases = tables["purchases"].where(present("customer_id"))
     kilos = (
-        views.lines_of(bought, tables["purchases"].where(present("customer_id")), "customer_id")
+        views.lines_of(bought, purchases, "customer_id")
+        .rows()
         .groupBy("customer_id", *PRODUCT_KEY)
         .agg(F.sum("quantity_kg").alias("kg"))
     )
-    is_favorite = F.expr("store_id = own_store_id AND product_code = favorite_code")
     habits = (
-        lookup(kilos, favorites, ["customer_id"], "inner")
+        kilos.join(favorites, ["customer_id", *PRODUCT_KEY], "left")
         .groupBy("customer_id")
-        .agg(F.max(F.when(is_favorite, F.col("kg"))).alias("favorite_kg"), F.max("kg").alias("top_kg"))
+        .agg(F.max(F.when(F.col("favorite"), F.col("kg"))).alias("favorite_kg"), F.max("kg").alias("top_kg"))
     )
     return (
         customers.join(habits, "customer_id", "left")

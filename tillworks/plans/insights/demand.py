@@ -22,8 +22,10 @@ def ingredient_demand(spark: SparkSession, data: Source) -> DataFrame:
     tables = open_tables(spark, data)
     fillings = views.filled_listings(tables).where(present("filling_id")).select(*PRODUCT_KEY, "filling_id")
     lines = lookup(tables["purchase_lines"].where(present("quantity_kg")), fillings, PRODUCT_KEY, "inner")
+    timed = tables["purchases"].where(present("purchased_at"))
     sold = (
-        views.lines_of(lines, tables["purchases"].where(present("purchased_at")), "purchased_at")
+        views.lines_of(lines, timed, "purchased_at", like=tables["purchase_lines"])
+        .rows()
         .groupBy("filling_id", "store_id", month_label("purchased_at").alias("sale_month"))
         .agg(F.sum("quantity_kg").alias("sold_kg"))
     )

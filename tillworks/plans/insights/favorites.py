@@ -68,6 +68,7 @@ def _products_bought(tables: views.Tables) -> DataFrame:
     purchases = tables["purchases"].where(present("customer_id"))
     bought = (
         views.lines_of(tables["purchase_lines"].select("purchase_id", *PRODUCT_KEY), purchases, "customer_id")
+        .rows()
         .groupBy("customer_id", *PRODUCT_KEY)
         .agg(F.count("*").alias("times"))
     )

@@ -32,11 +32,10 @@ def customer_segments(
 
 
 def _buying_habits(tables: views.Tables, as_of: date) -> DataFrame:
-    paid = tables["purchase_lines"].where("quantity_kg > 0 AND unit_price > 0").distinct()
-    tickets = paid.groupBy("purchase_id").agg(F.sum(views.line_amount()).alias("ticket"))
+    paid = tables["purchase_lines"].where("quantity_kg > 0 AND unit_price > 0")
     purchases = tables["purchases"].where(by_end_of("purchased_at", as_of))
     return (
-        tickets.join(views.once_per_purchase(purchases, "customer_id", "purchased_at"), "purchase_id")
+        views.tickets(paid, purchases, "customer_id", "purchased_at")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_count"),

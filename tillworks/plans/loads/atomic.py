@@ -74,7 +74,7 @@ def repaired(tables: Tables, rules: RuleBook) -> dict[str, DataFrame]:
     """The tables with copies reduced to one and then, parents first, every faulty row left out."""
     sound: dict[str, DataFrame] = {}
     for name in chain.from_iterable(parents_first(rules)):
-        sound[name] = materialize(valid_rows(tables[name].distinct(), rules[name], sound))
+        sound[name] = materialize(valid_rows(tables[name], rules[name], sound))
     return sound
 
 

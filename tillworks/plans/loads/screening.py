@@ -55,10 +55,10 @@ def screen(raw: Tables, rules: RuleBook, draft: Draft) -> None:
     """
 
     def load(name: str) -> None:
-        rows = raw[name].distinct() if name in TABLES_WITH_COPIES else raw[name]
+        rows = raw[name]
         parent_names = {rule.parent for rule in rules[name] if isinstance(rule, ForeignKey)}
         parents = {parent: draft[parent] if parent in rules else raw[parent] for parent in parent_names}
-        judged = with_failed_rules(rows, rules[name], parents)
+        judged = with_failed_rules(rows, rules[name], parents, drop_copies=name in TABLES_WITH_COPIES)
         target = F.when(is_valid(), name).otherwise(quarantine_of(name))
         draft.route(judged, target, {name: rows.columns, quarantine_of(name): judged.columns})
 

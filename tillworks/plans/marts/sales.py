@@ -12,7 +12,8 @@ from tillworks.functions.times import day_of, moment, month_label, on_days
 from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
 from tillworks.model.schemas import PRODUCT_KEY
-from tillworks.operators.joins import lookup
+from tillworks.operators.colocation import Colocated
+from tillworks.operators.joins import lookup, within_range_of
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables
 from tillworks.sources.totals import accumulate
@@ -32,11 +33,12 @@ def sales_fact_build(spark: SparkSession, data: Source, output_dir: str | None =
         "customer_id", "store_id AS customer_store_id", "store_district"
     )
     # Headers are completed first: there are fewer of them than lines.
-    headers = lookup(
-        views.once_per_purchase(tables["purchases"], "customer_id", "purchased_at"), buyers, ["customer_id"]
+    headers = views.once_per_purchase(
+        lookup(tables["purchases"], buyers, ["customer_id"]), *buyers.columns, "purchased_at"
     )
-    lines = lookup(tables["purchase_lines"].distinct(), tables["products"], PRODUCT_KEY)
-    facts = lookup(lines, headers, ["purchase_id"]).select(
+    named = lookup(tables["purchase_lines"], tables["products"].drop("price_per_kg"), PRODUCT_KEY)
+    lines = Colocated.by(named, ["purchase_id"], like=tables["purchase_lines"]).distinct().join(headers, "left")
+    facts = lines.rows().select(
         *tables["purchase_lines"].columns,
         views.line_amount().alias("amount"),
         "customer_id",
@@ -89,15 +91,13 @@ def merge_revenue_batch(
         return
     timed = purchases.where(present("purchased_at"))
     # Ids rise with time, so their range lets the scan skip the lines of most other batches.
-    lowest, highest = timed.agg(F.min("purchase_id"), F.max("purchase_id")).first()
-    lines = priced_lines.where(F.col("purchase_id").between(lowest, highest))
+    lines = priced_lines.where(within_range_of(timed, "purchase_id"))
     additions = (
         views.lines_of(lines, timed, "purchased_at")
+        .aggregate(F.sum(views.line_amount()).alias("amount"), also_by=["store_id", "purchased_at"])
+        .rows()
         .groupBy("store_id", month_label("purchased_at").alias("sale_month"))
-        .agg(
-            F.sum(views.line_amount()).cast("decimal(38,5)").alias("revenue"),
-            F.count_distinct("purchase_id").alias("purchase_count"),
-        )
+        .agg(F.sum("amount").cast("decimal(38,5)").alias("revenue"), F.count("*").alias("purchase_count"))
         .withColumn("last_batch", F.lit(batch_no))
     )
     accumulate(draft, MONTHLY_REVENUE, additions, ["store_id", "sale_month"], {"last_batch": F.max})
@@ -122,7 +122,8 @@ def daily_kilos_refresh(
     filled_lines = lookup(weighed, listings.select(*PRODUCT_KEY, "period_start"), PRODUCT_KEY, "inner")
     purchases = tables["purchases"].where(on_days("purchased_at", earliest, as_of))
     sold = (
-        views.lines_of(filled_lines, purchases, "purchased_at")
+        views.lines_of(filled_lines, purchases, "purchased_at", like=weighed)
+        .rows()
         .where(day_of("purchased_at") >= F.col("period_start"))
         .groupBy(*PRODUCT_KEY)
         .agg(F.sum("quantity_kg").alias("sold_kg"))

@@ -65,13 +65,7 @@ def customers_with_cheap_favorite(spark: SparkSession, data: Source, price_under
 
 def frequent_buyers(spark: SparkSession, data: Source, at_least: int = 10) -> DataFrame:
     """List the customer ids with at least so many purchases."""
-    purchases = open_table(spark, data, "purchases").where(present("customer_id"))
-    return (
-        views.once_per_purchase(purchases, "customer_id")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("purchase_count"))
-        .where(F.col("purchase_count") >= at_least)
-    )
+    return views.purchases_per_customer(open_tables(spark, data)).where(F.col("purchase_count") >= at_least)
 
 
 def top_spenders(spark: SparkSession, data: Source, places: int = 15) -> DataFrame:

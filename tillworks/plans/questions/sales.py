@@ -9,6 +9,7 @@ from tillworks.functions.columns import present
 from tillworks.functions.times import day_of, moment, month_label, month_of_year
 from tillworks.model import views
 from tillworks.model.schemas import PRODUCT_KEY
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import rows_at_maximum, top_k, with_place
 from tillworks.sources.tables import Source, open_table, open_tables
@@ -75,5 +76,5 @@ def largest_baskets(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def _basket_sizes(spark: SparkSession, data: Source) -> DataFrame:
-    lines = open_table(spark, data, "purchase_lines").distinct()
-    return lines.groupBy("purchase_id").agg(F.count("*").alias("line_count"))
+    lines = Colocated.by(open_table(spark, data, "purchase_lines"), ["purchase_id"])
+    return lines.distinct().aggregate(F.count("*").alias("line_count")).rows()

@@ -37,6 +37,7 @@ def monthly_revenue_growth(
     purchases = lookup(in_period, customers, ["customer_id"], "semi")
     revenue = (
         views.lines_of(views.priced_lines(tables), purchases, "purchased_at")
+        .rows()
         .groupBy("store_id", month_label("purchased_at").alias("sale_month"))
         .agg(F.sum(views.line_amount()).cast("decimal(38,5)").alias("revenue"))
     )

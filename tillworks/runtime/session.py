@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A key with more rows than this is hot: operators spread it over several tasks.
+HOT_KEY_ROWS_SETTING = "spark.tillworks.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -34,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""

@@ -1,7 +1,9 @@
 """Following purchases and their lines as the tills deliver them.
 
-A delivery can be repeated or late by any amount, and none may be lost. So these streams set no
-watermark: their state, which is kept on disk, grows with the number of distinct rows.
+A delivery can be repeated or late by any amount, and none may be lost, so no watermark could ever
+release Spark's streaming state: it would grow to the size of the data, on the executors' disks.
+These streams remember what they have seen in their stored tables instead. Ids rise with time, so
+a batch reads only the part of those tables that its own range of ids overlaps.
 """
 
 from datetime import date
@@ -14,8 +16,7 @@ from tillworks.functions.columns import present
 from tillworks.functions.times import day_of, moment, seconds_between
 from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
-from tillworks.operators.joins import lookup
-from tillworks.runtime.scratch import materialize
+from tillworks.operators.joins import lookup, within_range_of
 from tillworks.sources.destination import Destination, Draft
 from tillworks.sources.tables import Source, open_tables
 from tillworks.sources.totals import accumulate
@@ -24,6 +25,8 @@ from tillworks.streaming.runner import start_stream
 
 ACCEPTED = "accepted_purchases"
 REFUSED = "refused_purchases"
+SEEN_HEADERS = "seen_headers"
+SEEN_LINES = "seen_lines"
 DAILY_REVENUE = "daily_revenue"
 
 
@@ -75,14 +78,17 @@ def follow_purchases(
     """
 
     def sort_out(batch: DataFrame, draft: Draft) -> None:
-        # A stateful query's own session cannot adapt its joins to a hot customer; the caller's can.
-        new = materialize(batch, destination.spark)
+        new = batch.dropDuplicates(["purchase_id"])
+        if ACCEPTED in draft:
+            seen = draft[ACCEPTED].unionByName(draft[REFUSED]).where(within_range_of(batch, "purchase_id"))
+            new = new.join(seen.selectExpr("purchase_id", "true AS seen"), "purchase_id", "left")
+            new = new.where("seen IS NULL").drop("seen")
         judged = with_verdict(new, open_tables(destination.spark, data), as_of or date.today())
         table = F.when(F.col("verdict") == "accepted", ACCEPTED).otherwise(REFUSED)
         columns = {ACCEPTED: judged.columns, REFUSED: judged.columns}
         draft.route(judged, table, columns, append_to=columns)
 
-    return start_stream(ACCEPTED, purchases.dropDuplicates(["purchase_id"]), destination, sort_out, every)
+    return start_stream(ACCEPTED, purchases, destination, sort_out, every)
 
 
 def with_verdict(purchases: DataFrame, tables: views.Tables, as_of: date) -> DataFrame:
@@ -107,19 +113,37 @@ def follow_daily_revenue(
 ) -> StreamingQuery:
     """Add each line to its store's day in `daily_revenue` once both it and its header have come."""
     dated = purchases.where(present("purchased_at"))
-    headers = views.once_per_purchase(dated, day_of("purchased_at").alias("sale_date"))
-    matched = lines.where(present("quantity_kg", "unit_price")).distinct().join(headers, "purchase_id")
-
-    def add_lines(new_lines: DataFrame, draft: Draft) -> None:
-        key = ["store_id", "sale_date"]
-        additions = new_lines.groupBy(*key).agg(
+    headers = dated.select("purchase_id", day_of("purchased_at").alias("sale_date"))
+    priced = lines.where(present("quantity_kg", "unit_price"))
+    columns = {SEEN_HEADERS: [*headers.columns, "came_in"], SEEN_LINES: [*priced.columns, "came_in"]}
+
+    def add_lines(batch: DataFrame, draft: Draft) -> None:
+        nearby = within_range_of(batch, "purchase_id")
+        rows = batch.withColumn("came_in", F.lit(draft.number).cast("bigint"))
+        for name in columns.keys() & draft.keys():
+            rows = rows.unionByName(draft[name].where(nearby), allowMissingColumns=True)
+        first_seen = rows.groupBy(*batch.columns).agg(F.min("came_in").alias("came_in"))
+        table = F.when(present("sale_date"), SEEN_HEADERS).otherwise(SEEN_LINES)
+        draft.route(first_seen.where(F.col("came_in") == draft.number), table, columns, append_to=columns)
+        accumulate(draft, DAILY_REVENUE, _newly_matched_totals(draft, nearby), ["store_id", "sale_date"])
+
+    both = priced.unionByName(headers, allowMissingColumns=True)
+    return start_stream(DAILY_REVENUE, both, destination, add_lines, every)
+
+
+def _newly_matched_totals(draft: Draft, nearby: Column) -> DataFrame:
+    """Per store and day, the totals of the lines that met their header in this batch."""
+    headers = draft[SEEN_HEADERS].where(nearby).withColumnRenamed("came_in", "header_came_in")
+    return (
+        lookup(draft[SEEN_LINES].where(nearby), headers, ["purchase_id"], "inner")
+        .where(F.greatest("came_in", "header_came_in") == draft.number)
+        .groupBy("store_id", "sale_date")
+        .agg(
             F.count("*").alias("line_count"),
             F.sum("quantity_kg").cast("decimal(38,3)").alias("total_kg"),
             F.sum(views.line_amount()).cast("decimal(38,5)").alias("revenue"),
         )
-        accumulate(draft, DAILY_REVENUE, additions, key)
-
-    return start_stream(DAILY_REVENUE, matched, destination, add_lines, every)
+    )
 
 
 def _arrival() -> Column:
