@@ -16,7 +16,7 @@ Rows = Sequence[Mapping | tuple]
 
 def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """A frame with a table's schema or a DDL one. Rows are dicts or tuples, and may leave columns out."""
-    return spark.createDataFrame(_arrow_table(schema, rows))
+    return spark.createDataFrame(_arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:

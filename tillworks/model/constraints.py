@@ -1,6 +1,5 @@
 """The constraints that the chain's tables are meant to obey."""
 
-from dataclasses import replace
 from datetime import date
 
 from tillworks.model.schemas import DRY, FILLED, PRODUCT_KEY, TABLES_WITH_COPIES
@@ -14,8 +13,7 @@ INGREDIENTS_PER_FILLING = GroupCap("ingredients_per_filling", ("filling_id",), 6
 
 ADDRESS_OF_ONE_CUSTOMER = Unique("customer_address", ("address_id",))
 STREET_OF_ADDRESS = ForeignKey(("street_id",), "streets", OnDelete.RESTRICT)
-FILLING_OF_PRODUCT = ForeignKey(("filling_id",), "recipe_lines")
-DAILY_KILOS_NOT_NEGATIVE = Check("avg_daily_kg", "avg_daily_kg >= 0")
+PRODUCT_OF_LISTING = ForeignKey(PRODUCT_KEY, "products", OnDelete.CASCADE)
 FAVORITE_OF_CUSTOMER = ForeignKey(
     ("store_id", "favorite_code"),
     "products",
@@ -24,6 +22,14 @@ FAVORITE_OF_CUSTOMER = ForeignKey(
     cleared=("favorite_code",),
 )
 
+# What loads ask of the filled list. Its two columns mean nothing in the dry list.
+_IS_FILLED = f"subtype = '{FILLED}'"
+FILLED_LIST_COMPLETE = (Required("filling_id", _IS_FILLED), Required("avg_daily_kg", _IS_FILLED))
+FILLED_LIST_VALID = (
+    ForeignKey(("filling_id",), "recipe_lines", only_where=_IS_FILLED),
+    Check("avg_daily_kg", "avg_daily_kg >= 0", _IS_FILLED),
+)
+
 PRIMARY_KEYS = {
     "streets": Unique("street", ("street_id",), primary=True),
     "addresses": Unique("address", ("address_id",), primary=True),
@@ -98,9 +104,9 @@ def constraints(as_of: date = BUSINESS_DATE) -> dict[str, list[Rule]]:
             of_store,
         ],
         "product_subtypes": [
-            DAILY_KILOS_NOT_NEGATIVE,
-            ForeignKey(PRODUCT_KEY, "products", OnDelete.CASCADE),
-            FILLING_OF_PRODUCT,
+            Check("avg_daily_kg", "avg_daily_kg >= 0"),
+            PRODUCT_OF_LISTING,
+            ForeignKey(("filling_id",), "recipe_lines"),
         ],
         "store_customers": [
             *required("store_id", "address_id", "first_name", "last_name", "document_no", "email"),
@@ -126,21 +132,3 @@ def constraints(as_of: date = BUSINESS_DATE) -> dict[str, list[Rule]]:
         ],
     }
     return {table: [PRIMARY_KEYS[table], *own] for table, own in rules.items()}
-
-
-def load_rules(as_of: date = BUSINESS_DATE) -> dict[str, list[Rule]]:
-    """The constraints as loads enforce them.
-
-    The filling and the daily kilos belong to the filled list: there they are required, and in the
-    dry list they are not judged.
-    """
-    filled = f"subtype = '{FILLED}'"
-    of_filled_list = (DAILY_KILOS_NOT_NEGATIVE, FILLING_OF_PRODUCT)
-    rules = constraints(as_of)
-    rules["product_subtypes"] = [
-        *(rule for rule in rules["product_subtypes"] if rule not in of_filled_list),
-        *(replace(rule, only_where=filled) for rule in of_filled_list),
-        Required("filling_id", only_where=filled),
-        Required("avg_daily_kg", only_where=filled),
-    ]
-    return rules

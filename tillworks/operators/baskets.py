@@ -27,7 +27,9 @@ def frequent_pairs(
     basket_count = contents.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(basket_count * min_share))
 
-    frequent = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= needed)
+    # Stored, the list has a known size, so that Spark can broadcast it without shuffling the baskets.
+    supports = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = materialize(supports.where(F.col("baskets") >= needed))
     distinct_baskets = (
         lookup(contents, frequent, ["item"], "semi")
         .groupBy("basket")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, present
 from tillworks.operators.joins import lookup
-from tillworks.runtime.session import hot_key_rows
+from tillworks.runtime.session import hot_key_rows, is_small
 
 # Only the hottest keys are listed; any other holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
@@ -24,6 +24,8 @@ SAMPLES_PER_HOT_KEY = 32
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys with too many rows for one task; None if there are none."""
+    if is_small(rows):
+        return None
     threshold = hot_key_rows(rows.sparkSession)
     samples = min(SAMPLES_PER_HOT_KEY, threshold)
     key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
@@ -86,4 +88,5 @@ class Colocated:
     def _step(
         self, usual: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame] | None = None
     ) -> "Colocated":
-        return replace(self, usual=usual(self.usual), hot=None if self.hot is None else (hot or usual)(self.hot))
+        hot_rows = None if self.hot is None else (hot or usual)(self.hot)
+        return replace(self, usual=usual(self.usual), hot=hot_rows)

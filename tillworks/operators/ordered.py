@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillworks.functions.columns import ColumnLike, all_of, as_column
-from tillworks.runtime.session import hot_key_rows, shuffle_partitions
+from tillworks.runtime.session import hot_key_rows, is_small, shuffle_partitions
 
 # Bounds everything that is collected or broadcast: about this many cuts, and two summaries per cut.
 MAX_SLICES = 100_000
@@ -139,6 +139,8 @@ class OrderedGroups:
 
     def _place_cuts(self, points: DataFrame) -> Column | None:
         """An expression for a row's slice, or None if no group needs cutting."""
+        if is_small(points):
+            return None
         spark = points.sparkSession
         total = points.count()
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))

@@ -10,7 +10,7 @@ from tillworks.functions.numbers import percent
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups, running_sum
 from tillworks.runtime.scratch import materialize
-from tillworks.runtime.session import shuffle_partitions
+from tillworks.runtime.session import is_small, shuffle_partitions
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -54,7 +54,7 @@ def rows_at_maximum(rows: DataFrame, measure: str) -> DataFrame:
 
 def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 in ascending `order`, as the bigint column `place`."""
-    rows = materialize(rows)
+    rows = rows if is_small(rows) else materialize(rows)
     return OrderedGroups(rows, [], order).numbered(rows, "place")
 
 

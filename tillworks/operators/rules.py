@@ -7,6 +7,10 @@ from graphlib import TopologicalSorter
 from typing import TypeVar
 
 
+class ConstraintViolation(Exception):
+    """A job that was told to be strict met a row that breaks a constraint, and changed nothing."""
+
+
 class OnDelete(Enum):
     """What a foreign key does about children when their parent row is deleted."""
 

@@ -6,7 +6,7 @@ Sketches are merged in two steps, so that no task receives one from every input
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
@@ -14,8 +14,9 @@ from tillworks.operators.profiling import aggregate_per_column
 
 # 2^14 registers give a standard error of about 0.8%; small counts are nearly exact.
 DISTINCT_SKETCH_BITS = 14
-# A percentile's rank is off by at most the row count divided by this.
+# Each of these adds an error in rank of at most the row count divided by it.
 PERCENTILE_ACCURACY = 10_000
+PERCENTILE_STEPS = 2_000
 PARTITIONS_PER_MERGE = 512
 
 
@@ -48,17 +49,38 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def percentile_estimates(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per column and `pct`: the exact `value_count` and an `estimate` that is one of its values."""
-    fractions = [pct / 100 for pct in percents]
-    measures = {
-        name: {
-            "value_count": F.count(name),
-            "estimates": F.percentile_approx(name, fractions, PERCENTILE_ACCURACY),
-        }
+    """Per column and `pct`: the exact `value_count` and an `estimate` that is one of its values.
+
+    Each merge group is reduced to evenly spaced quantiles, which then stand for equal shares of its
+    values. An estimate's rank is off by at most 0.06% of the values.
+    """
+    grid = ", ".join(f"{step / PERCENTILE_STEPS}D" for step in range(1, PERCENTILE_STEPS + 1))
+    summaries = {
+        name: F.struct(
+            F.count(name).alias("weight"),
+            F.percentile_approx(name, F.expr(f"array({grid})"), PERCENTILE_ACCURACY).alias("quantiles"),
+        )
         for name in columns
     }
+    in_column = Window.partitionBy("column_name")
+    points = (
+        _per_merge_group(rows.select(*columns), summaries)
+        .unpivot([], list(columns), "column_name", "summary")
+        .select("column_name", "summary.weight", F.explode("summary.quantiles").alias("value"))
+        .withColumn("through", F.sum("weight").over(in_column.orderBy("value")))
+        .withColumn("total", F.sum("weight").over(in_column))
+    )
+
+    def measures(name: str) -> dict[str, Column]:
+        own = F.col("column_name") == name
+        reached = [own & (F.col("through") / F.col("total") >= pct / 100) for pct in percents]
+        return {
+            "value_count": F.coalesce(F.max(F.when(own, F.expr(f"total DIV {PERCENTILE_STEPS}"))), F.lit(0)),
+            "estimates": F.array(*(F.min(F.when(is_past, F.col("value"))) for is_past in reached)),
+        }
+
     return (
-        aggregate_per_column(rows, measures)
+        aggregate_per_column(points, {name: measures(name) for name in columns})
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
         .select("column_name", "pct", "value_count", F.get("estimates", "index").alias("estimate"))
     )

@@ -12,6 +12,7 @@ from tillworks.operators import inserts
 from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.keyed_state import current_fields
 from tillworks.operators.ordered import OrderedGroups
+from tillworks.operators.rules import ConstraintViolation
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables
 
@@ -31,12 +32,20 @@ def conform_types(spark: SparkSession, data: Source) -> DataFrame:
     return union_tagged(conformed, "source_table")
 
 
-def admit_with_cap(spark: SparkSession, data: Source, limit: int = CUSTOMERS_PER_STORE.limit) -> DataFrame:
-    """Decide which incoming customer documents fit under their store's limit, in doc_id order."""
+def admit_with_cap(
+    spark: SparkSession, data: Source, limit: int = CUSTOMERS_PER_STORE.limit, strict: bool = False
+) -> DataFrame:
+    """Decide which incoming customer documents fit under their store's limit, in doc_id order.
+
+    With `strict`, one applicant too many raises `ConstraintViolation`, so that all or none are taken.
+    """
     tables = open_tables(spark, data)
     applicants = _new_customers(tables).where(present("store_id")).select("doc_id", "store_id")
     arrival = OrderedGroups(tables["customer_docs"], ["store_id"], ["doc_id"])
-    return inserts.with_seats(applicants, tables["store_customers"], ["store_id"], arrival, limit)
+    seats = inserts.with_seats(applicants, tables["store_customers"], ["store_id"], arrival, limit)
+    if strict and (refused := seats.where("NOT admitted").first()):
+        raise ConstraintViolation(f"Store {refused.store_id!r} would have more than {limit} customers")
+    return seats
 
 
 def assign_surrogate_keys(spark: SparkSession, data: Source) -> DataFrame:
@@ -50,8 +59,8 @@ def assign_surrogate_keys(spark: SparkSession, data: Source) -> DataFrame:
 def product_upsert(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the product records changed in the cache, such as new prices, into the product table.
 
-    A cached field that the table could not hold is ignored, and an unknown product is inserted only
-    if its record is complete. Publishes `products` and returns it with each row's `outcome`.
+    A malformed price or unknown kind is ignored, and an unknown product is inserted only if its
+    record is complete. Publishes `products` and returns it with each row's `outcome`.
     """
     tables = open_tables(spark, data)
     merged = inserts.merge_fields(tables["products"], _product_cards(tables["kv_commands"]), PRODUCT_KEY)

@@ -9,29 +9,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.model.schemas import FILLED
+from tillworks.model.schemas import FAVORITE_TO_PRODUCT, FILLED
 from tillworks.model.views import Tables
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import with_dense_rank
 from tillworks.sources.tables import Source, open_tables
 
 
-def favorite_ranking(spark: SparkSession, data: Source) -> DataFrame:
-    """Rank product names by how often they are favourites, with the first document's kind and code."""
+def favorite_ranking(
+    spark: SparkSession, data: Source, own_store: bool = False, once_per_customer: bool = False
+) -> DataFrame:
+    """Rank product names by how often they are favourites, with the first document's kind and code.
+
+    With `own_store`, a favourite matches only the documents of the customer's store. With
+    `once_per_customer`, several matching documents of one name count as one.
+    """
     tables = open_tables(spark, data)
-    totals = _pair_counts(tables, tables["product_docs"], ["product_name"], ["kind", "product_code"])
-    return with_dense_rank(totals, "pair_count")
+    listings = _listings(tables, tables["product_docs"], ["product_name"], ["kind", "product_code"], own_store)
+    return with_dense_rank(_pair_counts(listings, ["product_name"], once_per_customer), "pair_count")
+
 
+def filling_ranking(
+    spark: SparkSession, data: Source, own_store: bool = False, once_per_customer: bool = False
+) -> DataFrame:
+    """Rank fillings by how often they are favourites, with the first document's ingredient names.
 
-def filling_ranking(spark: SparkSession, data: Source) -> DataFrame:
-    """Rank fillings by how often they are favourites, with the first document's ingredient names."""
+    The options are those of `favorite_ranking`.
+    """
     tables = open_tables(spark, data)
     fillings = (
         tables["product_docs"]
         .where(F.col("kind") == FILLED)
         .selectExpr("*", "filling.filling_name", "filling.ingredients.ingredient_name AS ingredient_names")
     )
-    return with_dense_rank(_pair_counts(tables, fillings, ["filling_name"], ["ingredient_names"]), "pair_count")
+    listings = _listings(tables, fillings, ["filling_name"], ["ingredient_names"], own_store)
+    return with_dense_rank(_pair_counts(listings, ["filling_name"], once_per_customer), "pair_count")
 
 
 def both_rankings(tables: Tables) -> DataFrame:
@@ -42,20 +54,27 @@ def both_rankings(tables: Tables) -> DataFrame:
         .unpivot(["doc_id", "product_code", "kind"], ["product", "filling"], "ranking", "label")
         .where((F.col("ranking") == "product") | (F.col("kind") == FILLED))
     )
-    return with_dense_rank(_pair_counts(tables, labelled, ["ranking", "label"]), "pair_count", ["ranking"])
+    group = ["ranking", "label"]
+    return with_dense_rank(_pair_counts(_listings(tables, labelled, group), group), "pair_count", ["ranking"])
 
 
-def _pair_counts(
-    tables: Tables, products: DataFrame, group: Sequence[str], shown: Sequence[str] = ()
+def _listings(
+    tables: Tables, products: DataFrame, group: list[str], shown: Sequence[str] = (), own_store: bool = False
 ) -> DataFrame:
-    """Per `group` of products: the `shown` columns of its first favoured document, and `pair_count`."""
-    fans = tables["customer_docs"].groupBy("favorite_code").agg(F.count("*").alias("fans"))
-    listings = products.groupBy("product_code", *group).agg(
-        F.count("*").alias("listings"), F.min_by(F.struct("doc_id", *shown), "doc_id").alias("first")
+    """Per favourite and `group`: its `fans`, its product `documents`, and the `first` of those."""
+    match = FAVORITE_TO_PRODUCT if own_store else {"favorite_code": "product_code"}
+    fans = tables["customer_docs"].groupBy(*match).agg(F.count("*").alias("fans"))
+    counted = products.groupBy(*match.values(), *group).agg(
+        F.count("*").alias("documents"), F.min_by(F.struct("doc_id", *shown), "doc_id").alias("first")
     )
+    return lookup(counted, fans, {theirs: ours for ours, theirs in match.items()}, "inner")
+
+
+def _pair_counts(listings: DataFrame, group: list[str], once_per_customer: bool = False) -> DataFrame:
+    pairs = F.col("fans") if once_per_customer else F.col("fans") * F.col("documents")
     return (
-        lookup(listings, fans, {"product_code": "favorite_code"}, "inner")
-        .groupBy(*group)
-        .agg(F.min_by("first", "first.doc_id").alias("first"), F.expr("sum(listings * fans) AS pair_count"))
-        .select(*group, *(f"first.{name}" for name in shown), "pair_count")
+        listings.groupBy(*group)
+        .agg(F.min_by("first", "first.doc_id").alias("first"), F.sum(pairs).alias("pair_count"))
+        .select(*group, "first.*", "pair_count")
+        .drop("doc_id")
     )

@@ -9,7 +9,6 @@ from tillworks.functions.times import month_label
 from tillworks.model import views
 from tillworks.model.schemas import PRODUCT_KEY
 from tillworks.operators.components import linked_groups
-from tillworks.operators.joins import lookup
 from tillworks.operators.sketches import distinct_sketch, merged_distinct_estimate
 from tillworks.sources.tables import Source, open_table, open_tables
 

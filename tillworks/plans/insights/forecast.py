@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.functions.times import day_of, on_days
 from tillworks.model.constraints import BUSINESS_DATE

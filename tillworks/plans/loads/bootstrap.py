@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.model.constraints import BUSINESS_DATE, TEXT_LIMITS, load_rules
-from tillworks.model.schemas import RELATIONAL_TABLES
+from tillworks.model.constraints import BUSINESS_DATE, FILLED_LIST_COMPLETE, TEXT_LIMITS, constraints
+from tillworks.model.schemas import DRY, FILLED, RELATIONAL_TABLES
 from tillworks.model.views import Tables
 from tillworks.operators.joins import union_all, union_tagged
 from tillworks.operators.profiling import aggregate_per_column, row_counts
-from tillworks.operators.rules import Check, RuleBook
+from tillworks.operators.rules import Check, ConstraintViolation, RuleBook
 from tillworks.plans.checks.validation import offending_rows
 from tillworks.plans.loads.screening import quarantine_of, screen
 from tillworks.sources.destination import Destination
@@ -29,10 +29,6 @@ COUNTED_IDS = {
 }
 
 
-class LoadRefused(Exception):
-    """A strict load found rows that break a constraint, and published nothing."""
-
-
 def database_bootstrap(
     spark: SparkSession,
     data: Source,
@@ -44,7 +40,7 @@ def database_bootstrap(
 
     Tables, quarantines, counters, check findings and the report become visible in one step. If the
     folder already has them, nothing is loaded and the stored report is returned. With `strict`, a
-    single bad row raises `LoadRefused` instead of being quarantined.
+    single bad row raises `ConstraintViolation` instead of being quarantined.
 
     The report has a `figure` per `section` and `subject`: 'rows_loaded' and 'rows_quarantined' per
     table, 'next_id' per counter and 'violations' per check.
@@ -58,7 +54,7 @@ def database_bootstrap(
     loaded = pick(draft, RELATIONAL_TABLES)
     quarantined = row_counts({name: draft[quarantine_of(name)] for name in loaded})
     if strict and (refused := dict(quarantined.where("row_count > 0").collect())):
-        raise LoadRefused(f"Rows that break a constraint, by table: {refused}")
+        raise ConstraintViolation(f"Rows that break a constraint, by table: {refused}")
 
     findings = offending_rows(spark, loaded)
     draft.write_all({**findings, ID_COUNTERS: _next_ids(raw)})
@@ -74,7 +70,8 @@ def database_bootstrap(
 
 
 def _all_rules(tables: Tables, as_of: date) -> RuleBook:
-    rules = load_rules(as_of)
+    rules = constraints(as_of)
+    rules["product_subtypes"] += [*FILLED_LIST_COMPLETE, Check("subtype", f"subtype IN ('{DRY}', '{FILLED}')")]
     for name, own in rules.items():
         limits = {column: TEXT_LIMITS[column] for column in tables[name].columns if column in TEXT_LIMITS}
         own += [Check(column, f"length({column}) <= {n}", problem="too_long") for column, n in limits.items()]

@@ -1,11 +1,13 @@
 """Exchanging tables with other systems as CSV and JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.model.schemas import COLLECTIONS, RELATIONAL_TABLES
-from tillworks.model.views import Tables
+from tillworks.functions.columns import present
+from tillworks.model.schemas import COLLECTIONS, DRY, PRODUCT_KEY, RELATIONAL_TABLES
+from tillworks.model.views import Tables, filled_listings
 from tillworks.operators.joins import union_tagged
-from tillworks.operators.profiling import row_counts_by_stage
+from tillworks.operators.profiling import row_counts, row_counts_by_stage
 from tillworks.sources.destination import Destination, Version
 from tillworks.sources.formats import inferred_types, read_csv_text
 from tillworks.sources.tables import Source, open_tables, pick
@@ -26,6 +28,30 @@ def dataset_csv_export(
     return export_checked(tables, Destination(spark, output_dir), "csv")[returned_table]
 
 
+def normalized_export(
+    spark: SparkSession, data: Source, output_dir: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Export the fully normalized form, thirteen tables, for loading into a relational database.
+
+    Districts, fillings and ingredients get tables of their own, and so do the dry and the filled list.
+    Returns each table's row count as read from its files.
+    """
+    tables = pick(open_tables(spark, data), RELATIONAL_TABLES)
+    streets, recipes = tables["streets"], tables["recipe_lines"]
+    districts = streets.select("district_id", "district_name", "postal_code").where(present("district_name"))
+    tables |= {
+        "districts": districts.distinct(),
+        "streets": streets.drop("district_name", "postal_code"),
+        "fillings": recipes.select("filling_id", "filling_name").distinct(),
+        "ingredients": recipes.select("ingredient_id", "ingredient_name").distinct(),
+        "recipe_lines": recipes.drop("filling_name", "ingredient_name"),
+        "dry_products": tables["product_subtypes"].where(F.col("subtype") == DRY).select(*PRODUCT_KEY),
+        "filled_products": filled_listings(tables),
+    }
+    del tables["product_subtypes"]
+    return row_counts(pick(export_checked(tables, Destination(spark, output_dir), file_format), tables))
+
+
 def document_collections_load(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Replace both document collections as JSON lines, and return the products as read from the files.
 

@@ -1,0 +1,14 @@
+SELECT 'districts' AS table_name, count(DISTINCT (district_id, district_name, postal_code)) AS row_count
+FROM streets WHERE district_name IS NOT NULL
+UNION ALL SELECT 'streets', count(*) FROM streets
+UNION ALL SELECT 'addresses', count(*) FROM addresses
+UNION ALL SELECT 'stores', count(*) FROM stores
+UNION ALL SELECT 'fillings', count(DISTINCT (filling_id, filling_name)) FROM recipe_lines
+UNION ALL SELECT 'ingredients', count(DISTINCT (ingredient_id, ingredient_name)) FROM recipe_lines
+UNION ALL SELECT 'recipe_lines', count(*) FROM recipe_lines
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'dry_products', count(*) FROM product_subtypes WHERE subtype = 'S'
+UNION ALL SELECT 'filled_products', count(*) FROM product_subtypes WHERE subtype = 'R'
+UNION ALL SELECT 'store_customers', count(*) FROM store_customers
+UNION ALL SELECT 'purchases', count(*) FROM purchases
+UNION ALL SELECT 'purchase_lines', count(*) FROM purchase_lines

@@ -26,8 +26,13 @@ def catalog_load(
     Writes each table and its `<table>_quarantine`, and returns the row counts per table.
     """
     raw = open_tables(spark, data)
+    listing_rules = [
+        constraints.PRODUCT_OF_LISTING,
+        *constraints.FILLED_LIST_COMPLETE,
+        *constraints.FILLED_LIST_VALID,
+    ]
     draft = Destination(spark, output_dir).draft()
-    screen(raw, _rules_for(CATALOG_TABLES, as_of), draft)
+    screen(raw, {**_rules_for(CATALOG_TABLES, as_of), "product_subtypes": listing_rules}, draft)
     counts = load_counts(raw, draft.publish(), CATALOG_TABLES)
     return counts.select("table_name", "rows_read", "rows_loaded", "rows_quarantined")
 
@@ -89,5 +94,5 @@ def load_counts(raw: Tables, loaded: Version, names: Sequence[str]) -> DataFrame
 
 def _rules_for(tables: Sequence[str], as_of: date, waived: Collection[Rule] = ()) -> RuleBook:
     skipped = {*constraints.KEYS_KEPT_AT_SOURCE, *waived}
-    rules = constraints.load_rules(as_of)
+    rules = constraints.constraints(as_of)
     return {table: [rule for rule in rules[table] if rule not in skipped] for table in tables}

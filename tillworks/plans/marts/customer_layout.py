@@ -7,7 +7,6 @@ from tillworks.functions.columns import present
 from tillworks.operators.sketches import frequent_values
 from tillworks.runtime.session import shuffle_partitions
 from tillworks.runtime.threads import in_parallel
-from tillworks.sources.buckets import read_bucketed, write_bucketed
 from tillworks.sources.destination import Destination, Version
 from tillworks.sources.tables import Source, open_tables
 
@@ -22,18 +21,18 @@ def customer_key_layout(
 ) -> DataFrame:
     """Store customers and purchases bucketed by customer, and report each store's activity from them.
 
-    Jobs that read the two through `sources.buckets.read_bucketed` can join them on customer_id without
-    a shuffle. `buckets` defaults to the session's number of shuffle partitions.
+    Jobs that take `output_dir` as their data join the two on customer_id without a shuffle.
+    `buckets` defaults to the session's number of shuffle partitions.
     """
     tables = open_tables(spark, data)
     buckets = buckets or shuffle_partitions(spark)
     draft = Destination(spark, output_dir).draft()
     in_parallel(
         spark,
-        lambda name: write_bucketed(draft, name, tables[name], "customer_id", buckets),
+        lambda name: draft.write_bucketed(name, tables[name], "customer_id", buckets),
         ["store_customers", "purchases"],
     )
-    heavy = frequent_values(draft["purchases"], ["customer_id"], max(1 / buckets, LEAST_HEAVY_SHARE))
+    heavy = frequent_values(draft.as_files("purchases"), ["customer_id"], max(1 / buckets, LEAST_HEAVY_SHARE))
     draft.notes[HEAVY_BUYERS] = [int(row.category) for row in heavy.collect()]
     return store_activity(draft.publish())
 
@@ -45,10 +44,10 @@ def store_activity(layout: Version) -> DataFrame:
     where their sorted runs are skipped, and are summed from the same files read by many tasks.
     """
     is_heavy = F.col("customer_id").isin(layout.notes[HEAVY_BUYERS])
-    usual = _per_customer(read_bucketed(layout, "purchases").where(~is_heavy), "usual")
-    heavy = _per_customer(layout["purchases"].where(is_heavy), "heavy")
+    usual = _per_customer(layout["purchases"].where(~is_heavy), "usual")
+    heavy = _per_customer(layout.as_files("purchases").where(is_heavy), "heavy")
     return (
-        read_bucketed(layout, "store_customers")
+        layout["store_customers"]
         .join(usual, "customer_id", "left")
         .join(F.broadcast(heavy), "customer_id", "left")
         .withColumn("activity", F.coalesce("usual", "heavy"))

@@ -16,7 +16,7 @@ def approx_profile_distinct(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def approx_profile_percentiles(spark: SparkSession, data: Source) -> DataFrame:
-    """Estimate the percentiles of quantities and prices, to a ten-thousandth of the rows in rank."""
+    """Estimate the percentiles of quantities and prices, to within a thousandth of the rows in rank."""
     return sketches.percentile_estimates(open_table(spark, data, "purchase_lines"), NUMERIC_COLUMNS, PERCENTS)
 
 

@@ -10,6 +10,7 @@ from tillworks.functions.numbers import rounded_ratio
 from tillworks.functions.times import moment, month_label, month_of_year
 from tillworks.model import views
 from tillworks.model.schemas import PRODUCT_KEY
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import period_growth, rows_at_maximum, top_and_bottom, top_k, with_place
 from tillworks.sources.tables import Source, open_table, open_tables
@@ -34,7 +35,8 @@ def monthly_revenue_growth(
     stores = views.store_districts(tables).where(F.col("store_district") == district)
     customers = lookup(tables["store_customers"], stores, ["store_id"], "semi")
     in_period = tables["purchases"].where(F.col("purchased_at").between(moment(start), moment(end)))
-    purchases = lookup(in_period, customers, ["customer_id"], "semi")
+    by_buyer = Colocated.by(in_period, ["customer_id"], like=tables["purchases"])
+    purchases = by_buyer.join(customers.select("customer_id")).rows()
     revenue = (
         views.lines_of(views.priced_lines(tables), purchases, "purchased_at")
         .rows()

@@ -73,19 +73,21 @@ def generate_dataset(
 
     draft = Destination(spark, output_dir).draft()
     draft.write_all(catalogues, file_format)
-    generated = InventedChain(spark, stores, seed, as_of).tables(draft)
+    tasks = max(min(stores, spark.sparkContext.defaultParallelism), math.ceil(stores / STORES_PER_TASK))
+    generated = InventedChain(spark, stores, seed, as_of, tasks).tables(draft)
     draft.write_all(generated, file_format)
     return row_counts(pick(draft.publish(), [*catalogues, *generated]))
 
 
 @dataclass(frozen=True)
 class InventedChain:
-    """The generated tables of a chain with `store_count` stores."""
+    """The generated tables of a chain with `store_count` stores, each made by `tasks` tasks."""
 
     spark: SparkSession
     store_count: int
     seed: int
     as_of: date
+    tasks: int
 
     def tables(self, catalogues: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """The seven tables that are built on valid `streets` and `recipe_lines`."""
@@ -186,11 +188,9 @@ class InventedChain:
         )
 
     def _each_store(self) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(self.store_count, max(cores, math.ceil(self.store_count / STORES_PER_TASK)))
         draws = Draws(self.seed, "id")
         first, last = (min(day, self.as_of) for day in OPENING_DATES)
-        return self.spark.range(1, self.store_count + 1, 1, tasks).select(
+        return self.spark.range(1, self.store_count + 1, 1, self.tasks).select(
             F.col("id").alias("store_no"),
             F.format_string("ST-%07d", "id").alias("store_id"),
             (F.col("id") * IDS_PER_STORE).alias("address_id"),

@@ -4,7 +4,7 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; any session will do.
 DEFAULT_SETTINGS = {
@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that run in batches or passes generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # A key with more rows than this is hot: operators spread it over several tasks.
@@ -43,6 +45,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads is within the size that Spark would broadcast to every task.
+
+    Such input has no key too large for one task, so looking for hot keys would only cost a job.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""

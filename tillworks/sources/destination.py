@@ -45,6 +45,10 @@ class StoredTable:
     # For a bucketed table: its `catalog_name`, `key` and number of `buckets`.
     layout: dict[str, Any] = field(default_factory=dict)
 
+    def fields(self) -> StructType:
+        """The schema, which is stored as JSON."""
+        return StructType.fromJson(json.loads(self.schema))
+
 
 class Version(Mapping[str, DataFrame]):
     """The tables of a destination at one point, by name, and the `notes` that jobs keep with them."""
@@ -59,8 +63,7 @@ class Version(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.stored[name]
-        rows = self._scan(table)
-        return rows.drop(_WRITTEN_IN) if table.key else rows
+        return self._from_catalog(name, **table.layout) if table.layout else self.as_files(name)
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -71,6 +74,10 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
+    def as_files(self, name: str) -> DataFrame:
+        """A table read without regard to buckets, so that a large bucket is shared among tasks."""
+        return self._scan(self.stored[name]).drop(_WRITTEN_IN)
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for readers outside this library."""
         return [self.home.path(folder) for folder in self.stored[name].folders]
@@ -79,9 +86,21 @@ class Version(Mapping[str, DataFrame]):
         """The changes that a table already includes; none if there is no such table."""
         return self.stored[name].applied if name in self.stored else []
 
+    def _from_catalog(self, name: str, catalog_name: str, key: str, buckets: int) -> DataFrame:
+        """Spark knows buckets only from its catalog, so the table is declared there if it is missing."""
+        spark = self.home.spark
+        spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {catalog_name} ({self.stored[name].fields().toDDL()}) USING parquet
+            OPTIONS (path :path) CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
+            """,
+            {"path": self.paths(name)[0]},
+        )
+        return spark.table(catalog_name)
+
     def _scan(self, table: StoredTable) -> DataFrame:
         paths = [self.home.path(folder) for folder in table.folders]
-        schema = StructType.fromJson(json.loads(table.schema))
+        schema = table.fields()
         rows = read_files(self.home.spark, paths, table.file_format, schema).select(*schema.names)
         return last_per_key(rows, table.key, _WRITTEN_IN) if table.key and len(paths) > 1 else rows
 
@@ -102,7 +121,7 @@ class Draft(Version):
 
         `remarks` are columns about this one change: they are returned, but are not part of the table.
         """
-        folder = self.new_folder(name)
+        folder = self._new_folder(name)
         write_files(rows, self.home.path(folder), file_format, partition_by)
         self.stored[name] = StoredTable(rows.drop(*remarks).schema.json(), {folder: 1}, file_format)
         return self._scan(replace(self.stored[name], schema=rows.schema.json()))
@@ -112,6 +131,17 @@ class Draft(Version):
         spark = self.home.spark
         in_parallel(spark, lambda name: self.write(name, tables[name], file_format=file_format), tables)
 
+    def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
+        """Replace a table with one that is bucketed and sorted by `key`, for joins without a shuffle.
+
+        Rebalancing gives a bucket one file as a rule, and spreads a hot key's bucket over many writers.
+        """
+        folder = self._new_folder(name)
+        layout = {"catalog_name": f"{name}_by_{key}_{uuid.uuid4().hex}", "key": key, "buckets": buckets}
+        writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(layout["catalog_name"], "parquet", path=self.home.path(folder))
+        self.stored[name] = StoredTable(rows.schema.json(), {folder: 1}, layout=layout)
+
     def route(
         self,
         rows: DataFrame,
@@ -123,7 +153,7 @@ class Draft(Version):
 
         `tables` lists the columns of every table. Those in `append_to` grow; the others are replaced.
         """
-        parent = self.new_folder(next(iter(tables)))
+        parent = self._new_folder(next(iter(tables)))
         write_files(rows.withColumn(_ROUTE, table_of_row), self.home.path(parent), "parquet", [_ROUTE])
         for name, columns in tables.items():
             folder = f"{parent}/{_ROUTE}={name}"
@@ -143,10 +173,6 @@ class Draft(Version):
         """Record that a table includes these changes, so that a rerun can skip them."""
         self.stored[name] = replace(self.stored[name], applied=[*self.applied(name), *changes])
 
-    def new_folder(self, name: str) -> str:
-        """An unused folder for a table's files, relative to the destination."""
-        return f"{name}/v{self.number}-{uuid.uuid4().hex}"
-
     def publish(self) -> Version:
         """Make the draft the current version.
 
@@ -158,8 +184,11 @@ class Draft(Version):
         files.create_json(self.home.spark, self.home.manifest_path(self.number), manifest)
         return Version(self.home, self.number, self.stored, self.notes)
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/v{self.number}-{uuid.uuid4().hex}"
+
     def _add(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        folder = self.new_folder(name)
+        folder = self._new_folder(name)
         write_files(rows, self.home.path(folder), "parquet")
         self.stored[name] = self._extended(name, StoredTable(rows.schema.json(), {folder: 1}, key=key))
 
@@ -170,7 +199,7 @@ class Draft(Version):
         folders = [*table.folders.items(), *addition.folders.items()]
         while len(folders) >= FOLDERS_PER_MERGE and folders[-FOLDERS_PER_MERGE][1] == folders[-1][1]:
             newest = dict(folders[-FOLDERS_PER_MERGE:])
-            merged = self.new_folder(name)
+            merged = self._new_folder(name)
             write_files(self._scan(replace(table, folders=newest)), self.home.path(merged), "parquet")
             folders[-FOLDERS_PER_MERGE:] = [(merged, sum(newest.values()))]
         return replace(table, folders=dict(folders))
@@ -193,13 +222,24 @@ class Destination:
 
     def current(self) -> Version:
         """The latest published version; number 0, without tables, if there is none."""
-        number = self._latest_number()
+        return self.version(self._latest_number())
+
+    def version(self, number: int) -> Version:
+        """A published version by its number, counted from 1."""
         if not number:
             return Version(self, 0, {}, {})
         manifest = files.read_json(self.spark, self.manifest_path(number))
         stored = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
         return Version(self, number, stored, manifest["notes"])
 
+    def superseded_paths(self, keep_versions: int = 2) -> list[str]:
+        """The folders that only versions before the last `keep_versions` use, for a retention policy."""
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        versions = map(self.version, range(1, self._latest_number() + 1))
+        used = [{path for name in version for path in version.paths(name)} for version in versions]
+        return sorted(set().union(*used[:-keep_versions]).difference(*used[-keep_versions:]))
+
     def draft(self) -> Draft:
         """Start the next version, with the tables and notes of the current one."""
         current = self.current()
