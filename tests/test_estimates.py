@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 
 from tests.support.results import records, sql_records
+from tillworks.operators import sketches
 from tillworks.plans.insights.customers import approx_active_buyers
 from tillworks.plans.profiles import approximate
+from tillworks.sources.tables import open_table
 
 EXACT_BUYERS = """
     SELECT store_id, strftime(purchased_at, '%Y-%m') AS sale_month,
@@ -25,6 +27,13 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def uneven(spark, data, monkeypatch):
+    """The lines in merge groups of different sizes and ranges of values."""
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 3)
+    return {"purchase_lines": open_table(spark, data, "purchase_lines").repartitionByRange(7, "quantity_kg")}
+
+
 @pytest.fixture(scope="module")
 def lines(data):
     return sql_records(data, "FROM purchase_lines")
@@ -34,8 +43,8 @@ def filled(lines, column):
     return [line[column] for line in lines if line[column] is not None]
 
 
-def test_distinct_values(spark, data, lines):
-    estimates = approximate.approx_profile_distinct(spark, data).collect()
+def test_distinct_values(spark, uneven, lines):
+    estimates = approximate.approx_profile_distinct(spark, uneven).collect()
     assert len(estimates) == 5
     for column, filled_rows, estimate in estimates:
         values = filled(lines, column)
@@ -43,8 +52,8 @@ def test_distinct_values(spark, data, lines):
         assert estimate == pytest.approx(len(set(values)), rel=0.03)
 
 
-def test_percentiles(spark, data, lines):
-    estimates = approximate.approx_profile_percentiles(spark, data).collect()
+def test_percentiles(spark, uneven, lines):
+    estimates = approximate.approx_profile_percentiles(spark, uneven).collect()
     assert len(estimates) == 10
     for column, pct, count, estimate in estimates:
         values = sorted(filled(lines, column))
@@ -56,9 +65,9 @@ def test_percentiles(spark, data, lines):
             assert bisect_right(values, estimate) + slack >= count * pct / 100
 
 
-def test_frequent_values(spark, data, lines):
+def test_frequent_values(spark, uneven, lines):
     exact = Counter((name, str(v)) for name in approximate.CATEGORICAL_COLUMNS for v in filled(lines, name))
-    reported = {(row[0], row[1]): row[2] for row in approximate.approx_frequent_values(spark, data).collect()}
+    reported = {(row[0], row[1]): row[2] for row in approximate.approx_frequent_values(spark, uneven).collect()}
     assert reported.keys() >= {value for value, count in exact.items() if count >= 0.01 * len(lines)}
     for value, estimate in reported.items():
         assert exact[value] >= 0.005 * len(lines)

@@ -98,7 +98,7 @@ def test_a_lookup_matches_no_null(spark, how):
 def test_colocated_steps_match_the_plain_ones(either_spark, events):
     rows = frame(either_spark, SCHEMA, events * 2).drop("step")
     table = frame(either_spark, "key string, label string", [("hot", "h"), ("k1", "one"), (None, "none")])
-    together = Colocated.by(rows, ["key"]).distinct().with_group_size(["key"], "size").join(table, "left")
+    together = Colocated.by(rows, ["key"]).distinct().with_totals(size=F.count("*")).join(table, "left")
     result = together.aggregate(F.sum("value").alias("total"), also_by=["size", "label"]).rows()
 
     different = {(key, value) for key, _, value in events}

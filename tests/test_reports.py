@@ -41,8 +41,8 @@ def test_growth_spans_gaps_survives_a_zero_month_and_ends_at_the_last_midnight(s
     ]
 
 
-def test_ties_share_a_rank_and_a_row_can_be_at_both_ends(spark):
-    rows = frame(spark, "store string, kg int", [("A", kg) for kg in (9, 9, 7, 5, 3, 0)] + [("B", 1)])
+def test_ties_share_a_rank_and_a_row_can_be_at_both_ends(either_spark):
+    rows = frame(either_spark, "store string, kg int", [("A", kg) for kg in (9, 9, 7, 5, 3, 0)] + [("B", 1)])
     assert tuples(top_and_bottom(rows, ["store"], "kg", 2)) == [
         ("A", 0, None, 1),
         ("A", 3, None, 2),

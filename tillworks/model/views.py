@@ -41,6 +41,11 @@ def lines_of(lines: DataFrame, purchases: DataFrame, *columns: str, like: DataFr
     return Colocated.by(lines, ["purchase_id"], like).join(once_per_purchase(purchases, *columns)).distinct()
 
 
+def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines, copies included, whose product is in `products`, with that table's columns."""
+    return Colocated.by(lines, PRODUCT_KEY).join(products).rows()
+
+
 def tickets(lines: DataFrame, purchases: DataFrame, *columns: str) -> DataFrame:
     """Each of these purchases that has lines, with the given columns and the lines' worth as `ticket`."""
     totals = Colocated.by(lines, ["purchase_id"]).distinct().aggregate(F.sum(line_amount()).alias("ticket"))
@@ -51,8 +56,7 @@ def purchases_with_store(tables: Tables, *columns: str) -> DataFrame:
     """Each purchase of a known customer once: purchase_id, customer_id, the columns and store_id."""
     purchases = tables["purchases"].where(present("customer_id")).select("purchase_id", "customer_id", *columns)
     customers = tables["store_customers"].select("customer_id", "store_id")
-    joined = Colocated.by(purchases, ["customer_id"]).distinct().join(customers)
-    return joined.rows().select(*purchases.columns, "store_id")
+    return Colocated.by(purchases, ["customer_id"]).distinct().join(customers).rows()
 
 
 def spend_per_customer(tables: Tables) -> DataFrame:

@@ -21,6 +21,8 @@ MAX_HOT_KEYS = 100_000
 # How often a key that is just hot is expected in the sample.
 SAMPLES_PER_HOT_KEY = 32
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys with too many rows for one task; None if there are none."""
@@ -56,37 +58,40 @@ class Colocated:
 
     def distinct(self) -> "Colocated":
         """Reduce exact copies to one."""
-        return self._step(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
+        return self.step(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
 
     def where(self, condition: ColumnLike) -> "Colocated":
         """Keep the rows that meet the condition."""
-        return self._step(lambda rows: rows.where(condition))
+        return self.step(lambda rows: rows.where(condition))
 
     def aggregate(self, *aggregates: Column, also_by: Sequence[ColumnLike] = ()) -> "Colocated":
         """Group by the keys and `also_by`."""
-        return self._step(lambda rows: rows.groupBy(*self.keys, *also_by).agg(*aggregates))
+        return self.step(lambda rows: rows.groupBy(*self.keys, *also_by).agg(*aggregates))
 
     def join(self, table: DataFrame, how: str = "inner") -> "Colocated":
-        """Join a table that has one row per key, so that at most `MAX_HOT_KEYS` rows are broadcast."""
-        return self._step(
-            lambda rows: rows.join(table, self.keys, how),
-            lambda rows: rows.join(F.broadcast(table.where(self.is_hot)), self.keys, how),
+        """Add the columns of a table with one row per key, of which at most `MAX_HOT_KEYS` are broadcast."""
+        columns = [*self.usual.columns, *(name for name in table.columns if name not in self.keys)]
+        return self.step(
+            lambda rows: rows.join(table, self.keys, how).select(*columns),
+            lambda rows: rows.join(F.broadcast(table.where(self.is_hot)), self.keys, how).select(*columns),
         )
 
-    def with_group_size(self, columns: Sequence[str], name: str) -> "Colocated":
-        """Add how many rows share the `columns`, which include the keys; null if one of them is null."""
-        in_window = F.when(present(*columns), F.count("*").over(Window.partitionBy(*columns)))
-        return self._step(
-            lambda rows: rows.repartition(*self.keys).withColumn(name, in_window),
-            lambda rows: lookup(rows, rows.groupBy(*columns).agg(F.count("*").alias(name)), columns),
+    def with_totals(self, also_by: Sequence[str] = (), **totals: Column) -> "Colocated":
+        """Add to every row the aggregates of its group by the keys and `also_by`; null if one is null."""
+        group = [*self.keys, *also_by]
+        window = Window.partitionBy(*group)
+        in_window = {name: F.when(present(*group), total.over(window)) for name, total in totals.items()}
+        named = [total.alias(name) for name, total in totals.items()]
+        return self.step(
+            lambda rows: rows.repartition(*self.keys).withColumns(in_window),
+            lambda rows: lookup(rows, rows.groupBy(*group).agg(*named), group),
         )
 
+    def step(self, usual: Step, hot: Step | None = None) -> "Colocated":
+        """Take any other step. `hot` is its form for hot keys, if `usual` would gather a key in one task."""
+        hot_rows = None if self.hot is None else (hot or usual)(self.hot)
+        return replace(self, usual=usual(self.usual), hot=hot_rows)
+
     def rows(self) -> DataFrame:
         """The outcome, for all keys."""
         return self.usual if self.hot is None else self.usual.unionByName(self.hot)
-
-    def _step(
-        self, usual: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame] | None = None
-    ) -> "Colocated":
-        hot_rows = None if self.hot is None else (hot or usual)(self.hot)
-        return replace(self, usual=usual(self.usual), hot=hot_rows)

@@ -13,7 +13,6 @@ from tillworks.operators.rules import Check, ForeignKey, GroupCap, Required, Rul
 from tillworks.runtime.scratch import materialize
 
 FAILED_RULES = "failed_rules"
-_SHARERS = "_sharers"
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -93,7 +92,7 @@ def with_failed_rules(
                 broken[rule.name] = F.expr(rule.only_where) & present(*rule.columns) & ~has_parent
             case Unique(primary=True):
                 primary_key = rule.columns
-                broken[f"{rule.name}_repeated"] = F.col(_SHARERS) > 1
+                broken[f"{rule.name}_repeated"] = F.col("_sharers") > 1
                 broken[f"{rule.name}_key_incomplete"] = ~present(*rule.columns)
             case Unique():
                 broken[f"{rule.name}_repeated"] = is_among(repeated_keys(different, rule), rule)
@@ -121,16 +120,16 @@ def is_valid() -> Column:
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct rows that break no rule."""
-    return with_failed_rules(rows, rules, parents, drop_copies=True).where(is_valid()).drop(FAILED_RULES)
+    """The rows that break no rule."""
+    return with_failed_rules(rows, rules, parents).where(is_valid()).drop(FAILED_RULES)
 
 
 def _by_primary_key(
     rows: DataFrame, key: Sequence[str], marks: DataFrame | None, drop_copies: bool
 ) -> DataFrame:
-    """In one shuffle by the key's first column: drop copies, count each key's rows and join `marks`."""
+    """In one shuffle by the key's first column: drop copies, count a key's `_sharers`, join `marks`."""
     together = Colocated.by(rows, key[:1])
-    counted = (together.distinct() if drop_copies else together).with_group_size(key, _SHARERS)
+    counted = (together.distinct() if drop_copies else together).with_totals(key[1:], _sharers=F.count("*"))
     return (counted if marks is None else counted.join(marks, "left")).rows()
 
 

@@ -1,12 +1,15 @@
 """Joins and unions that stay balanced when one key holds much of a table."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
+from tillworks.runtime.session import is_small
+
+MAX_BROADCAST_IDS = 2_000_000
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -24,8 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -
 
     Spark broadcasts the table if its size allows. Otherwise adaptive execution splits the hot key's
     partition across tasks, but only when both sides come straight from a shuffle, which is not so
-    for a table that was just grouped by the key. Comparing with `<=>` gives this join a partitioning
-    of its own, and with it the split, whatever came before or comes after.
+    for a table that was just grouped by the key. Comparing with `<=>` gives the join a partitioning
+    that no grouping before or after it shares, and with it the split.
     """
     pairs = key_pairs(on)
     aliases = {right: f"_lookup_{right}" for right in pairs.values()}
@@ -42,12 +45,21 @@ def mark_matches(rows: DataFrame, table: DataFrame, on: JoinKeys, flag: str) ->
     return lookup(rows, keys, on).withColumn(flag, present(flag))
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A condition that `column` lies between its least and greatest value in `rows`, found at once.
+def narrowing_to(batch: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down, without a shuffle, to rows that may match the batch.
 
-    Put on the other side of a join, it lets the scan skip the files that cannot match.
+    The range of the batch's numeric ids lets the scan skip files. The ids themselves are broadcast
+    as a further filter if there are few enough.
     """
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+    lowest, highest, size = batch.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        nearby = table.where(F.col(id_column).between(lowest, highest))
+        if size > MAX_BROADCAST_IDS or is_small(nearby):
+            return nearby
+        return nearby.join(F.broadcast(batch.select(id_column)), id_column, "semi")
+
+    return narrow
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

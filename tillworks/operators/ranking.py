@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, present
 from tillworks.functions.numbers import percent
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups, running_sum
 from tillworks.runtime.scratch import materialize
-from tillworks.runtime.session import is_small, shuffle_partitions
+from tillworks.runtime.session import is_small
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -48,6 +49,8 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFr
 
 def rows_at_maximum(rows: DataFrame, measure: str) -> DataFrame:
     """Every row that reaches the largest `measure`."""
+    if is_small(rows):
+        return with_dense_rank(rows, measure).where("place = 1").drop("place")
     rows = materialize(rows)
     return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())
 
@@ -61,9 +64,12 @@ def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_dense_rank(rows: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add `place`: the rank of a numeric `measure` among rows with the same `keys`, largest first.
 
-    Ties share a place and none is skipped. Only the distinct measures are ranked, so a huge tie costs
-    nothing. A row with a null key or measure has no place.
+    Ties share a place and none is skipped. A row with a null key or measure has no place. Of a large
+    input only the distinct measures are ranked, so a huge tie costs nothing.
     """
+    if is_small(rows):
+        place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(measure)))
+        return rows.withColumn("place", F.when(present(*keys, measure), place))
     rows = materialize(rows).withColumn("_level", -F.col(measure))
     levels = rows.select(*keys, "_level").where(present("_level"))
     places = OrderedGroups(levels, keys, ["_level"]).numbered(levels.distinct(), "place")
@@ -85,26 +91,30 @@ def with_count_below(rows: DataFrame, bound: str, values: DataFrame, name: str)
     return lookup(rows, below, [bound]).fillna(0, [name])
 
 
-def top_and_bottom(rows: DataFrame, keys: Sequence[str], measure: str, n: int) -> DataFrame:
+def top_and_bottom(
+    rows: DataFrame, keys: Sequence[str], measure: str, n: int, like: DataFrame | None = None
+) -> DataFrame:
     """Each group's rows with one of its `n` largest or `n` smallest values of `measure`.
 
-    Adds the dense ranks `best_rank` and `worst_rank`, each null beyond `n`. A row at either end of
-    its group is also at that end of any part of the group, so a first pass over salted parts thins a
-    hot group out before it meets in one task.
+    Adds the dense ranks `best_rank` and `worst_rank`, each null beyond `n`. Rows with a null key or
+    measure are left out. Hot groups are looked for in `like`, if that is a cheaper stand-in.
     """
-
-    def at_either_end(candidates: DataFrame, *group: ColumnLike) -> DataFrame:
-        window = Window.partitionBy(*group)
-        ranks = {
-            "best_rank": F.dense_rank().over(window.orderBy(F.desc(measure))),
-            "worst_rank": F.dense_rank().over(window.orderBy(F.asc_nulls_last(measure))),
-        }
-        return candidates.withColumns(ranks).where(F.least(*ranks) <= n)
-
-    salt = F.pmod(F.xxhash64(measure), F.lit(shuffle_partitions(rows.sparkSession)))
-    ranked = at_either_end(at_either_end(rows.withColumn("_salt", salt), *keys, "_salt"), *keys)
-    shown = {rank: F.when(F.col(rank) <= n, F.col(rank)) for rank in ("best_rank", "worst_rank")}
-    return ranked.withColumns(shown).drop("_salt")
+    ends = {"best_rank": F.desc(measure), "worst_rank": F.asc(measure)}
+
+    def in_windows(usual: DataFrame) -> DataFrame:
+        ranks = {name: F.dense_rank().over(Window.partitionBy(*keys).orderBy(end)) for name, end in ends.items()}
+        shown = {name: F.when(F.col(name) <= n, F.col(name)) for name in ends}
+        return usual.withColumns(ranks).where(F.least(*ends) <= n).withColumns(shown)
+
+    def by_distinct_values(hot: DataFrame) -> DataFrame:
+        values = hot.select(*keys, measure).distinct()
+        best, worst = (
+            top_k_per_group(values, keys, [end], n).withColumnRenamed("place", name) for name, end in ends.items()
+        )
+        return lookup(hot, best.join(worst, values.columns, "full"), values.columns, "inner")
+
+    groups = Colocated.by(rows.where(present(*keys, measure)), keys, like)
+    return groups.step(in_windows, lambda hot: by_distinct_values(materialize(hot))).rows()
 
 
 def period_growth(totals: DataFrame, keys: Sequence[str], period: str, measure: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tillworks.model import views
 from tillworks.model.constraints import STREET_OF_ADDRESS
 from tillworks.model.schemas import DRY, FILLED, PRODUCT_KEY
 from tillworks.operators import integrity
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup, union_tagged
 from tillworks.sources.tables import Source, open_tables
 
@@ -41,7 +42,7 @@ def check_line_store(spark: SparkSession, data: Source) -> DataFrame:
 def lines_from_other_stores(tables: views.Tables) -> DataFrame:
     """The distinct lines whose store is not their buyer's, with that `customer_store_id`."""
     buyers = views.purchases_with_store(tables).selectExpr("purchase_id", "store_id AS customer_store_id")
-    lines = lookup(tables["purchase_lines"], buyers, ["purchase_id"], "inner")
+    lines = Colocated.by(tables["purchase_lines"], ["purchase_id"]).join(buyers).rows()
     return lines.where("store_id <> customer_store_id").distinct()
 
 

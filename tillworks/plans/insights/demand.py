@@ -21,7 +21,7 @@ def ingredient_demand(spark: SparkSession, data: Source) -> DataFrame:
     """
     tables = open_tables(spark, data)
     fillings = views.filled_listings(tables).where(present("filling_id")).select(*PRODUCT_KEY, "filling_id")
-    lines = lookup(tables["purchase_lines"].where(present("quantity_kg")), fillings, PRODUCT_KEY, "inner")
+    lines = views.with_product(tables["purchase_lines"].where(present("quantity_kg")), fillings)
     timed = tables["purchases"].where(present("purchased_at"))
     sold = (
         views.lines_of(lines, timed, "purchased_at", like=tables["purchase_lines"])
@@ -44,6 +44,6 @@ def basket_pairs(
 ) -> DataFrame:
     """Find the product names that are bought together, and how much more often than by chance."""
     tables = open_tables(spark, data)
-    named = lookup(tables["purchase_lines"], tables["products"], PRODUCT_KEY, "inner")
+    named = views.with_product(tables["purchase_lines"], tables["products"])
     pairs = frequent_pairs(named, "purchase_id", "product_name", min_baskets, min_share)
     return pairs.withColumnsRenamed({"item_a": "name_a", "item_b": "name_b"})

@@ -9,7 +9,8 @@ from tillworks.functions.columns import present
 from tillworks.functions.draws import Draws
 from tillworks.model import views
 from tillworks.model.schemas import FAVORITE_TO_PRODUCT, PRODUCT_KEY
-from tillworks.operators.joins import lookup, mark_matches
+from tillworks.operators.colocation import Colocated
+from tillworks.operators.joins import mark_matches
 from tillworks.operators.learning import with_learned_rate
 from tillworks.runtime.scratch import materialize
 from tillworks.sources.destination import Destination
@@ -18,7 +19,7 @@ from tillworks.sources.tables import Source, open_tables
 logger = logging.getLogger(__name__)
 
 # The model's features, from coarse to fine. Each is a flag or a band from 0 to TOP_BAND.
-FEATURE_LEVELS = (("times_band", "most_bought"), ("times_band", "most_bought", "volume_band", "rarity_band"))
+FEATURE_LEVELS = (("times_band", "most_bought"), ("times_band", "most_bought", "volume_band", "basket_band"))
 TOP_BAND = 8
 PRIOR_WEIGHT = 50.0
 
@@ -33,18 +34,19 @@ def favorite_prediction(
     """Learn from stated favourites and purchases to suggest a favourite product for every buyer.
 
     The model learns how likely a product is to be the favourite from how often the customer bought
-    it, how much they bought in all and how rare it is in their store. The favourites of a share of
-    the customers, drawn by id alone, are kept from it. Publishes the `suggestions` that it returns,
+    it, how much they bought in all and the smallest basket that it was in. The favourites of a share
+    of the customers, drawn by id alone, are kept from it. Publishes the `suggestions` that it returns,
     and their `accuracy` on those held-out customers.
     """
     held_out = present("stated_code") & Draws(seed, "customer_id").chance("held out", held_out_share)
-    candidates = _with_features(materialize(_products_bought(open_tables(spark, data))))
+    candidates = _candidates(open_tables(spark, data))
     examples = materialize(
         candidates.withColumn("held_out", held_out).withColumn(
             "is_favorite", F.when(~F.col("held_out"), F.col("product_code") == F.col("stated_code"))
         )
     )
-    rated = with_learned_rate(examples, "is_favorite", FEATURE_LEVELS, F.col("own_share"), PRIOR_WEIGHT)
+    own_share = F.col("times") / F.col("customer_total")
+    rated = with_learned_rate(examples, "is_favorite", FEATURE_LEVELS, own_share, PRIOR_WEIGHT)
     best = F.min_by("product_code", F.struct(-F.col("rate"), -F.col("times"), "product_code"))
     buyer = ["customer_id", "store_id", "stated_code", "held_out"]
 
@@ -63,40 +65,32 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     return held_out.agg(F.count("*").alias("held_out_customers"), F.avg(correct).alias("accuracy"))
 
 
-def _products_bought(tables: views.Tables) -> DataFrame:
-    """Per customer and product of their own store: in how many purchases they took it."""
+def _candidates(tables: views.Tables) -> DataFrame:
+    """One row per customer and product of their own store that they bought, with the model's features."""
+    lines = tables["purchase_lines"].select("purchase_id", *PRODUCT_KEY)
     purchases = tables["purchases"].where(present("customer_id"))
-    bought = (
-        views.lines_of(tables["purchase_lines"].select("purchase_id", *PRODUCT_KEY), purchases, "customer_id")
-        .rows()
-        .groupBy("customer_id", *PRODUCT_KEY)
-        .agg(F.count("*").alias("times"))
-    )
+    listed = views.with_product(lines, tables["products"].select(*PRODUCT_KEY))
+    bought = views.lines_of(listed, purchases, "customer_id", like=lines).with_totals(basket_size=F.count("*"))
     customers = mark_matches(tables["store_customers"], tables["products"], FAVORITE_TO_PRODUCT, "sold_here")
     stated = F.when(F.col("sold_here"), F.col("favorite_code")).alias("stated_code")
-    own_store = ["customer_id", "store_id"]
-    listed = lookup(bought, tables["products"].select(*PRODUCT_KEY), PRODUCT_KEY, "inner")
-    return lookup(listed, customers.select(*own_store, stated), own_store, "inner")
-
+    counted = (
+        Colocated.by(bought.rows(), ["customer_id"], like=purchases)
+        .join(customers.select("customer_id", F.col("store_id").alias("own_store_id"), stated))
+        .where("store_id = own_store_id")
+        .aggregate(
+            F.count("*").alias("times"),
+            _band(F.min("basket_size")).alias("basket_band"),
+            also_by=[*PRODUCT_KEY, "stated_code"],
+        )
+        .with_totals(customer_total=F.sum("times"), customer_top=F.max("times"))
+    )
+    features = {
+        "times_band": _band(F.col("times")),
+        "volume_band": _band(F.log2("customer_total")),
+        "most_bought": F.col("times") == F.col("customer_top"),
+    }
+    return counted.rows().withColumns(features).drop("customer_top")
 
-def _with_features(bought: DataFrame) -> DataFrame:
-    def band(value: Column) -> Column:
-        return F.least(F.floor(value), F.lit(TOP_BAND))
 
-    per_customer = bought.groupBy("customer_id").agg(
-        F.sum("times").alias("customer_total"), F.max("times").alias("customer_top")
-    )
-    per_product = bought.groupBy(*PRODUCT_KEY).agg(F.sum("times").alias("product_total"))
-    per_store = bought.groupBy("store_id").agg(F.sum("times").alias("store_total"))
-    rarity = lookup(per_product, per_store, ["store_id"], "inner").select(
-        *PRODUCT_KEY, band(F.log2(F.col("store_total") / F.col("product_total"))).alias("rarity_band")
-    )
-    described = lookup(lookup(bought, per_customer, ["customer_id"], "inner"), rarity, PRODUCT_KEY, "inner")
-    return described.select(
-        *bought.columns,
-        "rarity_band",
-        band(F.col("times")).alias("times_band"),
-        band(F.log2("customer_total")).alias("volume_band"),
-        (F.col("times") == F.col("customer_top")).alias("most_bought"),
-        (F.col("times") / F.col("customer_total")).alias("own_share"),
-    )
+def _band(value: Column) -> Column:
+    return F.least(F.floor(value), F.lit(TOP_BAND))

@@ -1,7 +1,6 @@
 """Replacing a set of related tables as one unit."""
 
 from dataclasses import dataclass
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 from tillworks.model.constraints import PRIMARY_KEYS, constraints
 from tillworks.model.schemas import SALES_TABLES
 from tillworks.model.views import Tables
-from tillworks.operators.integrity import is_valid, valid_rows, with_failed_rules
+from tillworks.operators.integrity import is_valid, with_failed_rules
 from tillworks.operators.profiling import row_counts
-from tillworks.operators.rules import ForeignKey, Required, RuleBook, parents_first, rules_of_kind
-from tillworks.runtime.scratch import materialize
+from tillworks.operators.rules import ForeignKey, Required, RuleBook, rules_of_kind
+from tillworks.plans.loads.screening import screen
 from tillworks.runtime.threads import in_parallel
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables, pick
@@ -40,8 +39,8 @@ def dataset_load_atomic(spark: SparkSession, data: Source, output_dir: str | Non
     rules = key_rules(SALES_DATASET)
     destination = Destination(spark, output_dir)
     report = []
-    for load_no, tables in enumerate([repaired(raw, rules), raw], 1):
-        offers = load_all_or_nothing(tables, rules, destination)
+    for load_no, repair in [(1, True), (2, False)]:
+        offers = load_all_or_nothing(raw, rules, destination, repair)
         visible = dict(row_counts(pick(destination.current(), SALES_DATASET)).collect())
         report += [
             {
@@ -57,27 +56,32 @@ def dataset_load_atomic(spark: SparkSession, data: Source, output_dir: str | Non
     return spark.createDataFrame(pa.Table.from_pylist(report), schema)
 
 
-def load_all_or_nothing(tables: Tables, rules: RuleBook, destination: Destination) -> dict[str, Offer]:
-    """Publish the rule book's tables as one version if no row breaks a rule; else change nothing."""
+def load_all_or_nothing(
+    tables: Tables, rules: RuleBook, destination: Destination, repair: bool = False
+) -> dict[str, Offer]:
+    """Publish the rule book's tables as one version if no row breaks a rule; else change nothing.
 
-    def judge(name: str) -> Offer:
-        judged = with_failed_rules(tables[name], rules[name], tables)
+    With `repair`, copies and faulty rows are set aside first, and the rules are then checked on what
+    was written.
+    """
+    draft = destination.draft()
+    if repair:
+        screen(tables, rules, draft)
+    offered = {**tables, **pick(draft, rules)} if repair else tables
+
+    def count_rows(name: str) -> Offer:
+        judged = with_failed_rules(offered[name], rules[name], offered)
         return Offer(*judged.agg(F.count("*"), F.count_if(~is_valid())).first())
 
-    offers = dict(zip(rules, in_parallel(destination.spark, judge, rules)))
-    if not any(offer.bad_rows for offer in offers.values()):
-        destination.replace(pick(tables, rules))
+    offers = dict(zip(rules, in_parallel(destination.spark, count_rows, rules)))
+    if any(offer.bad_rows for offer in offers.values()):
+        return offers
+    if not repair:
+        draft.write_all(pick(tables, rules))
+    draft.publish()
     return offers
 
 
-def repaired(tables: Tables, rules: RuleBook) -> dict[str, DataFrame]:
-    """The tables with copies reduced to one and then, parents first, every faulty row left out."""
-    sound: dict[str, DataFrame] = {}
-    for name in chain.from_iterable(parents_first(rules)):
-        sound[name] = materialize(valid_rows(tables[name], rules[name], sound))
-    return sound
-
-
 def key_rules(names: tuple[str, ...]) -> RuleBook:
     """The primary keys of the named tables and, as required, the references among them."""
     rules = {name: [PRIMARY_KEYS[name]] for name in names}

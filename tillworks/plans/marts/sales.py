@@ -13,7 +13,7 @@ from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
 from tillworks.model.schemas import PRODUCT_KEY
 from tillworks.operators.colocation import Colocated
-from tillworks.operators.joins import lookup, within_range_of
+from tillworks.operators.joins import lookup, narrowing_to
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables
 from tillworks.sources.totals import accumulate
@@ -33,12 +33,9 @@ def sales_fact_build(spark: SparkSession, data: Source, output_dir: str | None =
         "customer_id", "store_id AS customer_store_id", "store_district"
     )
     # Headers are completed first: there are fewer of them than lines.
-    headers = views.once_per_purchase(
-        lookup(tables["purchases"], buyers, ["customer_id"]), *buyers.columns, "purchased_at"
-    )
-    named = lookup(tables["purchase_lines"], tables["products"].drop("price_per_kg"), PRODUCT_KEY)
-    lines = Colocated.by(named, ["purchase_id"], like=tables["purchase_lines"]).distinct().join(headers, "left")
-    facts = lines.rows().select(
+    headers = Colocated.by(tables["purchases"].drop("received_at"), ["customer_id"]).distinct().join(buyers, "left")
+    lines = Colocated.by(tables["purchase_lines"], ["purchase_id"]).distinct().join(headers.rows(), "left")
+    facts = lookup(lines.rows(), tables["products"], PRODUCT_KEY).select(
         *tables["purchase_lines"].columns,
         views.line_amount().alias("amount"),
         "customer_id",
@@ -91,7 +88,7 @@ def merge_revenue_batch(
         return
     timed = purchases.where(present("purchased_at"))
     # Ids rise with time, so their range lets the scan skip the lines of most other batches.
-    lines = priced_lines.where(within_range_of(timed, "purchase_id"))
+    lines = priced_lines.transform(narrowing_to(timed, "purchase_id"))
     additions = (
         views.lines_of(lines, timed, "purchased_at")
         .aggregate(F.sum(views.line_amount()).alias("amount"), also_by=["store_id", "purchased_at"])
@@ -119,7 +116,7 @@ def daily_kilos_refresh(
     listings = lookup(views.filled_listings(tables), starts, ["store_id"], "inner")
 
     weighed = tables["purchase_lines"].where(present("quantity_kg"))
-    filled_lines = lookup(weighed, listings.select(*PRODUCT_KEY, "period_start"), PRODUCT_KEY, "inner")
+    filled_lines = views.with_product(weighed, listings.select(*PRODUCT_KEY, "period_start"))
     purchases = tables["purchases"].where(on_days("purchased_at", earliest, as_of))
     sold = (
         views.lines_of(filled_lines, purchases, "purchased_at", like=weighed)

@@ -60,8 +60,7 @@ def discounted_lines(spark: SparkSession, data: Source) -> DataFrame:
     """List the lines that were sold below their product's list price."""
     tables = open_tables(spark, data)
     prices = tables["products"].select(*PRODUCT_KEY, "price_per_kg")
-    listed = lookup(tables["purchase_lines"], prices, PRODUCT_KEY, "inner")
-    return listed.where("unit_price < price_per_kg").distinct()
+    return views.with_product(tables["purchase_lines"], prices).where("unit_price < price_per_kg").distinct()
 
 
 def purchases_by_size(spark: SparkSession, data: Source) -> DataFrame:

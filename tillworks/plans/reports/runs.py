@@ -10,6 +10,7 @@ from tillworks.operators.profiling import row_counts
 from tillworks.operators.ranking import top_k
 from tillworks.plans.profiles import exact
 from tillworks.plans.reports import sales
+from tillworks.runtime.scratch import materialize
 from tillworks.runtime.threads import in_parallel
 from tillworks.sources.destination import Destination
 from tillworks.sources.formats import read_csv_by_name
@@ -47,6 +48,8 @@ def csv_sales_reports(
     names = ("products", *SALES_TABLES)
     exported = Destination(spark, output_dir).replace(pick(open_tables(spark, data), names), "csv")
     tables = {name: read_csv_by_name(spark, exported.paths(name), SCHEMAS[name]) for name in names}
+    # Three reports read the lines, and their text is parsed only once.
+    tables["purchase_lines"] = materialize(tables["purchase_lines"])
     # Empty text comes back from CSV as null, and null cannot label a figure.
     tables["products"] = tables["products"].where(present("product_name"))
     tables["store_customers"] = tables["store_customers"].where(present("store_id"))

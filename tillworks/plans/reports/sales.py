@@ -55,7 +55,7 @@ def best_worst_sellers(spark: SparkSession, data: Source, ranks: int = 3) -> Dat
         .groupBy("store_id", "product_name")
         .agg(F.coalesce(F.sum("total_kg"), F.lit(0)).cast("decimal(38,3)").alias("total_kg"))
     )
-    return top_and_bottom(totals, ["store_id"], "total_kg", ranks)
+    return top_and_bottom(totals, ["store_id"], "total_kg", ranks, like=tables["products"])
 
 
 def widest_reach(spark: SparkSession, data: Source, by_stores: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ nothing, a rerun replaces its earlier output, and no file is ever overwritten or
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -22,6 +23,8 @@ from tillworks.runtime.scratch import shared_folder
 from tillworks.runtime.threads import in_parallel
 from tillworks.sources.formats import read_files, write_files
 
+logger = logging.getLogger(__name__)
+
 # A table that grows by batches merges this many folders of like size into one, which keeps both the
 # number of folders and the number of times a row is rewritten logarithmic in the number of batches.
 FOLDERS_PER_MERGE = 16
@@ -182,6 +185,7 @@ class Draft(Version):
         tables = {name: asdict(table) for name, table in self.stored.items()}
         manifest = {"tables": tables, "notes": self.notes}
         files.create_json(self.home.spark, self.home.manifest_path(self.number), manifest)
+        logger.info("Published version %d of %s", self.number, self.home.root)
         return Version(self.home, self.number, self.stored, self.notes)
 
     def _new_folder(self, name: str) -> str:

@@ -180,6 +180,6 @@ def _replay_log(
     follow: Callable[[DataFrame, Destination], StreamingQuery],
 ) -> Version:
     destination = Destination(spark, output_dir)
-    inbox = Inbox(destination, "kv_commands", open_table(spark, data, "kv_commands"), F.col("seq"), batches)
+    inbox = Inbox(destination, "kv_commands", open_table(spark, data, "kv_commands"), "seq", batches)
     replay([inbox], lambda commands: follow(commands, destination))
     return destination.current()

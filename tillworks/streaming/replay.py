@@ -18,17 +18,17 @@ _CUT_ACCURACY_PER_BATCH = 20
 class Inbox:
     """A folder inside a destination that receives `rows` in `batches` deliveries of about equal size.
 
-    Deliveries follow the whole number `position`. The cuts between them are stored on first use, so a
+    Deliveries follow the column `order`. The cuts between them are stored on first use, so a
     replay that is resumed carries on with the same ones.
     """
 
-    def __init__(self, destination: Destination, name: str, rows: DataFrame, position: Column, batches: int):
+    def __init__(self, destination: Destination, name: str, rows: DataFrame, order: str, batches: int):
         if batches < 1:
             raise ValueError(f"A replay needs at least one batch, got {batches}")
         self.spark = destination.spark
         self._folder = destination.path(f"_inbox/{name}")
         self._rows = rows
-        self._position = position.cast("bigint")
+        self._order = order
         plan = f"{self._folder}/cuts.json"
         if not files.exists(self.spark, plan):
             files.make_folder(self.spark, f"{self._folder}/rows")
@@ -52,18 +52,21 @@ class Inbox:
         receipt = f"{self._folder}/delivered-{batch}.json"
         if batch >= self.batches or files.exists(self.spark, receipt):
             return
-        rows = self._rows
+        rows, position = self._rows, F.col(self._order)
         if batch > 0:
-            rows = rows.where(self._position > self._cuts[batch - 1])
+            rows = rows.where(position > self._cut_after(batch - 1))
         if batch < len(self._cuts):
-            rows = rows.where(self._position.isNull() | (self._position <= self._cuts[batch]))
+            rows = rows.where(position.isNull() | (position <= self._cut_after(batch)))
         rows.write.mode("append").parquet(f"{self._folder}/rows")
         files.create_json(self.spark, receipt, {"batch": batch})
 
-    def _find_cuts(self, batches: int) -> list[int]:
+    def _cut_after(self, batch: int) -> Column:
+        return F.lit(self._cuts[batch]).cast(self._rows.schema[self._order].dataType)
+
+    def _find_cuts(self, batches: int) -> list[str | None]:
         shares = [number / batches for number in range(1, batches + 1)]
-        quantiles = F.percentile_approx(self._position, shares, _CUT_ACCURACY_PER_BATCH * batches)
-        return (self._rows.agg(quantiles).first()[0] or [0] * batches)[:-1]
+        quantiles = F.percentile_approx(self._order, shares, _CUT_ACCURACY_PER_BATCH * batches)
+        return (self._rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * batches)[:-1]
 
 
 def replay(inboxes: Sequence[Inbox], follow: Callable[..., StreamingQuery]) -> None:

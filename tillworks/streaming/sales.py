@@ -6,17 +6,18 @@ These streams remember what they have seen in their stored tables instead. Ids r
 a batch reads only the part of those tables that its own range of ids overlaps.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.columns import present
-from tillworks.functions.times import day_of, moment, seconds_between
+from tillworks.functions.times import day_of
 from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
-from tillworks.operators.joins import lookup, within_range_of
+from tillworks.operators.joins import lookup, narrowing_to
 from tillworks.sources.destination import Destination, Draft
 from tillworks.sources.tables import Source, open_tables
 from tillworks.sources.totals import accumulate
@@ -43,7 +44,7 @@ def stream_purchase_intake(
     """
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
-    inbox = Inbox(destination, "purchases", tables["purchases"], _arrival(), batches)
+    inbox = Inbox(destination, "purchases", tables["purchases"], "received_at", batches)
     replay([inbox], lambda purchases: follow_purchases(purchases, tables, destination, as_of))
     stored = destination.current()
     judged = stored[ACCEPTED].unionByName(stored[REFUSED])
@@ -57,8 +58,8 @@ def stream_daily_revenue(
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
     inboxes = [
-        Inbox(destination, "purchases", tables["purchases"], _arrival(), batches),
-        Inbox(destination, "purchase_lines", tables["purchase_lines"], F.col("purchase_id"), batches),
+        Inbox(destination, "purchases", tables["purchases"], "received_at", batches),
+        Inbox(destination, "purchase_lines", tables["purchase_lines"], "purchase_id", batches),
     ]
     replay(inboxes, lambda purchases, lines: follow_daily_revenue(purchases, lines, destination))
     return destination.current()[DAILY_REVENUE]
@@ -80,7 +81,7 @@ def follow_purchases(
     def sort_out(batch: DataFrame, draft: Draft) -> None:
         new = batch.dropDuplicates(["purchase_id"])
         if ACCEPTED in draft:
-            seen = draft[ACCEPTED].unionByName(draft[REFUSED]).where(within_range_of(batch, "purchase_id"))
+            seen = draft[ACCEPTED].unionByName(draft[REFUSED]).transform(narrowing_to(batch, "purchase_id"))
             new = new.join(seen.selectExpr("purchase_id", "true AS seen"), "purchase_id", "left")
             new = new.where("seen IS NULL").drop("seen")
         judged = with_verdict(new, open_tables(destination.spark, data), as_of or date.today())
@@ -118,24 +119,24 @@ def follow_daily_revenue(
     columns = {SEEN_HEADERS: [*headers.columns, "came_in"], SEEN_LINES: [*priced.columns, "came_in"]}
 
     def add_lines(batch: DataFrame, draft: Draft) -> None:
-        nearby = within_range_of(batch, "purchase_id")
+        narrow = narrowing_to(batch, "purchase_id")
         rows = batch.withColumn("came_in", F.lit(draft.number).cast("bigint"))
         for name in columns.keys() & draft.keys():
-            rows = rows.unionByName(draft[name].where(nearby), allowMissingColumns=True)
+            rows = rows.unionByName(narrow(draft[name]), allowMissingColumns=True)
         first_seen = rows.groupBy(*batch.columns).agg(F.min("came_in").alias("came_in"))
         table = F.when(present("sale_date"), SEEN_HEADERS).otherwise(SEEN_LINES)
         draft.route(first_seen.where(F.col("came_in") == draft.number), table, columns, append_to=columns)
-        accumulate(draft, DAILY_REVENUE, _newly_matched_totals(draft, nearby), ["store_id", "sale_date"])
+        accumulate(draft, DAILY_REVENUE, _newly_matched_totals(draft, narrow), ["store_id", "sale_date"])
 
     both = priced.unionByName(headers, allowMissingColumns=True)
     return start_stream(DAILY_REVENUE, both, destination, add_lines, every)
 
 
-def _newly_matched_totals(draft: Draft, nearby: Column) -> DataFrame:
+def _newly_matched_totals(draft: Draft, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per store and day, the totals of the lines that met their header in this batch."""
-    headers = draft[SEEN_HEADERS].where(nearby).withColumnRenamed("came_in", "header_came_in")
+    headers = narrow(draft[SEEN_HEADERS]).withColumnRenamed("came_in", "header_came_in")
     return (
-        lookup(draft[SEEN_LINES].where(nearby), headers, ["purchase_id"], "inner")
+        lookup(narrow(draft[SEEN_LINES]), headers, ["purchase_id"], "inner")
         .where(F.greatest("came_in", "header_came_in") == draft.number)
         .groupBy("store_id", "sale_date")
         .agg(
@@ -144,7 +145,3 @@ def _newly_matched_totals(draft: Draft, nearby: Column) -> DataFrame:
             F.sum(views.line_amount()).cast("decimal(38,5)").alias("revenue"),
         )
     )
-
-
-def _arrival() -> Column:
-    return seconds_between(moment(date(1970, 1, 1)), "received_at")
