@@ -2,9 +2,11 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.awkward import command_log
 from tests.support.cache_model import START, command, run_queues
@@ -13,6 +15,7 @@ from tests.support.tables import frame
 from tillworks.jobs import equivalent_sql
 from tillworks.model.schemas import SCHEMAS
 from tillworks.sources.destination import Destination, Draft
+from tillworks.sources.tables import open_tables
 from tillworks.streaming import cache, sales
 
 
@@ -68,6 +71,22 @@ def test_stops_before_and_after_a_batch_is_published_lose_and_double_nothing(
     assert Destination(spark, output_dir).current().number == 3
 
 
+@pytest.mark.parametrize("job", [cache.stream_latest, sales.stream_daily_revenue])
+def test_a_folder_of_files_is_read_in_place_and_a_later_run_takes_the_new_ones(
+    spark, awkward_data, tmp_path, output_dir, job
+):
+    tables = open_tables(spark, awkward_data)
+    for is_early in (True, False):
+        for name in ("kv_commands", "purchases", "purchase_lines"):
+            part = tables[name].where((F.xxhash64("*") < 0) == is_early)
+            part.repartition(2).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        result = job(spark, str(tmp_path), output_dir, batches=2)
+    assert_same_rows(records(result), sql_records(awkward_data, equivalent_sql(job)))
+    # A batch is half of the table's files: one file twice, then the two new ones together.
+    assert Destination(spark, output_dir).current().number == 3
+    assert not Path(output_dir, "_inbox").exists()
+
+
 def test_a_late_write_neither_overwrites_nor_revives(spark, tmp_path):
     newer = [command(5, "kept", "SET", "new"), command(6, "gone", "DEL")]
     older = [command(1, "kept", "SET", "old"), command(2, "gone", "SET", "old"), *newer]

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
 from tillworks.operators.joins import lookup
 from tillworks.runtime.scratch import materialize
 
+# The first passes order nodes by id. That collapses a star around its lowest node at once, and stars
+# are what shared values give.
+PASSES_IN_ID_ORDER = 2
+
 
 def linked_groups(rows: DataFrame, id_column: str, link_columns: Sequence[str]) -> DataFrame:
     """Each id with the `group_id` (lowest id) and `group_size` of the rows it is connected to.
@@ -51,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.where("node <> neighbour"))
     while not edges.isEmpty():
-        merged_into = materialize(_first_neighbours(edges, shuffle=len(merges)))
+        merged_into = materialize(_first_neighbours(edges, pass_no=len(merges)))
         merges.append(merged_into)
         edges = materialize(_contracted(edges, merged_into))
     if not merges:
@@ -65,11 +69,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components) if merges else components
 
 
-def _first_neighbours(edges: DataFrame, shuffle: int) -> DataFrame:
-    rank = {end: F.xxhash64(F.lit(shuffle), end) for end in ("node", "neighbour", "first")}
-    first_end = F.when(rank["node"] <= rank["neighbour"], F.col("node")).otherwise(F.col("neighbour"))
+def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.col(node) if pass_no < PASSES_IN_ID_ORDER else F.xxhash64(F.lit(pass_no), node)
+
+    first_end = F.when(rank("node") <= rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
     offers = edges.select(first_end.alias("first"), F.explode(F.array("node", "neighbour")).alias("end"))
-    return offers.groupBy("end").agg(F.min_by("first", rank["first"])).toDF("node", "component")
+    return offers.groupBy("end").agg(F.min_by("first", rank("first"))).toDF("node", "component")
 
 
 def _contracted(edges: DataFrame, merged_into: DataFrame) -> DataFrame:

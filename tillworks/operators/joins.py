@@ -63,8 +63,8 @@ def narrowing_to(batch: DataFrame, id_column: str) -> Callable[[DataFrame], Data
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
 def union_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

@@ -9,6 +9,9 @@ from tillworks.functions.draws import Draws
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups
 
+_SIZE = "_pool_size"
+_POSITION = "_position"
+
 
 def fan_out(rows: DataFrame, copies: Column, name: str) -> DataFrame:
     """Repeat each row `copies` times, numbered from 1 in the int column `name`; 0 gives no row."""
@@ -16,21 +19,32 @@ def fan_out(rows: DataFrame, copies: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(numbers))
 
 
-def draw_from_pool(
-    rows: DataFrame, pool: DataFrame, keys: Sequence[str], item: str, draws: Draws, wanted: Column | int = 1
-) -> DataFrame:
-    """Give each row `wanted` different items from the pool of its `keys`, all equally likely.
+class Pool:
+    """Items to draw from: one pool per value of `keys`, or a single pool if there are no keys.
 
-    `pool` has one row per keys and `item`. The result has a row per drawn item; a row that wants none,
-    or whose pool is empty, stays with a null item. Rows draw positions and fetch just those, so the
-    work does not grow with the size of a pool.
+    `items` has one row per keys and `item`. Rows draw positions and fetch just those, so the work does
+    not grow with the size of a pool.
     """
-    items = pool.select(*keys, item)
-    numbered = OrderedGroups(items, keys, [item]).numbered(items, "_position")
-    if keys:
-        sized = lookup(rows, items.groupBy(*keys).agg(F.count("*").alias("_size")), keys)
-    else:
-        sized = rows.withColumn("_size", F.lit(items.count()))
-    positions = draws.distinct_positions(item, F.lit(wanted), F.col("_size"))
-    drawn = sized.withColumn("_position", F.explode_outer(positions))
-    return lookup(drawn, numbered, [*keys, "_position"]).drop("_size", "_position")
+
+    def __init__(self, items: DataFrame, keys: Sequence[str], item: str):
+        self._keys = list(keys)
+        self._item = item
+        self._items = items.select(*keys, item)
+
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Attach the size of each row's pool as a hidden column. It is cheapest before a `fan_out`."""
+        if _SIZE in rows.columns:
+            return rows
+        if not self._keys:
+            return rows.withColumn(_SIZE, F.lit(self._items.count()))
+        return lookup(rows, self._items.groupBy(*self._keys).agg(F.count("*").alias(_SIZE)), self._keys)
+
+    def draw(self, rows: DataFrame, draws: Draws, wanted: Column | int = 1) -> DataFrame:
+        """Give each row `wanted` different items of its pool, all equally likely, one per result row.
+
+        A row that wants none, or whose pool is empty, stays with a null item.
+        """
+        numbered = OrderedGroups(self._items, self._keys, [self._item]).numbered(self._items, _POSITION)
+        positions = draws.distinct_positions(self._item, F.lit(wanted), F.col(_SIZE))
+        drawn = self.sized(rows).withColumn(_POSITION, F.explode_outer(positions))
+        return lookup(drawn, numbered, [*self._keys, _POSITION]).drop(_SIZE, _POSITION)

@@ -20,7 +20,7 @@ from tillworks.model.constraints import BUSINESS_DATE, constraints
 from tillworks.model.schemas import DRY, FILLED
 from tillworks.operators.integrity import valid_rows
 from tillworks.operators.profiling import row_counts
-from tillworks.operators.sampling import draw_from_pool, fan_out
+from tillworks.operators.sampling import Pool, fan_out
 from tillworks.plans.synthetic import sales
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables, pick
@@ -114,11 +114,11 @@ class InventedChain:
             F.when(F.col("address_id") == store_no * IDS_PER_STORE, district_id)
             for store_no, district_id in enumerate(quota_slots, 1)
         ]
-        placed = draw_from_pool(owners, districts, [], "district_id", draws)
+        placed = Pool(districts, [], "district_id").draw(owners, draws)
         placed = placed.withColumn("district_id", F.coalesce(*by_quota, "district_id"))
-        return draw_from_pool(placed, streets, ["district_id"], "street_id", draws).select(
-            "address_id", "street_id", draws.integer("door", *DOOR_NUMBERS).cast("int").alias("door_number")
-        )
+        on_streets = Pool(streets, ["district_id"], "street_id").draw(placed, draws)
+        door_number = draws.integer("door", *DOOR_NUMBERS).cast("int")
+        return on_streets.select("address_id", "street_id", door_number.alias("door_number"))
 
     def _stores(self) -> DataFrame:
         return self._each_store().select(
@@ -143,7 +143,7 @@ class InventedChain:
     def _product_subtypes(self, recipes: DataFrame) -> DataFrame:
         draws, filled = self._product_draws(), F.col("kind") == FILLED
         fillings = recipes.select("filling_id").distinct()
-        listed = draw_from_pool(self._each_product(), fillings, [], "filling_id", draws, filled.cast("int"))
+        listed = Pool(fillings, [], "filling_id").draw(self._each_product(), draws, filled.cast("int"))
         return listed.select(
             "store_id",
             "product_code",

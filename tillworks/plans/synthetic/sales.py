@@ -16,7 +16,8 @@ from tillworks.functions.times import moment, plus_seconds
 from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
 from tillworks.operators.joins import lookup
-from tillworks.operators.sampling import draw_from_pool, fan_out
+from tillworks.operators.sampling import Pool, fan_out
+from tillworks.runtime.session import shuffle_partitions
 from tillworks.sources.tables import Source, open_tables
 
 SEED = 42
@@ -37,11 +38,14 @@ PRODUCTS_PER_PURCHASE = (1, 4)
 def generate_customers(spark: SparkSession, data: Source, seed: int = SEED) -> DataFrame:
     """Generate test customers for every store, with unique identity numbers and optional favourites."""
     tables = open_tables(spark, data)
-    customers = with_customers(tables["stores"].select("store_id"), seed)
+    codes = Pool(tables["products"], ["store_id"], "product_code")
+    # Each store becomes hundreds of rows, so stores are spread over more tasks than their size asks for.
+    stores = codes.sized(tables["stores"].select("store_id")).repartition(shuffle_partitions(spark), "store_id")
     draws = customer_draws(seed)
     wanted = draws.chance("has favorite", SHARE_WITH_FAVORITE).cast("int")
-    return draw_from_pool(customers, tables["products"], ["store_id"], "product_code", draws, wanted).select(
-        *customers.columns,
+    return codes.draw(with_customers(stores, seed), draws, wanted).select(
+        "store_id",
+        "customer_no",
         *personal_details(seed),
         # Store ids may differ in case or blanks alone; their hexadecimal form keeps emails apart.
         email_address([F.lit("customer"), "customer_no", F.hex("store_id")], "mail.example").alias("email"),
@@ -66,7 +70,8 @@ def sample_basket_products(spark: SparkSession, data: Source, seed: int = SEED)
     draws = Draws(seed, "purchase_id")
     wanted = draws.integer("basket size", *PRODUCTS_PER_PURCHASE)
     return (
-        draw_from_pool(purchases, tables["products"], ["store_id"], "product_code", draws, wanted)
+        Pool(tables["products"], ["store_id"], "product_code")
+        .draw(purchases, draws, wanted)
         .where(present("product_code"))
         .groupBy("purchase_id", "store_id")
         .agg(F.sort_array(F.collect_list("product_code")).alias("product_codes"))

@@ -23,8 +23,7 @@ class Extracts(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         # Opening a table lists its files, so it is done once, and only for tables that are used.
         if name not in self._opened:
-            reader = self._spark.read.schema(SCHEMAS[name])
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -33,6 +32,10 @@ class Extracts(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self._folder}/{name}.parquet"
+
 
 def open_tables(spark: SparkSession, data: Source) -> Tables:
     """The tables of `data`: a folder of extracts, a folder that a job published, or ready frames."""

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.columns import present
 from tillworks.functions.times import moment
 from tillworks.operators import keyed_state, queues
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import lookup, union_all, union_tagged
 from tillworks.operators.keyed_state import op_is
 from tillworks.sources.destination import Destination, Draft, Version
-from tillworks.sources.tables import Source, open_table
-from tillworks.streaming.replay import DEFAULT_BATCHES, Inbox, replay
+from tillworks.sources.tables import Source, open_tables
+from tillworks.streaming.replay import DEFAULT_BATCHES, feed_of, replay
 from tillworks.streaming.runner import start_stream
 
 VALUES = "latest_values"
@@ -103,8 +103,9 @@ def follow_queues(commands: DataFrame, destination: Destination, every: str | No
             backlog = draft[WAITING].selectExpr("entry_key", "push_seq AS seq", "'RPUSH' AS op", "payload")
             log = backlog.unionByName(log)
         trace = queues.trace_queues(log, "payload")
-        draft.append(DISPATCHES, queues.dispatches(trace))
-        draft.write(WAITING, queues.waiting_items(trace))
+        outcomes = {DISPATCHES: queues.dispatches(trace), WAITING: queues.waiting_items(trace)}
+        columns = {name: rows.columns for name, rows in outcomes.items()}
+        draft.route(union_tagged(outcomes, "table"), F.col("table"), columns, append_to=[DISPATCHES])
 
     return start_stream(DISPATCHES, commands, destination, dispatch, every)
 
@@ -180,6 +181,7 @@ def _replay_log(
     follow: Callable[[DataFrame, Destination], StreamingQuery],
 ) -> Version:
     destination = Destination(spark, output_dir)
-    inbox = Inbox(destination, "kv_commands", open_table(spark, data, "kv_commands"), "seq", batches)
-    replay([inbox], lambda commands: follow(commands, destination))
+    order_matters = follow in (follow_queues, follow_deadlines)
+    feed = feed_of(open_tables(spark, data), "kv_commands", destination, batches, "seq", order_matters)
+    replay([feed], lambda commands: follow(commands, destination))
     return destination.current()

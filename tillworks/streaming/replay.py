@@ -7,76 +7,107 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.model.views import Tables
 from tillworks.runtime import files
 from tillworks.runtime.threads import in_parallel
 from tillworks.sources.destination import Destination
+from tillworks.sources.tables import Extracts
 
 DEFAULT_BATCHES = 3
 _CUT_ACCURACY_PER_BATCH = 20
 
 
+class InPlace:
+    """A table's own files, read as they lie in `batches` or more batches. A later run reads the new ones."""
+
+    deliveries = 1
+
+    def __init__(self, rows: DataFrame, folder: str, batches: int):
+        self.rows = rows
+        self._folder = folder
+        self._files_per_batch = max(1, len(rows.inputFiles()) // batches)
+
+    def stream(self) -> DataFrame:
+        """The table as a stream."""
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._folder)
+
+    def deliver(self, number: int) -> None:
+        """Nothing needs to be copied."""
+
+
 class Inbox:
-    """A folder inside a destination that receives `rows` in `batches` deliveries of about equal size.
+    """A folder that receives a copy of `rows` in `batches` deliveries of about equal size.
 
-    Deliveries follow the column `order`. The cuts between them are stored on first use, so a
-    replay that is resumed carries on with the same ones.
+    Deliveries follow the column `order`. The cuts between them are stored on first use, so a replay
+    that is resumed carries on with the same ones.
     """
 
-    def __init__(self, destination: Destination, name: str, rows: DataFrame, order: str, batches: int):
-        if batches < 1:
-            raise ValueError(f"A replay needs at least one batch, got {batches}")
-        self.spark = destination.spark
-        self._folder = destination.path(f"_inbox/{name}")
-        self._rows = rows
+    def __init__(self, rows: DataFrame, folder: str, order: str, batches: int):
+        self.rows = rows
+        self._spark = rows.sparkSession
+        self._folder = folder
         self._order = order
-        plan = f"{self._folder}/cuts.json"
-        if not files.exists(self.spark, plan):
-            files.make_folder(self.spark, f"{self._folder}/rows")
-            files.create_json(self.spark, plan, self._find_cuts(batches))
-        self._cuts = files.read_json(self.spark, plan)
-
-    @property
-    def batches(self) -> int:
-        """The number of deliveries."""
-        return len(self._cuts) + 1
+        plan = f"{folder}/cuts.json"
+        if not files.exists(self._spark, plan):
+            files.make_folder(self._spark, f"{folder}/rows")
+            files.create_json(self._spark, plan, self._find_cuts(batches))
+        self._cuts = files.read_json(self._spark, plan)
+        self.deliveries = len(self._cuts) + 1
 
     def stream(self) -> DataFrame:
-        """The delivered rows as a stream, with the table's schema."""
-        return self.spark.readStream.schema(self._rows.schema).parquet(f"{self._folder}/rows")
+        """The delivered rows as a stream."""
+        return self._spark.readStream.schema(self.rows.schema).parquet(f"{self._folder}/rows")
 
-    def deliver(self, batch: int) -> None:
+    def deliver(self, number: int) -> None:
         """Add one delivery, counted from 0, unless it is known to be complete.
 
         A delivery that was cut short is made again in full. The streams drop the resulting copies.
         """
-        receipt = f"{self._folder}/delivered-{batch}.json"
-        if batch >= self.batches or files.exists(self.spark, receipt):
+        receipt = f"{self._folder}/delivered-{number}.json"
+        if number >= self.deliveries or files.exists(self._spark, receipt):
             return
-        rows, position = self._rows, F.col(self._order)
-        if batch > 0:
-            rows = rows.where(position > self._cut_after(batch - 1))
-        if batch < len(self._cuts):
-            rows = rows.where(position.isNull() | (position <= self._cut_after(batch)))
+        rows, position = self.rows, F.col(self._order)
+        if number > 0:
+            rows = rows.where(position > self._cut_after(number - 1))
+        if number < len(self._cuts):
+            rows = rows.where(position.isNull() | (position <= self._cut_after(number)))
         rows.write.mode("append").parquet(f"{self._folder}/rows")
-        files.create_json(self.spark, receipt, {"batch": batch})
+        files.create_json(self._spark, receipt, {"delivery": number})
 
-    def _cut_after(self, batch: int) -> Column:
-        return F.lit(self._cuts[batch]).cast(self._rows.schema[self._order].dataType)
+    def _cut_after(self, number: int) -> Column:
+        return F.lit(self._cuts[number]).cast(self.rows.schema[self._order].dataType)
 
     def _find_cuts(self, batches: int) -> list[str | None]:
         shares = [number / batches for number in range(1, batches + 1)]
         quantiles = F.percentile_approx(self._order, shares, _CUT_ACCURACY_PER_BATCH * batches)
-        return (self._rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * batches)[:-1]
+        return (self.rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * batches)[:-1]
+
+
+Feed = InPlace | Inbox
+
+
+def feed_of(
+    tables: Tables, name: str, destination: Destination, batches: int, order: str, order_matters: bool = False
+) -> Feed:
+    """A table as a feed: in place if its files make enough batches and may come in any order."""
+    if batches < 1:
+        raise ValueError(f"A replay needs at least one batch, got {batches}")
+    rows, inbox = tables[name], destination.path(f"_inbox/{name}")
+    can_stay = not order_matters and isinstance(tables, Extracts) and len(rows.inputFiles()) >= max(2, batches)
+    if can_stay and not files.exists(destination.spark, inbox):
+        return InPlace(rows, tables.path(name), batches)
+    return Inbox(rows, inbox, order, batches)
 
 
-def replay(inboxes: Sequence[Inbox], follow: Callable[..., StreamingQuery]) -> None:
-    """Make each delivery and let the query that `follow` starts on the inboxes' streams catch up.
+def replay(feeds: Sequence[Feed], follow: Callable[..., StreamingQuery]) -> None:
+    """Make each delivery and let the query that `follow` starts on the feeds' streams catch up.
 
     The query runs only between deliveries, so it never sees half of one.
     """
-    for batch in range(max(inbox.batches for inbox in inboxes)):
-        in_parallel(inboxes[0].spark, methodcaller("deliver", batch), inboxes)
-        query = follow(*(inbox.stream() for inbox in inboxes))
+    for number in range(max(feed.deliveries for feed in feeds)):
+        in_parallel(feeds[0].rows.sparkSession, methodcaller("deliver", number), feeds)
+        query = follow(*(feed.stream() for feed in feeds))
         try:
             query.awaitTermination()
         finally:

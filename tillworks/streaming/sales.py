@@ -21,7 +21,7 @@ from tillworks.operators.joins import lookup, narrowing_to
 from tillworks.sources.destination import Destination, Draft
 from tillworks.sources.tables import Source, open_tables
 from tillworks.sources.totals import accumulate
-from tillworks.streaming.replay import DEFAULT_BATCHES, Inbox, replay
+from tillworks.streaming.replay import DEFAULT_BATCHES, feed_of, replay
 from tillworks.streaming.runner import start_stream
 
 ACCEPTED = "accepted_purchases"
@@ -44,8 +44,8 @@ def stream_purchase_intake(
     """
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
-    inbox = Inbox(destination, "purchases", tables["purchases"], "received_at", batches)
-    replay([inbox], lambda purchases: follow_purchases(purchases, tables, destination, as_of))
+    feed = feed_of(tables, "purchases", destination, batches, "received_at")
+    replay([feed], lambda purchases: follow_purchases(purchases, tables, destination, as_of))
     stored = destination.current()
     judged = stored[ACCEPTED].unionByName(stored[REFUSED])
     return judged.select("purchase_id", "purchased_at", "store_id", "verdict")
@@ -57,11 +57,11 @@ def stream_daily_revenue(
     """Keep daily store revenue current while purchase headers and their lines arrive separately."""
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
-    inboxes = [
-        Inbox(destination, "purchases", tables["purchases"], "received_at", batches),
-        Inbox(destination, "purchase_lines", tables["purchase_lines"], "purchase_id", batches),
+    feeds = [
+        feed_of(tables, "purchases", destination, batches, "received_at"),
+        feed_of(tables, "purchase_lines", destination, batches, "purchase_id"),
     ]
-    replay(inboxes, lambda purchases, lines: follow_daily_revenue(purchases, lines, destination))
+    replay(feeds, lambda purchases, lines: follow_daily_revenue(purchases, lines, destination))
     return destination.current()[DAILY_REVENUE]
 
 
@@ -82,6 +82,7 @@ def follow_purchases(
         new = batch.dropDuplicates(["purchase_id"])
         if ACCEPTED in draft:
             seen = draft[ACCEPTED].unionByName(draft[REFUSED]).transform(narrowing_to(batch, "purchase_id"))
+            # Spark would run an anti join before the copies are dropped, and one id can have very many.
             new = new.join(seen.selectExpr("purchase_id", "true AS seen"), "purchase_id", "left")
             new = new.where("seen IS NULL").drop("seen")
         judged = with_verdict(new, open_tables(destination.spark, data), as_of or date.today())
