@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -54,11 +55,10 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_and_neighbours_match_a_loop(either_spark, events, keys):
-    rows = frame(either_spark, SCHEMA, events)
-    groups = OrderedGroups(rows, keys, ["step"])
+    rows = frame(either_spark, SCHEMA, events + events[::5] + events[:1] * 40)
     totals = {"total": running_sum("value"), "low": running_min("value"), "high": running_max("value")}
-    result = groups.running(groups.sliced(rows), **totals)
-    result = groups.with_next(groups.with_previous(result, "before", ["step"]), "after", ["step"])
+    groups = OrderedGroups.of(rows, keys, ["step"]).distinct().running(**totals)
+    result = groups.with_previous("before", ["step"]).with_next("after", ["step"]).rows()
 
     expected = []
     for key in {row[0] for row in events} if keys else [None]:
@@ -69,16 +69,17 @@ def test_running_aggregates_and_neighbours_match_a_loop(either_spark, events, ke
     assert tuples(result.selectExpr(*columns)) == sorted(expected)
 
 
-def test_cuts_placed_from_other_rows_change_no_position(splitting_spark, events):
-    unlike = frame(splitting_spark, SCHEMA, [("hot", step // 10, 0) for step in range(200)] + [("k1", None, 0)] * 40)
-    numbered = OrderedGroups(unlike, ["key"], ["step"]).numbered(frame(splitting_spark, SCHEMA, events), "place")
-    expected = [(step, sum(k == key and s <= step for k, s, _ in events)) for key, step, _ in events]
-    assert tuples(numbered.select("step", "place")) == sorted(expected)
+def test_cuts_that_lose_precision_or_hold_nulls_change_no_position(splitting_spark):
+    # Cuts travel as JSON, which keeps only milliseconds.
+    times = [None] * 20 + [datetime(2026, 1, 1) + timedelta(microseconds=70 * n) for n in range(80)]
+    rows = frame(splitting_spark, "time timestamp_ntz, n int", [(time, n) for n, time in enumerate(times, 1)])
+    numbered = OrderedGroups.of(rows, [], ["time", "n"]).numbered("place").rows()
+    assert tuples(numbered.select("n", "place")) == [(n, n) for n in range(1, 101)]
 
 
 def test_an_ordered_hot_group_is_spread_over_tasks(cluster_like):
     rows = a_third_on_one_key(cluster_like)
-    assert largest_task_share(OrderedGroups(rows, ["key"], ["step"]).numbered(rows, "place")) < 0.12
+    assert largest_task_share(OrderedGroups.of(rows, ["key"], ["step"]).numbered("place").rows()) < 0.12
 
 
 def test_a_lookup_in_a_grouped_table_spreads_the_hot_key(cluster_like):

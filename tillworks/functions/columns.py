@@ -1,7 +1,7 @@
 """Naming columns and combining conditions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,11 +15,6 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of one or more conditions."""
     return reduce(operator.or_, conditions)
@@ -35,6 +30,17 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """One non-null number for the values of one or more columns of any type."""
+    return F.xxhash64(*keys)
+
+
+def key_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether the `key_hash` is one of these. Written as SQL, a long list crosses to the JVM in one call."""
+    columns, numbers = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({columns}) IN ({numbers})")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
     labels = [F.when(condition, name) for name, condition in conditions.items()]

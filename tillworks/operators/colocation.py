@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnLike, present
+from tillworks.functions.columns import ColumnLike, key_hash, key_hash_in, present
 from tillworks.operators.joins import lookup
 from tillworks.runtime.session import hot_key_rows, is_small
 
@@ -30,13 +30,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     threshold = hot_key_rows(rows.sparkSession)
     samples = min(SAMPLES_PER_HOT_KEY, threshold)
-    key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    counts = rows.select(*keys).sample(samples / threshold, seed=0).groupBy(F.expr(key_hash)).count()
+    counts = rows.select(*keys).sample(samples / threshold, seed=0).groupBy(key_hash(keys)).count()
     hot = counts.where(F.col("count") >= samples)
     found = hot.take(MAX_HOT_KEYS)
     if len(found) == MAX_HOT_KEYS:
         found = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row[0]}L' for row in found)})") if found else None
+    return key_hash_in(keys, (row[0] for row in found)) if found else None
 
 
 @dataclass(frozen=True)

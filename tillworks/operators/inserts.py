@@ -18,21 +18,16 @@ def largest_id(rows: DataFrame, id_column: str) -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
-def with_new_ids(rows: DataFrame, id_column: str, after: int, arrival: OrderedGroups) -> DataFrame:
-    """Add consecutive ids from `after + 1`, in the order of `arrival`, which has no keys."""
-    return arrival.numbered(rows, id_column).withColumn(id_column, F.col(id_column) + after)
+def with_new_ids(incoming: OrderedGroups, id_column: str, after: int) -> DataFrame:
+    """Give the rows of one ordered group consecutive ids from `after + 1`."""
+    return incoming.numbered(id_column).rows().withColumn(id_column, F.col(id_column) + after)
 
 
-def with_seats(
-    incoming: DataFrame, existing: DataFrame, keys: Sequence[str], arrival: OrderedGroups, limit: int
-) -> DataFrame:
-    """Add `seat_no`, an incoming row's position behind its group's existing rows, and `admitted`.
-
-    `arrival` orders the incoming rows within the same `keys`.
-    """
-    taken = existing.groupBy(*keys).agg(F.count("*").alias("_taken"))
+def with_seats(incoming: OrderedGroups, existing: DataFrame, limit: int) -> DataFrame:
+    """Add `seat_no`, an incoming row's position behind its group's `existing` rows, and `admitted`."""
+    taken = existing.groupBy(*incoming.keys).agg(F.count("*").alias("_taken"))
     return (
-        lookup(arrival.numbered(incoming, "seat_no"), taken, keys)
+        lookup(incoming.numbered("seat_no").rows(), taken, incoming.keys)
         .withColumn("seat_no", F.col("seat_no") + F.coalesce("_taken", F.lit(0)))
         .withColumn("admitted", F.col("seat_no") <= limit)
         .drop("_taken")

@@ -10,7 +10,7 @@ from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.ordered import OrderedGroups, running_count
 from tillworks.operators.rules import Check, ForeignKey, GroupCap, Required, Rule, Unique
-from tillworks.runtime.scratch import materialize
+from tillworks.runtime.scratch import stored_if_large
 
 FAILED_RULES = "failed_rules"
 
@@ -108,7 +108,7 @@ def with_failed_rules(
     for cap in (rule for rule in rules if isinstance(rule, GroupCap) and rule.admit_by):
         applies = present(*cap.columns) & ~holds(any_of([F.lit(False), *broken.values()]))
         seats = {f"_{cap.name}": running_count(applies)}
-        judged = OrderedGroups(rows, cap.columns, cap.admit_by).running(materialize(judged), **seats)
+        judged = OrderedGroups.of(stored_if_large(judged), cap.columns, cap.admit_by).running(**seats).rows()
         broken[cap.name] = applies & (F.col(f"_{cap.name}") > cap.limit)
 
     return judged.select(*rows.columns, names_where(broken).alias(FAILED_RULES))

@@ -119,8 +119,8 @@ def replay_reads(log: DataFrame) -> DataFrame:
         "entry_key", "seq", "op", "issued_at", deadline().alias("expires_at")
     )
     write = F.when(~op_is("GET"), F.struct("seq", op_is("SET").alias("is_set"), "expires_at"))
-    by_key = OrderedGroups(commands, ["entry_key"], ["seq"])
-    reads = by_key.running(commands.distinct(), source=running_max(write)).where(op_is("GET"))
+    by_key = OrderedGroups.of(commands, ["entry_key"], ["seq"]).distinct()
+    reads = by_key.running(source=running_max(write)).rows().where(op_is("GET"))
 
     outcome = (
         F.when(~holds(F.col("source.is_set")), "absent")
@@ -141,8 +141,8 @@ def with_endings(writes: DataFrame, now: Column) -> DataFrame:
     `ending` is 'deleted' or 'replaced' if the key's next write was issued strictly before the
     deadline. Otherwise it is 'lapsed' once the deadline has come, and 'open' until then.
     """
-    by_key = OrderedGroups(writes, ["entry_key"], ["seq"])
-    followed = by_key.with_next(writes.distinct(), "next", ["op", "issued_at"])
+    by_key = OrderedGroups.of(writes, ["entry_key"], ["seq"]).distinct()
+    followed = by_key.with_next("next", ["op", "issued_at"]).rows()
     in_time = present("next") & ~holds(F.col("next.issued_at") >= F.col("expires_at"))
     ending = (
         F.when(in_time & (F.col("next.op") == "DEL"), "deleted")

@@ -7,13 +7,15 @@ summary of one row per slice. Groups of ordinary size are not cut and cost one p
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillworks.functions.columns import ColumnLike, all_of, as_column
+from tillworks.functions.columns import ColumnLike, as_column, key_hash, key_hash_in
+from tillworks.operators.colocation import Step
+from tillworks.operators.joins import union_all
 from tillworks.runtime.session import hot_key_rows, is_small, shuffle_partitions
 
 # Bounds everything that is collected or broadcast: about this many cuts, and two summaries per cut.
@@ -22,7 +24,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
-_UNCUT = -1
+
+Columns = dict[str, Column]
 
 
 @dataclass(frozen=True)
@@ -54,128 +57,148 @@ def running_max(value: ColumnLike) -> Running:
     return Running(as_column(value), F.max, F.greatest)
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` (none for a single group) and ordered by `order`, ascending, nulls first.
-
-    Construction counts and samples `like` to place the cuts. Cuts affect balance, never results, so
-    `like` may be any cheap stand-in for the rows that are processed later, such as their table
-    before it is joined or rid of copies. Rows that tie in `order` stay in one slice.
-    """
-
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._slice_of_row = self._place_cuts(like.select(*keys, *order))
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Attach each row's slice as a hidden column, so that several steps in a row share a shuffle."""
-        if _SLICE in rows.columns:
-            return rows
-        return rows.withColumn(_SLICE, F.lit(_UNCUT) if self._slice_of_row is None else self._slice_of_row)
+    """Rows grouped by `keys` (none for a single group) and ordered by `order`, ascending, nulls first."""
+
+    keys: list[str]
+    order: list[str]
+    whole: DataFrame | None
+    sliced: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Start with `rows`. Rows that tie in `order` stay in one slice.
+
+        Large input is counted and sampled at once to place the cuts, and read more than once later, so
+        it should be a scan. Where the cuts fall affects the balance of the work, never its result.
+        """
+        keys, order = list(keys), list(order)
+        cutting = _plan_cuts(rows, keys, order)
+        if cutting is None:
+            return cls(keys, order, rows, None)
+        is_cut, slice_no = cutting
+        sliced = rows.where(is_cut).withColumn(_SLICE, slice_no)
+        return cls(keys, order, rows.where(~is_cut) if keys else None, sliced)
+
+    def distinct(self) -> "OrderedGroups":
+        """Reduce exact copies to one. For whole groups this shares the shuffle of their windows."""
+        return self._step(
+            lambda rows: (rows.repartition(*self.keys) if self.keys else rows).distinct(),
+            lambda rows: rows.distinct(),
+        )
 
-    def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
+    def running(self, **columns: Running) -> "OrderedGroups":
         """Add running aggregates, each from the group's first row to the current one."""
-        sliced = self.sliced(rows)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: column.aggregate(column.value) for name, column in columns.items()}
-        result = sliced.withColumns({name: total.over(so_far) for name, total in totals.items()})
-        if self._slice_of_row is not None:
+
+        def so_far(window: WindowSpec) -> Columns:
+            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return {name: total.over(frame) for name, total in totals.items()}
+
+        def in_slices(rows: DataFrame) -> DataFrame:
             earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
             carried = {name: column.aggregate(name).over(earlier) for name, column in columns.items()}
-            result = self._with_carried(result, sliced, totals, carried).withColumns(
-                {name: part.combine(F.col(name), F.col(f"_carried_{name}")) for name, part in columns.items()}
-            )
-        return result.select(*rows.columns, *columns)
+            combined = {name: part.combine(F.col(name), F.col(f"_carried_{name}")) for name, part in columns.items()}
+            return self._with_carried(rows, so_far(self._within(_SLICE)), totals, carried, combined)
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        return self._step(lambda rows: rows.withColumns(so_far(self._within())), in_slices)
+
+    def numbered(self, name: str) -> "OrderedGroups":
         """Add each row's position in its group as a bigint, counted from 1."""
-        return self.running(rows, **{name: running_sum(F.lit(1))})
+        return self.running(**{name: running_sum(F.lit(1))})
 
-    def with_previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    def with_previous(self, name: str, columns: Sequence[str]) -> "OrderedGroups":
         """Add a struct of the `columns` of the group's previous row; null for its first."""
-        return self._with_neighbour(rows, name, F.struct(*columns), F.lag, F.max_by)
+        return self._with_neighbour(name, F.struct(*columns), F.lag, F.max_by)
 
-    def with_next(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    def with_next(self, name: str, columns: Sequence[str]) -> "OrderedGroups":
         """Add a struct of the `columns` of the group's next row; null for its last."""
-        return self._with_neighbour(rows, name, F.struct(*columns), F.lead, F.min_by)
+        return self._with_neighbour(name, F.struct(*columns), F.lead, F.min_by)
+
+    def rows(self) -> DataFrame:
+        """The outcome, for all groups."""
+        return union_all(part.drop(_SLICE) for part in (self.whole, self.sliced) if part is not None)
 
     def _with_neighbour(
         self,
-        rows: DataFrame,
         name: str,
         value: Column,
         shift: Callable[[ColumnLike], Column],
         at_edge: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        sliced = self.sliced(rows)
-        result = sliced.withColumn(name, shift(value).over(self._within_slice()))
-        if self._slice_of_row is not None:
-            edges = {name: at_edge(value, F.struct(*self._order))}
-            carried = {name: shift(name).over(self._across_slices())}
-            result = self._with_carried(result, sliced, edges, carried)
-            result = result.withColumn(name, F.coalesce(name, f"_carried_{name}"))
-        return result.select(*rows.columns, name)
+    ) -> "OrderedGroups":
+        def in_slices(rows: DataFrame) -> DataFrame:
+            return self._with_carried(
+                rows,
+                local={name: shift(value).over(self._within(_SLICE))},
+                summary={name: at_edge(value, F.struct(*self.order))},
+                carried={name: shift(name).over(self._across_slices())},
+                combined={name: F.coalesce(name, f"_carried_{name}")},
+            )
+
+        return self._step(lambda rows: rows.withColumn(name, shift(value).over(self._within())), in_slices)
 
     def _with_carried(
-        self, result: DataFrame, sliced: DataFrame, summary: dict[str, Column], carried: dict[str, Column]
+        self, rows: DataFrame, local: Columns, summary: Columns, carried: Columns, combined: Columns
     ) -> DataFrame:
-        """Summarise each slice of the cut groups, and join what it inherits as `_carried_<name>`."""
-        slice_key = [*self._keys, _SLICE]
-        per_slice = (
-            sliced.where(F.col(_SLICE) != _UNCUT)
-            .groupBy(*slice_key)
-            .agg(*(value.alias(name) for name, value in summary.items()))
-            .withColumns(carried)
-        )
-        per_slice = per_slice.toDF(*(f"_carried_{name}" for name in per_slice.columns))
+        """Add columns to sliced rows, given four forms of each.
+
+        They are its `local` value within the slice, its `summary` of a slice, what is `carried` to a slice
+        from the summaries of the others, and the two `combined`, with the latter as `_carried_<name>`.
+        """
+        slice_key = [*self.keys, _SLICE]
+        per_slice = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in summary.items()))
+        inherited = per_slice.withColumns(carried).toDF(*(f"_carried_{name}" for name in per_slice.columns))
         same_slice = F.expr(" AND ".join(f"`{name}` <=> `_carried_{name}`" for name in slice_key))
-        return result.join(F.broadcast(per_slice), same_slice, "left")
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE)
-
-    def _place_cuts(self, points: DataFrame) -> Column | None:
-        """An expression for a row's slice, or None if no group needs cutting."""
-        if is_small(points):
-            return None
-        spark = points.sparkSession
-        total = points.count()
-        slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(hot_key_rows(spark), math.ceil(total / slices))
-        if total <= slice_rows:
-            return None
-
-        # The sample only locates the cuts: one after every `stride` sampled rows of a group.
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
-        position = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
-        cut_count, cuts_json = (
-            points.sample(stride / slice_rows, seed=0)
-            .select(F.struct(*points.columns).alias("point"), position.alias("position"))
-            .where(F.col("position") % stride == 0)
-            .agg(F.count("*"), F.to_json(F.collect_list("point")))
-            .first()
+        joined = rows.withColumns(local).join(F.broadcast(inherited), same_slice, "left")
+        return joined.withColumns(combined).drop(*inherited.columns)
+
+    def _step(self, whole: Step, sliced: Step) -> "OrderedGroups":
+        return replace(
+            self,
+            whole=None if self.whole is None else whole(self.whole),
+            sliced=None if self.sliced is None else sliced(self.sliced),
         )
-        if not cut_count:
-            return None
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(points.schema)))
-        return self._search(cuts, cut_count)
-
-    def _search(self, cuts: Column, cut_count: int) -> Column:
-        """Count the cuts at or before the row by bisection; `_UNCUT` if none lies in its group."""
-        point = F.struct(*self._keys, *self._order)
-        steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
 
-        def in_own_group(cut: Column) -> Column:
-            return all_of([cut.isNotNull(), *(cut[key].eqNullSafe(F.col(key)) for key in self._keys)])
+    def _within(self, *also_by: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *also_by).orderBy(*self.order)
 
-        def finish(passed: Column) -> Column:
-            is_cut = in_own_group(F.get(cuts, passed - 1)) | in_own_group(F.get(cuts, passed))
-            return F.when(is_cut, passed).otherwise(_UNCUT)
-
-        return F.aggregate(steps, F.lit(0), advance, finish)
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+
+
+def _plan_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[Column, Column] | None:
+    """Expressions for whether a row's group is cut, and for its slice if so; None if no group is."""
+    points = rows.select(*keys, *order)
+    if is_small(points):
+        return None
+    total = points.count()
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    slice_rows = max(hot_key_rows(rows.sparkSession), math.ceil(total / slices))
+    if total <= slice_rows:
+        return None
+
+    # The sample only locates the cuts: one after every `stride` sampled rows of a group.
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    point = F.struct(*points.columns)
+    cut_count, cuts_json, cut_groups = (
+        points.sample(stride / slice_rows, seed=0)
+        .withColumn("_position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_position") % stride == 0)
+        .agg(F.count("*"), F.to_json(F.collect_list(point)), F.collect_set(key_hash(keys) if keys else F.lit(0)))
+        .first()
+    )
+    if not cut_count:
+        return None
+    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(points.schema)))
+    return key_hash_in(keys, cut_groups) if keys else F.lit(True), _count_up_to(point, cuts, cut_count)
+
+
+def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
+    """How many elements of a sorted array of known size are at most `value`, by bisection."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

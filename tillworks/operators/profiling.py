@@ -104,8 +104,8 @@ def percentiles(counts: DataFrame, fractions: Mapping[str, Decimal]) -> DataFram
     """
     filled = counts.where(present("value"))
     sizes = filled.groupBy("column_name").agg(F.sum("frequency").alias("size"))
-    groups = OrderedGroups(filled, ["column_name"], ["value"])
-    cumulative = groups.running(filled, through=running_sum("frequency"))
+    groups = OrderedGroups.of(filled, ["column_name"], ["value"])
+    cumulative = groups.running(through=running_sum("frequency")).rows()
 
     def interpolated(fraction: Decimal) -> Column:
         position = (F.col("size") - 1) * fraction

@@ -27,20 +27,15 @@ def trace_queues(log: DataFrame, *carried: str) -> DataFrame:
     the command adds or takes; null if there is none).
     """
     commands = log.where(op_is("RPUSH", "LPOP", "DEL")).select("entry_key", "seq", "op", *carried)
-    queues = OrderedGroups(commands, ["entry_key"], ["seq"])
+    queues = OrderedGroups.of(commands, ["entry_key"], ["seq"]).distinct()
     is_push, is_pop, is_clear = op_is("RPUSH"), op_is("LPOP"), op_is("DEL")
-    counted = queues.running(
-        queues.sliced(commands.distinct()),
-        pushes=running_count(is_push),
-        pops=running_count(is_pop),
-        clears=running_count(is_clear),
-    )
+    counted = queues.running(pushes=running_count(is_push), pops=running_count(is_pop), clears=running_count(is_clear))
 
     step = is_push.cast("int") - is_pop.cast("int")
     balance_before = F.col("pushes") - F.col("pops") - step
     # Ordering by the number of clears first makes the minimum forget what came before the last one.
     since_clear = F.struct((-F.col("clears")).alias("age"), balance_before.alias("balance"))
-    traced = queues.running(counted, low=running_min(since_clear))
+    traced = counted.running(low=running_min(since_clear)).rows()
 
     length_before = balance_before - F.col("low.balance")
     front = F.col("pushes") - length_before + 1

@@ -10,7 +10,7 @@ from tillworks.functions.numbers import percent
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups, running_sum
-from tillworks.runtime.scratch import materialize
+from tillworks.runtime.scratch import materialize, stored_if_large
 from tillworks.runtime.session import is_small
 
 
@@ -57,8 +57,7 @@ def rows_at_maximum(rows: DataFrame, measure: str) -> DataFrame:
 
 def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 in ascending `order`, as the bigint column `place`."""
-    rows = rows if is_small(rows) else materialize(rows)
-    return OrderedGroups(rows, [], order).numbered(rows, "place")
+    return OrderedGroups.of(stored_if_large(rows), [], order).numbered("place").rows()
 
 
 def with_dense_rank(rows: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +71,7 @@ def with_dense_rank(rows: DataFrame, measure: str, keys: Sequence[str] = ()) ->
         return rows.withColumn("place", F.when(present(*keys, measure), place))
     rows = materialize(rows).withColumn("_level", -F.col(measure))
     levels = rows.select(*keys, "_level").where(present("_level"))
-    places = OrderedGroups(levels, keys, ["_level"]).numbered(levels.distinct(), "place")
+    places = OrderedGroups.of(levels, keys, ["_level"]).distinct().numbered("place").rows()
     ranked = lookup(rows, places, [*keys, "_level"])
     return ranked.withColumn("place", F.col("place").cast("int")).drop("_level")
 
@@ -85,8 +84,8 @@ def with_count_below(rows: DataFrame, bound: str, values: DataFrame, name: str)
     """
     weighted = values.toDF(bound).withColumn("_weight", F.lit(1))
     points = weighted.unionByName(rows.select(bound).withColumn("_weight", F.lit(0))).where(present(bound))
-    points = materialize(points.groupBy(bound).agg(F.sum("_weight").alias("_weight")))
-    counted = OrderedGroups(points, [], [bound]).running(points, _through=running_sum("_weight"))
+    points = stored_if_large(points.groupBy(bound).agg(F.sum("_weight").alias("_weight")))
+    counted = OrderedGroups.of(points, [], [bound]).running(_through=running_sum("_weight")).rows()
     below = counted.select(bound, (F.col("_through") - F.col("_weight")).alias(name))
     return lookup(rows, below, [bound]).fillna(0, [name])
 

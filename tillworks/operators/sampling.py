@@ -44,7 +44,7 @@ class Pool:
 
         A row that wants none, or whose pool is empty, stays with a null item.
         """
-        numbered = OrderedGroups(self._items, self._keys, [self._item]).numbered(self._items, _POSITION)
+        numbered = OrderedGroups.of(self._items, self._keys, [self._item]).numbered(_POSITION).rows()
         positions = draws.distinct_positions(self._item, F.lit(wanted), F.col(_SIZE))
         drawn = self.sized(rows).withColumn(_POSITION, F.explode_outer(positions))
         return lookup(drawn, numbered, [*self._keys, _POSITION]).drop(_SIZE, _POSITION)

@@ -45,8 +45,8 @@ def production_queue_feed(spark: SparkSession, data: Source, output_dir: str | N
     Publishes `queue_messages`, which replaces the earlier messages.
     """
     lines = open_table(spark, data, "purchase_lines").where(present("product_code", "quantity_kg"))
-    queues = OrderedGroups(lines, ["store_id"], ["purchase_id", "product_code", "quantity_kg", "unit_price"])
-    orders = queues.numbered(lines.distinct(), "order_no").withColumnRenamed("quantity_kg", "kg")
+    queues = OrderedGroups.of(lines, ["store_id"], ["purchase_id", "product_code", "quantity_kg", "unit_price"])
+    orders = queues.distinct().numbered("order_no").rows().withColumnRenamed("quantity_kg", "kg")
     members = ["purchase_id", "product_code", "kg"]
     messages = orders.select(
         cache_key("queue", "store_id").alias("entry_key"),

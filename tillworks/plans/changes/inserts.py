@@ -13,6 +13,7 @@ from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.keyed_state import current_fields
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.rules import ConstraintViolation
+from tillworks.runtime.scratch import stored_if_large
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables
 
@@ -41,8 +42,8 @@ def admit_with_cap(
     """
     tables = open_tables(spark, data)
     applicants = _new_customers(tables).where(present("store_id")).select("doc_id", "store_id")
-    arrival = OrderedGroups(tables["customer_docs"], ["store_id"], ["doc_id"])
-    seats = inserts.with_seats(applicants, tables["store_customers"], ["store_id"], arrival, limit)
+    in_line = OrderedGroups.of(stored_if_large(applicants), ["store_id"], ["doc_id"])
+    seats = inserts.with_seats(in_line, tables["store_customers"], limit)
     if strict and (refused := seats.where("NOT admitted").first()):
         raise ConstraintViolation(f"Store {refused.store_id!r} would have more than {limit} customers")
     return seats
@@ -52,8 +53,8 @@ def assign_surrogate_keys(spark: SparkSession, data: Source) -> DataFrame:
     """Give incoming customer documents consecutive ids that continue after the largest in use."""
     tables = open_tables(spark, data)
     largest = inserts.largest_id(tables["store_customers"], "customer_id")
-    arrival = OrderedGroups(tables["customer_docs"], [], ["doc_id"])
-    return inserts.with_new_ids(_new_customers(tables).select("doc_id"), "customer_id", largest, arrival)
+    newcomers = stored_if_large(_new_customers(tables).select("doc_id"))
+    return inserts.with_new_ids(OrderedGroups.of(newcomers, [], ["doc_id"]), "customer_id", largest)
 
 
 def product_upsert(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:

@@ -63,8 +63,7 @@ def customer_docs_upsert(spark: SparkSession, data: Source, output_dir: str | No
         .withColumn(OUTCOME, F.when(present("new_address"), "updated").otherwise("kept"))
     )
     newcomers = sources.where(~present("doc_id")).drop("doc_id").withColumn(OUTCOME, F.lit("inserted"))
-    arrival = OrderedGroups(newcomers, [], ["customer_id"])
-    inserted = with_new_ids(newcomers, "doc_id", largest_id(docs, "doc_id"), arrival)
+    inserted = with_new_ids(OrderedGroups.of(newcomers, [], ["customer_id"]), "doc_id", largest_id(docs, "doc_id"))
     merged = existing.unionByName(inserted, allowMissingColumns=True).select(*docs.columns, OUTCOME)
 
     draft = Destination(spark, output_dir).draft()

@@ -83,8 +83,9 @@ def purchase_gaps(spark: SparkSession, data: Source) -> DataFrame:
     """Give every purchase with the same buyer's previous one, and the days in between."""
     purchases = _timed_purchases(spark, data)
     order = ["purchased_at", "purchase_id"]
-    by_buyer = OrderedGroups(purchases, ["customer_id"], order)
-    return by_buyer.with_previous(purchases.distinct(), "previous", order).select(
+    by_buyer = OrderedGroups.of(purchases, ["customer_id"], order).distinct()
+    paired = by_buyer.with_previous("previous", order).rows()
+    return paired.select(
         *purchases.columns,
         F.col("previous.purchase_id").alias("previous_purchase_id"),
         F.datediff(day_of("purchased_at"), day_of("previous.purchased_at")).alias("gap_days"),

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.runtime import files
-from tillworks.runtime.session import is_local
+from tillworks.runtime.session import is_local, is_small
 
 _SCOPED_FOLDERS: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -41,6 +41,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """`materialize` rows for an operator that reads large input several times, but small input once."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what this thread materializes inside the block at its end, as long-running work must."""
