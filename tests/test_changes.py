@@ -10,7 +10,7 @@ from tillworks.jobs import equivalent_sql
 from tillworks.operators import deletes, documents
 from tillworks.operators.rules import ConstraintViolation, ForeignKey, OnDelete
 from tillworks.plans.changes.deletes import delete_cascade, delete_set_null
-from tillworks.plans.changes.inserts import admit_with_cap, product_upsert
+from tillworks.plans.changes.inserts import admit_with_cap, assign_surrogate_keys, product_upsert
 from tillworks.plans.documents import maintenance
 from tillworks.plans.documents.building import customer_docs_upsert
 from tillworks.plans.documents.rankings import favorite_ranking
@@ -99,6 +99,16 @@ def test_maintenance_in_place_is_applied_once(spark, awkward_data, output_dir, j
     assert_same_rows(records(job(spark, output_dir, output_dir)), sql_records(awkward_data, equivalent_sql(job)))
 
 
+@pytest.mark.parametrize(("next_id", "first_new"), [(3, 8), (20, 20)])
+def test_new_ids_follow_both_the_table_and_its_counter(spark, next_id, first_new):
+    tables = {
+        "store_customers": frame(spark, "store_customers", [(7,)]),
+        "customer_docs": frame(spark, "customer_docs", [(50,), (-1,)]),
+        "id_counters": frame(spark, "column_name string, next_id bigint", [("customer_id", next_id), ("x", 99)]),
+    }
+    assert tuples(assign_surrogate_keys(spark, tables)) == [(-1, first_new), (50, first_new + 1)]
+
+
 def test_a_store_fills_up_to_its_limit_and_a_strict_intake_takes_all_or_none(spark):
     tables = {
         "store_customers": frame(spark, "store_customers", [{"store_id": "A", "document_no": "1"}]),

@@ -50,6 +50,8 @@ CATALOG_TABLES = ("streets", "addresses", "stores", "recipe_lines", "products",
 SALES_TABLES = ("store_customers", "purchases", "purchase_lines")
 RELATIONAL_TABLES = CATALOG_TABLES + SALES_TABLES
 COLLECTIONS = ("customer_docs", "product_docs")
+# A loaded database also has this table, with the `next_id` of each `column_name`.
+ID_COUNTERS = "id_counters"
 
 # The extracts that the tills may deliver more than once.
 TABLES_WITH_COPIES = ("purchases", "purchase_lines")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import holds
-from tillworks.operators.joins import JoinKeys, lookup, mark_matches, union_all
+from tillworks.operators.colocation import Colocated
+from tillworks.operators.joins import JoinKeys, mark_matches, union_all
 from tillworks.operators.rules import ForeignKey, OnDelete, RuleBook, parents_first, rules_of_kind
 
 CLEARED = "cleared"
@@ -33,10 +34,10 @@ def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condit
         taken = []
         for key in rules[child]:
             if isinstance(key, ForeignKey) and key.on_delete is OnDelete.CASCADE and key.parent in removed:
-                rows = remaining.get(child, tables[child])
+                by_parent = Colocated.by(remaining.get(child, tables[child]), key.columns, like=tables[child])
                 gone = _removed_keys(removed, key)
-                taken.append(lookup(rows, gone, key.columns, "semi"))
-                remaining[child] = lookup(rows, gone, key.columns, "anti")
+                taken.append(by_parent.join(gone, "semi").rows())
+                remaining[child] = by_parent.join(gone, "anti").rows()
         if taken:
             removed[child] = union_all(taken)
     return Deletion(removed, remaining)

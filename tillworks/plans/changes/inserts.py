@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import present
 from tillworks.functions.text import cache_key_part, is_cache_key, parse_price
 from tillworks.model.constraints import CUSTOMERS_PER_STORE, TEXT_LIMITS
-from tillworks.model.schemas import DRY, FILLED, PERSON_KEY, PRODUCT_KEY
+from tillworks.model.schemas import DRY, FILLED, ID_COUNTERS, PERSON_KEY, PRODUCT_KEY
 from tillworks.model.views import Tables
 from tillworks.operators import inserts
 from tillworks.operators.joins import lookup, union_tagged
@@ -50,9 +50,15 @@ def admit_with_cap(
 
 
 def assign_surrogate_keys(spark: SparkSession, data: Source) -> DataFrame:
-    """Give incoming customer documents consecutive ids that continue after the largest in use."""
+    """Give incoming customer documents consecutive ids that continue after the largest in use.
+
+    In a loaded database they also stay clear of the ids that its counter holds for quarantined rows.
+    """
     tables = open_tables(spark, data)
     largest = inserts.largest_id(tables["store_customers"], "customer_id")
+    if ID_COUNTERS in tables:
+        counter = tables[ID_COUNTERS].where("column_name = 'customer_id'")
+        largest = max(largest, inserts.largest_id(counter, "next_id") - 1)
     newcomers = stored_if_large(_new_customers(tables).select("doc_id"))
     return inserts.with_new_ids(OrderedGroups.of(newcomers, [], ["doc_id"]), "customer_id", largest)
 

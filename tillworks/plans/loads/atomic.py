@@ -61,8 +61,8 @@ def load_all_or_nothing(
 ) -> dict[str, Offer]:
     """Publish the rule book's tables as one version if no row breaks a rule; else change nothing.
 
-    With `repair`, copies and faulty rows are set aside first, and the rules are then checked on what
-    was written.
+    With `repair`, repeated deliveries and faulty rows are set aside first, and the rules are then checked
+    on what was written.
     """
     draft = destination.draft()
     if repair:

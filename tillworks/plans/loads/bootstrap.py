@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.model.constraints import BUSINESS_DATE, FILLED_LIST_COMPLETE, TEXT_LIMITS, constraints
-from tillworks.model.schemas import DRY, FILLED, RELATIONAL_TABLES
+from tillworks.model.schemas import DRY, FILLED, ID_COUNTERS, RELATIONAL_TABLES
 from tillworks.model.views import Tables
 from tillworks.operators.joins import union_all, union_tagged
 from tillworks.operators.profiling import aggregate_per_column, row_counts
@@ -17,7 +17,6 @@ from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables, pick
 
 REPORT = "bootstrap_report"
-ID_COUNTERS = "id_counters"
 
 # The ids that are handed out in sequence, by the table that defines them.
 COUNTED_IDS = {

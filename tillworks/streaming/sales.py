@@ -82,9 +82,7 @@ def follow_purchases(
         new = batch.dropDuplicates(["purchase_id"])
         if ACCEPTED in draft:
             seen = draft[ACCEPTED].unionByName(draft[REFUSED]).transform(narrowing_to(batch, "purchase_id"))
-            # Spark would run an anti join before the copies are dropped, and one id can have very many.
-            new = new.join(seen.selectExpr("purchase_id", "true AS seen"), "purchase_id", "left")
-            new = new.where("seen IS NULL").drop("seen")
+            new = new.join(seen, "purchase_id", "anti")
         judged = with_verdict(new, open_tables(destination.spark, data), as_of or date.today())
         table = F.when(F.col("verdict") == "accepted", ACCEPTED).otherwise(REFUSED)
         columns = {ACCEPTED: judged.columns, REFUSED: judged.columns}
