@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with a `component` shared by all nodes it can reach.
 
     `edges` has the columns `node` and `neighbour`. Every pass merges each node into the neighbour
-    that comes first in a fresh pseudo-random order. That shrinks any graph, long chains too, by a
-    constant factor, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    that comes first in some order: by id at the start, and then in a fresh pseudo-random one. The
+    latter shrinks any graph, long chains too, by a constant factor, so the number of passes is
+    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges = materialize(edges.where("node <> neighbour"))
