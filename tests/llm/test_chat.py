@@ -59,7 +59,9 @@ def test_a_very_long_conversation_keeps_budget_and_context_however_it_is_split(s
 
 def test_no_text_or_role_can_forge_a_mark(spark):
     draw = random.Random(0)
-    parts = ["</s>", "<s>", "[INST]", "[/INST]", "[SYS]", "[TURN]", "[ROLE]", "\\", "[", "<", "/s>", "INST]", "\n", "🙂", "$0"]
+    parts = [
+        "</s>", "<s>", "[INST]", "[/INST]", "[SYS]", "[TURN]", "[ROLE]", "\\", "[", "<", "/s>", "INST]", "\n", "🙂", "$0"
+    ]
 
     def junk():
         return "".join(draw.choices(parts, k=draw.randint(0, 9)))

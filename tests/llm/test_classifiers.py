@@ -48,7 +48,9 @@ def test_held_out_documents_are_classed_well_without_their_labels(
 
 
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, with_quality), (fit_lexicon, with_toxicity)])
-@pytest.mark.parametrize("labels", [[], [(4, 1)], [(1, 0), (2, 0), (8, 1), (8, 1), (9, 1), (4, None), (None, 1), (6, 7)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 1)], [(1, 0), (2, 0), (8, 1), (8, 1), (9, 1), (4, None), (None, 1), (6, 7)]]
+)
 def test_odd_rows_get_a_score_under_any_labels(spark, fit, score, labels):
     model = fit(odd_documents(spark), frame(spark, LABELS, labels))
     rows = score(odd_documents(spark), model).collect()

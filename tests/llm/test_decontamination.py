@@ -50,7 +50,8 @@ def test_reordered_passages_count_but_a_repeated_fragment_does_not(spark):
         (4, f"{two} but {one}"),
     ]
     found = benchmark_overlaps(documents(spark, docs), items(spark, [(7, f"{one}. {two}. {three}.")]))
-    assert tuples(found.selectExpr("doc_id", "item_id", "coverage", "size(tiles) n")) == [(1, 7, 1.0, 3), (4, 7, 2 / 3, 2)]
+    found = found.selectExpr("doc_id", "item_id", "coverage", "size(tiles) AS tiles")
+    assert tuples(found) == [(1, 7, 1.0, 3), (4, 7, 2 / 3, 2)]
 
 
 @pytest.mark.parametrize("min_coverage", [0.3, 0.6])
@@ -60,7 +61,8 @@ def test_no_pair_is_lost_when_items_share_boilerplate(splitting_spark, min_cover
     def text(size):
         return f"which of these is right {' '.join(draw.choices('abcd', k=size))}"
 
-    tests, docs = [(n, text(draw.randint(1, 16))) for n in range(20)], [(n, text(draw.randint(0, 40))) for n in range(25)]
+    tests = [(n, text(draw.randint(1, 16))) for n in range(20)]
+    docs = [(n, text(draw.randint(0, 40))) for n in range(25)]
     coverage = {
         (doc_id, item_id): sum(tile[2] for tile in plain_tiles(item.split(), doc.split(), 4)) / len(item.split())
         for doc_id, doc in docs

@@ -32,7 +32,8 @@ def recall(found, exact):
 
 def clustered(count, seed=0):
     draw = np.random.default_rng(seed)
-    return (draw.normal(size=(16, 24))[draw.integers(16, size=count)] + 0.4 * draw.normal(size=(count, 24))).astype("f4")
+    centres = draw.normal(size=(16, 24))
+    return (centres[draw.integers(16, size=count)] + 0.4 * draw.normal(size=(count, 24))).astype("f4")
 
 
 def test_graph_parts_are_balanced_and_keep_neighbours_together():

@@ -39,7 +39,9 @@ def unigram_model(scores, trims=False):
 
     pieces = [("<unk>", 0, UNKNOWN), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
     pieces += [(piece, score, NORMAL) for piece, score in scores.items()]
-    entries = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, s, 0x18, kind)) for text, s, kind in pieces)
+    entries = (
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, s, 0x18, kind)) for text, s, kind in pieces
+    )
     with_byte_fallback = field(2, bytes([0x18, UNIGRAM, 0x98, 0x02, 1]))
     return b"".join(entries) + with_byte_fallback + field(3, field(1, b"identity") + bytes([0x20, trims]))
 
@@ -62,7 +64,9 @@ def test_glued_pieces_and_runs_of_spaces_get_the_ids_of_the_library(spark, codec
 
 def test_a_unigram_model_takes_the_most_probable_path(spark, tmp_path):
     draw = random.Random(1)
-    words = {"▁", "a", "b", "c"} | {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=n % 3 + 2)) for n in range(60)}
+    words = {"▁", "a", "b", "c"} | {
+        draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=n % 3 + 2)) for n in range(60)
+    }
     model = tmp_path / "unigram.model"
     model.write_bytes(unigram_model({word: -draw.randint(64, 640) / 64 for word in sorted(words)}))
     texts = ["".join(draw.choices("aaabbc é", k=40)) for _ in range(200)]

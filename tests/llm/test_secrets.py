@@ -53,9 +53,13 @@ def p_values(spark, tokens):
 
 def test_known_shapes_match_plain_regular_expressions(spark):
     draw = random.Random(0)
-    parts = ["Token", "api_key", "PASSWD", "ſecret", "=", ": ", "'", " ", "🙂", "AKIA", "0123456789", "abcdef12", "ab", "\n"]
+    parts = [
+        "Token", "api_key", "PASSWD", "ſecret", "=", ": ", "'", " ", "🙂", "AKIA", "0123456789", "abcdef12", "ab", "\n"
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 80))) for _ in range(400)]
-    texts += ["token=token: abcdefgh", "🙂 secret=abcdef " * 3000, "a" * 23, "a" * 24, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16]
+    texts += [
+        "token=token: abcdefgh", "🙂 secret=abcdef " * 3000, "a" * 23, "a" * 24, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16
+    ]
     found = [[span for span in spans if span[0] != "random"] for spans in scan(spark, texts)]
     assert found == [known_shapes(text) for text in texts]
 
@@ -68,7 +72,11 @@ def test_random_keys_have_about_uniform_p_values(spark, encoding):
 
 
 def test_each_test_catches_its_own_kind_of_order(spark):
-    tokens = {"symbols": "0a0a00aa0aa0a00a" * 2, "runs": "08192a3b4c5d6e7f" * 2, "serial": "0123456789abcdeffedcba9876543210"}
+    tokens = {
+        "symbols": "0a0a00aa0aa0a00a" * 2,
+        "runs": "08192a3b4c5d6e7f" * 2,
+        "serial": "0123456789abcdeffedcba9876543210",
+    }
     for row in documents(spark, enumerate(tokens.values())).select("doc_id", randomness_tests(F.col("text"))).collect():
         assert row[1].encoding == "hex" and row[1][list(tokens)[row.doc_id]] < 1e-4
 

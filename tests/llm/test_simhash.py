@@ -57,7 +57,9 @@ def test_links_connect_what_all_pairs_would(spark, radius, max_bucket):
     draw = random.Random(radius)
     values = [draw.getrandbits(64) for _ in range(6)]
     for _ in range(300):
-        values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 2))))
+        values.append(
+            draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 2)))
+        )
     signed = set(np.array(values, np.uint64).view(np.int64).tolist())
     edges = fingerprint_links(frame(spark, "fingerprint long", [(value,) for value in signed]), radius, max_bucket)
     assert components(signed, edges.collect()) == components(signed, all_links(signed, radius))

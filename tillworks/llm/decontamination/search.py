@@ -40,7 +40,8 @@ def benchmark_overlaps(
 
     # One row for each suspect, so that its words are not repeated for every item in a shuffle.
     suspects = filter_by_key(docs, pairs, "semi")
-    suspects = suspects.select(*row_key(suspects), "doc_id", _hashed(_words()).alias("doc_words")).dropDuplicates(ROW_KEY)
+    doc_words = _hashed(_words()).alias("doc_words")
+    suspects = suspects.select(*row_key(suspects), "doc_id", doc_words).dropDuplicates(ROW_KEY)
     item_words = items.select("item_key", "item_id", _hashed(F.col("words")).alias("item_words"))
     tiled = lookup(lookup(pairs, item_words, ["item_key"], "inner"), suspects, ROW_KEY, "inner").select(
         *ROW_KEY, "doc_id", "item_id", F.size("item_words").alias("size"), _tiles(min_tile_words).alias("tiles")

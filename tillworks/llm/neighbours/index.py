@@ -35,7 +35,9 @@ class PartitionIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, parts: int | None = None, max_training_vectors: int = 16_384) -> "PartitionIndex":
+    def build(
+        cls, vectors: DataFrame, parts: int | None = None, max_training_vectors: int = 16_384
+    ) -> "PartitionIndex":
         """Fit the router on at most `max_training_vectors` vectors, and file all of them by it.
 
         By default there are about half the root of the row count in parts, as far as the sample allows.

@@ -19,12 +19,13 @@ def text_statistics(text: Column) -> Column:
 
     def measures(parts: Column) -> Column:
         words, lines, chars = parts["words"], parts["lines"], parts["chars"]
+        short_words = F.filter(words, lambda word: F.length(word).between(2, 3))
         values = {
             "chars": chars,
             "words": F.size(words),
             "chars_per_word": share(chars, F.size(words)),
             "words_per_line": share(F.size(words), F.size(lines)),
-            "short_word_share": share(F.size(F.filter(words, lambda word: F.length(word).between(2, 3))), F.size(words)),
+            "short_word_share": share(F.size(short_words), F.size(words)),
             "distinct_word_share": share(F.size(F.array_distinct(words)), F.size(words)),
             "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
             "distinct_line_char_share": share(F.length(F.array_join(F.array_distinct(lines), "\n")), chars),

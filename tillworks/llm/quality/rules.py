@@ -106,7 +106,8 @@ def _boosted_paths(statistics: Statistics, labels: np.ndarray, trees: int, depth
 def _cut_points(values: np.ndarray) -> np.ndarray:
     """Thresholds halfway between each of evenly spaced quantiles and the next value that occurs."""
     distinct = np.unique(values)
-    below = np.unique(distinct.searchsorted(np.quantile(values, np.linspace(0, 1, _CUTS_PER_STATISTIC), method="lower")))
+    quantiles = np.quantile(values, np.linspace(0, 1, _CUTS_PER_STATISTIC), method="lower")
+    below = np.unique(distinct.searchsorted(quantiles))
     below = below[below < len(distinct) - 1]
     return (distinct[below] + distinct[below + 1]) / 2
 
@@ -114,7 +115,8 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
 def _best_cut(bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[float, int]:
     """The largest second-order gain of cutting after a bin, and that bin: the middle one, if several tie."""
     rows, pull, weight = (np.cumsum(np.bincount(bins, amounts)) for amounts in (None, residuals, curvatures))
-    gains = pull**2 / (weight + 1) + (pull[-1] - pull) ** 2 / (weight[-1] - weight + 1) - pull[-1] ** 2 / (weight[-1] + 1)
+    below, above = pull**2 / (weight + 1), (pull[-1] - pull) ** 2 / (weight[-1] - weight + 1)
+    gains = below + above - below[-1]
     gains[np.minimum(rows, len(bins) - rows) < _MIN_LEAF_ROWS] = 0
     best = np.flatnonzero(gains == gains.max())
     return float(gains.max()), int(best[len(best) // 2])

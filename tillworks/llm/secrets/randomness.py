@@ -95,7 +95,8 @@ def _class_uniformity(sample: Column) -> Column:
     """The same test with symbols pooled as small letters, capitals and others, which has power on short tokens."""
     code = sample.code
     sizes = {"[a-z]": code.lower, "[A-Z]": code.upper, "[^A-Za-z]": code.k - code.lower - code.upper}
-    cells = [F.regexp_count(sample.text, F.lit(members)) ** 2 / F.greatest(size, F.lit(1)) for members, size in sizes.items()]
+    counts = [F.regexp_count(sample.text, F.lit(members)) for members in sizes]
+    cells = [count**2 / F.greatest(size, F.lit(1)) for count, size in zip(counts, sizes.values())]
     classes = sum((size > 0).cast("int") for size in sizes.values())
     return _chi_squared_tail(sum(cells) * code.k / sample.n - sample.n, classes - 1)
 

@@ -41,7 +41,7 @@ def randomness_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.02) -> C
     cleared is absent.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all(or_empty(), F.lit(CANDIDATE), 0)).alias("token"))
-    histogram = tokens.groupBy(_length_class(F.col("token")).alias("size"), _level(F.col("token")).alias("level")).count()
+    histogram = tokens.groupBy(_length_class(tokens.token).alias("size"), _level(tokens.token).alias("level")).count()
     same_size = Window.partitionBy("size")
     rank_share = F.sum("count").over(same_size.orderBy(F.desc("level"))) / F.sum("count").over(same_size)
     passing = histogram.withColumn("bound", false_discovery_rate * rank_share).where(

@@ -95,7 +95,7 @@ def fingerprint_links(nodes: DataFrame, radius: int, max_bucket: int) -> DataFra
         sizes = filed.groupBy("mask", "bits").count().where("count > 1")
         colliding = stored(lookup(filed, sizes, ["mask", "bits"], "inner"))
         buckets = colliding.where(~crowded).groupBy("mask", "bits").agg(F.collect_set("fingerprint").alias("members"))
-        edges.append(buckets.select("members").mapInArrow(partial(_forests, radius=radius), "node long, neighbour long"))
+        edges.append(buckets.mapInArrow(partial(_forests, radius=radius), "node long, neighbour long"))
         pending = colliding.where(crowded).select("mask", "fingerprint")
         if pending.isEmpty():
             return union_all(edges).distinct()

@@ -196,7 +196,7 @@ def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[st
 
     totals = [F.sum(name).alias(name) for name in ("uses", "toxic", "clean")]
     mass = 1 / (1 + F.size("words") / Lexicon.pivot_words)
-    stems = [F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit("*"))) for size in _STEM_LENGTHS]
+    stems = [F.expr(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)") for size in _STEM_LENGTHS]
     odds = (F.col("toxic") + toxic_share) / (F.col("clean") + 1 - toxic_share)
     ranked = (
         sample.select("label", F.split(folded("text"), " ").alias("words"))
