@@ -2,8 +2,12 @@
 
 import contextlib
 import io
+import re
+from collections import Counter
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -12,3 +16,38 @@ def final_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+class Work(NamedTuple):
+    """What Spark did for an action. `scans` counts, by table, the scans of an extract that read any column."""
+
+    rows_shuffled: int
+    rows_written: int
+    scans: Counter
+
+
+def measure(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run the action and read its work from the session's own record of stages and queries."""
+    context, converters = spark._jsc.sc(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+    stages, queries = context.statusStore(), spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> tuple[int, int]:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        last_query = queries.executionsList(queries.executionsCount() - 1, 1).head().executionId()
+        return stages.jobsList(None).head().jobId(), last_query
+
+    first_job, first_query = latest()
+    action()
+    last_job, last_query = latest()
+    stage_ids = {n for job in range(first_job + 1, last_job) for n in converters.asJava(stages.job(job).stageIds())}
+    attempts = [stages.lastStageAttempt(n) for n in stage_ids]
+    plans = "\n".join(
+        queries.execution(n).get().physicalPlanDescription().split("== Initial Plan ==")[-1]
+        for n in range(first_query + 1, last_query)
+    )
+    return Work(
+        sum(stage.shuffleWriteRecords() for stage in attempts),
+        sum(stage.outputRecords() for stage in attempts),
+        Counter(re.findall(r"FileScan parquet \[\w.*?/(\w+)\.parquet\]", plans)),
+    )

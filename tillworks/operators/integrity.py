@@ -10,7 +10,7 @@ from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.ordered import OrderedGroups, running_count
 from tillworks.operators.rules import Check, ForeignKey, GroupCap, Required, Rule, Unique
-from tillworks.runtime.scratch import stored_if_large
+from tillworks.runtime.scratch import materialize
 
 FAILED_RULES = "failed_rules"
 
@@ -22,6 +22,8 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
 
 def repeated_keys(rows: DataFrame, rule: Unique) -> DataFrame:
     """The key values that break a unique or primary key, with their `row_count`."""
+    if rule.per:
+        rows = rows.select(*rule.columns, *rule.per).where(present(*rule.per)).distinct()
     if not rule.primary:
         return oversized_groups(rows, rule.columns, 1)
     return _group_sizes(rows, rule.columns).where((F.col("row_count") > 1) | ~present(*rule.columns))
@@ -108,7 +110,7 @@ def with_failed_rules(
     for cap in (rule for rule in rules if isinstance(rule, GroupCap) and rule.admit_by):
         applies = present(*cap.columns) & ~holds(any_of([F.lit(False), *broken.values()]))
         seats = {f"_{cap.name}": running_count(applies)}
-        judged = OrderedGroups.of(stored_if_large(judged), cap.columns, cap.admit_by).running(**seats).rows()
+        judged = OrderedGroups.of(materialize(judged), cap.columns, cap.admit_by).running(**seats).rows()
         broken[cap.name] = applies & (F.col(f"_{cap.name}") > cap.limit)
 
     return judged.select(*rows.columns, names_where(broken).alias(FAILED_RULES))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
-from tillworks.runtime.session import is_small
 
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -45,19 +44,21 @@ def mark_matches(rows: DataFrame, table: DataFrame, on: JoinKeys, flag: str) ->
     return lookup(rows, keys, on).withColumn(flag, present(flag))
 
 
-def narrowing_to(batch: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+def narrowing_to(batch: DataFrame, *id_columns: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts a large table down, without a shuffle, to rows that may match the batch.
 
-    The range of the batch's numeric ids lets the scan skip files. The ids themselves are broadcast
-    as a further filter if there are few enough.
+    The ranges of the batch's ids let the scan skip files. The ids themselves are broadcast as a further
+    filter if there are few enough.
     """
-    lowest, highest, size = batch.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
+    ids = batch.select(*id_columns).where(present(*id_columns))
+    size, *ranges = ids.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in id_columns)).first()
 
     def narrow(table: DataFrame) -> DataFrame:
-        nearby = table.where(F.col(id_column).between(lowest, highest))
-        if size > MAX_BROADCAST_IDS or is_small(nearby):
-            return nearby
-        return nearby.join(F.broadcast(batch.select(id_column)), id_column, "semi")
+        for name, (lowest, highest) in zip(id_columns, ranges):
+            table = table.where(F.col(name).between(lowest, highest))
+        if size > MAX_BROADCAST_IDS:
+            return table
+        return table.join(F.broadcast(ids), list(id_columns), "semi").select(*table.columns)
 
     return narrow
 

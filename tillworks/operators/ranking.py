@@ -10,8 +10,7 @@ from tillworks.functions.numbers import percent
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups, running_sum
-from tillworks.runtime.scratch import materialize, stored_if_large
-from tillworks.runtime.session import is_small
+from tillworks.runtime.scratch import materialize
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -49,26 +48,21 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFr
 
 def rows_at_maximum(rows: DataFrame, measure: str) -> DataFrame:
     """Every row that reaches the largest `measure`."""
-    if is_small(rows):
-        return with_dense_rank(rows, measure).where("place = 1").drop("place")
     rows = materialize(rows)
     return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())
 
 
 def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 in ascending `order`, as the bigint column `place`."""
-    return OrderedGroups.of(stored_if_large(rows), [], order).numbered("place").rows()
+    return OrderedGroups.of(materialize(rows), [], order).numbered("place").rows()
 
 
 def with_dense_rank(rows: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add `place`: the rank of a numeric `measure` among rows with the same `keys`, largest first.
 
-    Ties share a place and none is skipped. A row with a null key or measure has no place. Of a large
-    input only the distinct measures are ranked, so a huge tie costs nothing.
+    Ties share a place and none is skipped. A row with a null key or measure has no place. Only the
+    distinct measures are ranked, so a huge tie costs nothing.
     """
-    if is_small(rows):
-        place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(measure)))
-        return rows.withColumn("place", F.when(present(*keys, measure), place))
     rows = materialize(rows).withColumn("_level", -F.col(measure))
     levels = rows.select(*keys, "_level").where(present("_level"))
     places = OrderedGroups.of(levels, keys, ["_level"]).distinct().numbered("place").rows()
@@ -84,7 +78,7 @@ def with_count_below(rows: DataFrame, bound: str, values: DataFrame, name: str)
     """
     weighted = values.toDF(bound).withColumn("_weight", F.lit(1))
     points = weighted.unionByName(rows.select(bound).withColumn("_weight", F.lit(0))).where(present(bound))
-    points = stored_if_large(points.groupBy(bound).agg(F.sum("_weight").alias("_weight")))
+    points = materialize(points.groupBy(bound).agg(F.sum("_weight").alias("_weight")))
     counted = OrderedGroups.of(points, [], [bound]).running(_through=running_sum("_weight")).rows()
     below = counted.select(bound, (F.col("_through") - F.col("_weight")).alias(name))
     return lookup(rows, below, [bound]).fillna(0, [name])

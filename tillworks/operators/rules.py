@@ -58,11 +58,16 @@ class Check:
 
 @dataclass(frozen=True)
 class Unique:
-    """No two rows share the columns. A key with a null never clashes, but a primary key forbids it."""
+    """No two rows share the columns. A key with a null never clashes, but a primary key forbids it.
+
+    Where a table repeats another entity in many rows, as streets do their district, rows that agree in
+    the columns `per` count as one.
+    """
 
     name: str
     columns: tuple[str, ...]
     primary: bool = False
+    per: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

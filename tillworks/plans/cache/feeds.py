@@ -25,7 +25,7 @@ def cache_warm_load(
 ) -> DataFrame:
     """Build the cache's initial content: a record per customer and product, and a plain price.
 
-    Publishes `cache_entries`, with a row per key and field. A plain value has an empty field name.
+    Exports `cache_entries`, with a row per key and field. A plain value has an empty field name.
     """
     tables = open_tables(spark, data)
     products = tables["products"]
@@ -35,14 +35,14 @@ def cache_warm_load(
         _entries(products, cache_key("product", *PRODUCT_KEY), PRODUCT_FIELDS),
         prices.withColumn("field_name", F.lit("")),
     ]
-    published = Destination(spark, output_dir).replace({"cache_entries": union_all(entries)}, file_format)
+    published = Destination(spark, output_dir).replace({"cache_entries": union_all(entries)}, file_format, export=True)
     return published["cache_entries"]
 
 
 def production_queue_feed(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Turn purchase lines into JSON production orders, queued per store in purchase order.
 
-    Publishes `queue_messages`, which replaces the earlier messages.
+    Exports `queue_messages`, which replaces the earlier messages.
     """
     lines = open_table(spark, data, "purchase_lines").where(present("product_code", "quantity_kg"))
     queues = OrderedGroups.of(lines, ["store_id"], ["purchase_id", "product_code", "quantity_kg", "unit_price"])
@@ -54,7 +54,7 @@ def production_queue_feed(spark: SparkSession, data: Source, output_dir: str | N
         F.to_json(F.struct(*members)).alias("message"),
         *members,
     )
-    return Destination(spark, output_dir).replace({"queue_messages": messages})["queue_messages"]
+    return Destination(spark, output_dir).replace({"queue_messages": messages}, export=True)["queue_messages"]
 
 
 def ranking_cache_refresh(

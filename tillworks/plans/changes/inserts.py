@@ -13,7 +13,7 @@ from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.keyed_state import current_fields
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.rules import ConstraintViolation
-from tillworks.runtime.scratch import stored_if_large
+from tillworks.runtime.scratch import materialize
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables
 
@@ -42,7 +42,7 @@ def admit_with_cap(
     """
     tables = open_tables(spark, data)
     applicants = _new_customers(tables).where(present("store_id")).select("doc_id", "store_id")
-    in_line = OrderedGroups.of(stored_if_large(applicants), ["store_id"], ["doc_id"])
+    in_line = OrderedGroups.of(materialize(applicants), ["store_id"], ["doc_id"])
     seats = inserts.with_seats(in_line, tables["store_customers"], limit)
     if strict and (refused := seats.where("NOT admitted").first()):
         raise ConstraintViolation(f"Store {refused.store_id!r} would have more than {limit} customers")
@@ -59,7 +59,7 @@ def assign_surrogate_keys(spark: SparkSession, data: Source) -> DataFrame:
     if ID_COUNTERS in tables:
         counter = tables[ID_COUNTERS].where("column_name = 'customer_id'")
         largest = max(largest, inserts.largest_id(counter, "next_id") - 1)
-    newcomers = stored_if_large(_new_customers(tables).select("doc_id"))
+    newcomers = materialize(_new_customers(tables).select("doc_id"))
     return inserts.with_new_ids(OrderedGroups.of(newcomers, [], ["doc_id"]), "customer_id", largest)
 
 

@@ -11,7 +11,7 @@ from tillworks.operators import documents
 from tillworks.plans.documents import edits
 from tillworks.plans.documents.rankings import both_rankings
 from tillworks.sources.destination import Destination, Version
-from tillworks.sources.tables import Source, open_table, open_tables, pick
+from tillworks.sources.tables import Folder, Source, open_table, open_tables, pick
 
 # The collection that a step changes, and the edit that gives its new state.
 Step = tuple[str, Callable[[SparkSession, Source], DataFrame]]
@@ -68,21 +68,23 @@ def apply_once(
 ) -> Tables:
     """Apply the steps in order, each to the outcome of those before, and publish the named collections.
 
-    A published collection remembers the `change` by name. If the input has it already, as when a job
-    is rerun on its own output, the input is returned and nothing is written.
+    A published collection remembers the `change` by name. If the input has it already, the collections
+    are published unchanged; nothing is written when a job is rerun in place on its own output.
     """
     source = open_tables(spark, data)
-    history = {name: source.applied(name) if isinstance(source, Version) else [] for name in published}
-    if any(change in applied for applied in history.values()):
+    origin = source.published if isinstance(source, Folder) else source
+    history = {name: origin.applied(name) if isinstance(origin, Version) else [] for name in published}
+    state, draft = ChainMap({}, source), Destination(spark, output_dir).draft()
+    if not any(change in applied for applied in history.values()):
+        for name, edit in steps:
+            state[name] = edit(spark, state)
+        history = {name: [*applied, change] for name, applied in history.items()}
+    elif draft.home.root == origin.home.root:
         return source
 
-    state = ChainMap({}, source)
-    for name, edit in steps:
-        state[name] = edit(spark, state)
-    draft = Destination(spark, output_dir).draft()
     draft.write_all(pick(state, published))
     for name, applied in history.items():
-        draft.mark_applied(name, *applied, change)
+        draft.mark_applied(name, *applied)
     return draft.publish()
 
 

@@ -1,5 +1,7 @@
 """Customers and purchases stored side by side, for the many reports that match the two."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,14 @@ def customer_key_layout(
     tables = open_tables(spark, data)
     buckets = buckets or shuffle_partitions(spark)
     draft = Destination(spark, output_dir).draft()
-    in_parallel(
-        spark,
-        lambda name: draft.write_bucketed(name, tables[name], "customer_id", buckets),
-        ["store_customers", "purchases"],
-    )
-    heavy = frequent_values(draft.as_files("purchases"), ["customer_id"], max(1 / buckets, LEAST_HEAVY_SHARE))
+    purchases = tables["purchases"]
+    heavy = frequent_values(purchases, ["customer_id"], max(1 / buckets, LEAST_HEAVY_SHARE))
     draft.notes[HEAVY_BUYERS] = [int(row.category) for row in heavy.collect()]
+    arranged = {
+        "store_customers": tables["store_customers"].repartition(buckets, "customer_id"),
+        "purchases": _spread_over_writers(purchases, draft.notes[HEAVY_BUYERS], buckets),
+    }
+    in_parallel(spark, lambda name: draft.write_bucketed(name, arranged[name], "customer_id", buckets), arranged)
     return store_activity(draft.publish())
 
 
@@ -61,6 +64,14 @@ def store_activity(layout: Version) -> DataFrame:
     )
 
 
+def _spread_over_writers(purchases: DataFrame, heavy_buyers: list[int], buckets: int) -> DataFrame:
+    """One task for each bucket, and for heavy or missing buyers as many more as their share calls for."""
+    apart = F.isnull("customer_id") | F.col("customer_id").isin(heavy_buyers)
+    share = purchases.agg(F.avg(apart.cast("int"))).first()[0]
+    usual = purchases.where(~apart).repartition(buckets, "customer_id")
+    return usual.union(purchases.where(apart).repartition(math.ceil(share * buckets))) if share else usual
+
+
 def _per_customer(purchases: DataFrame, name: str) -> DataFrame:
     figures = F.count_distinct("purchase_id").alias("purchases"), F.max("purchased_at").alias("latest")
     return purchases.where(present("customer_id")).groupBy("customer_id").agg(F.struct(*figures).alias(name))

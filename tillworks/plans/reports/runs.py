@@ -46,7 +46,7 @@ def csv_sales_reports(
     the stores with the lowest average ticket, and 'season' by month of the year.
     """
     names = ("products", *SALES_TABLES)
-    exported = Destination(spark, output_dir).replace(pick(open_tables(spark, data), names), "csv")
+    exported = Destination(spark, output_dir).replace(pick(open_tables(spark, data), names), "csv", export=True)
     tables = {name: read_csv_by_name(spark, exported.paths(name), SCHEMAS[name]) for name in names}
     # Three reports read the lines, and their text is parsed only once.
     tables["purchase_lines"] = materialize(tables["purchase_lines"])

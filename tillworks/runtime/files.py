@@ -1,4 +1,4 @@
-"""Small metadata files on whichever Hadoop file system a path names."""
+"""Folders and small metadata files on whichever Hadoop file system a path names."""
 
 import json
 import posixpath
@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_MAX_LINE_BYTES = 65_536
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -31,6 +33,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder.
+
+    Raises:
+        FileExistsError: if something is at `new_path`, or the file system refuses.
+    """
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(new_path)
+
+
+def data_files(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The non-empty data files under `paths`, each with a stamp that changes when it is rewritten."""
+    listing = spark.read.load(paths, "binaryFile").selectExpr("path", "length", "unix_millis(modificationTime)")
+    return {path: f"{path} {size} {modified}" for path, size, modified in sorted(listing.collect())}
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, compressed or not, with its line end and without a byte order mark."""
+    file_system, target = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(spark._jsc.hadoopConfiguration()).getCodec(target), file_system.open(target)
+    try:
+        head = (codec.createInputStream(stream) if codec else stream).readNBytes(_MAX_LINE_BYTES)
+    finally:
+        stream.close()
+    return b"".join(bytes(head).partition(b"\n")[:2]).decode("utf-8-sig")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent`. It lasts until it is discarded or the application ends."""
 

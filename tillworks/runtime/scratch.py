@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.runtime import files
-from tillworks.runtime.session import is_local, is_small
+from tillworks.runtime.session import is_local
 
 _SCOPED_FOLDERS: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -28,22 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tillworks"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder, which is removed when the application or the enclosing `scratch_scope` ends."""
+    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
+    _SCOPED_FOLDERS.get([]).append(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return a scan of the result, cutting its lineage.
 
-    The table is removed when the application or the enclosing `scratch_scope` ends. Pass `spark` to
-    read it in another session than the one that computes it.
+    The table lies in a `scratch_folder`. Pass `spark` to read it in another session than the one that
+    computes it.
     """
     spark = spark or rows.sparkSession
-    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
-    _SCOPED_FOLDERS.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
-
-
-def stored_if_large(rows: DataFrame) -> DataFrame:
-    """`materialize` rows for an operator that reads large input several times, but small input once."""
-    return rows if is_small(rows) else materialize(rows)
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -3,8 +3,12 @@
 A job writes its tables into new subfolders through a `Draft`, and then publishes one small manifest
 that names them. Readers follow the latest manifest only. So a job that stops or is refused changes
 nothing, a rerun replaces its earlier output, and no file is ever overwritten or removed.
+
+An export is for programs that know no manifest. Once published, it is moved to `<table>.<format>`, and
+the export that lay there goes back to the archive in which both were written.
 """
 
+import hashlib
 import json
 import logging
 import uuid
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.colocation import Step
 from tillworks.operators.ranking import last_per_key
 from tillworks.runtime import files
 from tillworks.runtime.scratch import shared_folder
@@ -31,6 +36,9 @@ FOLDERS_PER_MERGE = 16
 
 _WRITTEN_IN = "_written_in"
 _ROUTE = "route"
+_ARCHIVE = "_exports"
+# A file in each export's folder that names its place in the archive.
+_EXPORT_LABEL = "_archived_as"
 
 
 @dataclass(frozen=True)
@@ -77,34 +85,41 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
-    def as_files(self, name: str) -> DataFrame:
-        """A table read without regard to buckets, so that a large bucket is shared among tasks."""
-        return self._scan(self.stored[name]).drop(_WRITTEN_IN)
+    def as_files(self, name: str, narrow: Step = lambda rows: rows) -> DataFrame:
+        """A table read without regard to buckets, so that a large bucket is shared among tasks.
+
+        `narrow` filters the rows by their key before any are shuffled to find each key's latest.
+        """
+        return self._scan(self.stored[name], narrow).drop(_WRITTEN_IN)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for readers outside this library."""
-        return [self.home.path(folder) for folder in self.stored[name].folders]
+        return [self.home.locate(folder) for folder in self.stored[name].folders]
 
     def applied(self, name: str) -> list[str]:
         """The changes that a table already includes; none if there is no such table."""
         return self.stored[name].applied if name in self.stored else []
 
     def _from_catalog(self, name: str, catalog_name: str, key: str, buckets: int) -> DataFrame:
-        """Spark knows buckets only from its catalog, so the table is declared there if it is missing."""
-        spark = self.home.spark
+        """Spark knows buckets only from its catalog, so the table is declared there unless it is already."""
+        spark, folder = self.home.spark, next(iter(self.stored[name].folders))
+        if spark.catalog.tableExists(catalog_name) and spark.catalog.getTable(catalog_name).description != folder:
+            # The entry is for an external table, so its files stay.
+            spark.sql(f"DROP TABLE {catalog_name}")
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {catalog_name} ({self.stored[name].fields().toDDL()}) USING parquet
             OPTIONS (path :path) CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
+            COMMENT '{folder}'
             """,
             {"path": self.paths(name)[0]},
         )
         return spark.table(catalog_name)
 
-    def _scan(self, table: StoredTable) -> DataFrame:
-        paths = [self.home.path(folder) for folder in table.folders]
+    def _scan(self, table: StoredTable, narrow: Step = lambda rows: rows) -> DataFrame:
+        paths = [self.home.locate(folder) for folder in table.folders]
         schema = table.fields()
-        rows = read_files(self.home.spark, paths, table.file_format, schema).select(*schema.names)
+        rows = narrow(read_files(self.home.spark, paths, table.file_format, schema).select(*schema.names))
         return last_per_key(rows, table.key, _WRITTEN_IN) if table.key and len(paths) > 1 else rows
 
 
@@ -119,30 +134,41 @@ class Draft(Version):
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         remarks: Sequence[str] = (),
+        export: bool = False,
     ) -> DataFrame:
         """Replace a table, and return the rows as read from the new files.
 
         `remarks` are columns about this one change: they are returned, but are not part of the table.
+
+        Raises:
+            FileExistsError: if the place of an `export` is taken by something that is no earlier export.
         """
-        folder = self._new_folder(name)
+        shown = f"{name}.{file_format}"
+        if export and files.exists(self.home.spark, self.home.path(shown)) and not self.home.export_at(shown):
+            raise FileExistsError(self.home.path(shown))
+        folder = self._new_folder(f"{_ARCHIVE}/{shown}" if export else name)
         write_files(rows, self.home.path(folder), file_format, partition_by)
+        if export:
+            files.create_json(self.home.spark, self.home.path(f"{folder}/{_EXPORT_LABEL}"), folder)
         self.stored[name] = StoredTable(rows.drop(*remarks).schema.json(), {folder: 1}, file_format)
         return self._scan(replace(self.stored[name], schema=rows.schema.json()))
 
-    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
+    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet", export: bool = False) -> None:
         """Replace several tables that don't depend on each other, side by side."""
         spark = self.home.spark
-        in_parallel(spark, lambda name: self.write(name, tables[name], file_format=file_format), tables)
+        in_parallel(spark, lambda name: self.write(name, tables[name], file_format=file_format, export=export), tables)
 
     def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Replace a table with one that is bucketed and sorted by `key`, for joins without a shuffle.
 
-        Rebalancing gives a bucket one file as a rule, and spreads a hot key's bucket over many writers.
+        Every task writes a file for each bucket that it holds, so `rows` should come partitioned by the
+        key. The table has one name in the catalog for this destination, whatever its version.
         """
-        folder = self._new_folder(name)
-        layout = {"catalog_name": f"{name}_by_{key}_{uuid.uuid4().hex}", "key": key, "buckets": buckets}
-        writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(layout["catalog_name"], "parquet", path=self.home.path(folder))
+        folder, unpublished = self._new_folder(name), f"{name}_{uuid.uuid4().hex}"
+        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(unpublished, "parquet", path=self.home.path(folder))
+        self.home.spark.sql(f"DROP TABLE {unpublished}")
+        catalog_name = f"{name}_by_{key}_{hashlib.sha256(self.home.root.encode()).hexdigest()[:16]}"
+        layout = {"catalog_name": catalog_name, "key": key, "buckets": buckets}
         self.stored[name] = StoredTable(rows.schema.json(), {folder: 1}, layout=layout)
 
     def route(
@@ -164,9 +190,9 @@ class Draft(Version):
             written = StoredTable(rows.select(*columns).schema.json(), {folder: 1})
             self.stored[name] = self._extended(name, written) if name in append_to else written
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        self._add(name, rows, key=[])
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return them as read from the new files."""
+        return self._add(name, rows, key=[])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows, one per `key`. Only these rows are written, not the whole table."""
@@ -185,16 +211,19 @@ class Draft(Version):
         tables = {name: asdict(table) for name, table in self.stored.items()}
         manifest = {"tables": tables, "notes": self.notes}
         files.create_json(self.home.spark, self.home.manifest_path(self.number), manifest)
+        self.home.show_exports(self)
         logger.info("Published version %d of %s", self.number, self.home.root)
         return Version(self.home, self.number, self.stored, self.notes)
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.number}-{uuid.uuid4().hex}"
 
-    def _add(self, name: str, rows: DataFrame, key: list[str]) -> None:
+    def _add(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         folder = self._new_folder(name)
         write_files(rows, self.home.path(folder), "parquet")
-        self.stored[name] = self._extended(name, StoredTable(rows.schema.json(), {folder: 1}, key=key))
+        addition = StoredTable(rows.schema.json(), {folder: 1}, key=key)
+        self.stored[name] = self._extended(name, addition)
+        return self._scan(addition)
 
     def _extended(self, name: str, addition: StoredTable) -> StoredTable:
         if name not in self.stored:
@@ -220,6 +249,24 @@ class Destination:
         """The full path of a folder inside the destination."""
         return f"{self.root}/{folder}"
 
+    def locate(self, folder: str) -> str:
+        """Where a folder that a manifest lists lies now."""
+        shown = _shown_as(folder)
+        return self.path(shown if shown and self.export_at(shown) == folder else folder)
+
+    def export_at(self, shown: str) -> str | None:
+        """The archive folder of the export that lies at `<table>.<format>`, if one does."""
+        label = self.path(f"{shown}/{_EXPORT_LABEL}")
+        return files.read_json(self.spark, label) if files.exists(self.spark, label) else None
+
+    def show_exports(self, version: Version) -> None:
+        """Move the version's exports into place, and those that they replace back to the archive."""
+        for folder in (folder for table in version.stored.values() for folder in table.folders):
+            if (shown := _shown_as(folder)) and (earlier := self.export_at(shown)) != folder:
+                if earlier:
+                    files.move(self.spark, self.path(shown), self.path(earlier))
+                files.move(self.spark, self.path(folder), self.path(shown))
+
     def manifest_path(self, number: int) -> str:
         """Where the manifest of a version lies."""
         return self.path(f"_versions/{number:012d}.json")
@@ -249,10 +296,10 @@ class Destination:
         current = self.current()
         return Draft(self, current.number + 1, current.stored, current.notes)
 
-    def replace(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> Version:
+    def replace(self, tables: Mapping[str, DataFrame], file_format: str = "parquet", export: bool = False) -> Version:
         """Write and publish these tables as one version."""
         draft = self.draft()
-        draft.write_all(tables, file_format)
+        draft.write_all(tables, file_format, export)
         return draft.publish()
 
     def _latest_number(self) -> int:
@@ -265,3 +312,7 @@ class Destination:
         while not is_unused(bound):
             bound *= 2
         return bisect_left(range(bound + 1), True, lo=bound // 2 + 1, key=is_unused) - 1
+
+
+def _shown_as(folder: str) -> str | None:
+    return folder.split("/")[1] if folder.startswith(f"{_ARCHIVE}/") else None

@@ -1,48 +1,70 @@
 """Opening the tables that a job reads."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.model.schemas import SCHEMAS
 from tillworks.model.views import Tables
+from tillworks.runtime import files
+from tillworks.sources.delivery import read_strictly
 from tillworks.sources.destination import Destination
+from tillworks.sources.formats import FILE_FORMATS, read_files
 
 # What every job takes as its input: a folder, or frames by table name.
 Source = str | Tables
 
 
-class Extracts(Mapping[str, DataFrame]):
-    """A folder with one `<table>.parquet` file or folder per table, read with the declared schemas."""
+class Folder(Mapping[str, DataFrame]):
+    """The tables in a folder: those that jobs have published there, and otherwise the extracts.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+    An extract is a `<table>.parquet`, `.csv` or `.json` file or folder, read with its declared schema.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.published = Destination(spark, root).current()
+        self._root = root
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         # Opening a table lists its files, so it is done once, and only for tables that are used.
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            if name in self.published:
+                self._opened[name] = self.published[name]
+            elif path := self.extract(name):
+                self._opened[name] = self.read_extract(name, [path])
+            else:
+                raise KeyError(f"There is no table {name} in {self._root}")
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in self.published or self.extract(name) is not None
+
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return (name for name in dict.fromkeys([*self.published, *SCHEMAS]) if name in self)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return sum(1 for _ in self)
+
+    def extract(self, name: str) -> str | None:
+        """Where the table's extract lies; None if there is none, or a published table hides it."""
+        if name in self.published or name not in SCHEMAS:
+            return None
+        paths = (f"{self._root}/{name}.{file_format}" for file_format in FILE_FORMATS)
+        return next((path for path in paths if files.exists(self.spark, path)), None)
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self._folder}/{name}.parquet"
+    def read_extract(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in these files or folders of an extract."""
+        file_format = self.extract(name).rpartition(".")[2]
+        if file_format == "csv":
+            return read_strictly(self.spark, paths, SCHEMAS[name])
+        return read_files(self.spark, paths, file_format, SCHEMAS[name])
 
 
 def open_tables(spark: SparkSession, data: Source) -> Tables:
-    """The tables of `data`: a folder of extracts, a folder that a job published, or ready frames."""
-    if isinstance(data, Mapping):
-        return data
-    published = Destination(spark, data).current()
-    return published if published.number else Extracts(spark, str(data))
+    """The tables of `data`: a `Folder`, or ready frames."""
+    return data if isinstance(data, Mapping) else Folder(spark, str(data))
 
 
 def open_table(spark: SparkSession, data: Source, name: str) -> DataFrame:
@@ -53,3 +75,18 @@ def open_table(spark: SparkSession, data: Source, name: str) -> DataFrame:
 def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named tables, in that order."""
     return {name: tables[name] for name in names}
+
+
+def unread_part(tables: Tables, name: str, read_before: Collection[str]) -> tuple[DataFrame | None, list[str]]:
+    """The rows of a table's new or rewritten files, None if there are none, and the stamps of those files.
+
+    A job that keeps these stamps passes them as `read_before` on its next run. Only an extract is known
+    by its files; any other table counts as unread every time.
+    """
+    path = tables.extract(name) if isinstance(tables, Folder) else None
+    stamps = files.data_files(tables.spark, [path]) if path else {}
+    if not path or not read_before:
+        return tables[name], list(stamps.values())
+    known = set(read_before)
+    unread = {file: stamp for file, stamp in stamps.items() if stamp not in known}
+    return tables.read_extract(name, list(unread)) if unread else None, list(unread.values())

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import narrowing_to
 from tillworks.runtime.scratch import materialize
 from tillworks.sources.destination import Draft
 
@@ -18,16 +19,20 @@ def accumulate(
 ) -> None:
     """Merge one batch's totals, a row per non-null `key`, into a stored table.
 
-    Columns are summed unless `combine` names another aggregate. Only the rows that the batch touches
-    are written.
+    Columns are summed unless `combine` names another aggregate. The last column of the key is a period,
+    such as a day. Files are sorted by it, so only the batch's periods are read, and only the rows that
+    the batch touches are shuffled and written.
     """
+    period = key[-1]
     if name in draft:
         additions = materialize(additions, draft.home.spark)
-        touched = draft[name].join(additions.select(*key), list(key), "semi")
+        in_periods = F.col(period).isin(additions.agg(F.collect_set(period)).first()[0])
+        narrow = narrowing_to(additions, *key)
+        touched = draft.as_files(name, lambda rows: narrow(rows.where(in_periods))).join(additions, list(key), "semi")
         totals = [
             (combine or {}).get(column.name, F.sum)(column.name).cast(column.dataType).alias(column.name)
             for column in additions.schema
             if column.name not in key
         ]
         additions = additions.unionByName(touched).groupBy(*key).agg(*totals)
-    draft.upsert(name, additions, key)
+    draft.upsert(name, additions.sortWithinPartitions(period), key)
