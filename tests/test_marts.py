@@ -31,7 +31,7 @@ def test_a_late_purchase_joins_its_own_month_and_a_repeated_batch_is_skipped(spa
     first = frame(spark, "purchases", [(1, 1, january), (2, 1, february)])
     second = frame(spark, "purchases", [(3, 1, january)])
     for batch_no, purchases in [(1, first), (2, second), (1, first), (2, second)]:
-        sales.merge_revenue_batch(destination, batch_no, purchases, lines)
+        sales.merge_revenue_batch(destination, batch_no, purchases, lines, f"delivery {batch_no}")
 
     stored = destination.current()
     assert tuples(stored[sales.MONTHLY_REVENUE]) == [("A", "2026-01", 40, 2, 2), ("A", "2026-02", 20, 1, 1)]

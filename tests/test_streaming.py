@@ -1,22 +1,25 @@
 """Streams give the result of their batch form, whatever the batches and however they are stopped."""
 
 import random
+import shutil
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.support.awkward import command_log
 from tests.support.cache_model import START, command, run_queues
+from tests.support.plans import measure
 from tests.support.results import assert_same_rows, records, sql_records, tuples
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 from tillworks.jobs import equivalent_sql
 from tillworks.model.schemas import SCHEMAS
+from tillworks.plans.marts.sales import incremental_monthly_revenue
+from tillworks.runtime.session import overridden
 from tillworks.sources.destination import Destination, Draft
-from tillworks.sources.tables import open_tables
 from tillworks.streaming import cache, sales
+from tillworks.streaming.replay import OutOfOrder
 
 
 class Feed:
@@ -40,17 +43,17 @@ def versions_after(spark, folder, follow, batches):
     return versions
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        cache.stream_latest,
-        cache.stream_hash_records,
-        cache.stream_queue,
-        cache.stream_expiry,
-        sales.stream_purchase_intake,
-        sales.stream_daily_revenue,
-    ],
-)
+STREAMS = [
+    cache.stream_latest,
+    cache.stream_hash_records,
+    cache.stream_queue,
+    cache.stream_expiry,
+    sales.stream_purchase_intake,
+    sales.stream_daily_revenue,
+]
+
+
+@pytest.mark.parametrize("job", STREAMS)
 def test_stops_before_and_after_a_batch_is_published_lose_and_double_nothing(
     spark, awkward_data, output_dir, monkeypatch, job
 ):
@@ -71,20 +74,72 @@ def test_stops_before_and_after_a_batch_is_published_lose_and_double_nothing(
     assert Destination(spark, output_dir).current().number == 3
 
 
-@pytest.mark.parametrize("job", [cache.stream_latest, sales.stream_daily_revenue])
-def test_a_folder_of_files_is_read_in_place_and_a_later_run_takes_the_new_ones(
-    spark, awkward_data, tmp_path, output_dir, job
-):
-    tables = open_tables(spark, awkward_data)
-    for is_early in (True, False):
-        for name in ("kv_commands", "purchases", "purchase_lines"):
-            part = tables[name].where((F.xxhash64("*") < 0) == is_early)
-            part.repartition(2).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
-        result = job(spark, str(tmp_path), output_dir, batches=2)
-    assert_same_rows(records(result), sql_records(awkward_data, equivalent_sql(job)))
-    # A batch is half of the table's files: one file twice, then the two new ones together.
-    assert Destination(spark, output_dir).current().number == 3
-    assert not Path(output_dir, "_inbox").exists()
+@pytest.mark.parametrize("grows_by", ["rewriting its one file", "new files"])
+@pytest.mark.parametrize("job", [*STREAMS, incremental_monthly_revenue])
+def test_a_later_run_takes_in_what_the_tables_have_gained(spark, awkward_data, tmp_path, output_dir, job, grows_by):
+    folder = tmp_path / "extracts"
+    growing = {"kv_commands": "seq", "purchases": "received_at", "purchase_lines": "quantity_kg"}
+    shutil.copytree(awkward_data, folder, ignore=shutil.ignore_patterns(*(f"{name}.parquet" for name in growing)))
+    results = []
+    for quarters in (3, 4):
+        for name, order in growing.items():
+            table, path = pq.read_table(f"{awkward_data}/{name}.parquet").sort_by(order), folder / f"{name}.parquet"
+            size = -(-len(table) // 4)
+            if grows_by == "new files":
+                path.mkdir(exist_ok=True)
+                for number in range(len(list(path.iterdir())), quarters):
+                    pq.write_table(table.slice(number * size, size), path / f"part {number}.parquet")
+            else:
+                pq.write_table(table.slice(0, quarters * size), path)
+        options = {"batches": 1} if job in STREAMS else {"cutoffs": [datetime(2026, quarters, 1)]}
+        results.append(records(job(spark, str(folder), output_dir, **options).drop("last_batch")))
+
+    expected = sql_records(awkward_data, equivalent_sql(job))
+    assert_same_rows(results[1], [{name: row[name] for name in results[1][0]} for row in expected])
+    assert sorted(map(repr, results[0])) != sorted(map(repr, results[1]))
+    published = Destination(spark, output_dir).current().number
+    job(spark, str(folder), output_dir)
+    assert Destination(spark, output_dir).current().number == published
+
+
+def test_a_command_that_comes_after_later_ones_is_refused_where_order_matters(spark, tmp_path, output_dir):
+    log = [command(1, "queue", "RPUSH", "first"), command(3, "queue", "LPOP")]
+    cache.stream_queue(spark, write_tables(tmp_path, {"kv_commands": log}), output_dir, batches=1)
+    with pytest.raises(OutOfOrder, match="seq 2"):
+        cache.stream_queue(
+            spark, write_tables(tmp_path, {"kv_commands": [*log, command(2, "queue", "DEL")]}), output_dir
+        )
+
+
+def one_row_after_a_history(spark, folder, name):
+    """Run a stream over many rows, and return a function that gives it one more."""
+    many, destination = range(3000), Destination(spark, str(folder / "output"))
+    commands, headers, lines = (Feed(spark, folder, table) for table in ("kv_commands", "purchases", "purchase_lines"))
+    data = write_tables(folder / "static", {"store_customers": [(n, "A") for n in many]})
+
+    def follow(numbers):
+        sold = [(n, n - 1, START - timedelta(days=n % 700)) for n in numbers]
+        if name == "queues":
+            log = [command(n, f"queue:{n % 2 * n}", "RPUSH" if n in many else "LPOP", "item") for n in numbers]
+            return cache.follow_queues(commands.add(log), destination)
+        if name == "lapses":
+            log = [command(n, f"key:{n % 3000}", "SET", second=n % 3000, ttl=1000) for n in numbers]
+            return cache.follow_deadlines(commands.add(log), destination)
+        if name == "intake":
+            return sales.follow_purchases(headers.add(sold), data, destination)
+        return sales.follow_daily_revenue(
+            headers.add(sold), lines.add([(n, "A", "N1", 1, 1) for n in numbers]), destination
+        )
+
+    follow(many).awaitTermination()
+    return lambda: follow([len(many)]).awaitTermination()
+
+
+@pytest.mark.parametrize("name", ["queues", "lapses", "intake", "revenue"])
+def test_a_batch_of_one_row_neither_shuffles_nor_rewrites_the_history(spark, tmp_path, name):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = measure(spark, one_row_after_a_history(spark, tmp_path, name))
+    assert 0 < work.rows_written < 20 and work.rows_shuffled < 50
 
 
 def test_a_late_write_neither_overwrites_nor_revives(spark, tmp_path):
@@ -104,7 +159,7 @@ def test_a_delete_removes_older_fields_that_arrive_after_it(spark, tmp_path):
 def test_commands_delivered_again_in_the_next_batch_count_once(spark, tmp_path):
     log = command_log(random.Random(11), 300)
     *_, last = versions_after(spark, tmp_path, cache.follow_queues, [log[:200], [], log[150:]])
-    assert (tuples(last[cache.DISPATCHES]), tuples(last[cache.WAITING])) == run_queues(log)
+    assert (tuples(last[cache.DISPATCHES]), tuples(cache.stored_backlog(last))) == run_queues(log)
 
 
 def test_a_lapse_is_announced_when_the_clock_passes_it_and_revoked_if_the_clock_was_wrong(spark, tmp_path):

@@ -19,12 +19,13 @@ from tillworks.operators.ordered import OrderedGroups, running_count, running_mi
 from tillworks.runtime.scratch import materialize
 
 
-def trace_queues(log: DataFrame, *carried: str) -> DataFrame:
+def trace_queues(log: DataFrame, *carried: str, resuming: DataFrame | None = None) -> DataFrame:
     """Each queue command once, with its effect. The other operators here read this table.
 
     Columns: entry_key, seq, op, the `carried` columns of the log, and
     `pushes` (so far), `length` (after the command) and `item_no` (the push number of the item that
-    the command adds or takes; null if there is none).
+    the command adds or takes; null if there is none). `resuming` is the `queue_counters` of an earlier
+    part of the log.
     """
     commands = log.where(op_is("RPUSH", "LPOP", "DEL")).select("entry_key", "seq", "op", *carried)
     queues = OrderedGroups.of(commands, ["entry_key"], ["seq"]).distinct()
@@ -37,7 +38,15 @@ def trace_queues(log: DataFrame, *carried: str) -> DataFrame:
     since_clear = F.struct((-F.col("clears")).alias("age"), balance_before.alias("balance"))
     traced = counted.running(low=running_min(since_clear)).rows()
 
-    length_before = balance_before - F.col("low.balance")
+    traced = traced.withColumns({"balance": balance_before, "low": F.col("low.balance")})
+    if resuming is not None:
+        # Until it is cleared, a queue that starts with items is one whose balance has been that much lower.
+        waiting = F.when(F.col("clears") == 0, F.col("queue_length"))
+        traced = lookup(traced, resuming, ["entry_key"]).withColumns(
+            {"low": F.least("low", -waiting), "pushes": F.expr("pushes + coalesce(all_pushes, 0)")}
+        )
+
+    length_before = F.col("balance") - F.col("low")
     front = F.col("pushes") - length_before + 1
     item_no = F.when(is_push, F.col("pushes")).when(is_pop & (length_before > 0), front)
     length = F.greatest(length_before + step, F.lit(0))
@@ -46,29 +55,42 @@ def trace_queues(log: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def dispatches(trace: DataFrame) -> DataFrame:
-    """Each pop with the item it takes: pop_seq, entry_key, push_seq, payload and `waiting_after`."""
+def pushed_items(trace: DataFrame) -> DataFrame:
+    """Every item: entry_key, item_no, push_seq and payload."""
+    return trace.where(op_is("RPUSH")).selectExpr("entry_key", "item_no", "seq AS push_seq", "payload")
+
+
+def queue_counters(trace: DataFrame) -> DataFrame:
+    """Each queue's `all_pushes` and `queue_length` at the end, which say where its tail and head are."""
+    return trace.groupBy("entry_key").agg(
+        F.max("pushes").alias("all_pushes"), F.max_by("length", "seq").alias("queue_length")
+    )
+
+
+def dispatches(trace: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Each pop with the item it takes: pop_seq, entry_key, push_seq, payload and `waiting_after`.
+
+    `items` is needed if the trace resumes queues and so lacks some of the `pushed_items`.
+    """
     pops = trace.where(op_is("LPOP")).selectExpr("entry_key", "item_no", "seq AS pop_seq", "length")
-    items = trace.where(op_is("RPUSH")).selectExpr("entry_key", "item_no", "seq AS push_seq", "payload")
     # Pops on an empty queue all have a null item, which makes them one hot key.
-    paired = lookup(pops, items, ["entry_key", "item_no"])
+    paired = lookup(pops, pushed_items(trace) if items is None else items, ["entry_key", "item_no"])
     return paired.selectExpr("pop_seq", "entry_key", "push_seq", "payload", "length AS waiting_after")
 
 
 def waiting_items(trace: DataFrame, start: int = 0, stop: int = -1) -> DataFrame:
-    """The items left at the end: entry_key, queue_position from 0, push_seq, payload, queue_length.
-
-    `start` and `stop` select positions, both included; a negative one counts from the back.
-    """
-    ends = trace.groupBy("entry_key").agg(
-        F.max("pushes").alias("all_pushes"), F.max_by("length", "seq").alias("queue_length")
-    )
+    """The `backlog` at the end of the trace, from position `start` to `stop`; a negative one counts from the back."""
     first, last = (F.lit(end) if end >= 0 else F.col("queue_length") + end for end in (start, stop))
+    return backlog(pushed_items(trace), queue_counters(trace)).where(F.col("queue_position").between(first, last))
+
+
+def backlog(items: DataFrame, counters: DataFrame) -> DataFrame:
+    """The items that wait: entry_key, queue_position from 0, push_seq, payload and queue_length."""
     return (
-        lookup(trace.where(op_is("RPUSH")), ends.where("queue_length > 0"), ["entry_key"], "inner")
+        lookup(items, counters.where("queue_length > 0"), ["entry_key"], "inner")
         .withColumn("queue_position", F.expr("item_no - (all_pushes - queue_length) - 1"))
-        .where(F.col("queue_position").between(F.greatest(first, F.lit(0)), last))
-        .selectExpr("entry_key", "queue_position", "seq AS push_seq", "payload", "queue_length")
+        .where("queue_position >= 0")
+        .select("entry_key", "queue_position", "push_seq", "payload", "queue_length")
     )
 
 

@@ -1,7 +1,10 @@
 """The wide sales table, and figures that are kept current from sales."""
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +16,15 @@ from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
 from tillworks.model.schemas import PRODUCT_KEY
 from tillworks.operators.colocation import Colocated
-from tillworks.operators.joins import lookup, narrowing_to
+from tillworks.operators.joins import lookup, narrowing_to, union_all
 from tillworks.sources.destination import Destination
-from tillworks.sources.tables import Source, open_tables
+from tillworks.sources.tables import Source, open_tables, unread_part
 from tillworks.sources.totals import accumulate
 
 SALES_FACT = "sales_fact"
 MONTHLY_REVENUE = "monthly_revenue"
+MERGED_TICKETS = "merged_tickets"
+MERGED_FILES = "merged_files"
 
 
 def sales_fact_build(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +40,8 @@ def sales_fact_build(spark: SparkSession, data: Source, output_dir: str | None =
     # Headers are completed first: there are fewer of them than lines.
     headers = Colocated.by(tables["purchases"].drop("received_at"), ["customer_id"]).distinct().join(buyers, "left")
     lines = Colocated.by(tables["purchase_lines"], ["purchase_id"]).distinct().join(headers.rows(), "left")
-    facts = lookup(lines.rows(), tables["products"], PRODUCT_KEY).select(
+    by_product = Colocated.by(lines.rows(), PRODUCT_KEY, like=tables["purchase_lines"])
+    facts = by_product.join(tables["products"], "left").rows().select(
         *tables["purchase_lines"].columns,
         views.line_amount().alias("amount"),
         "customer_id",
@@ -61,40 +67,66 @@ def incremental_monthly_revenue(
     """Keep monthly store revenue current by merging each batch of arriving purchases, late ones included.
 
     Batch 1 is what was received before the first cutoff, and the last batch what came from the last
-    cutoff on. Returns the stored `monthly_revenue` table.
+    cutoff on. A later run on the same folder merges what new or rewritten files have added, whatever
+    its cutoffs. Returns the stored `monthly_revenue` table.
     """
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
-    for batch_no, (since, until) in enumerate(zip([None, *cutoffs], [*cutoffs, None]), 1):
-        purchases = tables["purchases"]
+    notes = destination.current().notes
+    unread = [unread_part(tables, name, notes.get(MERGED_FILES, [])) for name in ("purchases", "purchase_lines")]
+    changed, stamps = [rows for rows, _ in unread if rows is not None], [stamp for _, own in unread for stamp in own]
+    if not changed:
+        return destination.current()[MONTHLY_REVENUE]
+
+    arrived = tables["purchases"]
+    if notes.get(MERGED_FILES):
+        arrived = narrowing_to(union_all(changed), "purchase_id")(arrived)
+    inputs = hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16] if stamps else uuid.uuid4().hex
+    for batch_no, (since, until) in enumerate(pairwise([None, *sorted(cutoffs), None]), 1):
+        purchases = arrived
         if since:
             purchases = purchases.where(F.col("received_at") >= moment(since))
         if until:
             purchases = purchases.where(F.col("received_at") < moment(until))
-        merge_revenue_batch(destination, batch_no, purchases, views.priced_lines(tables))
-    return destination.current()[MONTHLY_REVENUE]
+        change = f"received from {since} until {until} in files {inputs}"
+        merge_revenue_batch(destination, batch_no, purchases, views.priced_lines(tables), change)
+
+    draft = destination.draft()
+    draft.notes[MERGED_FILES] = notes.get(MERGED_FILES, []) + stamps
+    return draft.publish()[MONTHLY_REVENUE]
 
 
 def merge_revenue_batch(
-    destination: Destination, batch_no: int, purchases: DataFrame, priced_lines: DataFrame
+    destination: Destination, batch_no: int, purchases: DataFrame, priced_lines: DataFrame, change: str
 ) -> None:
-    """Add a batch of new purchases to the stored revenue of their own months, unless it is in already.
+    """Add to the stored revenue of their own months whatever of these purchases it does not hold yet.
 
-    The totals and the record of the batch are published together.
+    `merged_tickets` records how much of each purchase is in the totals. So a purchase that comes again
+    adds nothing, and one that has gained lines adds just those. `change` names the batch by its bounds
+    and inputs; it is skipped unread if applied already. Totals and records are published together.
     """
     draft = destination.draft()
-    change = f"batch {batch_no}"
     if change in draft.applied(MONTHLY_REVENUE):
         return
-    timed = purchases.where(present("purchased_at"))
-    # Ids rise with time, so their range lets the scan skip the lines of most other batches.
-    lines = priced_lines.transform(narrowing_to(timed, "purchase_id"))
+    timed, ticket = purchases.where(present("purchased_at")), ["purchase_id", "store_id"]
+    # Ids rise with time, so their range lets the scans skip most other batches.
+    narrow = narrowing_to(timed, "purchase_id")
+    sums = [F.sum(views.line_amount()).alias("amount"), F.count("*").alias("lines")]
+    lines = views.lines_of(narrow(priced_lines), timed, "purchased_at")
+    tickets = lines.aggregate(*sums, also_by=["store_id", "purchased_at"]).rows()
+    earlier = narrow(draft[MERGED_TICKETS]) if MERGED_TICKETS in draft else tickets.limit(0)
+    merged = earlier.groupBy(*ticket).agg(F.sum("amount").alias("old_amount"), F.sum("lines").alias("old_lines"))
+    gains = tickets.join(merged, ticket, "left").selectExpr(
+        *ticket,
+        "purchased_at",
+        "CAST(amount - coalesce(old_amount, 0) AS DECIMAL(31, 5)) AS amount",
+        "lines - coalesce(old_lines, 0) AS lines",
+        "old_lines IS NULL AS is_new",
+    )
     additions = (
-        views.lines_of(lines, timed, "purchased_at")
-        .aggregate(F.sum(views.line_amount()).alias("amount"), also_by=["store_id", "purchased_at"])
-        .rows()
+        draft.append(MERGED_TICKETS, gains.where("lines > 0"))
         .groupBy("store_id", month_label("purchased_at").alias("sale_month"))
-        .agg(F.sum("amount").cast("decimal(38,5)").alias("revenue"), F.count("*").alias("purchase_count"))
+        .agg(F.sum("amount").cast("decimal(38,5)").alias("revenue"), F.count_if("is_new").alias("purchase_count"))
         .withColumn("last_batch", F.lit(batch_no))
     )
     accumulate(draft, MONTHLY_REVENUE, additions, ["store_id", "sale_month"], {"last_batch": F.max})

@@ -7,52 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.columns import present
+from tillworks.functions.columns import holds
 from tillworks.functions.times import moment
 from tillworks.operators import keyed_state, queues
-from tillworks.operators.joins import lookup, union_all, union_tagged
+from tillworks.operators.colocation import Step
+from tillworks.operators.joins import narrowing_to, union_all
 from tillworks.operators.keyed_state import op_is
+from tillworks.operators.ranking import last_per_key
+from tillworks.runtime.scratch import materialize
 from tillworks.sources.destination import Destination, Draft, Version
 from tillworks.sources.tables import Source, open_tables
-from tillworks.streaming.replay import DEFAULT_BATCHES, feed_of, replay
+from tillworks.streaming.replay import DEFAULT_BATCHES, Feed, replay
 from tillworks.streaming.runner import start_stream
 
 VALUES = "latest_values"
 FIELD_WRITES = "latest_field_writes"
 DISPATCHES = "dispatches"
-WAITING = "waiting_items"
+ITEMS = "queued_items"
+COUNTERS = "queue_counters"
 LAPSES = "lapses"
 REVOKED = "revoked_lapses"
-DEADLINES = "pending_deadlines"
-SETTLED = "settled_writes"
+LAST_WRITES = "last_writes"
 
 
 def stream_latest(
     spark: SparkSession, data: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep each key's current plain value as writes and deletes arrive; a delete stays as a marker."""
-    return _replay_log(spark, data, output_dir, batches, follow_values)[VALUES]
+    return _replay_log(spark, data, output_dir, batches, follow_values, _only("SET", "DEL"))[VALUES]
 
 
 def stream_hash_records(
     spark: SparkSession, data: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep customer and product records current as single-field updates and deletes arrive."""
-    return stored_fields(_replay_log(spark, data, output_dir, batches, follow_records))
+    return stored_fields(_replay_log(spark, data, output_dir, batches, follow_records, _only("HSET", "DEL")))
 
 
 def stream_queue(
     spark: SparkSession, data: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Dispatch production orders first in, first out, as pushes and pops arrive."""
-    return _replay_log(spark, data, output_dir, batches, follow_queues)[DISPATCHES]
+    return _replay_log(spark, data, output_dir, batches, follow_queues, _only("RPUSH", "LPOP", "DEL"))[DISPATCHES]
 
 
 def stream_expiry(
     spark: SparkSession, data: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Emit an event whenever a reservation, offer or cached ranking lapses, by the commands' own time."""
-    return stored_lapses(_replay_log(spark, data, output_dir, batches, follow_deadlines))
+    return stored_lapses(_replay_log(spark, data, output_dir, batches, follow_deadlines, _writes_and_times))
 
 
 def follow_values(commands: DataFrame, destination: Destination, every: str | None = None) -> StreamingQuery:
@@ -91,25 +94,29 @@ def stored_fields(version: Version) -> DataFrame:
 
 
 def follow_queues(commands: DataFrame, destination: Destination, every: str | None = None) -> StreamingQuery:
-    """Append each pop to `dispatches`, and keep the backlog in `waiting_items`. Batches follow seq order.
+    """Append each pop to `dispatches` with the item it takes. Batches follow seq order.
 
-    The backlog is a table and not per-key state, so that one long queue is spread over many tasks.
-    It enters the next batch as the pushes that it came from.
+    Items are appended once to a table, and not kept as per-key state, so that one long queue is spread
+    over many tasks. Two counters per queue say which of them wait; a batch touches only its own queues'.
     """
 
     def dispatch(batch: DataFrame, draft: Draft) -> None:
-        log = _unseen(batch, draft, DISPATCHES).select("entry_key", "seq", "op", "payload")
-        if WAITING in draft:
-            backlog = draft[WAITING].selectExpr("entry_key", "push_seq AS seq", "'RPUSH' AS op", "payload")
-            log = backlog.unionByName(log)
-        trace = queues.trace_queues(log, "payload")
-        outcomes = {DISPATCHES: queues.dispatches(trace), WAITING: queues.waiting_items(trace)}
-        columns = {name: rows.columns for name, rows in outcomes.items()}
-        draft.route(union_tagged(outcomes, "table"), F.col("table"), columns, append_to=[DISPATCHES])
+        log = _unseen(batch, draft, DISPATCHES)
+        resuming = draft.as_files(COUNTERS, narrowing_to(log, "entry_key")) if COUNTERS in draft else None
+        trace = queues.trace_queues(log, "payload", resuming=resuming)
+        draft.append(ITEMS, queues.pushed_items(trace))
+        draft.upsert(COUNTERS, queues.queue_counters(trace).where("all_pushes > 0"), ["entry_key"])
+        taken = draft.as_files(ITEMS, narrowing_to(trace.where(op_is("LPOP")), "entry_key", "item_no"))
+        draft.append(DISPATCHES, queues.dispatches(trace, taken))
 
     return start_stream(DISPATCHES, commands, destination, dispatch, every)
 
 
+def stored_backlog(version: Version) -> DataFrame:
+    """The items that wait in the queues of `follow_queues`."""
+    return queues.backlog(version[ITEMS], version[COUNTERS])
+
+
 def follow_deadlines(
     commands: DataFrame, destination: Destination, every: str | None = None
 ) -> StreamingQuery:
@@ -123,44 +130,31 @@ def follow_deadlines(
 
 def stored_lapses(version: Version) -> DataFrame:
     """The lapses that `follow_deadlines` has announced and not revoked."""
-    lapses = version[LAPSES]
-    if REVOKED in version:
-        lapses = lapses.join(version[REVOKED], "seq", "anti")
-    return lapses.withColumnRenamed("seq", "set_seq")
+    return version[LAPSES].join(version[REVOKED], "seq", "anti").withColumnRenamed("seq", "set_seq")
 
 
 def _announce_lapses(batch: DataFrame, draft: Draft) -> None:
+    """Judge the batch's writes, with the last earlier write of each key that it touches or makes due."""
     commands = _unseen(batch, draft, LAPSES)
-    earliest, latest = commands.agg(F.min("issued_at"), F.max("issued_at")).first()
-    clock = datetime.fromisoformat(draft.notes["clock"]) if "clock" in draft.notes else datetime.min
-    writes = keyed_state.plain_writes(commands)
-    if earliest and earliest < clock:
-        draft.append(REVOKED, _renewed_after_all(writes, draft, earliest))
-    clock = max(clock, latest or clock)
+    before = datetime.fromisoformat(draft.notes["clock"]) if "clock" in draft.notes else datetime.min
+    clock = max(before, commands.agg(F.max("issued_at")).first()[0] or before)
     draft.notes["clock"] = clock.isoformat()
 
-    if DEADLINES in draft:
-        writes = draft[DEADLINES].unionByName(writes)
-    is_pending = (F.col("ending") == "open") & present("expires_at")
-    table = F.when(F.col("ending") == "lapsed", LAPSES).when(is_pending, DEADLINES).otherwise(SETTLED)
-    judged = keyed_state.with_endings(writes, moment(clock))
-    columns = {
-        LAPSES: ["seq", "entry_key", "payload", "expires_at"],
-        DEADLINES: writes.columns,
-        SETTLED: ["seq", "entry_key"],
-    }
-    kept_payload = F.when(table != SETTLED, F.col("payload"))
-    draft.route(judged.withColumn("payload", kept_payload), table, columns, append_to=[LAPSES, SETTLED])
-
-
-def _renewed_after_all(writes: DataFrame, history: Version, earliest: datetime) -> DataFrame:
-    """The seq of each announced lapse whose key's next write is among `writes` and came in time."""
-    next_writes = writes.groupBy("entry_key").agg(F.min_by("issued_at", "seq").alias("next_issued_at"))
-    recent = history[LAPSES].where(F.col("expires_at") > moment(earliest))
-    suspects = lookup(recent, next_writes, ["entry_key"], "inner").where("next_issued_at < expires_at")
-    earlier = union_all(history[name].select("entry_key", "seq") for name in (LAPSES, DEADLINES, SETTLED))
-    last_writes = earlier.groupBy("entry_key").agg(F.max("seq").alias("seq"))
-    return suspects.join(last_writes, ["entry_key", "seq"], "semi").select("seq")
+    # `announced` is null for the batch's own writes.
+    writes = keyed_state.plain_writes(commands).withColumn("announced", F.lit(None).cast("boolean"))
+    if LAST_WRITES in draft:
+        was_due, is_due = (F.col("expires_at") <= moment(time) for time in (before, clock))
+        due = draft.as_files(LAST_WRITES, lambda rows: rows.where(is_due & ~was_due))
+        earlier = draft.as_files(LAST_WRITES, narrowing_to(union_all([writes, due]), "entry_key"))
+        writes = earlier.withColumn("announced", holds(was_due)).unionByName(writes)
+    judged = materialize(keyed_state.with_endings(writes, moment(clock)), draft.home.spark)
+
+    lapsed = holds(F.col("ending") == "lapsed")
+    columns = {LAPSES: ["seq", "entry_key", "payload", "expires_at"], REVOKED: ["seq"]}
+    news = judged.where(lapsed != holds(F.col("announced")))
+    draft.route(news, F.when(lapsed, LAPSES).otherwise(REVOKED), columns, append_to=columns)
+    latest = last_per_key(judged.where("announced IS NULL").drop("announced", "ending"), ["entry_key"], "seq")
+    draft.upsert(LAST_WRITES, latest, ["entry_key"])
 
 
 def _unseen(batch: DataFrame, draft: Draft, stream: str) -> DataFrame:
@@ -173,15 +167,26 @@ def _unseen(batch: DataFrame, draft: Draft, stream: str) -> DataFrame:
     return batch
 
 
+def _only(*ops: str) -> Step:
+    return lambda log: log.where(op_is(*ops))
+
+
+def _writes_and_times(log: DataFrame) -> DataFrame:
+    """Other commands than plain writes only move the clock, so their text is left out."""
+    texts = ("entry_key", "field_name", "payload")
+    return log.withColumns({name: F.when(op_is("SET", "DEL"), F.col(name)) for name in texts})
+
+
 def _replay_log(
     spark: SparkSession,
     data: Source,
     output_dir: str | None,
     batches: int,
     follow: Callable[[DataFrame, Destination], StreamingQuery],
+    needed: Step,
 ) -> Version:
     destination = Destination(spark, output_dir)
     order_matters = follow in (follow_queues, follow_deadlines)
-    feed = feed_of(open_tables(spark, data), "kv_commands", destination, batches, "seq", order_matters)
+    feed = Feed(open_tables(spark, data), "kv_commands", destination, batches, "seq", needed, order_matters)
     replay([feed], lambda commands: follow(commands, destination))
     return destination.current()

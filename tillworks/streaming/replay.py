@@ -1,114 +1,134 @@
-"""Feeding stored tables to a stream in batches, to backfill it or to rebuild its results."""
+"""Feeding stored tables to a stream in batches, and on every later run whatever they have gained."""
 
+import uuid
 from collections.abc import Callable, Sequence
-from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.model.views import Tables
+from tillworks.operators.colocation import Step
 from tillworks.runtime import files
 from tillworks.runtime.threads import in_parallel
 from tillworks.sources.destination import Destination
-from tillworks.sources.tables import Extracts
+from tillworks.sources.tables import unread_part
 
 DEFAULT_BATCHES = 3
 _CUT_ACCURACY_PER_BATCH = 20
 
 
-class InPlace:
-    """A table's own files, read as they lie in `batches` or more batches. A later run reads the new ones."""
+class OutOfOrder(Exception):
+    """A log whose order matters has gained a row before those already taken in. Rebuild in a new folder."""
 
-    deliveries = 1
 
-    def __init__(self, rows: DataFrame, folder: str, batches: int):
-        self.rows = rows
-        self._folder = folder
-        self._files_per_batch = max(1, len(rows.inputFiles()) // batches)
+class Feed:
+    """An inbox in the destination through which a table reaches a stream.
 
-    def stream(self) -> DataFrame:
-        """The table as a stream."""
-        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._folder)
-
-    def deliver(self, number: int) -> None:
-        """Nothing needs to be copied."""
-
-
-class Inbox:
-    """A folder that receives a copy of `rows` in `batches` deliveries of about equal size.
-
-    Deliveries follow the column `order`. The cuts between them are stored on first use, so a replay
-    that is resumed carries on with the same ones.
+    Each run stages the rows of the table's new or rewritten files, as reduced by `needed`, in `batches`
+    deliveries that follow the column `order`. A journal entry then records those files. Rows may so
+    come twice, which the streams allow for; rows that leave the table are not taken back.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, order: str, batches: int):
-        self.rows = rows
-        self._spark = rows.sparkSession
-        self._folder = folder
-        self._order = order
-        plan = f"{folder}/cuts.json"
-        if not files.exists(self._spark, plan):
-            files.make_folder(self._spark, f"{folder}/rows")
-            files.create_json(self._spark, plan, self._find_cuts(batches))
-        self._cuts = files.read_json(self._spark, plan)
-        self.deliveries = len(self._cuts) + 1
+    def __init__(
+        self,
+        tables: Tables,
+        name: str,
+        destination: Destination,
+        batches: int,
+        order: str,
+        needed: Step = lambda rows: rows,
+        order_matters: bool = False,
+    ):
+        if batches < 1:
+            raise ValueError(f"A replay needs at least one batch, got {batches}")
+        self.spark = destination.spark
+        self._folder = destination.path(f"_inbox/{name}")
+        self._batches, self._order, self._order_matters = batches, order, order_matters
+        self._journal = []
+        while files.exists(self.spark, self._next_entry()):
+            self._journal.append(files.read_json(self.spark, self._next_entry()))
+        unread, self._stamps = unread_part(tables, name, [stamp for run in self._journal for stamp in run["files"]])
+        self._rows = None if unread is None else needed(unread)
+        self._schema = needed(tables[name]).schema
+
+    @property
+    def is_resumed(self) -> bool:
+        """Whether anything has been staged yet."""
+        return bool(self._journal)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        return self._spark.readStream.schema(self.rows.schema).parquet(f"{self._folder}/rows")
+        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self._folder}/rows")
 
-    def deliver(self, number: int) -> None:
-        """Add one delivery, counted from 0, unless it is known to be complete.
+    def stage(self) -> None:
+        """Write the unread rows as deliveries, in one pass, without yet showing them to the stream.
 
-        A delivery that was cut short is made again in full. The streams drop the resulting copies.
+        Raises:
+            OutOfOrder: if order matters and a row comes too late.
         """
-        receipt = f"{self._folder}/delivered-{number}.json"
-        if number >= self.deliveries or files.exists(self._spark, receipt):
+        if self._rows is None:
             return
-        rows, position = self.rows, F.col(self._order)
-        if number > 0:
-            rows = rows.where(position > self._cut_after(number - 1))
-        if number < len(self._cuts):
-            rows = rows.where(position.isNull() | (position <= self._cut_after(number)))
-        rows.write.mode("append").parquet(f"{self._folder}/rows")
-        files.create_json(self._spark, receipt, {"delivery": number})
-
-    def _cut_after(self, number: int) -> Column:
-        return F.lit(self._cuts[number]).cast(self.rows.schema[self._order].dataType)
-
-    def _find_cuts(self, batches: int) -> list[str | None]:
-        shares = [number / batches for number in range(1, batches + 1)]
-        quantiles = F.percentile_approx(self._order, shares, _CUT_ACCURACY_PER_BATCH * batches)
-        return (self.rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * batches)[:-1]
-
-
-Feed = InPlace | Inbox
-
-
-def feed_of(
-    tables: Tables, name: str, destination: Destination, batches: int, order: str, order_matters: bool = False
-) -> Feed:
-    """A table as a feed: in place if its files make enough batches and may come in any order."""
-    if batches < 1:
-        raise ValueError(f"A replay needs at least one batch, got {batches}")
-    rows, inbox = tables[name], destination.path(f"_inbox/{name}")
-    can_stay = not order_matters and isinstance(tables, Extracts) and len(rows.inputFiles()) >= max(2, batches)
-    if can_stay and not files.exists(destination.spark, inbox):
-        return InPlace(rows, tables.path(name), batches)
-    return Inbox(rows, inbox, order, batches)
+        if self._order_matters and self.is_resumed:
+            self._refuse_late_rows()
+        staged = f"staged/{uuid.uuid4().hex}"
+        position, order_type = F.col(self._order), self._schema[self._order].dataType
+        passed = (F.when(position > F.lit(cut).cast(order_type), 1).otherwise(0) for cut in self._find_cuts())
+        numbered = self._rows.withColumn("delivery", sum(passed, F.lit(0)))
+        numbered.write.partitionBy("delivery").parquet(f"{self._folder}/{staged}")
+        if not files.exists(self.spark, first := f"{self._folder}/{staged}/delivery=0"):
+            # Even an empty table makes one batch, which creates the stream's tables.
+            self._rows.limit(0).write.parquet(first)
+        files.make_folder(self.spark, f"{self._folder}/rows")
+        entry = {"files": self._stamps, "deliveries": [f"{staged}/delivery={n}" for n in range(self._batches)]}
+        files.create_json(self.spark, self._next_entry(), entry)
+        self._journal.append(entry)
+
+    def deliver(self) -> bool:
+        """Show the next staged delivery to the stream; false if there is none."""
+        for folder in self._journal[-1]["deliveries"] if self._journal else []:
+            if files.exists(self.spark, f"{self._folder}/{folder}"):
+                files.move(self.spark, f"{self._folder}/{folder}", f"{self._folder}/rows/{uuid.uuid4().hex}")
+                return True
+        return False
+
+    def _next_entry(self) -> str:
+        return f"{self._folder}/run-{len(self._journal)}.json"
+
+    def _find_cuts(self) -> list[str]:
+        shares = [number / self._batches for number in range(1, self._batches + 1)]
+        quantiles = F.percentile_approx(self._order, shares, _CUT_ACCURACY_PER_BATCH * self._batches)
+        return (self._rows.agg(quantiles.cast("array<string>")).first()[0] or [])[:-1]
+
+    def _refuse_late_rows(self) -> None:
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        taken = reader.parquet(f"{self._folder}/rows").select(self._order)
+        early = self._rows.select(self._order).where(F.col(self._order) <= taken.agg(F.max(self._order)).first()[0])
+        if not early.isEmpty() and (late := early.distinct().subtract(taken.distinct()).first()):
+            raise OutOfOrder(f"The row with {self._order} {late[0]} has come after later ones were processed.")
 
 
 def replay(feeds: Sequence[Feed], follow: Callable[..., StreamingQuery]) -> None:
-    """Make each delivery and let the query that `follow` starts on the feeds' streams catch up.
+    """Finish what a stopped run left, and then stage and deliver what is new.
 
-    The query runs only between deliveries, so it never sees half of one.
+    The query that `follow` starts on the feeds' streams runs only between deliveries, so it never sees
+    half of one.
     """
-    for number in range(max(feed.deliveries for feed in feeds)):
-        in_parallel(feeds[0].rows.sparkSession, methodcaller("deliver", number), feeds)
+
+    def catch_up() -> None:
         query = follow(*(feed.stream() for feed in feeds))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def deliver_all() -> None:
+        while sum(feed.deliver() for feed in feeds):
+            catch_up()
+
+    if all(feed.is_resumed for feed in feeds):
+        catch_up()
+        deliver_all()
+    in_parallel(feeds[0].spark, Feed.stage, feeds)
+    deliver_all()

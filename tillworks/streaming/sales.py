@@ -21,7 +21,7 @@ from tillworks.operators.joins import lookup, narrowing_to
 from tillworks.sources.destination import Destination, Draft
 from tillworks.sources.tables import Source, open_tables
 from tillworks.sources.totals import accumulate
-from tillworks.streaming.replay import DEFAULT_BATCHES, feed_of, replay
+from tillworks.streaming.replay import DEFAULT_BATCHES, Feed, replay
 from tillworks.streaming.runner import start_stream
 
 ACCEPTED = "accepted_purchases"
@@ -44,7 +44,7 @@ def stream_purchase_intake(
     """
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
-    feed = feed_of(tables, "purchases", destination, batches, "received_at")
+    feed = Feed(tables, "purchases", destination, batches, "received_at")
     replay([feed], lambda purchases: follow_purchases(purchases, tables, destination, as_of))
     stored = destination.current()
     judged = stored[ACCEPTED].unionByName(stored[REFUSED])
@@ -58,8 +58,8 @@ def stream_daily_revenue(
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
     feeds = [
-        feed_of(tables, "purchases", destination, batches, "received_at"),
-        feed_of(tables, "purchase_lines", destination, batches, "purchase_id"),
+        Feed(tables, "purchases", destination, batches, "received_at"),
+        Feed(tables, "purchase_lines", destination, batches, "purchase_id"),
     ]
     replay(feeds, lambda purchases, lines: follow_daily_revenue(purchases, lines, destination))
     return destination.current()[DAILY_REVENUE]
@@ -83,7 +83,9 @@ def follow_purchases(
         if ACCEPTED in draft:
             seen = draft[ACCEPTED].unionByName(draft[REFUSED]).transform(narrowing_to(batch, "purchase_id"))
             new = new.join(seen, "purchase_id", "anti")
-        judged = with_verdict(new, open_tables(destination.spark, data), as_of or date.today())
+        tables = open_tables(destination.spark, data)
+        buyers = narrowing_to(batch, "customer_id")(tables["store_customers"])
+        judged = with_verdict(new, {"store_customers": buyers, "stores": tables["stores"]}, as_of or date.today())
         table = F.when(F.col("verdict") == "accepted", ACCEPTED).otherwise(REFUSED)
         columns = {ACCEPTED: judged.columns, REFUSED: judged.columns}
         draft.route(judged, table, columns, append_to=columns)
