@@ -30,6 +30,22 @@ FILLED_LIST_VALID = (
     Check("avg_daily_kg", "avg_daily_kg >= 0", _IS_FILLED),
 )
 
+# Districts, fillings and ingredients have no extract of their own. Each must have one name, and no
+# two the same.
+EMBEDDED_ENTITIES = {
+    "streets": (
+        Required("postal_code"),
+        Unique("district", ("district_id",), per=("district_name", "postal_code")),
+        Unique("district_name", ("district_name",), per=("district_id",)),
+    ),
+    "recipe_lines": (
+        Unique("filling", ("filling_id",), per=("filling_name",)),
+        Unique("filling_name", ("filling_name",), per=("filling_id",)),
+        Unique("ingredient", ("ingredient_id",), per=("ingredient_name",)),
+        Unique("ingredient_name", ("ingredient_name",), per=("ingredient_id",)),
+    ),
+}
+
 PRIMARY_KEYS = {
     "streets": Unique("street", ("street_id",), primary=True),
     "addresses": Unique("address", ("address_id",), primary=True),

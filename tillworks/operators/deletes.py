@@ -11,6 +11,7 @@ from tillworks.functions.columns import holds
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import JoinKeys, mark_matches, union_all
 from tillworks.operators.rules import ForeignKey, OnDelete, RuleBook, parents_first, rules_of_kind
+from tillworks.runtime.scratch import materialize
 
 CLEARED = "cleared"
 
@@ -26,10 +27,12 @@ class Deletion:
 def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condition: Column) -> Deletion:
     """Delete the rows of `table` that meet the condition, and their children along CASCADE keys.
 
-    A row goes only through a deleted parent; one whose parent was missing already stays.
+    A row goes only through a deleted parent; one whose parent was missing already stays. The rows that
+    go from a table with children of its own are stored, so that no level is computed twice.
     """
     removed = {table: tables[table].where(condition)}
     remaining = {table: tables[table].where(~holds(condition))}
+    parents = {key.parent for _, key in rules_of_kind(rules, ForeignKey)}
     for child in chain.from_iterable(parents_first(rules)):
         taken = []
         for key in rules[child]:
@@ -39,7 +42,7 @@ def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condit
                 taken.append(by_parent.join(gone, "semi").rows())
                 remaining[child] = by_parent.join(gone, "anti").rows()
         if taken:
-            removed[child] = union_all(taken)
+            removed[child] = materialize(union_all(taken)) if child in parents else union_all(taken)
     return Deletion(removed, remaining)
 
 

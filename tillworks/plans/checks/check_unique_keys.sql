@@ -7,9 +7,14 @@ WITH keys(rule_name, parts) AS (
               WHERE document_no IS NOT NULL
     UNION ALL SELECT 'purchase', [purchase_id::VARCHAR] FROM purchases
     UNION ALL SELECT 'line', [purchase_id::VARCHAR, store_id, product_code] FROM purchase_lines
+),
+findings AS (
+    SELECT rule_name, parts, count(*) AS holders
+    FROM keys
+    GROUP BY rule_name, parts
+    HAVING holders > 1 OR list_count(parts) < len(parts)
 )
 SELECT rule_name, array_to_string([coalesce(part, '<null>') FOR part IN parts], ':') AS key_text,
-       count(*) AS row_count
-FROM keys
-GROUP BY rule_name, parts
-HAVING row_count > 1 OR list_count(parts) < len(parts)
+       sum(holders)::BIGINT AS row_count
+FROM findings
+GROUP BY ALL

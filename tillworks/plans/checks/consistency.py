@@ -33,13 +33,13 @@ def check_subtypes(spark: SparkSession, data: Source) -> DataFrame:
 def check_line_store(spark: SparkSession, data: Source) -> DataFrame:
     """Find purchases with lines from a store other than the buyer's."""
     return (
-        lines_from_other_stores(open_tables(spark, data))
+        _lines_from_other_stores(open_tables(spark, data))
         .groupBy("purchase_id", F.col("store_id").alias("line_store_id"), "customer_store_id")
         .agg(F.count("*").alias("line_count"))
     )
 
 
-def lines_from_other_stores(tables: views.Tables) -> DataFrame:
+def _lines_from_other_stores(tables: views.Tables) -> DataFrame:
     """The distinct lines whose store is not their buyer's, with that `customer_store_id`."""
     buyers = views.purchases_with_store(tables).selectExpr("purchase_id", "store_id AS customer_store_id")
     lines = Colocated.by(tables["purchase_lines"], ["purchase_id"]).join(buyers).rows()
@@ -57,9 +57,13 @@ def check_empty_purchases(spark: SparkSession, data: Source) -> DataFrame:
 def check_purchase_before_opening(spark: SparkSession, data: Source) -> DataFrame:
     """Find purchases dated on a day before the buyer's store opened."""
     tables = open_tables(spark, data)
-    purchases = views.purchases_with_store(tables, "purchased_at")
+    return before_opening(views.purchases_with_store(tables, "purchased_at"), tables["stores"])
+
+
+def before_opening(purchases: DataFrame, stores: DataFrame) -> DataFrame:
+    """Of purchases with their buyer's store_id, those dated before that store opened."""
     return (
-        lookup(purchases, tables["stores"], ["store_id"], "inner")
+        lookup(purchases, stores, ["store_id"], "inner")
         .where(day_of("purchased_at") < F.col("opened_on"))
         .select("purchase_id", "store_id", "purchased_at", "opened_on")
     )
@@ -67,14 +71,12 @@ def check_purchase_before_opening(spark: SparkSession, data: Source) -> DataFram
 
 def check_unowned_addresses(spark: SparkSession, data: Source) -> DataFrame:
     """Find addresses that belong to no store and no customer."""
-    addresses = _addresses_with_owners(open_tables(spark, data))
-    return addresses.where("store_count + customer_count = 0").drop("store_count", "customer_count")
+    return unowned(misowned_addresses(open_tables(spark, data)))
 
 
 def check_shared_addresses(spark: SparkSession, data: Source) -> DataFrame:
     """Find addresses with more than one owner among stores and customers."""
-    shared = _addresses_with_owners(open_tables(spark, data)).where("store_count + customer_count > 1")
-    return shared.select("address_id", "store_count", "customer_count")
+    return shared(misowned_addresses(open_tables(spark, data)))
 
 
 def check_geography(spark: SparkSession, data: Source) -> DataFrame:
@@ -89,6 +91,18 @@ def check_geography(spark: SparkSession, data: Source) -> DataFrame:
     return union_tagged(levels, "level_name")
 
 
-def _addresses_with_owners(tables: views.Tables) -> DataFrame:
+def misowned_addresses(tables: views.Tables) -> DataFrame:
+    """The addresses that have not exactly one owner, with their `store_count` and `customer_count`."""
     owners = {"store_count": tables["stores"], "customer_count": tables["store_customers"]}
-    return integrity.with_reference_counts(tables["addresses"], ["address_id"], owners)
+    counted = integrity.with_reference_counts(tables["addresses"], ["address_id"], owners)
+    return counted.where("store_count + customer_count <> 1")
+
+
+def unowned(misowned: DataFrame) -> DataFrame:
+    """The `misowned_addresses` without an owner."""
+    return misowned.where("store_count + customer_count = 0").drop("store_count", "customer_count")
+
+
+def shared(misowned: DataFrame) -> DataFrame:
+    """The `misowned_addresses` with several owners."""
+    return misowned.where("store_count + customer_count > 1").select("address_id", "store_count", "customer_count")

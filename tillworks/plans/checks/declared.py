@@ -57,7 +57,9 @@ def check_unique_keys(spark: SparkSession, data: Source, distrust_source: bool =
         for table, key in rules_of_kind(constraints(), Unique)
         if distrust_source or key not in KEYS_KEPT_AT_SOURCE
     }
-    return union_tagged(findings, "rule_name")
+    # Values that contain the separator can give two keys the same text.
+    per_text = union_tagged(findings, "rule_name").groupBy("rule_name", "key_text")
+    return per_text.agg(F.sum("row_count").alias("row_count"))
 
 
 def check_row_rules(spark: SparkSession, data: Source, as_of: date = BUSINESS_DATE) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tillworks.model.constraints import CUSTOMERS_PER_STORE, FAVORITE_OF_CUSTOMER, INGREDIENTS_PER_FILLING
 from tillworks.model.views import Tables
 from tillworks.operators import integrity
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import union_tagged
 from tillworks.operators.rules import GroupCap
 from tillworks.plans.checks import consistency
+from tillworks.runtime.scratch import materialize
+from tillworks.runtime.threads import in_parallel
 from tillworks.sources.destination import Destination
 from tillworks.sources.tables import Source, open_tables
 
@@ -25,22 +28,44 @@ def validate_dataset(spark: SparkSession, data: Source, output_dir: str | None =
 
 
 def offending_rows(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
-    """What each check finds, by the check's name."""
+    """What each check finds, by the check's name. What several checks need is computed once and stored."""
 
     def over(cap: GroupCap, table: str) -> DataFrame:
         return integrity.oversized_groups(tables[table], cap.columns, cap.limit)
 
+    shared_work = [_sales_findings, lambda tables: materialize(consistency.misowned_addresses(tables))]
+    sales, addresses = in_parallel(spark, lambda work: work(tables), shared_work)
     customers = tables["store_customers"].select("customer_id", *FAVORITE_OF_CUSTOMER.columns)
     return {
         "overfull_stores": over(CUSTOMERS_PER_STORE, "store_customers"),
         "overfull_fillings": over(INGREDIENTS_PER_FILLING, "recipe_lines"),
         "products_in_both_or_no_lists": consistency.check_subtypes(spark, tables),
         "favorites_not_sold_by_store": integrity.orphans(customers, tables["products"], FAVORITE_OF_CUSTOMER),
-        "lines_from_other_stores": consistency.lines_from_other_stores(tables),
-        "empty_purchases": consistency.check_empty_purchases(spark, tables),
-        "purchases_before_opening": consistency.check_purchase_before_opening(spark, tables),
-        "unowned_addresses": consistency.check_unowned_addresses(spark, tables),
-        "shared_addresses": consistency.check_shared_addresses(spark, tables),
+        **sales,
+        "unowned_addresses": consistency.unowned(addresses),
+        "shared_addresses": consistency.shared(addresses),
         "places_without_parent": consistency.check_geography(spark, tables),
         "invalid_door_numbers": tables["addresses"].where("door_number <= 0"),
     }
+
+
+def _sales_findings(tables: Tables) -> dict[str, DataFrame]:
+    """The three checks on sales, from one pass over the purchases and one over the lines."""
+    buyers = tables["store_customers"].selectExpr("customer_id", "store_id AS customer_store_id")
+    by_buyer = Colocated.by(tables["purchases"].drop("received_at"), ["customer_id"])
+    headers = materialize(by_buyer.distinct().join(buyers, "left").rows())
+
+    lines = Colocated.by(tables["purchase_lines"], ["purchase_id"])
+    # A purchase that is hot has lines, so only the others can turn out to be empty.
+    ordinary = headers if lines.is_hot is None else headers.where(~lines.is_hot)
+    paired = lines.step(
+        lambda usual: usual.withColumn("has_line", F.lit(True)).join(ordinary, "purchase_id", "right"),
+        lambda hot: lines.join(headers).hot.withColumn("has_line", F.lit(True)),
+    )
+    suspects = materialize(paired.rows().where("has_line IS NULL OR store_id <> customer_store_id").distinct())
+    with_store = headers.withColumnRenamed("customer_store_id", "store_id")
+    return {
+        "lines_from_other_stores": suspects.where("has_line").select(*lines.usual.columns, "customer_store_id"),
+        "empty_purchases": suspects.where("has_line IS NULL").select("purchase_id", "customer_id", "purchased_at"),
+        "purchases_before_opening": consistency.before_opening(with_store, tables["stores"]),
+    }

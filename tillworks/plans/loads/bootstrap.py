@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.model.constraints import BUSINESS_DATE, FILLED_LIST_COMPLETE, TEXT_LIMITS, constraints
+from tillworks.model.constraints import BUSINESS_DATE, EMBEDDED_ENTITIES, FILLED_LIST_COMPLETE, TEXT_LIMITS, constraints
 from tillworks.model.schemas import DRY, FILLED, ID_COUNTERS, RELATIONAL_TABLES
 from tillworks.model.views import Tables
 from tillworks.operators.joins import union_all, union_tagged
@@ -49,7 +49,7 @@ def database_bootstrap(
         return draft[REPORT]
 
     raw = open_tables(spark, data)
-    screen(raw, _all_rules(raw, as_of), draft)
+    screen(raw, all_rules(raw, as_of), draft)
     loaded = pick(draft, RELATIONAL_TABLES)
     quarantined = row_counts({name: draft[quarantine_of(name)] for name in loaded})
     if strict and (refused := dict(quarantined.where("row_count > 0").collect())):
@@ -68,8 +68,9 @@ def database_bootstrap(
     return draft.publish()[REPORT]
 
 
-def _all_rules(tables: Tables, as_of: date) -> RuleBook:
-    rules = constraints(as_of)
+def all_rules(tables: Tables, as_of: date) -> RuleBook:
+    """Every constraint of the relational database, including those that the routine checks leave out."""
+    rules = {name: [*own, *EMBEDDED_ENTITIES.get(name, ())] for name, own in constraints(as_of).items()}
     rules["product_subtypes"] += [*FILLED_LIST_COMPLETE, Check("subtype", f"subtype IN ('{DRY}', '{FILLED}')")]
     for name, own in rules.items():
         limits = {column: TEXT_LIMITS[column] for column in tables[name].columns if column in TEXT_LIMITS}

@@ -1,13 +1,19 @@
 """Exchanging tables with other systems as CSV and JSON files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import present
+from tillworks.model.constraints import BUSINESS_DATE
 from tillworks.model.schemas import COLLECTIONS, DRY, PRODUCT_KEY, RELATIONAL_TABLES
 from tillworks.model.views import Tables, filled_listings
+from tillworks.operators.integrity import FAILED_RULES
 from tillworks.operators.joins import union_tagged
 from tillworks.operators.profiling import row_counts, row_counts_by_stage
+from tillworks.plans.loads.bootstrap import all_rules
+from tillworks.plans.loads.screening import quarantine_of, screen
+from tillworks.runtime.scratch import scratch_folder
 from tillworks.sources.destination import Destination, Version
 from tillworks.sources.formats import inferred_types, read_csv_text
 from tillworks.sources.tables import Source, open_tables, pick
@@ -29,18 +35,24 @@ def dataset_csv_export(
 
 
 def normalized_export(
-    spark: SparkSession, data: Source, output_dir: str | None = None, file_format: str = "csv"
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    file_format: str = "csv",
+    as_of: date = BUSINESS_DATE,
 ) -> DataFrame:
     """Export the fully normalized form, thirteen tables, for loading into a relational database.
 
     Districts, fillings and ingredients get tables of their own, and so do the dry and the filled list.
-    Returns each table's row count as read from its files.
+    Copies are dropped, and rows that a database with all constraints would refuse are set aside in a
+    `<table>_quarantine`. Returns the row count of each table and quarantine, as read from its files.
     """
-    tables = pick(open_tables(spark, data), RELATIONAL_TABLES)
+    raw, screened = open_tables(spark, data), Destination(spark, scratch_folder(spark)).draft()
+    screen(raw, all_rules(raw, as_of), screened)
+    tables = pick(screened, RELATIONAL_TABLES)
     streets, recipes = tables["streets"], tables["recipe_lines"]
-    districts = streets.select("district_id", "district_name", "postal_code").where(present("district_name"))
     tables |= {
-        "districts": districts.distinct(),
+        "districts": streets.select("district_id", "district_name", "postal_code").distinct(),
         "streets": streets.drop("district_name", "postal_code"),
         "fillings": recipes.select("filling_id", "filling_name").distinct(),
         "ingredients": recipes.select("ingredient_id", "ingredient_name").distinct(),
@@ -49,6 +61,8 @@ def normalized_export(
         "filled_products": filled_listings(tables),
     }
     del tables["product_subtypes"]
+    reasons = F.array_join(FAILED_RULES, " ")
+    tables |= {name: screened[name].withColumn(FAILED_RULES, reasons) for name in map(quarantine_of, RELATIONAL_TABLES)}
     return row_counts(pick(export_checked(tables, Destination(spark, output_dir), file_format), tables))
 
 
@@ -67,7 +81,7 @@ def csv_infer_types(spark: SparkSession, data: Source, output_dir: str | None =
     It shows what a receiver without the schema would take each column for.
     """
     tables = pick(open_tables(spark, data), ["store_customers", "products", "purchase_lines"])
-    exported = Destination(spark, output_dir).replace(tables, "csv")
+    exported = Destination(spark, output_dir).replace(tables, "csv", export=True)
     types = {name: inferred_types(read_csv_text(spark, exported.paths(name))) for name in tables}
     return union_tagged(types, "table_name")
 
@@ -75,7 +89,7 @@ def csv_infer_types(spark: SparkSession, data: Source, output_dir: str | None =
 def export_checked(tables: Tables, destination: Destination, file_format: str) -> Version:
     """Write the tables, read them back, and publish them only if every row count agrees."""
     draft = destination.draft()
-    draft.write_all(tables, file_format)
+    draft.write_all(tables, file_format, export=True)
     counts = row_counts_by_stage({"in_table": tables, "in_files": pick(draft, tables)})
     if differences := counts.where("in_table <> in_files").collect():
         raise ExportMismatch(f"Row counts differ: {[row.asDict() for row in differences]}")
