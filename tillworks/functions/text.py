@@ -15,6 +15,10 @@ DECIMAL_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
 PRICE_PATTERN = r"[0-9]{1,8}(\.[0-9]{1,2})?"
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# The most characters that may stand before the @ of an address.
+MAX_LOCAL_PART = 64
+_ACCENTED, _UNACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
+
 
 def matches(text: ColumnLike, pattern: str) -> Column:
     """Whether the whole text has the pattern's form, without even a trailing line break."""
@@ -53,7 +57,16 @@ def cache_key_part(key: ColumnLike, position: int) -> Column:
     return F.split_part(key, F.lit(KEY_SEPARATOR), F.lit(position + 1))
 
 
-def email_address(parts: Sequence[ColumnLike], domain: str) -> Column:
-    """A lower-case address without spaces, its local part made of the parts joined by dots."""
-    local_part = F.replace(F.concat_ws(".", *parts), F.lit(" "), F.lit(""))
-    return F.lower(F.concat(local_part, F.lit(f"@{domain}")))
+def email_address(names: Sequence[ColumnLike], ids: Sequence[ColumnLike], domain: str) -> Column:
+    """An address whose local part is the names and then the ids, joined by dots.
+
+    Parts are reduced to small ASCII letters, digits and hyphens, and left out if nothing remains. If the
+    local part would be too long, it is the ids alone.
+    """
+
+    def joined(parts: Sequence[ColumnLike]) -> Column:
+        plain = (F.translate(F.lower(as_column(part).cast("string")), _ACCENTED, _UNACCENTED) for part in parts)
+        return F.concat_ws(".", *(F.nullif(F.regexp_replace(text, "[^a-z0-9-]", ""), F.lit("")) for text in plain))
+
+    full = joined([*names, *ids])
+    return F.concat(F.when(F.length(full) <= MAX_LOCAL_PART, full).otherwise(joined(ids)), F.lit(f"@{domain}"))

@@ -1,5 +1,6 @@
 """Small models that are trained across the cluster."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -29,6 +30,7 @@ def cluster_centres(
 
     A start can end in a poor local optimum. So training is repeated from other starts, a few times at
     most, until no cluster is empty and at most the share `unexplained` of the variance remains.
+    If no start gets there, the best is returned with a warning.
     """
     points = rows.select(array_to_vector(F.array(*point)).alias("features"))
     total = rows.agg(F.sum(sum(x * x for x in point))).first()[0]
@@ -44,6 +46,10 @@ def cluster_centres(
         attempts.append((empty, cost, sorted(tuple(centre.tolist()) for centre in model.clusterCenters())))
         if not empty and cost <= unexplained * total:
             break
+    else:
+        empty, cost, _ = min(attempts)
+        shortfall = f"The best start leaves {empty} empty clusters and {cost / total:.0%} of the variance."
+        warnings.warn(shortfall, stacklevel=2)
     return min(attempts)[-1]
 
 

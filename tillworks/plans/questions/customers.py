@@ -50,7 +50,7 @@ def customer_handles(spark: SparkSession, data: Source, domain: str = "members.e
     return open_table(spark, data, "store_customers").select(
         "customer_id",
         F.format_string("C%09d", "customer_id").alias("card_no"),
-        email_address(["first_name", "last_name", "customer_id"], domain).alias("mail_alias"),
+        email_address(["first_name", "last_name"], ["customer_id"], domain).alias("mail_alias"),
         cache_key("customer", "customer_id").alias("entry_key"),
     )
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
@@ -11,7 +11,7 @@ from tillworks.model import views
 from tillworks.model.schemas import PRODUCT_KEY
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import rows_at_maximum, top_k, with_place
+from tillworks.operators.ranking import rows_at_maximum, with_place
 from tillworks.sources.tables import Source, open_table, open_tables
 
 
@@ -28,8 +28,10 @@ def purchases_in_period(
 
 def latest_purchases(spark: SparkSession, data: Source, places: int = 12) -> DataFrame:
     """Show the purchases that reached head office last."""
-    purchases = open_table(spark, data, "purchases").distinct()
-    return top_k(purchases, [F.desc("received_at"), F.desc("purchase_id")], places)
+    order = [F.desc("received_at"), F.desc("purchase_id")]
+    # Copies share a rank, and Spark applies the limit within each task, so only the winners are shuffled.
+    ranked = open_table(spark, data, "purchases").withColumn("place", F.dense_rank().over(Window.orderBy(*order)))
+    return ranked.where(F.col("place") <= places).distinct()
 
 
 def purchase_calendar(spark: SparkSession, data: Source) -> DataFrame:

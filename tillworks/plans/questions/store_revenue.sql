@@ -1,5 +1,4 @@
-SELECT store_id, count(*) AS line_count,
-       sum(quantity_kg::DECIMAL(19, 3) * unit_price)::DECIMAL(31, 5) AS revenue
-FROM (SELECT DISTINCT * FROM purchase_lines)
-WHERE quantity_kg IS NOT NULL AND unit_price IS NOT NULL
+SELECT store_id, count(amount) AS line_count, coalesce(sum(amount), 0)::DECIMAL(31, 5) AS revenue
+FROM stores
+LEFT JOIN (SELECT DISTINCT *, quantity_kg::DECIMAL(19, 3) * unit_price AS amount FROM purchase_lines) USING (store_id)
 GROUP BY store_id

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
@@ -14,21 +14,18 @@ from tillworks.sources.tables import Source, open_table, open_tables
 
 
 def store_revenue(spark: SparkSession, data: Source) -> DataFrame:
-    """Total the priced lines of every store."""
-    return (
-        views.priced_lines(open_tables(spark, data))
-        .distinct()
-        .groupBy("store_id")
-        .agg(F.count("*").alias("line_count"), F.sum(views.line_amount()).alias("revenue"))
-    )
+    """Total the priced lines of every store; zero for one that sold nothing."""
+    tables = open_tables(spark, data)
+    figures = F.count("*").alias("line_count"), F.sum(views.line_amount()).alias("revenue")
+    return _for_every_store(tables, views.priced_lines(tables).distinct(), *figures)
 
 
 def store_line_shares(spark: SparkSession, data: Source) -> DataFrame:
-    """Give every store's share of all delivered lines."""
-    lines = open_table(spark, data, "purchase_lines")
+    """Give every store's share of all delivered lines, those of unknown stores included in the whole."""
+    tables = open_tables(spark, data)
+    lines = tables["purchase_lines"]
     return (
-        lines.groupBy("store_id")
-        .agg(F.count("*").alias("line_count"))
+        _for_every_store(tables, lines, F.count("*").alias("line_count"))
         .withColumn("all_lines", lines.agg(F.count("*")).scalar())
         .withColumn("share_pct", share_percent("line_count", "all_lines"))
     )
@@ -55,7 +52,8 @@ def till_faults(spark: SparkSession, data: Source) -> DataFrame:
 
 def store_size_ranks(spark: SparkSession, data: Source) -> DataFrame:
     """Rank all stores by their number of customers; equal numbers share a place."""
-    sizes = open_table(spark, data, "store_customers").groupBy("store_id").agg(F.count("*").alias("customers"))
+    tables = open_tables(spark, data)
+    sizes = _for_every_store(tables, tables["store_customers"], F.count("*").alias("customers"))
     return with_dense_rank(sizes, "customers")
 
 
@@ -70,3 +68,9 @@ def store_histories(
         F.datediff(today, "opened_on").alias("days_open"),
         F.greatest("opened_on", F.date_sub(today, days_back)).alias("history_from"),
     )
+
+
+def _for_every_store(tables: views.Tables, rows: DataFrame, *figures: Column) -> DataFrame:
+    """The figures of each store's rows, or zeros. Rows with an id that no store has count nowhere."""
+    per_id = rows.groupBy("store_id").agg(*figures)
+    return tables["stores"].select("store_id").join(per_id, "store_id", "left").fillna(0)

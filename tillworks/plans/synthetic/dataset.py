@@ -67,6 +67,8 @@ def generate_dataset(
     """
     tables = open_tables(spark, data)
     if stores is None:
+        if "store_customers" not in tables:
+            raise ValueError("Give the number of `stores`: there are no customers to take the size from.")
         stores = max(1, round(tables["store_customers"].count() * 2 / sum(sales.CUSTOMERS_PER_STORE)))
     rules = constraints(as_of)
     catalogues = {name: valid_rows(tables[name], rules[name], {}) for name in ("streets", "recipe_lines")}
@@ -124,7 +126,7 @@ class InventedChain:
         return self._each_store().select(
             "store_id",
             "address_id",
-            email_address([F.lit("store"), "store_no"], "chain.example").alias("email"),
+            email_address([F.lit("store")], ["store_no"], "chain.example").alias("email"),
             _phone(Draws(self.seed, "store_id")).alias("phone"),
             "opened_on",
         )
@@ -163,7 +165,7 @@ class InventedChain:
             first_name.alias("first_name"),
             last_name.alias("last_name"),
             *sales.personal_details(self.seed),
-            email_address([first_name, last_name, "customer_id"], "mail.example").alias("email"),
+            email_address([first_name, last_name], ["customer_id"], "mail.example").alias("email"),
             _phone(draws).alias("phone"),
             F.when(draws.chance("has favorite", sales.SHARE_WITH_FAVORITE), favorite).alias("favorite_code"),
         )

@@ -48,7 +48,7 @@ def generate_customers(spark: SparkSession, data: Source, seed: int = SEED) -> D
         "customer_no",
         *personal_details(seed),
         # Store ids may differ in case or blanks alone; their hexadecimal form keeps emails apart.
-        email_address([F.lit("customer"), "customer_no", F.hex("store_id")], "mail.example").alias("email"),
+        email_address([F.lit("customer")], ["customer_no", F.hex("store_id")], "mail.example").alias("email"),
         F.col("product_code").alias("favorite_code"),
     )
 
