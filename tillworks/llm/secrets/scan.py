@@ -66,13 +66,12 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate
     text = F.col("text")
 
     def masked(spans: Column) -> Column:
-        reached = F.array_prepend(running(spans["end"], F.greatest), 0)
-
         def stretch(done: Column, span: Column) -> Column:
             plain = F.substring(text, done + 1, F.coalesce(span["start"], F.length(text)) - done)
             return F.when(span.isNull(), plain).when(span["start"] >= done, F.concat(plain, F.lit(mask)))
 
-        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(F.zip_with(reached, spans, stretch), ""))
+        stretches = F.zip_with(_reached_before(spans), spans, stretch)
+        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(stretches, ""))
 
     spans = secret_spans(or_empty(), randomness_cutoffs(docs, false_discovery_rate))
     return docs.withColumn("text", once(let(spans, masked)))
@@ -88,20 +87,25 @@ def secret_spans(text: Column, cutoffs: Cutoffs) -> Column:
         by_class = F.lit([cutoffs.get(size) for size in range(max(cutoffs, default=0) + 1)]).cast("array<int>")
         return (_level(token) >= F.get(by_class, _length_class(token))).eqNullSafe(True)
 
-    def with_random(known: Column) -> Column:
-        def is_new_secret(token: Column) -> Column:
-            covered = F.exists(known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
-            return ~is_cleared(token["value"]) & ~covered
+    def without_covered(spans: Column) -> Column:
+        def unless_covered(span: Column, reached: Column) -> Column:
+            fields = (span[name].alias(name) for name in ("kind", "start", "end"))
+            return F.when((span["kind"] != "random") | (span["end"] > reached), F.struct(*fields))
 
-        return F.concat(known, _tagged(F.filter(regex_matches(text, CANDIDATE), is_new_secret), "random"))
+        return F.array_compact(F.zip_with(spans, _reached_before(spans), unless_covered))
 
-    shapes = F.concat(
+    found = F.concat(
         _tagged(F.filter(regex_matches(text, ASSIGNMENT), has_long_value), "assign"),
         _tagged(regex_matches(text, ACCESS_KEY), "access"),
         _tagged(regex_matches(text, HEX_STRING), "hex"),
+        _tagged(F.filter(regex_matches(text, CANDIDATE), lambda token: ~is_cleared(token["value"])), "random"),
     )
-    ordered = F.sort_array(let(shapes, with_random))
-    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    return let(F.sort_array(found), without_covered)
+
+
+def _reached_before(spans: Column) -> Column:
+    """For each of the ordered spans, and once more for the end of the text, the furthest end before it."""
+    return F.array_prepend(running(spans["end"], F.greatest), 0)
 
 
 def _tagged(matches: Column, kind: str) -> Column:
