@@ -14,9 +14,9 @@ from tillworks.runtime.session import build_session
 from tillworks.sources.formats import FILE_FORMATS, write_files
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, data, master = options.pop("job"), options.pop("data"), options.pop("master")
     save_to, save_as, show = options.pop("save_to"), options.pop("save_as"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -29,10 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Spark jobs for a chain of stores.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillworks", description="Run one Spark job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=inspect.getdoc(job)), job)
     return parser

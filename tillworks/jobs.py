@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,15 +19,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs |= {
-                name: member
-                for name, member in vars(module).items()
-                if _is_job(member) and member.__module__ == module.__name__
-            }
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {name: job for name, job in vars(module).items() if _is_job(job) and job.__module__ == module.__name__}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for what `job` returns with its default arguments; None if SQL cannot state it."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
