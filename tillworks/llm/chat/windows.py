@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.chat import template
-from tillworks.llm.common.texts import or_empty
+from tillworks.llm.common.texts import decodable
 from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
 from tillworks.operators.ordered import OrderedGroups, running_min, running_sum
 
@@ -95,7 +95,7 @@ def _rendered(turns: DataFrame, rank_file: bytes) -> DataFrame:
         tokenizer = BytePairTokenizer(rank_file)
         return (pa.array([len(tokenizer.encode(text.as_py())) for text in texts], pa.int64()) for texts in batches)
 
-    role, text = or_empty("role"), or_empty("text")
+    role, text = decodable("role"), decodable("text")
     marked = turns.select(
         F.col("conv_id").cast("long"),
         F.isnull("turn").alias("unnumbered"),

@@ -13,6 +13,11 @@ def or_empty(text: ColumnLike = "text") -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
+def decodable(text: ColumnLike = "text") -> Column:
+    """`or_empty` for a text that goes to Python: bytes that are not UTF-8 are read as U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]

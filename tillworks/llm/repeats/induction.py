@@ -32,7 +32,7 @@ def sorted_suffixes(text: np.ndarray, space: Workspace) -> Iterator[Suffixes]:
     `text` holds positive symbols and then one 0, whose own suffix is left out.
     """
     if len(text) > MAX_SYMBOLS:
-        raise ValueError(f"A shard may hold {MAX_SYMBOLS} symbols; raise spark.sql.shuffle.partitions.")
+        raise ValueError(f"A shard may hold at most {MAX_SYMBOLS} symbols.")
     if len(text) < 2:
         return
     with Tape(space, 2) as descending:

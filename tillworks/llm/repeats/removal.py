@@ -22,6 +22,9 @@ from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup
 from tillworks.runtime.session import shuffle_partitions
 
+# A shard of this size takes a few minutes, which is all that the loss of its executor costs.
+_SYMBOLS_PER_SHARD = 2**27
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Workspace()) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes that also starts anywhere else.
@@ -72,10 +75,11 @@ def _repeated_ranges(texts: DataFrame, windows: shards.Windows, space: Workspace
 def _search_shards(variants: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
     before = F.substring("bytes", 1, F.col("pivot"))
     after = F.substring("bytes", F.col("pivot") + windows.anchor_length + 1, windows.length)
+    needed = variants.count() * 2 * windows.symbols // _SYMBOLS_PER_SHARD
     return (
         variants.withColumn("context", F.concat(before, F.lit(b"\0"), after, F.lit(b"\0")))
         .select(*ROW_KEY, "start", "windows", "pivot", "anchor", "context")
-        .repartition(shuffle_partitions(variants.sparkSession), "anchor")
+        .repartition(max(needed, shuffle_partitions(variants.sparkSession)), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(shards.search_shard, windows=windows, space=space), shards.RANGES)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.common.batches import as_lists, as_structs, offsets_of
-from tillworks.llm.common.texts import once, or_empty, regex_matches
+from tillworks.llm.common.texts import decodable, once, regex_matches
 from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
 
 # Who gets a token that touches several sections: the first of them, the last, the one with the most of
@@ -33,12 +33,12 @@ _COUNTS = (
 
 def sections_matching(text: Column, pattern: str = LINE, name: str = "line") -> Column:
     """One section for each match of the pattern."""
-    return F.transform(regex_matches(or_empty(text), pattern), lambda m: _section(name, m["start"], m["end"]))
+    return F.transform(regex_matches(decodable(text), pattern), lambda m: _section(name, m["start"], m["end"]))
 
 
 def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
     """One text made of several columns, and a section for each. A null field is empty."""
-    values = [or_empty(name) for name in fields]
+    values = [decodable(name) for name in fields]
     starts = accumulate((F.length(value) + len(separator) for value in values), initial=F.lit(0))
     sections = [_section(name, start, start + F.length(value)) for name, value, start in zip(fields, values, starts)]
     return F.concat_ws(separator, *values), F.array(*sections)
@@ -67,7 +67,7 @@ def with_token_counts(
 
     typed = sections.cast("array<struct<name: string, start: int, end: int>>")
     # Spark cannot pass nested lambda expressions straight to a Python function, so they become a column first.
-    given = docs.withColumn("tokens", once(F.struct(or_empty(text).alias("text"), typed.alias("sections"))))
+    given = docs.withColumn("tokens", once(F.struct(decodable(text).alias("text"), typed.alias("sections"))))
     return given.withColumn("tokens", counts("tokens.text", "tokens.sections"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.common.fitting import fit_logistic, labelled_sample, probability
 from tillworks.llm.common.rows import stored
-from tillworks.llm.common.texts import or_empty
+from tillworks.llm.common.texts import decodable
 
 # Common insults in English, German, French and Spanish, from which training starts.
 SEED_TERMS = (
@@ -75,7 +75,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def toxicity_score(lexicon: Lexicon) -> Column:
     """The probability that the column `text` is toxic."""
-    rates = _term_rates(or_empty(), list(lexicon.weights), lexicon.exceptions, lexicon.pivot_words)
+    rates = _term_rates(list(lexicon.weights), lexicon.exceptions, lexicon.pivot_words)
     weights = F.lit([float(weight) for weight in lexicon.weights.values()]).cast("array<double>")
     return probability(F.aggregate(rates, F.lit(float(lexicon.bias)), lambda odds, x: odds + weights[x.term] * x.rate))
 
@@ -102,7 +102,7 @@ def fit_lexicon(
 
     terms = _without_overlaps(seeds, _telling_terms(sample, toxic / rows, 10 * max_learned_terms))
     terms = terms[: len(seeds) + max_learned_terms]
-    rated = sample.select(_term_rates(F.col("text"), terms, exceptions, Lexicon.pivot_words).alias("rates"), "label")
+    rated = sample.select(_term_rates(terms, exceptions, Lexicon.pivot_words).alias("rates"), "label")
     table = rated.toArrow()
     found = table["rates"].combine_chunks()
     features = np.zeros((rows, len(terms) + 1), np.float32)
@@ -148,8 +148,8 @@ class Folding:
         return self(term).rstrip() if term.endswith("*") else self(term)
 
 
-def _term_rates(text: Column, terms: Sequence[str], exceptions: Sequence[str], pivot_words: int) -> Column:
-    """For each term in the text, its number and its length-normalised count."""
+def _term_rates(terms: Sequence[str], exceptions: Sequence[str], pivot_words: int) -> Column:
+    """For each term in the column `text`, its number and its length-normalised count."""
     fold = Folding()
     meanings: dict[str, list[int]] = {}
     for number, term in enumerate(terms):
@@ -172,7 +172,7 @@ def _term_rates(text: Column, terms: Sequence[str], exceptions: Sequence[str], p
                 rows.append([(term, count / norm) for term, count in _count_terms(automaton, folded).items()])
             yield pa.array(rows, pa.list_(pa.struct([("term", pa.int32()), ("rate", pa.float64())])))
 
-    return rates(text)
+    return rates(decodable())
 
 
 def _count_terms(automaton: ahocorasick.Automaton, folded: str) -> Counter:
@@ -199,7 +199,7 @@ def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[st
     stems = [F.expr(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)") for size in _STEM_LENGTHS]
     odds = (F.col("toxic") + toxic_share) / (F.col("clean") + 1 - toxic_share)
     ranked = (
-        sample.select("label", F.split(folded("text"), " ").alias("words"))
+        sample.select("label", F.split(folded(decodable()), " ").alias("words"))
         .select("label", "words", mass.alias("mass"))
         .select("label", "mass", F.explode(F.array_distinct("words")).alias("word"))
         .selectExpr("word", "label AS uses", "mass * label AS toxic", "mass * (1 - label) AS clean")
