@@ -32,7 +32,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
         dropped.append(sorted(texts.keys() - kept.keys()))
 
     assert dropped == [[10], [10, 11, 12], *[[10, 11, 12, 13]] * 3]
-    assert (kept[14].text, kept[14].n_chars) == ("log in with [SECRET] today", 26)
+    assert (kept[14].text, kept[14].n_chars) == ("log in with password=[SECRET] today", 35)
     assert all(kept[n].text == texts[n] for n in range(5))
     assert all(row.round_trip and row.token_ids for row in kept.values())
 

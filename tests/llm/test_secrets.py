@@ -29,7 +29,7 @@ SHAPES = {
 
 def known_shapes(text):
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, least) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -85,7 +85,7 @@ def test_a_key_without_a_known_shape_is_found_and_words_are_not(spark):
     assert scan(spark, [f"é {RANDOM_KEY}.", " ".join(WORDLIKE), f"token={RANDOM_KEY}"]) == [
         [("random", 2, 26)],
         [],
-        [("assign", 0, 30)],
+        [("assign", 6, 30)],
     ]
 
 
@@ -106,7 +106,7 @@ def test_tokens_are_cleared_as_by_benjamini_hochberg_in_each_length_class(spark)
 def test_redaction_masks_overlapping_spans_once(spark):
     texts = [f"🙂 token={'ab12' * 8}, then {RANDOM_KEY}", "nothing here", None, "AKIA" + "0" * 30 + " end"]
     rows = redact_secrets(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    assert [row.text for row in rows] == ["🙂 [SECRET], then [SECRET]", "nothing here", None, "[SECRET] end"]
+    assert [row.text for row in rows] == ["🙂 token=[SECRET], then [SECRET]", "nothing here", None, "[SECRET] end"]
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -54,7 +54,7 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     """Add `secrets`: structs of `kind`, `start` and `end`, ordered by start and then as in `KINDS`.
 
     Positions count code points from 0, and `end` is exclusive. Matches of one kind are leftmost and do
-    not overlap; those of different kinds may. An assignment's span takes in its name. A random token
+    not overlap; those of different kinds may. An assignment's span is its value alone. A random token
     is left out if a known shape already covers it. A null or empty text has no secrets. Repeated rows
     each get their result and each count towards the cutoffs. The texts are read twice and never shuffled.
     """
@@ -80,8 +80,9 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate
 def secret_spans(text: Column, cutoffs: Cutoffs) -> Column:
     """The spans of `with_secrets` in a non-null text, under given cutoffs."""
 
-    def has_long_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
+    def assigned_value(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
+        return match.withField("start", match["end"] - length)
 
     def is_cleared(token: Column) -> Column:
         by_class = F.lit([cutoffs.get(size) for size in range(max(cutoffs, default=0) + 1)]).cast("array<int>")
@@ -94,8 +95,9 @@ def secret_spans(text: Column, cutoffs: Cutoffs) -> Column:
 
         return F.array_compact(F.zip_with(spans, _reached_before(spans), unless_covered))
 
+    values = F.transform(regex_matches(text, ASSIGNMENT), assigned_value)
     found = F.concat(
-        _tagged(F.filter(regex_matches(text, ASSIGNMENT), has_long_value), "assign"),
+        _tagged(F.filter(values, lambda value: value["end"] - value["start"] >= MIN_ASSIGNED_CHARS), "assign"),
         _tagged(regex_matches(text, ACCESS_KEY), "access"),
         _tagged(regex_matches(text, HEX_STRING), "hex"),
         _tagged(F.filter(regex_matches(text, CANDIDATE), lambda token: ~is_cleared(token["value"])), "random"),
