@@ -17,9 +17,10 @@ from tillworks.functions.columns import present
 from tillworks.functions.times import day_of
 from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
+from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup, narrowing_to
 from tillworks.sources.destination import Destination, Draft
-from tillworks.sources.tables import Source, open_tables
+from tillworks.sources.tables import Source, open_tables, pick
 from tillworks.sources.totals import accumulate
 from tillworks.streaming.replay import DEFAULT_BATCHES, Feed, replay
 from tillworks.streaming.runner import start_stream
@@ -58,7 +59,7 @@ def stream_daily_revenue(
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
     feeds = [
-        Feed(tables, "purchases", destination, batches, "received_at"),
+        Feed(tables, "purchases", destination, batches, "received_at", lambda rows: rows.drop("customer_id")),
         Feed(tables, "purchase_lines", destination, batches, "purchase_id"),
     ]
     replay(feeds, lambda purchases, lines: follow_daily_revenue(purchases, lines, destination))
@@ -83,9 +84,9 @@ def follow_purchases(
         if ACCEPTED in draft:
             seen = draft[ACCEPTED].unionByName(draft[REFUSED]).transform(narrowing_to(batch, "purchase_id"))
             new = new.join(seen, "purchase_id", "anti")
-        tables = open_tables(destination.spark, data)
-        buyers = narrowing_to(batch, "customer_id")(tables["store_customers"])
-        judged = with_verdict(new, {"store_customers": buyers, "stores": tables["stores"]}, as_of or date.today())
+        tables = pick(open_tables(destination.spark, data), ["store_customers", "stores"])
+        tables["store_customers"] = narrowing_to(batch, "customer_id")(tables["store_customers"])
+        judged = with_verdict(new, tables, as_of or date.today(), like=batch)
         table = F.when(F.col("verdict") == "accepted", ACCEPTED).otherwise(REFUSED)
         columns = {ACCEPTED: judged.columns, REFUSED: judged.columns}
         draft.route(judged, table, columns, append_to=columns)
@@ -93,8 +94,11 @@ def follow_purchases(
     return start_stream(ACCEPTED, purchases, destination, sort_out, every)
 
 
-def with_verdict(purchases: DataFrame, tables: views.Tables, as_of: date) -> DataFrame:
-    """Add the buyer's store_id and a `verdict`: the first thing that is wrong, or 'accepted'."""
+def with_verdict(purchases: DataFrame, tables: views.Tables, as_of: date, like: DataFrame | None = None) -> DataFrame:
+    """Add the buyer's store_id and a `verdict`: the first thing that is wrong, or 'accepted'.
+
+    Heavy buyers are looked for in `like`, if that is a cheaper stand-in for the purchases.
+    """
     customers = tables["store_customers"].selectExpr("customer_id", "store_id", "true AS has_customer")
     stores = tables["stores"].selectExpr("store_id", "opened_on", "true AS has_store")
     day = day_of("purchased_at")
@@ -106,7 +110,8 @@ def with_verdict(purchases: DataFrame, tables: views.Tables, as_of: date) -> Dat
         .when(day < F.col("opened_on"), "before_opening")
         .otherwise("accepted")
     )
-    linked = lookup(lookup(purchases, customers, ["customer_id"]), stores, ["store_id"])
+    buyers = lookup(customers, stores, ["store_id"])
+    linked = Colocated.by(purchases, ["customer_id"], like).join(buyers, "left").rows()
     return linked.select(*purchases.columns, "store_id", verdict.alias("verdict"))
 
 
@@ -137,7 +142,9 @@ def _newly_matched_totals(draft: Draft, narrow: Callable[[DataFrame], DataFrame]
     """Per store and day, the totals of the lines that met their header in this batch."""
     headers = narrow(draft[SEEN_HEADERS]).withColumnRenamed("came_in", "header_came_in")
     return (
-        lookup(narrow(draft[SEEN_LINES]), headers, ["purchase_id"], "inner")
+        Colocated.by(narrow(draft[SEEN_LINES]), ["purchase_id"])
+        .join(headers)
+        .rows()
         .where(F.greatest("came_in", "header_came_in") == draft.number)
         .groupBy("store_id", "sale_date")
         .agg(
