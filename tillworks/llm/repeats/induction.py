@@ -35,8 +35,9 @@ def sorted_suffixes(text: np.ndarray, space: Workspace) -> Iterator[Suffixes]:
         raise ValueError(f"A shard may hold at most {MAX_SYMBOLS} symbols.")
     if len(text) < 2:
         return
+    with_runs = _Text(text, space)
     with Tape(space, 2) as descending:
-        for batch in _induce(text, _sorted_valleys(text, space), space, with_prefixes=True):
+        for batch in _induce(with_runs, _sorted_valleys(with_runs, space), space, with_prefixes=True):
             descending.append(batch.starts, batch.shared)
         yield from _turned(descending)
 
@@ -46,17 +47,54 @@ def shifted(values: np.ndarray, first: int) -> np.ndarray:
     return np.concatenate([[first], values[:-1]])
 
 
+class _Text:
+    """The symbols, with their runs and the buckets that these call for.
+
+    Suffixes of one kind and first symbol are ordered by how often that symbol repeats. So a symbol has a
+    bucket for each depth in its longest run, and then one for seeds.
+    """
+
+    def __init__(self, symbols: np.ndarray, space: Workspace):
+        self.symbols = symbols
+        self._run_lengths = space.array(len(symbols), np.int32)
+        self._bounds = space.array(symbols.max() + 2, np.int64)
+        run_start = 0
+        for first in range(0, len(symbols), space.block):
+            block = symbols[first : first + space.block]
+            places = np.arange(first, first + len(block))
+            run_starts = np.maximum.accumulate(np.where(block != symbols[places - 1], places, run_start))
+            self._run_lengths[places], run_start = places - run_starts + 1, run_starts[-1]
+            np.maximum.at(self._bounds, block + 1, places - run_starts + 2)
+        self.bucket_count = np.cumsum(self._bounds, out=self._bounds)[-1]
+
+    def first_bucket(self, starts: np.ndarray, descending: bool) -> np.ndarray:
+        """The earliest bucket of the symbol at each start."""
+        symbols = self.symbols.take(starts)
+        return self.bucket_count - self._bounds[1:].take(symbols) if descending else self._bounds.take(symbols)
+
+    def seed_bucket(self, starts: np.ndarray, descending: bool) -> np.ndarray:
+        """The last bucket of the symbol at each start."""
+        return self.bucket_count - 1 - self.first_bucket(starts, not descending)
+
+    def runs_before(self, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each chosen index once for every symbol of the run before its start, with depths from 0."""
+        repeated = chosen.repeat(self._run_lengths.take(starts[chosen] - 1))
+        if len(repeated) == len(chosen):
+            return chosen, np.zeros(len(chosen), np.int64)
+        return repeated, np.arange(len(repeated)) - repeated.searchsorted(repeated)
+
+
 class _Batch(NamedTuple):
-    """Consecutive suffixes of a sweep, with whether each was induced and whether it induced another."""
+    """Consecutive suffixes of a sweep, with whether each was induced, and if so, ends a chain of its kind."""
 
     starts: np.ndarray
     shared: np.ndarray
     induced: np.ndarray
-    inducing: np.ndarray
+    turning: np.ndarray
 
 
-def _sorted_valleys(text: np.ndarray, space: Workspace) -> Iterator[Suffixes]:
-    valleys = _valleys(text, space)
+def _sorted_valleys(text: _Text, space: Workspace) -> Iterator[Suffixes]:
+    valleys = _valleys(text.symbols, space)
     with Tape(space, 2) as by_stretch:
         names, all_different = _name_stretches(text, valleys, by_stretch, space)
         previous = len(valleys) - 1
@@ -65,7 +103,7 @@ def _sorted_valleys(text: np.ndarray, space: Workspace) -> Iterator[Suffixes]:
             # After their equal stretches, two neighbours differ within about one more.
             own, other = valleys[numbers + equal_stretches], valleys[shifted(numbers, previous) + equal_stretches]
             starts = valleys[numbers]
-            yield starts, own - starts + _common_prefix(text, own, other)
+            yield starts, own - starts + _common_prefix(text.symbols, own, other)
             previous = numbers[-1]
 
 
@@ -81,7 +119,7 @@ def _valleys(text: np.ndarray, space: Workspace) -> np.ndarray:
         return found.to_array()
 
 
-def _name_stretches(text: np.ndarray, valleys: np.ndarray, order: Tape, space: Workspace) -> tuple[np.ndarray, bool]:
+def _name_stretches(text: _Text, valleys: np.ndarray, order: Tape, space: Workspace) -> tuple[np.ndarray, bool]:
     """The rank of each valley's stretch up to the next valley, and whether no two ranks are equal.
 
     Inducing from unsorted valleys sorts just these stretches. `order` receives the valleys' numbers
@@ -89,7 +127,7 @@ def _name_stretches(text: np.ndarray, valleys: np.ndarray, order: Tape, space: W
     """
     blocks = (valleys[first : first + space.block] for first in range(0, len(valleys), space.block))
     for batch in _induce(text, ((starts, np.zeros_like(starts)) for starts in blocks), space, with_prefixes=False):
-        reached = batch.starts[batch.induced & ~batch.inducing & (batch.starts > 0)].astype(valleys.dtype)
+        reached = batch.starts[batch.turning].astype(valleys.dtype)
         order.append(valleys.searchsorted(reached), np.zeros_like(reached))
 
     names = space.array(len(valleys), np.int32)
@@ -98,13 +136,14 @@ def _name_stretches(text: np.ndarray, valleys: np.ndarray, order: Tape, space: W
         starts = valleys[numbers]
         lengths = valleys[numbers + 1] - starts + 1
         same = lengths == shifted(lengths, last_length)
-        same[same] = _common_prefix(text, starts[same], shifted(starts, last_start)[same], lengths[same]) >= lengths[same]
+        others, enough = shifted(starts, last_start)[same], lengths[same]
+        same[same] = _common_prefix(text.symbols, starts[same], others, enough) >= enough
         names[numbers] = name + np.cumsum(~same)
         name, last_start, last_length = names[numbers[-1]], starts[-1], lengths[-1]
     return names, name == len(valleys) - 1
 
 
-def _induce(text: np.ndarray, valleys: Iterable[Suffixes], space: Workspace, with_prefixes: bool) -> Iterator[_Batch]:
+def _induce(text: _Text, valleys: Iterable[Suffixes], space: Workspace, with_prefixes: bool) -> Iterator[_Batch]:
     """Sweep up from the valleys and then down from the falling suffixes; yields the second sweep.
 
     Without common prefixes only the valleys' order is wanted, and falling suffixes that lead to no
@@ -112,26 +151,21 @@ def _induce(text: np.ndarray, valleys: Iterable[Suffixes], space: Workspace, wit
     """
     with Tape(space, 2) as falling:
         for batch in _sweep(text, valleys, space, with_prefixes, descending=False):
-            kept = batch.induced if with_prefixes else batch.induced & ~batch.inducing
+            kept = batch.induced if with_prefixes else batch.turning
             falling.append(batch.starts[kept], batch.shared[kept])
         yield from _sweep(text, _turned(falling), space, with_prefixes, descending=True)
 
 
 def _sweep(
-    text: np.ndarray, seeds: Iterable[Suffixes], space: Workspace, with_prefixes: bool, descending: bool
+    text: _Text, seeds: Iterable[Suffixes], space: Workspace, with_prefixes: bool, descending: bool
 ) -> Iterator[_Batch]:
     """The ordered seeds, merged with all suffixes that they induce.
 
-    A queue record is (priority, start, shared prefix). The priority is the bucket and then the time of
-    entry. Each symbol has two buckets: an even one for induced suffixes and the next for seeds.
+    A queue record is (priority, start, shared prefix), and the priority is the bucket and then the time
+    of entry. A suffix that leaves the queue induces the whole run of equal symbols before it, if that
+    symbol's turn is still to come.
     """
-    top = int(text.max())
-
-    def bucket_at(starts: np.ndarray) -> np.ndarray:
-        symbols = text.take(starts).astype(np.int64)
-        return 2 * (top - symbols if descending else symbols)
-
-    prefixes = _InducedPrefixes(text, top, space) if with_prefixes else None
+    prefixes = _InducedPrefixes(text, space) if with_prefixes else None
     with DiskQueue(space, 3) as queue:
         entered = 0
 
@@ -144,62 +178,63 @@ def _sweep(
             entered += len(starts)
 
         for starts, shared in seeds:
-            enter(bucket_at(starts) + 1, starts, shared)
+            enter(text.seed_bucket(starts, descending), starts, shared)
 
-        reach = space.block
+        seed_count, reach = entered, space.block
         while len(front := queue.front()[:reach]):
-            buckets, targets = front[:, 0] >> 32, bucket_at(front[:, 1] - 1)
-            inducing = (targets >= buckets) & (front[:, 1] > 0)
+            buckets, targets = front[:, 0] >> 32, text.first_bucket(front[:, 1] - 1, descending)
+            inducing = (targets > buckets) & (front[:, 1] > 0)
             # Records leave together up to the first that something induced by them would overtake.
             count = np.count_nonzero(buckets <= np.minimum.accumulate(np.where(inducing, targets, _NEVER)))
             reach = 3 * count + 256
             queue.drop(count)
 
-            buckets, starts, shared = buckets[:count], front[:count, 1], front[:count, 2]
-            sources = inducing[:count].nonzero()[0]
-            inherited = 0
+            priorities, starts, shared = front[:count].T
+            induced = priorities & 0xFFFFFFFF >= seed_count
+            sources, depths = text.runs_before(starts, inducing[:count].nonzero()[0])
+            new_buckets, inherited = targets[sources] + depths, depths
             if prefixes:
-                shared = prefixes.mend_seams(buckets, starts, shared)
-                inherited = prefixes.induce(shared, sources, targets[sources] >> 1)
-            enter(targets[sources], starts[sources] - 1, inherited)
-            yield _Batch(starts, shared, buckets & 1 == 0, inducing[:count])
+                shared = prefixes.mend_seams(starts, shared, induced)
+                inherited = depths + prefixes.induce(shared, sources, new_buckets)
+            enter(new_buckets, starts[sources] - 1 - depths, inherited)
+            turning = induced & (targets[:count] < text.first_bucket(starts, descending)) & (starts > 0)
+            yield _Batch(starts, shared, induced, turning)
 
 
 class _InducedPrefixes:
     """Works out the common prefixes of the suffixes that one sweep induces.
 
-    Two neighbours in a bucket share their first symbol and then what their sources share, which is the
+    Two neighbours in a bucket share their first run and then what their sources share, which is the
     least common prefix that the sweep passed between those sources. Of the past, only the minima that
     a later range can still reach are kept.
     """
 
-    def __init__(self, text: np.ndarray, top_symbol: int, space: Workspace):
-        self._text = text
-        self._after_last_source = space.array(top_symbol + 1, np.int32)
+    def __init__(self, text: _Text, space: Workspace):
+        self._symbols = text.symbols
+        self._after_last_source = space.array(text.bucket_count, np.int32)
         self._ranks, self._minima = np.empty(0, np.int64), np.empty(0, np.int32)
         self._passed = 0
-        self._last_bucket = self._last_start = -2
+        self._last_start, self._last_induced = 0, False
 
-    def mend_seams(self, buckets: np.ndarray, starts: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Correct the value of each seed that follows an induced suffix with the same first symbol."""
-        seams = (shifted(buckets, self._last_bucket) ^ buckets == 1).nonzero()[0]
+    def mend_seams(self, starts: np.ndarray, shared: np.ndarray, induced: np.ndarray) -> np.ndarray:
+        """Correct the value of each seed that follows an induced suffix. They differ within their first runs."""
+        seams = (shifted(induced, self._last_induced) & ~induced).nonzero()[0]
         shared = shared.astype(np.int32)
-        if len(seams):
-            shared[seams] = _common_prefix(self._text, starts[seams], shifted(starts, self._last_start)[seams])
-        self._last_bucket, self._last_start = buckets[-1], starts[-1]
+        shared[seams] = _common_prefix(self._symbols, starts[seams], shifted(starts, self._last_start)[seams])
+        self._last_start, self._last_induced = starts[-1], induced[-1]
         return shared
 
-    def induce(self, shared: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Pass a batch, and return the values of the suffixes that its `sources` induce under `symbols`."""
+    def induce(self, shared: np.ndarray, sources: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """Pass a batch. For what its `sources` put in `buckets`, return the common prefix less the depth."""
         values = np.concatenate([self._minima, shared])
         ranks = np.concatenate([self._ranks, np.arange(self._passed, self._passed + len(shared))])
         inherited = np.zeros(len(sources), np.int64)
         if len(sources):
-            order = ((symbols << 32) + sources).argsort()
-            symbols, after = symbols[order], sources[order] + (self._passed + 1)
-            changes = symbols != shifted(symbols, -1)
-            since = np.where(changes, self._after_last_source[symbols], shifted(after, 0))
-            np.maximum.at(self._after_last_source, symbols, after.astype(np.int32))
+            order = ((buckets << 32) + sources).argsort()
+            buckets, after = buckets[order], sources[order] + (self._passed + 1)
+            changes = buckets != shifted(buckets, -1)
+            since = np.where(changes, self._after_last_source[buckets], shifted(after, 0))
+            np.maximum.at(self._after_last_source, buckets, after.astype(np.int32))
             to_index = len(self._minima) - self._passed
             first = since + to_index
             first[changes] = self._ranks.searchsorted(since[changes])
@@ -224,7 +259,9 @@ def _range_minima(values: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np
     return np.minimum(table.take(rows + first), table.take(rows + stop - (1 << levels)))
 
 
-def _common_prefix(text: np.ndarray, one: np.ndarray, other: np.ndarray, enough: np.ndarray | None = None) -> np.ndarray:
+def _common_prefix(
+    text: np.ndarray, one: np.ndarray, other: np.ndarray, enough: np.ndarray | None = None
+) -> np.ndarray:
     """The common prefix of pairs of different suffixes, by comparison. Counting may stop at `enough`."""
     lengths = np.zeros(len(one), np.int64)
     pending, length = np.arange(len(one)), 0
