@@ -12,7 +12,11 @@ ROW_KEY = ["id_key", "text_key"]
 # For rows of a few numbers each, this is about 50 MB.
 MAX_BROADCAST_ROWS = 500_000
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker outlives its task and keeps the memory of its largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _SAMPLING_STEPS = 2**40
 
 
@@ -25,7 +29,7 @@ def row_key(rows: DataFrame, id_column: str = "doc_id") -> list[Column]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffle files that made them, and return a scan."""
-    with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with overridden(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 

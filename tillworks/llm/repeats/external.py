@@ -21,7 +21,7 @@ _PAGES_PER_BLOCK = 32
 class Workspace:
     """How much a task keeps in memory: `spill_bytes` of each structure, and `block` records at work."""
 
-    spill_bytes: int = 32 << 20
+    spill_bytes: int = 8 << 20
     block: int = 8192
 
     def file(self) -> IO[bytes]:

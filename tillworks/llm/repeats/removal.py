@@ -11,7 +11,7 @@ Before that, the segments are reduced by their hashes, so that only bytes in dou
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.common.rows import ROW_KEY, row_key, stored
@@ -43,27 +43,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     ranges = _repeated_ranges(texts.drop("doc_id"), shards.Windows(min_bytes), space)
     per_text = ranges.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(packed)).alias("ranges"))
-    remainder = F.arrow_udf(shards.remove_ranges, shards.REMAINDER)("bytes", "ranges")
+    # Only texts that lose something are handed to Python.
+    cut = F.arrow_udf(shards.remove_ranges, shards.REMAINDER)(F.when(F.isnotnull("ranges"), F.col("bytes")), "ranges")
     return (
         texts.join(stored(per_text), ROW_KEY, "left")
-        .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), remainder.alias("remainder"))
-        .select("doc_id", "n_bytes", "remainder.*")
+        .withColumn("cut", cut)
+        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "coalesce(cut.kept, bytes) AS kept", "cut.removed")
     )
 
 
 def _repeated_ranges(texts: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
     segments = stored(texts.mapInArrow(partial(shards.cut_into_segments, windows=windows), shards.SEGMENTS))
-    shared = stored(
-        Colocated.by(segments, ["anchor"])
-        .with_totals(holders=F.count("*"))
-        .where("holders > 1")
-        .with_totals(["digest"], copies=F.count("*"))
-        .with_totals(fewest_copies=F.min("copies"))
-        .rows()
-    ).withColumn("end", F.col("start") + F.col("windows") + (windows.length - 1))
-
-    in_doubt = shared.where("fewest_copies = 1").dropDuplicates(["anchor", "digest"])
+    shared = stored(_shared(segments)).withColumn("end", F.col("start") + F.col("windows") + (windows.length - 1))
+    in_doubt = shared.where("in_doubt").dropDuplicates(["anchor", "digest"])
     own_bytes = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))
     variants = stored(texts.join(in_doubt, ROW_KEY).withColumn("bytes", own_bytes))
     searched = Colocated.by(variants, ["anchor"]).step(
@@ -72,6 +65,22 @@ def _repeated_ranges(texts: DataFrame, windows: shards.Windows, space: Workspace
     return searched.rows().unionByName(shared.where("copies > 1").select(*ROW_KEY, "start", "end"))
 
 
+def _shared(segments: DataFrame) -> DataFrame:
+    """The segments whose anchor recurs, with their `copies` and whether any with that anchor is `in_doubt`."""
+    anchor = Window.partitionBy("anchor")
+
+    def in_windows(usual: DataFrame) -> DataFrame:
+        recurring = usual.withColumn("holders", F.count("*").over(anchor)).where("holders > 1").drop("holders")
+        counted = recurring.withColumn("copies", F.count("*").over(Window.partitionBy("anchor", "digest")))
+        return counted.withColumn("in_doubt", F.min("copies").over(anchor) == 1)
+
+    def by_lookup(hot: DataFrame) -> DataFrame:
+        copies = hot.groupBy("anchor", "digest").agg(F.count("*").alias("copies"))
+        return lookup(hot, copies, ["anchor", "digest"]).withColumn("in_doubt", F.lit(True))
+
+    return Colocated.by(segments, ["anchor"]).step(in_windows, by_lookup).rows()
+
+
 def _search_shards(variants: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
     before = F.substring("bytes", 1, F.col("pivot"))
     after = F.substring("bytes", F.col("pivot") + windows.anchor_length + 1, windows.length)
