@@ -91,6 +91,10 @@ def test_a_passage_must_reach_the_length_and_stay_within_a_document(either_spark
     assert {doc_id for doc_id, _, _, removed in found if removed} == set(range(40))
 
 
+def test_a_very_long_run_of_one_byte_goes_as_one_span(spark):
+    assert list(outcome(documents(spark, [(1, f"<{'a' * 300_000}>")]), 400)) == [(1, 300_002, b"<>", ((1, 300_001),))]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     assert outcome(odd_documents(spark), 400) == Counter(brute_force(ODD_ROWS, 400))
     assert outcome(documents(spark, []), 400) == Counter()

@@ -109,6 +109,12 @@ def test_redaction_masks_overlapping_spans_once(spark):
     assert [row.text for row in rows] == ["🙂 token=[SECRET], then [SECRET]", "nothing here", None, "[SECRET] end"]
 
 
+def test_a_long_text_with_many_secrets_is_masked_throughout(spark):
+    fillers = ["🙂é\n" * (n % 200) for n in range(5000)]
+    text, expected = (f" secret: {value} ".join(fillers) for value in ("hunter22", "[SECRET]"))
+    assert redact_secrets(documents(spark, [(1, text)])).first().text == expected
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = with_secrets(odd_documents(spark)).collect()
     assert Counter((row.doc_id, *map(tuple, row.secrets)) for row in rows) == Counter(

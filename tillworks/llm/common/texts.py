@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, as_column
 
+_BLOCK_CHARS = 256
+
 
 def or_empty(text: ColumnLike = "text") -> Column:
     """The text, with null read as empty."""
@@ -62,6 +64,18 @@ def regex_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def text_blocks(text: Column) -> Column:
+    """The text in pieces of equal length, from which to take many an `excerpt`."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+
+
+def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` to before `end`. Unlike `substring`, it does not walk the text up to there."""
+    needed = F.sequence(F.floor(start / _BLOCK_CHARS).cast("int"), F.floor(end / _BLOCK_CHARS).cast("int"))
+    nearby = F.array_join(F.transform(needed, lambda number: F.get(blocks, number)), "")
+    return F.substring(nearby, start % _BLOCK_CHARS + 1, end - start)
+
+
 def word_windows(words: str, width: int) -> Column:
     """Every run of `width` consecutive words, as a struct with one field per word.
 

@@ -40,7 +40,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     texts = docs.select(*row_key(docs), "doc_id", or_empty().cast("binary").alias("bytes"))
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    # With the end in place of the length, the two halves would nearly cancel in a set's hash codes.
+    packed = F.expr("shiftleft(bigint(start), 32) + (end - start)")
     ranges = _repeated_ranges(texts.drop("doc_id"), shards.Windows(min_bytes), space)
     per_text = ranges.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(packed)).alias("ranges"))
     # Only texts that lose something are handed to Python.

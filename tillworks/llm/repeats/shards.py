@@ -140,13 +140,13 @@ def _shard_text(batches: Iterator[pa.RecordBatch], segments: Tape, space: Worksp
 
 
 def remove_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """The `REMAINDER` of each text without its ranges, which are `start << 32 | end` in ascending order."""
+    """The `REMAINDER` of each text without its ranges, which are `start << 32 | length` in ascending order."""
     kept, spans = [], []
     for value, packed in zip(texts, ranges):
         data, merged = value.as_py(), np.empty((2, 0), np.int32)
         if packed.is_valid:
-            starts, ends = np.divmod(packed.values.to_numpy(), 2**32)
-            ends = np.maximum.accumulate(ends)
+            starts, lengths = np.divmod(packed.values.to_numpy(), 2**32)
+            ends = np.maximum.accumulate(starts + lengths)
             gaps = starts[1:] > ends[:-1]
             merged = np.array([starts[np.append(True, gaps)], ends[np.append(gaps, True)]], np.int32)
             data = b"".join(data[start:stop] for start, stop in zip([0, *merged[1]], [*merged[0], len(data)]))

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.common.texts import let, once, or_empty, regex_matches, running
+from tillworks.llm.common.texts import excerpt, let, once, or_empty, regex_matches, running, text_blocks
 from tillworks.llm.secrets.randomness import randomness_p_value
 
 # The known shapes: a value assigned to a telling name, a cloud access key id, and a long hex string.
@@ -65,16 +65,18 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate
     """Put one `mask` in `text` for each run of overlapping secrets. A null text stays null."""
     text = F.col("text")
 
-    def masked(spans: Column) -> Column:
+    def masked(spans: Column, blocks: Column) -> Column:
         def stretch(done: Column, span: Column) -> Column:
-            plain = F.substring(text, done + 1, F.coalesce(span["start"], F.length(text)) - done)
-            return F.when(span.isNull(), plain).when(span["start"] >= done, F.concat(plain, F.lit(mask)))
+            before_span = F.concat(excerpt(blocks, done, span["start"]), F.lit(mask))
+            return F.when(span.isNull(), excerpt(blocks, done, F.length(text))).when(span["start"] >= done, before_span)
 
-        stretches = F.zip_with(_reached_before(spans), spans, stretch)
-        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(stretches, ""))
+        return F.array_join(F.zip_with(_reached_before(spans), spans, stretch), "")
 
-    spans = secret_spans(or_empty(), randomness_cutoffs(docs, false_discovery_rate))
-    return docs.withColumn("text", once(let(spans, masked)))
+    def redacted(spans: Column) -> Column:
+        return F.when(F.size(spans) == 0, text).otherwise(let(text_blocks(text), lambda blocks: masked(spans, blocks)))
+
+    found = secret_spans(or_empty(), randomness_cutoffs(docs, false_discovery_rate))
+    return docs.withColumn("text", once(let(found, redacted)))
 
 
 def secret_spans(text: Column, cutoffs: Cutoffs) -> Column:
