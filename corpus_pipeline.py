@@ -9,13 +9,14 @@ an empty table, and passes extra columns through.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.common.rows import stored
 from tillworks.llm.decontamination.search import drop_contaminated
 from tillworks.llm.jobs import TOXICITY_THRESHOLD, learned_lexicon, read_table
 from tillworks.llm.pieces.codec import PieceCodec, with_token_ids
 from tillworks.llm.secrets.scan import redact_secrets
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.llm.toxicity import toxicity_score
+from tillworks.runtime.files import TemporaryFolder
+from tillworks.runtime.scratch import scratch_scope, shared_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents. At most two stages' results are stored at any time."""
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.parquet(f"{folder.path}/{name}"), folder
     return docs
