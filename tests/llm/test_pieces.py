@@ -86,6 +86,11 @@ def test_odd_rows_make_the_round_trip(spark, codec):
     assert encode(spark, codec, [None]) == [[]]
 
 
+def test_the_column_functions_undo_each_other(spark, codec):
+    rows = odd_documents(spark).select("text", codec.decode(codec.encode(F.col("text")))).collect()
+    assert all(decoded == (text or "") for text, decoded in rows)
+
+
 def test_odd_ids_decode_to_marks(spark, codec, library):
     lists = [None, [], [1, *library.encode("hi"), 2], [None], [99_999], [library.piece_to_id("<0xFF>")]]
     decoded = frame(spark, "ids array<int>", [(ids,) for ids in lists]).select(codec.decode(F.col("ids")))

@@ -15,11 +15,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def byte_chunks(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+def byte_chunks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive slices of `texts`, each of at most `max_bytes` besides its last text."""
     chunk_of = flat_bytes(texts)[1][:-1] // max_bytes
     bounds = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1).tolist(), len(texts)]
-    return (texts[start:stop] for start, stop in zip(bounds, bounds[1:]))
+    return map(slice, bounds, bounds[1:])
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -1,22 +1,25 @@
-"""SentencePiece encoding and decoding as column functions.
+"""SentencePiece encoding and decoding on Spark.
 
 Each task takes a few megabytes of text at a time, segments every different word in it once, and
 assembles the documents from those words. Nothing is shuffled.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.llm.common.batches import as_lists, byte_chunks, flat_bytes, offsets_of
-from tillworks.llm.common.texts import once, or_empty
+from tillworks.llm.common.texts import decodable
 from tillworks.llm.common.tokenizers import SENTENCE_PIECES, read_tokenizer
 from tillworks.llm.pieces.viterbi import NO_PIECE, Segmenter
 from tillworks.llm.pieces.vocabulary import Vocabulary
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 _CHARACTERS_AT_ONCE = 1 << 20
 # Longer words are few, so they are cut wherever no piece can span the cut, and join the shorter ones.
 _LONG_WORD = 20
@@ -30,47 +33,65 @@ class PieceCodec:
     """
 
     def __init__(self, model_path: str | None = None):
-        self._vocabulary = Vocabulary.parse(read_tokenizer(model_path, SENTENCE_PIECES))
-        self._segmenter = Segmenter(self._vocabulary)
+        vocabulary = Vocabulary.parse(read_tokenizer(model_path, SENTENCE_PIECES))
+        self._segmenter = Segmenter(vocabulary)
+        self._prefix = vocabulary.prefix
+        self._surfaces = pa.array(vocabulary.surfaces())
+        self._byte_ids = np.array([vocabulary.pieces.index(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
 
     def encode(self, text: Column) -> Column:
         """The ids of the whole text; none for a null or empty one. Control strings are ordinary text."""
-        segmenter, vocabulary = self._segmenter, self._vocabulary
-        byte_ids = np.array([vocabulary.pieces.index(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_encode(some, segmenter, byte_ids) for some in byte_chunks(texts, _BYTES_AT_ONCE)])
+            return pa.concat_arrays([self.encode_array(texts[part]) for part in byte_chunks(texts, _BYTES_AT_ONCE)])
 
-        return encode_pieces(F.when(or_empty(text) != "", F.concat(F.lit(vocabulary.prefix), text)))
+        return encode_pieces(decodable(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of the ids; empty for a null array.
 
         Control ids give nothing, null and foreign ids the unknown mark, and stray bytes U+FFFD.
         """
-        surfaces, unknown = pa.array(self._vocabulary.surfaces()), self._segmenter.unknown
-        prefix = self._vocabulary.prefix
 
         @F.arrow_udf("binary")
         def decode_pieces(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            known = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown)
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            texts = pc.binary_join(as_lists(surfaces.take(known), offsets), b"")
-            return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts)
+            return self.decode_array(lists)
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """`encode` for the texts of one batch."""
+        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self._prefix))
+        return _encode(prefixed, self._segmenter, self._byte_ids)
+
+    def decode_array(self, lists: pa.Array) -> pa.Array:
+        """The bytes that `decode` reads as text, for the id lists of one batch."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._segmenter.unknown)
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        texts = pc.binary_join(as_lists(self._surfaces.take(known), offsets), b"")
+        stripped = pc.binary_replace_slice(texts, 0, len(self._prefix), b"")
+        return pc.if_else(pc.starts_with(texts, self._prefix), stripped, texts)
+
 
 def with_token_ids(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Add the `token_ids` of `text`, their number `n_tokens`, and whether they make a `round_trip` to it.
 
-    A null text is empty. Rows are encoded one by one, so ids and repeated rows do not matter.
+    A null text is empty, and bytes that are not UTF-8 are replaced by U+FFFD. Rows are encoded one by
+    one, so ids and repeated rows do not matter.
     """
-    ids = F.col("token_ids")
-    encoded = docs.withColumn("token_ids", once(codec.encode(F.col("text"))))
-    return encoded.withColumns({"n_tokens": F.size(ids), "round_trip": codec.decode(ids) == or_empty()})
+    added = StructType.fromDDL("token_ids array<int>, n_tokens int, round_trip boolean")
+    kept = docs.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[part] for batch in batches for part in byte_chunks(batch["text"], _BYTES_AT_ONCE)):
+            texts = some["text"].fill_null("")
+            ids = codec.encode_array(texts)
+            exact = pc.equal(codec.decode_array(ids), texts.cast(pa.binary()))
+            yield pa.record_batch([*some.columns, ids, ids.value_lengths(), exact], some.column_names + added.names)
+
+    return kept.mapInArrow(in_task, StructType([*kept.schema, *added]))
 
 
 def _encode(texts: pa.Array, segmenter: Segmenter, byte_ids: np.ndarray) -> pa.Array:

@@ -17,6 +17,7 @@ NO_PIECE = -1
 
 _BASE = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10
+_SLOT_BITS = 20
 
 
 class Segmenter:
@@ -36,6 +37,9 @@ class Segmenter:
         self._shifts = np.array([pow(_BASE, len(piece), 2**64) for piece in vocabulary.pieces], np.uint64)
         self._ids = np.array(sorted(ids.values(), key=self._hashes.__getitem__), np.int32)
         self._keys = self._hashes[self._ids]
+        self._occupied = np.bincount(_slots(self._keys), minlength=2**_SLOT_BITS) > 0
+        # Made on first use, so that it is not sent to the tasks.
+        self._answers: np.ndarray | None = None
         self._longest = max(map(len, ids))
         self._joints = np.unique([ord(a) << 32 | ord(b) for piece in ids for a, b in zip(piece, piece[1:])])
 
@@ -70,18 +74,35 @@ class Segmenter:
         return chosen
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
-        places = self._keys[:-1].searchsorted(hashes)
-        return np.where(self._keys[places] == hashes, self._ids[places], NO_PIECE)
+        """The piece with each hash. A table of bits spares most of the others the binary search."""
+        pieces = np.full(hashes.size, NO_PIECE, np.int32)
+        likely = np.flatnonzero(self._occupied.take(_slots(hashes)))
+        wanted = hashes.take(likely)
+        places = self._keys[:-1].searchsorted(wanted)
+        pieces[likely] = np.where(self._keys[places] == wanted, self._ids[places], NO_PIECE)
+        return pieces.reshape(hashes.shape)
 
     def _step_scores(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         if not self._merges:
             return self._scores[pieces]
         allowed = pieces != NO_PIECE
         inside = allowed & (before != NO_PIECE)
-        pairs, pair_of = np.unique(before[inside].astype(np.int64) << 32 | pieces[inside], return_inverse=True)
-        allowed[inside] = self._stay_apart(*np.divmod(pairs, 2**32))[pair_of]
+        allowed[inside] = self._may_follow(before[inside].astype(np.int64) << 32 | pieces[inside])
         return np.where(allowed, 0, -math.inf)
 
+    def _may_follow(self, pairs: np.ndarray) -> np.ndarray:
+        """`_stay_apart` through a table of recent answers, each stored in the lowest bit beside its pair."""
+        if self._answers is None:
+            self._answers = np.full(2**_SLOT_BITS, -1)
+        slots = _slots(pairs.view(np.uint64))
+        entries = self._answers[slots]
+        missed = (entries >> 1 != pairs).nonzero()[0]
+        if len(missed):
+            new, which = np.unique(pairs[missed], return_inverse=True)
+            answered = new << 1 | self._stay_apart(*np.divmod(new, 2**32))
+            entries[missed] = self._answers[slots[missed]] = answered[which]
+        return entries & 1
+
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay the merges inside both pieces in order of priority, and see if one across them comes first."""
         merges, apart, pending = self._merges, np.ones(len(left), bool), np.arange(len(left))
@@ -127,6 +148,10 @@ class _MergeHistories:
         self.next_score = np.array(following, np.float32)
 
 
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values * np.uint64(_BASE) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 def _hash(piece: str) -> int:
     value = 0
     for character in piece:
