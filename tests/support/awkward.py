@@ -102,7 +102,8 @@ def command_log(rng: random.Random, size: int) -> list[tuple]:
 def _catalog(rng: random.Random) -> dict[str, list[tuple]]:
     pick = rng.choice
     districts = [(1, "Belmora"), (2, "Quintalba"), (1, "Belmora"), (3, ""), (4, "belmora"), (5, None)]
-    streets = [(n, f'Via "{n % 12}", N', *districts[n % 6], pick(["0310", None])) for n in range(3, 17)]
+    postal_codes = {n: pick(["0310", "0310" if n < 10 else None]) for n in range(3, 17)}
+    streets = [(n, f'Via "{n % 12}", N', *districts[n % 6], code) for n, code in postal_codes.items()]
     addresses = [(n, pick([6, 8, 7, 9]), n) for n in range(1, 12)]
     addresses += [(n, rng.randint(1, 18), pick([1, 5, 9500, 0, -3, None])) for n in range(12, 1300)]
     openings = [date(2006, 3, 14), date(2010, 1, 1), date(2025, 9, 1), date(2026, 6, 9), date(2009, 12, 31)]
@@ -121,8 +122,8 @@ def _catalog(rng: random.Random) -> dict[str, list[tuple]]:
         for subtype in pick(["S", "R", "R", "SR", "", "X", "SX"])
     ]
     recipes = [
-        (filling, ingredient, pick(["Uno", "Dos"]), f"I{ingredient}", pick(KILOS[:-1]))
-        for filling, size in enumerate([1, 3, 6, 7, 9], 1)
+        (filling, ingredient, pick(names), f"I{ingredient}", pick(KILOS[:-1]))
+        for filling, (size, names) in enumerate([(1, "AA"), (3, "BB"), (6, "CD"), (7, "CD"), (9, "CD")], 1)
         for ingredient in rng.sample(range(1, 15), size)
     ]
     return {

@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import json
 import re
 from collections import Counter
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,28 +28,27 @@ class Work(NamedTuple):
     scans: Counter
 
 
-def measure(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """Run the action and read its work from the session's own record of stages and queries."""
-    context, converters = spark._jsc.sc(), spark._jvm.scala.jdk.javaapi.CollectionConverters
-    stages, queries = context.statusStore(), spark._jsparkSession.sharedState().statusStore()
-
-    def latest() -> tuple[int, int]:
-        spark.range(1).collect()
+def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
+    """Run the action with an event log in `folder`, and read its work from that."""
+    context, java = spark._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = java.java.net.URI(folder.as_uri())
+    log = java.org.apache.spark.scheduler.EventLoggingListener("events", java.scala.Option.empty(), location, settings)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
         context.listenerBus().waitUntilEmpty()
-        last_query = queries.executionsList(queries.executionsCount() - 1, 1).head().executionId()
-        return stages.jobsList(None).head().jobId(), last_query
-
-    first_job, first_query = latest()
-    action()
-    last_job, last_query = latest()
-    stage_ids = {n for job in range(first_job + 1, last_job) for n in converters.asJava(stages.job(job).stageIds())}
-    attempts = [stages.lastStageAttempt(n) for n in stage_ids]
-    plans = "\n".join(
-        queries.execution(n).get().physicalPlanDescription().split("== Initial Plan ==")[-1]
-        for n in range(first_query + 1, last_query)
-    )
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+    events = list(map(json.loads, (folder / "events").read_bytes().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    plans = "\n".join(event["physicalPlanDescription"] for event in events if event["Event"].endswith("ExecutionStart"))
     return Work(
-        sum(stage.shuffleWriteRecords() for stage in attempts),
-        sum(stage.outputRecords() for stage in attempts),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
         Counter(re.findall(r"FileScan parquet \[\w.*?/(\w+)\.parquet\]", plans)),
     )

@@ -176,8 +176,8 @@ def test_the_normalized_export_loads_under_keys_and_reports_what_it_left_out(spa
 
 
 @pytest.mark.parametrize(("job", "purchase_scans"), [(validate_dataset, 2), (delete_cascade, 3)])
-def test_the_large_tables_are_not_read_again_for_each_step(spark, faulty, job, purchase_scans):
+def test_the_large_tables_are_not_read_again_for_each_step(spark, faulty, tmp_path, job, purchase_scans):
     # One scan of each table is the sample that finds its hot keys.
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
-        scans = measure(spark, lambda: job(spark, faulty).collect()).scans
+        scans = measure(spark, tmp_path, lambda: job(spark, faulty).collect()).scans
     assert (scans["purchases"], scans["purchase_lines"]) == (purchase_scans, 2)

@@ -138,7 +138,7 @@ def one_row_after_a_history(spark, folder, name):
 @pytest.mark.parametrize("name", ["queues", "lapses", "intake", "revenue"])
 def test_a_batch_of_one_row_neither_shuffles_nor_rewrites_the_history(spark, tmp_path, name):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        work = measure(spark, one_row_after_a_history(spark, tmp_path, name))
+        work = measure(spark, tmp_path, one_row_after_a_history(spark, tmp_path, name))
     assert 0 < work.rows_written < 20 and work.rows_shuffled < 50
 
 
