@@ -19,7 +19,6 @@ from tillworks.llm.common.rows import ROW_KEY, filter_by_key, row_key, stored
 from tillworks.llm.common.texts import or_empty, window_words, word_windows
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import lookup, union_all
-from tillworks.operators.ranking import first_per_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The family doubles with each bit of the radius.
@@ -44,9 +43,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, max_bucket: int = 1024) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`: the one with the lowest id."""
     members = _grouped(docs, shingle_words, radius, max_bucket)
-    keepers = stored(first_per_key(members, ["component"], F.struct(F.isnull("doc_id"), *ROW_KEY)))
-    kept = filter_by_key(docs, keepers.where("copies = 1"), "semi")
-    repeated = keepers.where("copies > 1")
+    affected = stored(members.where("NOT is_first OR copies > 1"))
+    kept, repeated = filter_by_key(docs, affected, "anti"), affected.where("is_first")
     if repeated.isEmpty():
         return kept
     return kept.unionByName(filter_by_key(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
@@ -121,11 +119,13 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
     rows = stored(fingerprints(docs, shingle_words))
     # Documents with one fingerprint are one node, however many they are.
-    nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id")))
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
+    nodes = stored(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     linked = connected_components(fingerprint_links(nodes, radius, max_bucket)).toDF("fingerprint", "component")
     nodes = nodes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    names = nodes.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
-    return lookup(rows, lookup(nodes.drop("lowest_id"), names, ["component"]), ["fingerprint"])
+    names = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    members = lookup(rows, lookup(nodes.drop("first"), names, ["component"]), ["fingerprint"])
+    return members.withColumns({"component_id": F.col("first.doc_id"), "is_first": precedence == F.col("first")})
 
 
 def _file_under_masks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
