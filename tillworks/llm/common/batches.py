@@ -4,6 +4,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time, unless the session sets a limit of its own.
+
+    Spark's default suits short rows. With whole texts it makes batches of tens of megabytes, and a
+    Python worker keeps several times the memory of its largest batch for as long as it lives.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

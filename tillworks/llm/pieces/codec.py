@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.llm.common.batches import as_lists, byte_chunks, flat_bytes, offsets_of
+from tillworks.llm.common.batches import as_lists, byte_chunks, flat_bytes, offsets_of, prefer_small_batches
 from tillworks.llm.common.texts import decodable
 from tillworks.llm.common.tokenizers import SENTENCE_PIECES, read_tokenizer
 from tillworks.llm.pieces.viterbi import NO_PIECE, Segmenter
@@ -81,6 +81,7 @@ def with_token_ids(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     A null text is empty, and bytes that are not UTF-8 are replaced by U+FFFD. Rows are encoded one by
     one, so ids and repeated rows do not matter.
     """
+    prefer_small_batches(docs.sparkSession)
     added = StructType.fromDDL("token_ids array<int>, n_tokens int, round_trip boolean")
     kept = docs.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
 

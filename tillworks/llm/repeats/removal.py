@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.llm.common.batches import prefer_small_batches
 from tillworks.llm.common.rows import ROW_KEY, row_key, stored
 from tillworks.llm.common.texts import or_empty
 from tillworks.llm.repeats import shards
@@ -39,6 +40,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(*row_key(docs), "doc_id", or_empty().cast("binary").alias("bytes"))
     # With the end in place of the length, the two halves would nearly cancel in a set's hash codes.
     packed = F.expr("shiftleft(bigint(start), 32) + (end - start)")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.common.batches import as_lists, as_structs, offsets_of
+from tillworks.llm.common.batches import as_lists, as_structs, offsets_of, prefer_small_batches
 from tillworks.llm.common.texts import decodable, once, regex_matches
 from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
 
@@ -58,6 +58,7 @@ def with_token_counts(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}.")
+    prefer_small_batches(docs.sparkSession)
     rank_file = read_tokenizer(tokenizer_path, BYTE_PAIR_RANKS)
 
     @F.arrow_udf(_COUNTS)

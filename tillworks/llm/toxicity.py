@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.common.batches import prefer_small_batches
 from tillworks.llm.common.fitting import fit_logistic, labelled_sample, probability
 from tillworks.llm.common.rows import stored
 from tillworks.llm.common.texts import decodable
@@ -70,6 +71,7 @@ class Lexicon:
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the toxicity `score` from 0 to 1. Each row is scored by its text alone; a null text is empty."""
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("score", toxicity_score(lexicon))
 
 
@@ -95,6 +97,7 @@ def fit_lexicon(
     also share one weight, so that a seed which the sample lacks still counts. Without both toxic and
     clean examples, the result is the seeds at a default weight.
     """
+    prefer_small_batches(docs.sparkSession)
     sample = stored(labelled_sample(docs, labels, max_training_rows))
     rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, rows):
