@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.chat import template
+from tillworks.llm.common.batches import prefer_small_batches
 from tillworks.llm.common.texts import decodable
 from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
 from tillworks.operators.ordered import OrderedGroups, running_min, running_sum
@@ -50,24 +51,18 @@ def chat_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget.")
+    prefer_small_batches(turns.sparkSession)
     order = ["unnumbered", "turn", "role", "tie"]
     is_system = F.col("role") == template.SYSTEM
-    placed = (
-        OrderedGroups.of(_rendered(turns, read_tokenizer(tokenizer_path, BYTE_PAIR_RANKS)), ["conv_id"], order)
-        .running(
-            through=running_sum("tokens"),
-            opener=running_min(F.struct(*order, F.when(is_system, F.struct("text", "tokens")).alias("system"))),
-        )
-        .rows()
-    )
-    chapter_tokens = _BUDGETS_PER_CHAPTER * budget
-    own, served = (F.expr(f"(through - tokens + {ahead}) DIV {chapter_tokens}") for ahead in (0, history))
-    chapters = placed.withColumn("chapter", F.explode(F.sequence(own, served))).select(
-        *["conv_id", "chapter", "through", "tokens", "text", "target"],
-        (F.col("chapter") == own).alias("is_new"),
-        # In the first chapter, the first row alone need carry the system turn through the shuffle.
-        F.when(F.expr("chapter > 0 OR through = tokens"), F.col("opener.system")).alias("system"),
+    rendered = _rendered(turns, read_tokenizer(tokenizer_path, BYTE_PAIR_RANKS))
+    placed = OrderedGroups.of(rendered, ["conv_id"], order).running(
+        through=running_sum("tokens"),
+        opener=running_min(F.struct(*order, F.when(is_system, F.struct("text", "tokens")).alias("system"))),
     )
+    # An ordinary conversation lies in one task already. Only those that were sliced need regrouping.
+    chapters = _in_chapters(placed.whole, budget, history)
+    if placed.sliced is not None:
+        chapters = chapters.union(_in_chapters(placed.sliced, budget, history).repartition("conv_id", "chapter"))
     pack = partial(_pack_chapter, budget=budget, history=history)
     return _map_groups(chapters, ["conv_id", "chapter"], "through", pack, WINDOWS)
 
@@ -80,7 +75,7 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
     order, so the windows stream through it one at a time.
     """
     needed = windows.select("conv_id", "token_offset", "text", "n_repeated", "loss_spans")
-    return _map_groups(needed, ["conv_id"], "token_offset", _summarize, SUMMARIES)
+    return _map_groups(needed.repartition("conv_id"), ["conv_id"], "token_offset", _summarize, SUMMARIES)
 
 
 def _rendered(turns: DataFrame, rank_file: bytes) -> DataFrame:
@@ -108,6 +103,17 @@ def _rendered(turns: DataFrame, rank_file: bytes) -> DataFrame:
     return marked.withColumns({"tokens": count_tokens("text"), "target": F.when(role == template.ASSISTANT, body)})
 
 
+def _in_chapters(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """Each turn in its own chapter, and in the next if it may be repeated there."""
+    size = _BUDGETS_PER_CHAPTER * budget
+    own, served = (F.expr(f"(through - tokens + {ahead}) DIV {size}") for ahead in (0, history))
+    return placed.withColumn("chapter", F.explode(F.sequence(own, served))).select(
+        *["conv_id", "chapter", "through", "tokens", "text", "target"],
+        (F.col("chapter") == own).alias("is_new"),
+        F.when(F.expr("chapter > 0 OR through = tokens"), F.col("opener.system")).alias("system"),
+    )
+
+
 def _pack_chapter(rows: Iterable[dict], budget: int, history: int) -> Iterator[dict]:
     turns = list(rows)
     ends = [turn["through"] for turn in turns]
@@ -159,7 +165,7 @@ def _summarize(windows: Iterable[dict]) -> Iterator[dict]:
 def _map_groups(
     rows: DataFrame, keys: list[str], order: str, action: Callable[[Iterable[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Stream each group's rows in order through `action`, without holding the group in memory."""
+    """Stream the rows of each group, which lies in one partition, in order through `action`."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,4 +174,4 @@ def _map_groups(
         while some := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, fields)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(in_task, schema)
+    return rows.sortWithinPartitions(*keys, order).mapInArrow(in_task, schema)
