@@ -12,7 +12,7 @@ from tests.support.results import tuples
 from tests.support.tables import frame
 from tillworks.llm import jobs
 from tillworks.llm.decontamination.search import benchmark_overlaps, drop_contaminated
-from tillworks.llm.decontamination.tiling import greedy_tiles
+from tillworks.llm.decontamination.tiling import greedy_tiles, tiles_from_hits
 
 
 def plain_tiles(item, doc, min_length):
@@ -40,6 +40,10 @@ def test_tiles_match_the_plain_algorithm(item, doc, min_length):
     tiles = greedy_tiles(np.array(item, np.int64), np.array(doc, np.int64), min_length)
     assert tiles == plain_tiles(item, doc, min_length)
 
+    seeds = {tuple(item[at : at + min_length]): at for at in range(len(item) - min_length + 1)}
+    hits = [(at, seeds[seed]) for at in range(len(doc)) if (seed := tuple(doc[at : at + min_length])) in seeds]
+    assert tiles_from_hits(np.array(item, np.int64), np.array(hits, int).reshape(-1, 2), min_length) == tiles
+
 
 def test_reordered_passages_count_but_a_repeated_fragment_does_not(spark):
     one, two, three = ("red fox jumps high today", "cold rain falls all night", "old boats drift out slowly")

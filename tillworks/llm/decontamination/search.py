@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.common.rows import ROW_KEY, broadcast_if_few, filter_by_key, row_key, stored
 from tillworks.llm.common.texts import or_empty, window_words, word_windows
-from tillworks.llm.decontamination.tiling import Tile, greedy_tiles
+from tillworks.llm.decontamination.tiling import Tile, tiles_from_hits
 from tillworks.operators.joins import lookup
 
 WORD = r"[\p{L}\p{N}]+"
@@ -36,15 +36,12 @@ def benchmark_overlaps(
         raise ValueError("min_coverage must be above 0 and at most 1, and min_tile_words positive.")
     items = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", _words().alias("words"))
     items = stored(items.where(F.size("words") >= min_tile_words).dropDuplicates(["item_key"]))
-    pairs = stored(_candidate_pairs(docs, items, min_coverage, min_tile_words))
+    seeds = _seeds(items.select("item_key", F.size("words").alias("size"), "words"), min_tile_words)
+    pairs = stored(_candidate_pairs(docs, seeds, min_coverage, min_tile_words))
 
-    # One row for each suspect, so that its words are not repeated for every item in a shuffle.
-    suspects = filter_by_key(docs, pairs, "semi")
-    doc_words = _hashed(_words()).alias("doc_words")
-    suspects = suspects.select(*row_key(suspects), "doc_id", doc_words).dropDuplicates(ROW_KEY)
-    item_words = items.select("item_key", "item_id", _hashed(F.col("words")).alias("item_words"))
-    tiled = lookup(lookup(pairs, item_words, ["item_key"], "inner"), suspects, ROW_KEY, "inner").select(
-        *ROW_KEY, "doc_id", "item_id", F.size("item_words").alias("size"), _tiles(min_tile_words).alias("tiles")
+    item_words = items.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    tiled = lookup(_with_hits(pairs, docs, seeds, min_tile_words), item_words, ["item_key"], "inner").select(
+        *ROW_KEY, "doc_id", "item_id", F.size("words").alias("size"), _tiles(min_tile_words).alias("tiles")
     )
     coverage = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"]) / F.col("size")
     return (
@@ -61,12 +58,11 @@ def drop_contaminated(
     return filter_by_key(docs, benchmark_overlaps(docs, benchmark, min_coverage, min_tile_words), "anti")
 
 
-def _candidate_pairs(docs: DataFrame, items: DataFrame, min_coverage: float, width: int) -> DataFrame:
+def _candidate_pairs(docs: DataFrame, item_seeds: DataFrame, min_coverage: float, width: int) -> DataFrame:
     """Every word of a tile lies in one of its seeds, so a document covers at most `width` words per hit."""
     doc_seeds = _seeds(docs.select(*row_key(docs), _words().alias("words")), width).drop("place")
-    item_seeds = broadcast_if_few(stored(_telling_seeds(items, min_coverage, width)))
     return (
-        doc_seeds.join(item_seeds, "seed")
+        doc_seeds.join(broadcast_if_few(stored(_telling_seeds(item_seeds, min_coverage, width))), "seed")
         .groupBy(*ROW_KEY, "item_key", "size", "granted")
         .count()
         .where((F.col("count") * width + F.col("granted")) / F.col("size") >= min_coverage)
@@ -74,13 +70,28 @@ def _candidate_pairs(docs: DataFrame, items: DataFrame, min_coverage: float, wid
     )
 
 
-def _telling_seeds(items: DataFrame, min_coverage: float, width: int) -> DataFrame:
+def _with_hits(pairs: DataFrame, docs: DataFrame, item_seeds: DataFrame, width: int) -> DataFrame:
+    """Each pair with its `hits`: where the document has a seed of the item, and where the item first has it.
+
+    No other word can be in a tile. So a document that holds a whole benchmark is not repeated for every item.
+    """
+    firsts = item_seeds.groupBy("item_key", "seed").agg(F.min("place").alias("item_place"))
+    suspects = filter_by_key(docs, pairs, "semi")
+    doc_seeds = _seeds(suspects.select(*row_key(suspects), "doc_id", _words().alias("words")), width)
+    doc_seeds = doc_seeds.join(broadcast_if_few(item_seeds.select("seed")), "seed", "semi")
+    return (
+        doc_seeds.join(lookup(pairs, firsts, ["item_key"], "inner"), [*ROW_KEY, "seed"])
+        .groupBy(*ROW_KEY, "doc_id", "item_key")
+        .agg(F.collect_list(F.array("place", "item_place")).alias("hits"))
+    )
+
+
+def _telling_seeds(seeds: DataFrame, min_coverage: float, width: int) -> DataFrame:
     """Each item's different seeds, with its `size` in words.
 
     Boilerplate would pair every document that has it with every such item. If it cannot reach the
     threshold by itself, its seeds are left out and its words are `granted` to every document instead.
     """
-    seeds = _seeds(items.select("item_key", F.size("words").alias("size"), "words"), width)
     holders = seeds.groupBy("seed").agg((F.count_distinct("item_key") > COMMON_SEED_ITEMS).alias("common"))
     item = Window.partitionBy("item_key")
     previous = F.lag("place").over(Window.partitionBy("item_key", "common").orderBy("place"))
@@ -107,14 +118,13 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(or_empty()), F.lit(WORD), 0)
 
 
-def _hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _tiles(min_length: int) -> Column:
+def _tiles(width: int) -> Column:
     @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
-    def tiles(items: pa.Array, docs: pa.Array) -> pa.Array:
-        found = [greedy_tiles(np.asarray(a.values), np.asarray(b.values), min_length) for a, b in zip(items, docs)]
+    def tiles(items: pa.Array, all_hits: pa.Array) -> pa.Array:
+        found = [
+            tiles_from_hits(np.asarray(item.values), np.asarray(hits.values.flatten()).reshape(-1, 2), width)
+            for item, hits in zip(items, all_hits)
+        ]
         return pa.array(found, pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields])))
 
-    return tiles("item_words", "doc_words")
+    return tiles("words", "hits")

@@ -33,6 +33,20 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_length: int) -> list[Til
     return tiles
 
 
+def tiles_from_hits(item: np.ndarray, hits: np.ndarray, min_length: int) -> list[Tile]:
+    """The `greedy_tiles` of a document that is known only by its `hits`.
+
+    A hit is a row of two starts, in the document and in the item, of the same `min_length` tokens. The
+    stretches under the hits are rebuilt from the item, with a token that it lacks between them.
+    """
+    doc_places, item_places = (hits.T[:, :, None] + np.arange(min_length)).reshape(2, -1)
+    places, first = np.unique(doc_places, return_index=True)
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    foreign = np.setdiff1d(np.arange(len(item) + 1), item)[0]
+    excerpt, places = np.insert(item[item_places[first]], gaps, foreign), np.insert(places, gaps, -1)
+    return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in greedy_tiles(item, excerpt, min_length)]
+
+
 class _Sequence:
     """Tokens with their marks, and prefix sums from which the hash of any run follows at once."""
 
