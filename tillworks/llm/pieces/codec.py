@@ -19,7 +19,7 @@ from tillworks.llm.common.tokenizers import SENTENCE_PIECES, read_tokenizer
 from tillworks.llm.pieces.viterbi import NO_PIECE, Segmenter
 from tillworks.llm.pieces.vocabulary import Vocabulary
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _CHARACTERS_AT_ONCE = 1 << 20
 # Longer words are few, so they are cut wherever no piece can span the cut, and join the shorter ones.
 _LONG_WORD = 20
