@@ -2,8 +2,11 @@
 
 import random
 import struct
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -91,6 +94,11 @@ def test_the_column_functions_undo_each_other(spark, codec):
     assert all(decoded == (text or "") for text, decoded in rows)
 
 
+def test_the_codec_loads_where_the_library_is_not_installed(codec):
+    worker = "import pickle, sys; sys.modules['tillworks'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(codec), check=True)
+
+
 def test_odd_ids_decode_to_marks(spark, codec, library):
     lists = [None, [], [1, *library.encode("hi"), 2], [None], [99_999], [library.piece_to_id("<0xFF>")]]
     decoded = frame(spark, "ids array<int>", [(ids,) for ids in lists]).select(codec.decode(F.col("ids")))

@@ -5,9 +5,9 @@ keep all input columns and add their own, replacing any of the same name. `jobs`
 to a folder of tables.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only its third-party dependencies.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillworks
+
+# Tasks carry the library's code with them, so executors need only its third-party dependencies.
+cloudpickle.register_pickle_by_value(tillworks)
