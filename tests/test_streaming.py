@@ -18,15 +18,15 @@ from tillworks.model.schemas import SCHEMAS
 from tillworks.plans.marts.sales import incremental_monthly_revenue
 from tillworks.runtime.session import overridden
 from tillworks.sources.destination import Destination, Draft
-from tillworks.streaming import cache, sales
-from tillworks.streaming.replay import OutOfOrder
+from tillworks.sources.tables import open_tables
+from tillworks.streaming import cache, replay, sales
 
 
 class Feed:
     """A file stream of one table that the test fills batch by batch."""
 
     def __init__(self, spark, folder, table):
-        self.spark, self.table, self.path = spark, table, folder / table
+        self.spark, self.table, self.path = spark, table, folder / f"{table}.parquet"
         self.path.mkdir()
 
     def add(self, rows):
@@ -105,12 +105,22 @@ def test_a_later_run_takes_in_what_the_tables_have_gained(spark, awkward_data, t
 def test_a_command_that_comes_after_later_ones_is_refused_where_order_matters(spark, tmp_path, output_dir):
     log = [command(1, "queue", "RPUSH", "first"), command(3, "queue", "LPOP")]
     cache.stream_queue(spark, write_tables(tmp_path, {"kv_commands": log}), output_dir, batches=1)
-    with pytest.raises(OutOfOrder, match="seq 2"):
+    with pytest.raises(replay.OutOfOrder, match="seq 2"):
         cache.stream_queue(
             spark, write_tables(tmp_path, {"kv_commands": [*log, command(2, "queue", "DEL")]}), output_dir
         )
 
 
+def test_rows_that_a_stopped_run_had_only_staged_are_delivered_with_the_new_ones(spark, tmp_path, output_dir):
+    headers = Feed(spark, tmp_path, "purchases")
+    headers.add([(1, 1, START, START)])
+    Feed(spark, tmp_path, "purchase_lines").add([(1, "A", "N1", 1, 10), (2, "A", "N1", 2, 10)])
+    tables, destination = open_tables(spark, str(tmp_path)), Destination(spark, output_dir)
+    replay.Feed(tables, "purchases", destination, 1, "received_at").stage()
+    headers.add([(2, 1, START, START)])
+    assert tuples(sales.stream_daily_revenue(spark, str(tmp_path), output_dir, 1)) == [("A", START.date(), 2, 3, 30)]
+
+
 def one_row_after_a_history(spark, folder, name):
     """Run a stream over many rows, and return a function that gives it one more."""
     many, destination = range(3000), Destination(spark, str(folder / "output"))

@@ -1,7 +1,7 @@
 """Feeding stored tables to a stream in batches, and on every later run whatever they have gained."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,17 +81,20 @@ class Feed:
             # Even an empty table makes one batch, which creates the stream's tables.
             self._rows.limit(0).write.parquet(first)
         files.make_folder(self.spark, f"{self._folder}/rows")
-        entry = {"files": self._stamps, "deliveries": [f"{staged}/delivery={n}" for n in range(self._batches)]}
+        deliveries = [*self._undelivered(), *(f"{staged}/delivery={number}" for number in range(self._batches))]
+        entry = {"files": self._stamps, "deliveries": deliveries}
         files.create_json(self.spark, self._next_entry(), entry)
         self._journal.append(entry)
 
     def deliver(self) -> bool:
         """Show the next staged delivery to the stream; false if there is none."""
-        for folder in self._journal[-1]["deliveries"] if self._journal else []:
-            if files.exists(self.spark, f"{self._folder}/{folder}"):
-                files.move(self.spark, f"{self._folder}/{folder}", f"{self._folder}/rows/{uuid.uuid4().hex}")
-                return True
-        return False
+        if folder := next(self._undelivered(), None):
+            files.move(self.spark, f"{self._folder}/{folder}", f"{self._folder}/rows/{uuid.uuid4().hex}")
+        return folder is not None
+
+    def _undelivered(self) -> Iterator[str]:
+        listed = self._journal[-1]["deliveries"] if self._journal else []
+        return (folder for folder in listed if files.exists(self.spark, f"{self._folder}/{folder}"))
 
     def _next_entry(self) -> str:
         return f"{self._folder}/run-{len(self._journal)}.json"
