@@ -70,6 +70,13 @@ def test_bad_records_get_a_reason_whichever_columns_are_read(spark, tmp_path):
         read_strictly(spark, [str(tmp_path)], schema).count()
 
 
+@pytest.mark.parametrize("condition", ["price IS NOT NULL", "price > 0", "id = 1"])
+def test_a_filter_cannot_hide_a_bad_record_from_a_strict_read(spark, tmp_path, condition):
+    write_csv(tmp_path / "prices.csv", [("id", "price"), (1, 2), (2, "n/a")])
+    with pytest.raises(SparkRuntimeException, match="unconvertible price"):
+        read_strictly(spark, [str(tmp_path)], "id int, price decimal(10,2)").where(condition).count()
+
+
 def test_reports_run_on_a_delivery_and_on_the_tables_loaded_from_it(spark, tiny_data, delivery, output_dir):
     totals = tuples(csv_delivery_load(spark, str(delivery), output_dir))
     assert tuples(csv_delivery_load(spark, str(delivery), output_dir)) == totals
