@@ -1,4 +1,4 @@
-"""Identifying, storing, sampling and joining the rows of a corpus."""
+"""Identifying, storing and sampling the rows of a corpus."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,6 @@ from tillworks.runtime.session import overridden
 # A row is known by its id and its text together, so rows with a null or shared id are not mixed up.
 ROW_KEY = ["id_key", "text_key"]
 
-# For rows of a few numbers each, this is about 50 MB.
-MAX_BROADCAST_ROWS = 500_000
-
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SAMPLING_STEPS = 2**40
 
@@ -29,17 +26,6 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width columns for broadcast, if a count shows it to be small."""
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
-
-
-def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The documents whose `ROW_KEY` is ("semi") or is not ("anti") in the stored table `keys`."""
-    listed = broadcast_if_few(keys.select(*ROW_KEY))
-    return docs.join(listed, [own == listed[name] for own, name in zip(row_key(docs), ROW_KEY)], how)
-
-
 def bounded_sample(rows: DataFrame, id_column: str, max_rows: int, seed: int = 0) -> DataFrame:
     """At most `max_rows` rows, chosen by a hash of their id and so the same under any partitioning."""
     draw = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(_SAMPLING_STEPS))

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.common.rows import ROW_KEY, broadcast_if_few, filter_by_key, row_key, stored
+from tillworks.llm.common.matching import filter_by_key, join_on_hash
+from tillworks.llm.common.rows import ROW_KEY, row_key, stored
 from tillworks.llm.common.texts import or_empty, window_words, word_windows
 from tillworks.llm.decontamination.tiling import Tile, tiles_from_hits
 from tillworks.operators.joins import lookup
@@ -62,7 +63,7 @@ def _candidate_pairs(docs: DataFrame, item_seeds: DataFrame, min_coverage: float
     """Every word of a tile lies in one of its seeds, so a document covers at most `width` words per hit."""
     doc_seeds = _seeds(docs.select(*row_key(docs), _words().alias("words")), width).drop("place")
     return (
-        doc_seeds.join(broadcast_if_few(stored(_telling_seeds(item_seeds, min_coverage, width))), "seed")
+        join_on_hash(doc_seeds, stored(_telling_seeds(item_seeds, min_coverage, width)), "seed")
         .groupBy(*ROW_KEY, "item_key", "size", "granted")
         .count()
         .where((F.col("count") * width + F.col("granted")) / F.col("size") >= min_coverage)
@@ -78,7 +79,7 @@ def _with_hits(pairs: DataFrame, docs: DataFrame, item_seeds: DataFrame, width:
     firsts = item_seeds.groupBy("item_key", "seed").agg(F.min("place").alias("item_place"))
     suspects = filter_by_key(docs, pairs, "semi")
     doc_seeds = _seeds(suspects.select(*row_key(suspects), "doc_id", _words().alias("words")), width)
-    doc_seeds = doc_seeds.join(broadcast_if_few(item_seeds.select("seed")), "seed", "semi")
+    doc_seeds = join_on_hash(doc_seeds, item_seeds.select("seed"), "seed", "semi")
     return (
         doc_seeds.join(lookup(pairs, firsts, ["item_key"], "inner"), [*ROW_KEY, "seed"])
         .groupBy(*ROW_KEY, "doc_id", "item_key")

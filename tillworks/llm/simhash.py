@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.common.rows import ROW_KEY, filter_by_key, row_key, stored
+from tillworks.llm.common.matching import filter_by_key
+from tillworks.llm.common.rows import ROW_KEY, row_key, stored
 from tillworks.llm.common.texts import or_empty, window_words, word_windows
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import lookup, union_all
