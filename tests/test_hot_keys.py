@@ -118,6 +118,17 @@ def test_colocated_steps_share_one_shuffle_and_spread_the_hot_key(cluster_like):
     assert final_plan(skewed.aggregate(F.max("step")).usual).count("Exchange hashpartitioning") == 2
 
 
+def test_a_colocated_join_takes_a_repeated_key_but_broadcasts_no_unbounded_one(cluster_like):
+    together = Colocated.by(a_third_on_one_key(cluster_like), ["key"])
+
+    def joined(rows_of_hot_key):
+        return together.join(cluster_like.range(rows_of_hot_key).selectExpr("id DIV 100 AS key", "id")).rows().count()
+
+    assert joined(2) == 20_000
+    with pytest.raises(Exception, match="rows for one value"):
+        joined(colocation.MAX_ROWS_PER_KEY + 1)
+
+
 def test_only_the_hottest_keys_are_listed(splitting_spark, events, monkeypatch):
     monkeypatch.setattr(colocation, "MAX_HOT_KEYS", 2)
     rows = frame(splitting_spark, SCHEMA, events)

@@ -18,6 +18,8 @@ from tillworks.runtime.session import hot_key_rows, is_small
 
 # Only the hottest keys are listed; any other holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
+# With this many rows for each hot key at most, the part of a table that is broadcast has a fixed bound.
+MAX_ROWS_PER_KEY = 8
 # How often a key that is just hot is expected in the sample.
 SAMPLES_PER_HOT_KEY = 32
 
@@ -68,11 +70,14 @@ class Colocated:
         return self.step(lambda rows: rows.groupBy(*self.keys, *also_by).agg(*aggregates))
 
     def join(self, table: DataFrame, how: str = "inner") -> "Colocated":
-        """Add the columns of a table with one row per key, of which at most `MAX_HOT_KEYS` are broadcast."""
+        """Add the columns of a table with one row per key, or a few.
+
+        The table's rows for hot keys are broadcast. More than `MAX_ROWS_PER_KEY` for one of them fail the job.
+        """
         columns = [*self.usual.columns, *(name for name in table.columns if name not in self.keys)]
         return self.step(
             lambda rows: rows.join(table, self.keys, how).select(*columns),
-            lambda rows: rows.join(F.broadcast(table.where(self.is_hot)), self.keys, how).select(*columns),
+            lambda rows: rows.join(F.broadcast(self._hot_part(table)), self.keys, how).select(*columns),
         )
 
     def with_totals(self, also_by: Sequence[str] = (), **totals: Column) -> "Colocated":
@@ -94,3 +99,12 @@ class Colocated:
     def rows(self) -> DataFrame:
         """The outcome, for all keys."""
         return self.usual if self.hot is None else self.usual.unionByName(self.hot)
+
+    def _hot_part(self, table: DataFrame) -> DataFrame:
+        refusal = F.raise_error(f"A joined table has over {MAX_ROWS_PER_KEY} rows for one value of {self.keys}.")
+        return (
+            table.where(self.is_hot & present(*self.keys))
+            .withColumn("_rows_of_key", F.count("*").over(Window.partitionBy(*self.keys)))
+            .where(F.when(F.col("_rows_of_key") <= MAX_ROWS_PER_KEY, True).otherwise(refusal))
+            .drop("_rows_of_key")
+        )
