@@ -25,6 +25,7 @@ class Work(NamedTuple):
 
     rows_shuffled: int
     rows_written: int
+    most_written_by_one_task: int
     scans: Counter
 
 
@@ -47,8 +48,10 @@ def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
     events = list(map(json.loads, (folder / "events").read_bytes().splitlines()))
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     plans = "\n".join(event["physicalPlanDescription"] for event in events if event["Event"].endswith("ExecutionStart"))
+    written = [task["Output Metrics"]["Records Written"] for task in tasks]
     return Work(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
-        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        sum(written),
+        max(written, default=0),
         Counter(re.findall(r"FileScan parquet \[\w.*?/(\w+)\.parquet\]", plans)),
     )

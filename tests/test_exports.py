@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.plans import measure
 from tests.support.results import assert_same_rows, records, tuples
 from tests.support.tables import write_tables
 from tillworks.plans.cache import feeds
@@ -70,6 +71,14 @@ def test_the_layout_keeps_two_catalog_tables_and_spreads_a_heavy_buyer_over_writ
     assert max(pq.read_metadata(file).num_rows for file in written.glob("part-*")) <= 1.1 * len(purchases) / 12
 
 
+def test_no_writer_of_the_layout_gets_much_more_than_an_even_share(spark, tmp_path, output_dir):
+    purchases = [(n, n if n % 3 else 0) for n in range(12_000)]
+    data = write_tables(tmp_path / "data", {"purchases": purchases, "store_customers": [(0, "A")]})
+    work = measure(spark, tmp_path, lambda: customer_key_layout(spark, data, output_dir, 12))
+    assert work.rows_written >= len(purchases)
+    assert work.most_written_by_one_task <= 1.5 * len(purchases) / 12
+
+
 def test_publishing_among_extracts_hides_only_the_published_table(spark, awkward_data, tmp_path, output_dir):
     folder = str(shutil.copytree(awkward_data, tmp_path / "extracts"))
     changed = records(product_docs_maintenance(spark, folder, folder))
