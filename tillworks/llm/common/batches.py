@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -48,3 +49,24 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
 def as_structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists end to end, and the offsets that bound each. A null is empty."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), offsets_of(lengths)
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position in the given ranges, and for each the number of its range."""
+    ranges = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(ranges)) + (starts - offsets_of(lengths)[:-1])[ranges], ranges
+
+
+def run_heads(*columns: np.ndarray) -> np.ndarray:
+    """True for the first row, and for each that differs from the one before it."""
+    heads = np.zeros(len(columns[0]), np.bool_)
+    heads[:1] = True
+    for column in columns:
+        heads[1:] |= column[1:] != column[:-1]
+    return heads

@@ -1,5 +1,6 @@
 """Column expressions over whole texts. All of them stay in the JVM and within one row."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def decodable(text: ColumnLike = "text") -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def ascii_lower(text: ColumnLike) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
