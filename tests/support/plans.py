@@ -27,6 +27,9 @@ class Work(NamedTuple):
     rows_written: int
     most_written_by_one_task: int
     scans: Counter
+    rows_read: int
+    most_read_by_one_task: int
+    most_fetched_by_one_task: int
 
 
 def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
@@ -49,9 +52,13 @@ def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     plans = "\n".join(event["physicalPlanDescription"] for event in events if event["Event"].endswith("ExecutionStart"))
     written = [task["Output Metrics"]["Records Written"] for task in tasks]
+    read = [task["Input Metrics"]["Records Read"] for task in tasks]
     return Work(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(written),
         max(written, default=0),
         Counter(re.findall(r"FileScan parquet \[\w.*?/(\w+)\.parquet\]", plans)),
+        sum(read),
+        max(read, default=0),
+        max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
     )

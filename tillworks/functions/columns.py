@@ -15,6 +15,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in the form in which no character of it has a special meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of one or more conditions."""
     return reduce(operator.or_, conditions)

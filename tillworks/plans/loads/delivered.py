@@ -1,63 +1,155 @@
-"""Loading the sales tables from CSV files that another system delivers."""
+"""Loading CSV files that other systems deliver. Every record ends up in a table or in its quarantine."""
 
+import re
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DecimalType, NumericType, StringType, StructField
 
+from tillworks.functions.columns import quoted
 from tillworks.model.schemas import SALES_TABLES, SCHEMAS
-from tillworks.operators.joins import union_tagged
+from tillworks.operators.joins import union_all, union_tagged
 from tillworks.operators.profiling import aggregate_per_column
 from tillworks.plans.loads.screening import quarantine_of
 from tillworks.runtime import files
+from tillworks.runtime.scratch import scratch_scope
 from tillworks.runtime.threads import in_parallel
-from tillworks.sources.delivery import EVIDENCE, REASON, read_delivery
-from tillworks.sources.destination import Destination, Version
+from tillworks.sources.csv_files import MAX_RECORD_BYTES, REASON, CsvFiles
+from tillworks.sources.delivery import EVIDENCE, read_delivery, typed_columns
+from tillworks.sources.destination import Destination, Draft, Version
+from tillworks.sources.formats import read_files
+from tillworks.sources.inference import TYPE_NAMES, heading_of, infer_schema
 
 DELIVERED_TABLES = ("products", *SALES_TABLES)
 
+_COLUMN_REPORT = """
+    table_name string, column_name string, column_type string, total_rows bigint, filled_rows bigint,
+    control_total decimal(38,3)
+"""
+
 
 def csv_delivery_load(spark: SparkSession, data: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV files into typed tables for the reports, setting aside unreadable records.
 
     For products, customers, purchases and lines, `data` holds a file or folder `<table>.csv` or a
-    folder `<table>`. A record with the wrong number of fields or a value that does not convert goes to
-    `<table>_quarantine`, with its file, its text and the reason. A header that lacks a column raises
-    `MissingColumn`, and nothing is loaded.
+    folder `<table>`. A record with a broken quote, the wrong number of fields or a value that does not
+    convert goes to `<table>_quarantine`, with its file, its text and the reason. A header that lacks a
+    column raises `MissingColumn`, and nothing is loaded.
 
     Returns, for the sender to check, each column's `filled_rows` and `control_total`: the sum of its
     numbers, of its texts' lengths, or of its days since 1970.
     """
-    records = {name: read_delivery(spark, [_location(spark, data, name)], SCHEMAS[name]) for name in DELIVERED_TABLES}
     draft = Destination(spark, output_dir).draft()
 
     def load(name: str) -> None:
-        target = F.when(F.isnull(REASON), name).otherwise(quarantine_of(name))
-        draft.route(records[name], target, {name: records[name].drop(*EVIDENCE).columns, quarantine_of(name): EVIDENCE})
+        with scratch_scope():
+            _sort_out(read_delivery(spark, [_location(spark, data, name)], SCHEMAS[name]), name, EVIDENCE, draft)
+
+    in_parallel(spark, load, DELIVERED_TABLES)
+    loaded = draft.publish()
+    return union_tagged({name: _receipt(loaded, name) for name in DELIVERED_TABLES}, "table_name")
+
+
+def csv_large_file_load(
+    spark: SparkSession,
+    data: str,
+    output_dir: str | None = None,
+    table: str = "store_customers",
+    schema: str | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Load one very large CSV file with many tasks, and account for each of its records by number.
+
+    `data` is the file. It has the columns of `table`, or those that `schema` declares, as in
+    'id bigint, name string'. Fields may hold line breaks, and line ends may be mixed. A record that is cut
+    off inside a quote, or is otherwise unreadable, goes to `<table>_quarantine` with its number, text and
+    reason, and does not affect the records after it.
+
+    Returns every `record_no`, from 1 in file order, with its `verdict`: 'loaded', with the values, or
+    'quarantined', with nulls.
+    """
+    columns, draft = schema or SCHEMAS[table], Destination(spark, output_dir).draft()
+    with scratch_scope():
+        records = read_delivery(spark, [data], columns, numbered=True, max_record_bytes=max_record_bytes)
+        _sort_out(records, table, ["record_no", *EVIDENCE], draft)
+    loaded = draft.publish()
+    # The numbers are in the table's files, but are not among its columns.
+    accepted = read_files(spark, loaded.paths(table), "parquet", f"record_no bigint, {columns}")
+    verdicts = {"loaded": accepted, "quarantined": loaded[quarantine_of(table)].select("record_no")}
+    return union_tagged(verdicts, "verdict").select("record_no", "verdict", *loaded[table].columns)
+
+
+def csv_schemaless_load(spark: SparkSession, data: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV files of unknown columns into typed tables, without a declared schema and without losing a value.
+
+    Each `<table>.csv` file or folder in `data`, and each folder `<table>`, becomes a table. Its files may
+    differ in their headers: columns are matched by exact name, and are null where a file lacks them. Every
+    column gets the narrowest type that holds all its values exactly. A record that does not fit its own
+    header goes to `<table>_quarantine`.
+
+    Returns each column's `column_type`, with the table's `total_rows`, the column's `filled_rows` and its
+    `control_total`: the sum of its numbers, of its texts' lengths, or of its days since 1970.
+    """
+    draft = Destination(spark, output_dir).draft()
+    sources = {name: CsvFiles(spark, paths) for name, paths in _tables_in(spark, data).items()}
+    names = [name for name, source in sources.items() if source.headings]
+    if clashes := set(names).intersection(map(quarantine_of, names)):
+        raise ValueError(f"These names are needed for quarantines: {', '.join(sorted(clashes))}")
+
+    def load(name: str) -> None:
+        with scratch_scope():
+            records, (values, _) = sources[name].records(), typed_columns(sources[name], infer_schema(sources[name]))
+            draft.write(name, records.where(F.isnull(REASON)).select(*values))
+            draft.write(quarantine_of(name), records.where(F.isnotnull(REASON)).select(*EVIDENCE))
 
-    in_parallel(spark, load, records)
+    in_parallel(spark, load, names)
     loaded = draft.publish()
-    return union_tagged({name: _control_totals(loaded, name) for name in records}, "table_name")
+    reports = (_column_report(loaded[name]).withColumn("table_name", F.lit(name)) for name in names)
+    return union_all([spark.createDataFrame([], _COLUMN_REPORT), *reports])
 
 
 def _location(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}.csv" if files.exists(spark, f"{folder}/{name}.csv") else f"{folder}/{name}"
 
 
-def _control_totals(loaded: Version, name: str) -> DataFrame:
-    def figures(field: StructField) -> dict[str, Column]:
-        total = F.coalesce(F.sum(_control_value(field).cast("decimal(38,3)")), F.lit(0))
-        return {"rows_loaded": F.count("*"), "filled_rows": F.count(field.name), "control_total": total}
+def _tables_in(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    tables = defaultdict(list)
+    for entry, is_folder in files.entries(spark, folder).items():
+        named_csv = re.fullmatch(r"(.+)\.csv(\.\w+)?", entry, re.IGNORECASE)
+        if named_csv or (is_folder and not entry.endswith((".parquet", ".json"))):
+            tables[named_csv[1] if named_csv else entry].append(files.literally(f"{folder}/{entry}"))
+    return tables
+
 
+def _sort_out(records: DataFrame, name: str, evidence: list[str], draft: Draft) -> None:
+    target = F.when(F.isnull(REASON), name).otherwise(quarantine_of(name))
+    draft.route(records, target, {name: records.drop(*evidence).columns, quarantine_of(name): evidence})
+
+
+def _receipt(loaded: Version, name: str) -> DataFrame:
+    measures = {field.name: {"rows_loaded": F.count("*"), **_control_figures(field)} for field in loaded[name].schema}
     quarantined = loaded[quarantine_of(name)].agg(F.count("*")).scalar().alias("rows_quarantined")
-    per_column = aggregate_per_column(loaded[name], {field.name: figures(field) for field in loaded[name].schema})
+    per_column = aggregate_per_column(loaded[name], measures)
     return per_column.select("column_name", "rows_loaded", quarantined, "filled_rows", "control_total")
 
 
-def _control_value(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        return F.col(field.name)
+def _column_report(table: DataFrame) -> DataFrame:
+    measures = {}
+    for field in table.schema:
+        (original, repeat), kind = heading_of(field), F.lit(TYPE_NAMES[type(field.dataType)])
+        measures[field.name if repeat else original] = {"column_type": kind, "total_rows": F.count("*"), **_control_figures(field)}
+    return aggregate_per_column(table, measures)
+
+
+def _control_figures(field: StructField) -> dict[str, Column]:
+    """The total is null only if it has more digits than a decimal holds."""
+    value = F.col(quoted(field.name))
     if isinstance(field.dataType, StringType):
-        return F.length(field.name)
-    return F.datediff(F.col(field.name).cast("date"), F.lit(date(1970, 1, 1)))
+        value = F.length(value)
+    elif not isinstance(field.dataType, NumericType):
+        value = F.datediff(value.cast("date"), F.lit(date(1970, 1, 1)))
+    total = F.try_sum(value if isinstance(field.dataType, DecimalType) else value.cast("decimal(28,0)"))
+    filled = F.count(value)
+    return {"filled_rows": filled, "control_total": F.when(filled > 0, total).otherwise(0).try_cast("decimal(38,3)")}

@@ -2,12 +2,13 @@
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_MAX_LINE_BYTES = 65_536
+HEAD_BYTES = 65_536
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -47,20 +48,32 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 def data_files(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     """The non-empty data files under `paths`, each with a stamp that changes when it is rewritten."""
-    listing = spark.read.load(paths, "binaryFile").selectExpr("path", "length", "unix_millis(modificationTime)")
+    found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    listing = found.selectExpr("path", "length", "unix_millis(modificationTime)")
     return {path: f"{path} {size} {modified}" for path, size, modified in sorted(listing.collect())}
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, compressed or not, with its line end and without a byte order mark."""
+def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The names in a folder that Spark does not take for hidden, in order, and whether each is a folder."""
+    file_system, target = _resolve(spark, folder)
+    found = {status.getPath().getName(): status.isDirectory() for status in file_system.listStatus(target)}
+    return {name: found[name] for name in sorted(found) if not name.startswith(("_", "."))}
+
+
+def literally(path: str) -> str:
+    """The path in a form in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, path: str) -> bytes:
+    """Up to `HEAD_BYTES` from the start of a file, decompressed if need be."""
     file_system, target = _resolve(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec, stream = codecs(spark._jsc.hadoopConfiguration()).getCodec(target), file_system.open(target)
     try:
-        head = (codec.createInputStream(stream) if codec else stream).readNBytes(_MAX_LINE_BYTES)
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(HEAD_BYTES))
     finally:
         stream.close()
-    return b"".join(bytes(head).partition(b"\n")[:2]).decode("utf-8-sig")
 
 
 class TemporaryFolder:

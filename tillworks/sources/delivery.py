@@ -1,31 +1,28 @@
-"""Reading CSV files that another system wrote.
+"""Reading CSV files that another system wrote into typed columns.
 
 Every file is read by its own header, so files of one table may differ in the order of their columns,
-in extra columns and in their line ends. Files with the same header are read together.
+in extra columns and in their line ends.
 """
 
-import csv
-from collections import defaultdict
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tillworks.functions.columns import names_where
-from tillworks.functions.text import DATE_PATTERN, INTEGER_PATTERN, matches
-from tillworks.operators.joins import union_all
-from tillworks.runtime import files
-from tillworks.runtime.threads import in_parallel
+from tillworks.functions.text import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, matches
+from tillworks.sources.csv_files import MAX_RECORD_BYTES, REASON, CsvFiles
+from tillworks.sources.inference import heading_of, infer_schema
 
-REASON = "reason"
 # What is kept of a record that cannot be loaded.
 EVIDENCE = ["source_file", "record_text", REASON]
 
 # The written forms that each type accepts. Spark's casts alone would also take "2026" for a date.
 _FORMS = {
+    "boolean": "true|false",
+    "short": INTEGER_PATTERN,
     "integer": INTEGER_PATTERN,
     "long": INTEGER_PATTERN,
+    "double": DECIMAL_PATTERN + "([eE][-+]?[0-9]+)?",
     "date": DATE_PATTERN,
     "timestamp_ntz": DATE_PATTERN + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?",
 }
@@ -35,80 +32,60 @@ class MissingColumn(Exception):
     """A file's header lacks a declared column."""
 
 
-def read_delivery(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Every record under `paths`, with the declared columns and its `EVIDENCE`.
+def read_delivery(
+    spark: SparkSession, paths: list[str], schema: str, numbered: bool = False, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Every record under `paths`, with the declared columns, its `EVIDENCE` and, if `numbered`, its `record_no`.
 
-    The `reason` is null for a good record. Otherwise it says that the record has the wrong number of
-    fields, or which values do not convert to their type exactly. An empty field is null, and all other
-    text is kept as it is.
+    The evidence is null for a good record. Otherwise the `reason` says that the record has a broken quote,
+    bytes that are not UTF-8 or the wrong number of fields, or which values do not convert to their type
+    exactly. An empty field is null, and all other text is kept as it is.
 
     Raises:
         MissingColumn: before any record is read.
     """
-    declared, listed = StructType.fromDDL(schema), list(files.data_files(spark, paths))
-    by_header = defaultdict(list)
-    for path, header in zip(listed, in_parallel(spark, partial(files.first_line, spark), listed)):
-        by_header[header].append(path)
-    by_header = by_header or {",".join(declared.names): []}
-    return union_all(_records(spark, alike, header, declared) for header, alike in by_header.items())
-
-
-def read_strictly(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """The declared columns of `read_delivery`. A bad record fails the query that meets it."""
-    complaint = F.concat_ws(": ", "source_file", REASON, "record_text")
-    records = read_delivery(spark, paths, schema)
-    return records.where(F.isnull(F.assert_true(F.isnull(REASON), complaint))).drop(*EVIDENCE)
-
-
-def _records(spark: SparkSession, paths: list[str], header: str, declared: StructType) -> DataFrame:
-    names = next(csv.reader([header]))
-    if missing := [name for name in declared.names if name not in names]:
-        raise MissingColumn(f"The header of {paths[0]} lacks {', '.join(missing)}")
-
-    # With all fields read as text, only a wrong number of them makes Spark call a record corrupt.
-    fields = [f"field_{place}" for place in range(len(names))]
-    line_end = "\r\n" if header.endswith("\r\n") else "\n"
-    raw = spark.read.csv(
-        paths,
-        ", ".join(f"{name} string" for name in [*fields, "record_text"]),
-        header=True,
-        escape='"',
-        multiLine=True,
-        lineSep=line_end,
-        columnNameOfCorruptRecord="record_text",
-    )
-    # Spark counts fields only when it parses them all, so the record is kept whole for every later projection.
-    whole = F.explode(F.array(F.array(*fields, "record_text"))).alias("whole")
-    parts = (F.col("whole")[place].alias(name) for place, name in enumerate([*fields, "record_text"]))
-    raw = raw.select(F.col("_metadata.file_path").alias("source_file"), whole).select("source_file", *parts)
-
-    texts = {field.name: F.nullif(fields[names.index(field.name)], F.lit("")) for field in declared}
-    values = {field.name: _converted(texts[field.name], field) for field in declared}
-    unreadable = names_where({name: texts[name].isNotNull() & value.isNull() for name, value in values.items()})
-    reason = F.when(F.isnotnull("record_text"), "wrong field count").when(
-        F.size(unreadable) > 0, F.concat(F.lit("unconvertible "), F.array_join(unreadable, ", "))
-    )
-    return raw.select(
-        *(value.alias(name) for name, value in values.items()),
-        "source_file",
-        F.coalesce("record_text", csv_record([F.col(field) for field in fields])).alias("record_text"),
-        reason.alias(REASON),
-    )
+    source = CsvFiles(spark, paths, max_record_bytes)
+    values, reason = typed_columns(source, _declared(source, schema))
+    evidence = (F.when(F.isnotnull(REASON), F.col(name)).alias(name) for name in EVIDENCE)
+    return source.records(numbered).withColumn(REASON, reason).select(*values, *evidence, *["record_no"] * numbered)
+
 
+def read_strictly(spark: SparkSession, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
+    """The declared columns, or without a `schema` all columns under `infer_schema`.
+
+    A bad record fails the query that meets it.
+    """
+    source = CsvFiles(spark, paths)
+    return strict_table(source, infer_schema(source) if schema is None else _declared(source, schema))
 
-def csv_record(texts: list[Column]) -> Column:
-    """The texts as one CSV record without its line end, quoted where need be. Null is an empty field."""
 
-    def field(text: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted), text, F.lit(""))
+def strict_table(source: CsvFiles, schema: StructType) -> DataFrame:
+    """The records as rows of `schema`. A bad one fails the query that meets it."""
+    values, reason = typed_columns(source, schema)
+    complaint = F.concat_ws(": ", "source_file", reason, "record_text")
+    return source.records().where(F.isnull(F.assert_true(F.isnull(reason), complaint))).select(*values)
+
+
+def typed_columns(source: CsvFiles, schema: StructType) -> tuple[list[Column], Column]:
+    """Expressions over the source's records: each field's value, and the reason if a record is bad."""
+    texts = {field.name: source.text_of(heading_of(field)) for field in schema}
+    values = {field.name: _converted(texts[field.name], field) for field in schema}
+    unreadable = names_where({name: texts[name].isNotNull() & value.isNull() for name, value in values.items()})
+    complaint = F.concat(F.lit("unconvertible "), F.nullif(F.array_join(unreadable, ", "), F.lit("")))
+    return [values[field.name].alias(field.name, metadata=field.metadata) for field in schema], F.coalesce(REASON, complaint)
+
 
-    return F.concat_ws(",", *map(field, texts))
+def _declared(source: CsvFiles, schema: StructType | str) -> StructType:
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    for header, paths in source.by_header.items():
+        if missing := [field.name for field in declared if heading_of(field) not in header]:
+            raise MissingColumn(f"The header of {paths[0]} lacks {', '.join(missing)}")
+    return declared
 
 
 def _converted(text: Column, field: StructField) -> Column:
     kind = field.dataType
     if isinstance(kind, StringType):
         return text
-    form = rf"-?[0-9]+(\.[0-9]{{1,{kind.scale}}}0*)?" if isinstance(kind, DecimalType) else _FORMS[kind.typeName()]
+    form = rf"-?[0-9]+(\.(?=[0-9])[0-9]{{0,{kind.scale}}}0*)?" if isinstance(kind, DecimalType) else _FORMS[kind.typeName()]
     return F.when(matches(text, form), text.try_cast(kind))

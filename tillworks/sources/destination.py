@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.columns import quoted
 from tillworks.operators.colocation import Step
 from tillworks.operators.ranking import last_per_key
 from tillworks.runtime import files
@@ -55,6 +56,8 @@ class StoredTable:
     applied: list[str] = field(default_factory=list)
     # For a bucketed table: its `catalog_name`, `key` and number of `buckets`.
     layout: dict[str, Any] = field(default_factory=dict)
+    # Every file is kept in the order of these columns, so that a filter on them skips most of it.
+    sorted_by: list[str] = field(default_factory=list)
 
     def fields(self) -> StructType:
         """The schema, which is stored as JSON."""
@@ -117,9 +120,9 @@ class Version(Mapping[str, DataFrame]):
         return spark.table(catalog_name)
 
     def _scan(self, table: StoredTable, narrow: Step = lambda rows: rows) -> DataFrame:
-        paths = [self.home.locate(folder) for folder in table.folders]
+        paths = [files.literally(self.home.locate(folder)) for folder in table.folders]
         schema = table.fields()
-        rows = narrow(read_files(self.home.spark, paths, table.file_format, schema).select(*schema.names))
+        rows = narrow(read_files(self.home.spark, paths, table.file_format, schema).select(*map(quoted, schema.names)))
         return last_per_key(rows, table.key, _WRITTEN_IN) if table.key and len(paths) > 1 else rows
 
 
@@ -190,13 +193,13 @@ class Draft(Version):
             written = StoredTable(rows.select(*columns).schema.json(), {folder: 1})
             self.stored[name] = self._extended(name, written) if name in append_to else written
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as read from the new files."""
-        return self._add(name, rows, key=[])
+        return self._add(name, rows, [], sorted_by)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], sorted_by: Sequence[str] = ()) -> None:
         """Insert or replace rows, one per `key`. Only these rows are written, not the whole table."""
-        self._add(name, rows.withColumn(_WRITTEN_IN, F.lit(self.number).cast("bigint")), list(key))
+        self._add(name, rows.withColumn(_WRITTEN_IN, F.lit(self.number).cast("bigint")), list(key), sorted_by)
 
     def mark_applied(self, name: str, *changes: str) -> None:
         """Record that a table includes these changes, so that a rerun can skip them."""
@@ -218,13 +221,17 @@ class Draft(Version):
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.number}-{uuid.uuid4().hex}"
 
-    def _add(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        folder = self._new_folder(name)
-        write_files(rows, self.home.path(folder), "parquet")
-        addition = StoredTable(rows.schema.json(), {folder: 1}, key=key)
+    def _add(self, name: str, rows: DataFrame, key: list[str], sorted_by: Sequence[str]) -> DataFrame:
+        folder = self._write_sorted(name, rows, sorted_by)
+        addition = StoredTable(rows.schema.json(), {folder: 1}, key=key, sorted_by=list(sorted_by))
         self.stored[name] = self._extended(name, addition)
         return self._scan(addition)
 
+    def _write_sorted(self, name: str, rows: DataFrame, sorted_by: Sequence[str]) -> str:
+        folder = self._new_folder(name)
+        write_files(rows.sortWithinPartitions(*sorted_by) if sorted_by else rows, self.home.path(folder), "parquet")
+        return folder
+
     def _extended(self, name: str, addition: StoredTable) -> StoredTable:
         if name not in self.stored:
             return addition
@@ -232,8 +239,7 @@ class Draft(Version):
         folders = [*table.folders.items(), *addition.folders.items()]
         while len(folders) >= FOLDERS_PER_MERGE and folders[-FOLDERS_PER_MERGE][1] == folders[-1][1]:
             newest = dict(folders[-FOLDERS_PER_MERGE:])
-            merged = self._new_folder(name)
-            write_files(self._scan(replace(table, folders=newest)), self.home.path(merged), "parquet")
+            merged = self._write_sorted(name, self._scan(replace(table, folders=newest)), table.sorted_by)
             folders[-FOLDERS_PER_MERGE:] = [(merged, sum(newest.values()))]
         return replace(table, folders=dict(folders))
 

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, matches, parse_date
 from tillworks.operators.profiling import aggregate_per_column
+from tillworks.sources.csv_files import CsvFiles
+from tillworks.sources.delivery import read_strictly, strict_table
+from tillworks.sources.inference import text_schema
 
 FILE_FORMATS = ("parquet", "csv", "json")
 
@@ -25,7 +28,7 @@ _WRITE_OPTIONS = {
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        # A file with quoted line breaks cannot be split among readers, so none may grow large.
+        # Most readers cannot split a file with quoted line breaks, so none may grow large.
         "maxRecordsPerFile": "2000000",
     },
 }
@@ -50,14 +53,14 @@ def read_files(
 
 
 def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read headed CSV without a schema: the header names the columns, and every value is text."""
-    return spark.read.options(**_READ_OPTIONS["csv"]).csv(paths)
+    """Read headed CSV of any size without a schema: the headers name the columns, and every value is text."""
+    source = CsvFiles(spark, [paths] if isinstance(paths, str) else paths)
+    return strict_table(source, text_schema(source.headings))
 
 
-def read_csv_by_name(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read the declared columns of headed CSV by name, in whichever order the files have them."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return read_csv_text(spark, paths).select(*(F.col(field.name).cast(field.dataType) for field in fields))
+def read_csv_by_name(spark: SparkSession, paths: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read headed CSV of any size by column name: the declared columns, or else all, with the types of their values."""
+    return read_strictly(spark, [paths] if isinstance(paths, str) else paths, schema)
 
 
 def inferred_types(texts: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ Source = str | Tables
 class Folder(Mapping[str, DataFrame]):
     """The tables in a folder: those that jobs have published there, and otherwise the extracts.
 
-    An extract is a `<table>.parquet`, `.csv` or `.json` file or folder, read with its declared schema.
+    An extract is a `<table>.parquet`, `.csv` or `.json` file or folder, read with its declared schema. One
+    that has none can be opened by its name too, and gets the types of its content.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -49,7 +50,7 @@ class Folder(Mapping[str, DataFrame]):
 
     def extract(self, name: str) -> str | None:
         """Where the table's extract lies; None if there is none, or a published table hides it."""
-        if name in self.published or name not in SCHEMAS:
+        if name in self.published:
             return None
         paths = (f"{self._root}/{name}.{file_format}" for file_format in FILE_FORMATS)
         return next((path for path in paths if files.exists(self.spark, path)), None)
@@ -58,7 +59,9 @@ class Folder(Mapping[str, DataFrame]):
         """The rows in these files or folders of an extract."""
         file_format = self.extract(name).rpartition(".")[2]
         if file_format == "csv":
-            return read_strictly(self.spark, paths, SCHEMAS[name])
+            return read_strictly(self.spark, paths, SCHEMAS.get(name))
+        if name not in SCHEMAS:
+            return self.spark.read.load(paths, file_format, mode="FAILFAST")
         return read_files(self.spark, paths, file_format, SCHEMAS[name])
 
 
@@ -88,5 +91,5 @@ def unread_part(tables: Tables, name: str, read_before: Collection[str]) -> tupl
     if not path or not read_before:
         return tables[name], list(stamps.values())
     known = set(read_before)
-    unread = {file: stamp for file, stamp in stamps.items() if stamp not in known}
+    unread = {files.literally(file): stamp for file, stamp in stamps.items() if stamp not in known}
     return tables.read_extract(name, list(unread)) if unread else None, list(unread.values())
