@@ -6,15 +6,17 @@ from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, measure
 from tests.support.results import tuples
 from tests.support.tables import frame
 from tillworks.operators import colocation
 from tillworks.operators.colocation import Colocated, find_hot_keys
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups, running_max, running_min, running_sum
+from tillworks.operators.salting import salted_join
 from tillworks.runtime.session import HOT_KEY_ROWS_SETTING
 
 SCHEMA = "key string, step bigint, value bigint"
@@ -118,15 +120,43 @@ def test_colocated_steps_share_one_shuffle_and_spread_the_hot_key(cluster_like):
     assert final_plan(skewed.aggregate(F.max("step")).usual).count("Exchange hashpartitioning") == 2
 
 
-def test_a_colocated_join_takes_a_repeated_key_but_broadcasts_no_unbounded_one(cluster_like):
-    together = Colocated.by(a_third_on_one_key(cluster_like), ["key"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("broadcast_bytes", [0, colocation.MAX_BROADCAST_BYTES])
+def test_a_colocated_join_takes_any_number_of_rows_per_key(splitting_spark, events, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr(colocation, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = frame(splitting_spark, SCHEMA, events)
+    table = frame(splitting_spark, "key string, label int", [(key, n) for key in ("hot", "k1", None) for n in range(30)])
+    assert tuples(Colocated.by(rows, ["key"]).join(table, how).rows()) == tuples(rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(either_spark, events, how):
+    left = frame(either_spark, SCHEMA, events + [("copies", 1, 1)] * 30).withColumn("also", F.lit(1))
+    keys = ["hot"] * 25 + ["copies"] * 9 + ["k1"] * 40 + ["only here"] * 20 + [None] * 20 + ["k2", "k3", "rare"]
+    right = frame(either_spark, "key string, also int, label int", [(key, 1, n % 4) for n, key in enumerate(keys)])
+    joined = salted_join(left.withColumn("tags", F.create_map(F.lit(1), "step")), right, ["key", "also"], how).drop("tags")
+    assert joined.columns[:4] == left.columns
+    assert tuples(joined) == tuples(left.join(right, ["key", "also"], how).select(*joined.columns))
+
+
+def test_a_key_that_is_hot_on_both_sides_makes_even_tasks(cluster_like, tmp_path):
+    left, right = (cluster_like.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
+
+    def work_of(name, join):
+        (folder := tmp_path / name).mkdir()
+        return measure(cluster_like, folder, lambda: join(left, right, ["key"]).write.parquet(str(folder / "pairs")))
+
+    plain, salted = work_of("plain", DataFrame.join), work_of("salted", salted_join)
+    assert plain.rows_written == 1000 * 1000 + 2000 == salted.rows_written - 1
+    assert plain.most_written_by_one_task > 0.9 * plain.rows_written
+    assert salted.most_written_by_one_task < 0.07 * salted.rows_written
+    # Copying one whole side to as many cells would shuffle 320,000 rows.
+    assert salted.rows_shuffled < 50_000
 
-    def joined(rows_of_hot_key):
-        return together.join(cluster_like.range(rows_of_hot_key).selectExpr("id DIV 100 AS key", "id")).rows().count()
 
-    assert joined(2) == 20_000
-    with pytest.raises(Exception, match="rows for one value"):
-        joined(colocation.MAX_ROWS_PER_KEY + 1)
+def test_an_outer_salted_join_scatters_the_rows_without_a_key(cluster_like):
+    rows = a_third_on_one_key(cluster_like).withColumn("key", F.expr("nullif(key, 0)"))
+    assert largest_task_share(salted_join(rows, rows.withColumnRenamed("step", "other"), ["key"], "full")) < 0.05
 
 
 def test_only_the_hottest_keys_are_listed(splitting_spark, events, monkeypatch):

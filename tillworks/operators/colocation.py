@@ -3,7 +3,8 @@
 Dropping copies, joining and aggregating can share a shuffle if the rows are partitioned by their
 common key. But that sends all rows of a key to one task. So a small sample first finds the keys
 that are too large for this. Their rows take a route of their own, on which they are combined within
-tasks before any shuffle and meet the other table by broadcast. Both routes give the same rows.
+tasks before any shuffle and meet the other table by broadcast or, if it has too much for them, by a salted
+join. All routes give the same rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, key_hash, key_hash_in, present
 from tillworks.operators.joins import lookup
+from tillworks.operators.salting import MAX_HOT_KEYS, SAMPLES_PER_HOT_KEY, salted_join
+from tillworks.runtime.scratch import materialize
 from tillworks.runtime.session import hot_key_rows, is_small
 
-# Only the hottest keys are listed; any other holds less than one row in this many.
-MAX_HOT_KEYS = 100_000
-# With this many rows for each hot key at most, the part of a table that is broadcast has a fixed bound.
-MAX_ROWS_PER_KEY = 8
-# How often a key that is just hot is expected in the sample.
-SAMPLES_PER_HOT_KEY = 32
+MAX_BROADCAST_BYTES = 64 << 20
+# About what a row takes in a broadcast table besides its values.
+_BYTES_PER_ROW = 64
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -70,14 +70,14 @@ class Colocated:
         return self.step(lambda rows: rows.groupBy(*self.keys, *also_by).agg(*aggregates))
 
     def join(self, table: DataFrame, how: str = "inner") -> "Colocated":
-        """Add the columns of a table with one row per key, or a few.
-
-        The table's rows for hot keys are broadcast. More than `MAX_ROWS_PER_KEY` for one of them fail the job.
-        """
+        """An "inner", "left", "semi" or "anti" join with a table that may have any number of rows per key."""
+        if how in ("semi", "anti"):
+            table = table.select(*self.keys)
         columns = [*self.usual.columns, *(name for name in table.columns if name not in self.keys)]
+        for_usual = table if self.is_hot is None else table.where(~self.is_hot)
         return self.step(
-            lambda rows: rows.join(table, self.keys, how).select(*columns),
-            lambda rows: rows.join(F.broadcast(self._hot_part(table)), self.keys, how).select(*columns),
+            lambda rows: rows.join(for_usual, self.keys, how).select(*columns),
+            lambda rows: self._join_hot(rows, table, how).select(*columns),
         )
 
     def with_totals(self, also_by: Sequence[str] = (), **totals: Column) -> "Colocated":
@@ -100,11 +100,13 @@ class Colocated:
         """The outcome, for all keys."""
         return self.usual if self.hot is None else self.usual.unionByName(self.hot)
 
-    def _hot_part(self, table: DataFrame) -> DataFrame:
-        refusal = F.raise_error(f"A joined table has over {MAX_ROWS_PER_KEY} rows for one value of {self.keys}.")
-        return (
-            table.where(self.is_hot & present(*self.keys))
-            .withColumn("_rows_of_key", F.count("*").over(Window.partitionBy(*self.keys)))
-            .where(F.when(F.col("_rows_of_key") <= MAX_ROWS_PER_KEY, True).otherwise(refusal))
-            .drop("_rows_of_key")
-        )
+    def _join_hot(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """The table's rows for the hot keys are broadcast if they are measured to be small, and else salted."""
+        partners = table.where(self.is_hot & present(*self.keys))
+        if how in ("semi", "anti"):
+            return rows.join(F.broadcast(partners.distinct()), self.keys, how)
+        partners = materialize(partners)
+        size = partners.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW)).first()[0]
+        if (size or 0) <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(partners), self.keys, how)
+        return salted_join(materialize(rows), partners, self.keys, how)
