@@ -1,22 +1,19 @@
 """Following the cache's command log: current values, records, queue dispatches and lapses."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.columns import holds
-from tillworks.functions.times import moment
 from tillworks.operators import keyed_state, queues
 from tillworks.operators.colocation import Step
-from tillworks.operators.joins import narrowing_to, union_all
+from tillworks.operators.joins import narrowing_to
 from tillworks.operators.keyed_state import op_is
-from tillworks.operators.ranking import last_per_key
-from tillworks.runtime.scratch import materialize
 from tillworks.sources.destination import Destination, Draft, Version
 from tillworks.sources.tables import Source, open_tables
+from tillworks.streaming.deadlines import LAPSES, REVOKED, announce_lapses
+from tillworks.streaming.ordering import Reordering, follow_in_order, release_held
 from tillworks.streaming.replay import DEFAULT_BATCHES, Feed, replay
 from tillworks.streaming.runner import start_stream
 
@@ -25,9 +22,6 @@ FIELD_WRITES = "latest_field_writes"
 DISPATCHES = "dispatches"
 ITEMS = "queued_items"
 COUNTERS = "queue_counters"
-LAPSES = "lapses"
-REVOKED = "revoked_lapses"
-LAST_WRITES = "last_writes"
 
 
 def stream_latest(
@@ -48,7 +42,7 @@ def stream_queue(
     spark: SparkSession, data: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Dispatch production orders first in, first out, as pushes and pops arrive."""
-    return _replay_log(spark, data, output_dir, batches, follow_queues, _only("RPUSH", "LPOP", "DEL"))[DISPATCHES]
+    return _replay_log(spark, data, output_dir, batches, follow_queues, _queue_commands)[DISPATCHES]
 
 
 def stream_expiry(
@@ -93,23 +87,20 @@ def stored_fields(version: Version) -> DataFrame:
     return keyed_state.surviving_fields(version[FIELD_WRITES])
 
 
-def follow_queues(commands: DataFrame, destination: Destination, every: str | None = None) -> StreamingQuery:
-    """Append each pop to `dispatches` with the item it takes. Batches follow seq order.
+def follow_queues(
+    commands: DataFrame, destination: Destination, every: str | None = None, reordering: Reordering = Reordering()
+) -> StreamingQuery:
+    """Append each pop to `dispatches` with the item it takes. `reordering` says how far commands may be out of order.
 
     Items are appended once to a table, and not kept as per-key state, so that one long queue is spread
     over many tasks. Two counters per queue say which of them wait; a batch touches only its own queues'.
     """
+    return follow_in_order(DISPATCHES, _queue_commands(commands), destination, _dispatch, every, reordering)
 
-    def dispatch(batch: DataFrame, draft: Draft) -> None:
-        log = _unseen(batch, draft, DISPATCHES)
-        resuming = draft.as_files(COUNTERS, narrowing_to(log, "entry_key")) if COUNTERS in draft else None
-        trace = queues.trace_queues(log, "payload", resuming=resuming)
-        draft.append(ITEMS, queues.pushed_items(trace))
-        draft.upsert(COUNTERS, queues.queue_counters(trace).where("all_pushes > 0"), ["entry_key"])
-        taken = draft.as_files(ITEMS, narrowing_to(trace.where(op_is("LPOP")), "entry_key", "item_no"))
-        draft.append(DISPATCHES, queues.dispatches(trace, taken))
 
-    return start_stream(DISPATCHES, commands, destination, dispatch, every)
+def finish_queues(destination: Destination) -> Version:
+    """End the stream of `follow_queues`: carry out the commands that it still holds."""
+    return release_held(destination, _dispatch)
 
 
 def stored_backlog(version: Version) -> DataFrame:
@@ -118,14 +109,19 @@ def stored_backlog(version: Version) -> DataFrame:
 
 
 def follow_deadlines(
-    commands: DataFrame, destination: Destination, every: str | None = None
+    commands: DataFrame, destination: Destination, every: str | None = None, reordering: Reordering = Reordering()
 ) -> StreamingQuery:
-    """Append each lapse to `lapses` once the commands' clock passes it. Batches follow seq order.
+    """Append each lapse to `lapses` once the commands' clock passes it, under `reordering` as in `follow_queues`.
 
     The clock is the latest issued_at so far. Should the server's clock jump back, a later command can
     show that a value was renewed in time after all; that lapse is then listed in `revoked_lapses`.
     """
-    return start_stream(LAPSES, commands, destination, _announce_lapses, every)
+    return follow_in_order(LAPSES, _writes_and_times(commands), destination, announce_lapses, every, reordering)
+
+
+def finish_deadlines(destination: Destination) -> Version:
+    """End the stream of `follow_deadlines`: judge the commands that it still holds."""
+    return release_held(destination, announce_lapses)
 
 
 def stored_lapses(version: Version) -> DataFrame:
@@ -133,38 +129,17 @@ def stored_lapses(version: Version) -> DataFrame:
     return version[LAPSES].join(version[REVOKED], "seq", "anti").withColumnRenamed("seq", "set_seq")
 
 
-def _announce_lapses(batch: DataFrame, draft: Draft) -> None:
-    """Judge the batch's writes, with the last earlier write of each key that it touches or makes due."""
-    commands = _unseen(batch, draft, LAPSES)
-    before = datetime.fromisoformat(draft.notes["clock"]) if "clock" in draft.notes else datetime.min
-    clock = max(before, commands.agg(F.max("issued_at")).first()[0] or before)
-    draft.notes["clock"] = clock.isoformat()
-
-    # `announced` is null for the batch's own writes.
-    writes = keyed_state.plain_writes(commands).withColumn("announced", F.lit(None).cast("boolean"))
-    if LAST_WRITES in draft:
-        was_due, is_due = (F.col("expires_at") <= moment(time) for time in (before, clock))
-        due = draft.as_files(LAST_WRITES, lambda rows: rows.where(is_due & ~was_due))
-        earlier = draft.as_files(LAST_WRITES, narrowing_to(union_all([writes, due]), "entry_key"))
-        writes = earlier.withColumn("announced", holds(was_due)).unionByName(writes)
-    judged = materialize(keyed_state.with_endings(writes, moment(clock)), draft.home.spark)
-
-    lapsed = holds(F.col("ending") == "lapsed")
-    columns = {LAPSES: ["seq", "entry_key", "payload", "expires_at"], REVOKED: ["seq"]}
-    news = judged.where(lapsed != holds(F.col("announced")))
-    draft.route(news, F.when(lapsed, LAPSES).otherwise(REVOKED), columns, append_to=columns)
-    latest = last_per_key(judged.where("announced IS NULL").drop("announced", "ending"), ["entry_key"], "seq")
-    draft.upsert(LAST_WRITES, latest, ["entry_key"])
-
-
-def _unseen(batch: DataFrame, draft: Draft, stream: str) -> DataFrame:
-    """Drop the commands that an earlier batch delivered already, and note how far this one goes."""
-    note = f"last_seq_of {stream}"
-    if note in draft.notes:
-        batch = batch.where(F.col("seq") > draft.notes[note])
-    if (highest := batch.agg(F.max("seq")).first()[0]) is not None:
-        draft.notes[note] = highest
-    return batch
+def _dispatch(log: DataFrame, draft: Draft) -> None:
+    resuming = draft.as_files(COUNTERS, narrowing_to(log, "entry_key")) if COUNTERS in draft else None
+    trace = queues.trace_queues(log, "payload", resuming=resuming)
+    draft.append(ITEMS, queues.pushed_items(trace))
+    draft.upsert(COUNTERS, queues.queue_counters(trace).where("all_pushes > 0"), ["entry_key"])
+    taken = draft.as_files(ITEMS, narrowing_to(trace.where(op_is("LPOP")), "entry_key", "item_no"))
+    draft.append(DISPATCHES, queues.dispatches(trace, taken))
+
+
+def _queue_commands(log: DataFrame) -> DataFrame:
+    return log.where(op_is("RPUSH", "LPOP", "DEL"))
 
 
 def _only(*ops: str) -> Step:

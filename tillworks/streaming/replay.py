@@ -28,6 +28,9 @@ class Feed:
     Each run stages the rows of the table's new or rewritten files, as reduced by `needed`, in `batches`
     deliveries that follow the column `order`. A journal entry then records those files. Rows may so
     come twice, which the streams allow for; rows that leave the table are not taken back.
+
+    If `batches` is None, `order` numbers the deliveries itself, from 0. A number that no row has is an empty
+    delivery, and a later run takes in only the numbers after those that it has had.
     """
 
     def __init__(
@@ -35,12 +38,12 @@ class Feed:
         tables: Tables,
         name: str,
         destination: Destination,
-        batches: int,
+        batches: int | None,
         order: str,
         needed: Step = lambda rows: rows,
         order_matters: bool = False,
     ):
-        if batches < 1:
+        if batches is not None and batches < 1:
             raise ValueError(f"A replay needs at least one batch, got {batches}")
         self.spark = destination.spark
         self._folder = destination.path(f"_inbox/{name}")
@@ -73,16 +76,18 @@ class Feed:
         if self._order_matters and self.is_resumed:
             self._refuse_late_rows()
         staged = f"staged/{uuid.uuid4().hex}"
-        position, order_type = F.col(self._order), self._schema[self._order].dataType
-        passed = (F.when(position > F.lit(cut).cast(order_type), 1).otherwise(0) for cut in self._find_cuts())
-        numbered = self._rows.withColumn("delivery", sum(passed, F.lit(0)))
+        numbered, numbers = self._plan_deliveries()
+        if not numbers:
+            return
         numbered.write.partitionBy("delivery").parquet(f"{self._folder}/{staged}")
-        if not files.exists(self.spark, first := f"{self._folder}/{staged}/delivery=0"):
-            # Even an empty table makes one batch, which creates the stream's tables.
-            self._rows.limit(0).write.parquet(first)
+        folders = [f"{staged}/delivery={number}" for number in numbers]
+        # Even an empty table makes one batch, which creates the stream's tables.
+        for folder in folders[:1] if self._batches else folders:
+            if not files.exists(self.spark, f"{self._folder}/{folder}"):
+                self._rows.limit(0).write.parquet(f"{self._folder}/{folder}")
         files.make_folder(self.spark, f"{self._folder}/rows")
-        deliveries = [*self._undelivered(), *(f"{staged}/delivery={number}" for number in range(self._batches))]
-        entry = {"files": self._stamps, "deliveries": deliveries}
+        deliveries = [*self._undelivered(), *folders]
+        entry = {"files": self._stamps, "deliveries": deliveries, "next_number": numbers.stop}
         files.create_json(self.spark, self._next_entry(), entry)
         self._journal.append(entry)
 
@@ -99,6 +104,16 @@ class Feed:
     def _next_entry(self) -> str:
         return f"{self._folder}/run-{len(self._journal)}.json"
 
+    def _plan_deliveries(self) -> tuple[DataFrame, range]:
+        """The rows to stage, each with the number of its `delivery`, and all those numbers."""
+        position, order_type = F.col(self._order), self._schema[self._order].dataType
+        if self._batches is None:
+            first = self._journal[-1]["next_number"] if self._journal else 0
+            numbered = self._rows.withColumn("delivery", F.greatest(position, F.lit(0))).where(F.col("delivery") >= first)
+            return numbered, range(first, (numbered.agg(F.max("delivery")).first()[0] or 0) + 1)
+        passed = (F.when(position > F.lit(cut).cast(order_type), 1).otherwise(0) for cut in self._find_cuts())
+        return self._rows.withColumn("delivery", sum(passed, F.lit(0))), range(self._batches)
+
     def _find_cuts(self) -> list[str]:
         shares = [number / self._batches for number in range(1, self._batches + 1)]
         quantiles = F.percentile_approx(self._order, shares, _CUT_ACCURACY_PER_BATCH * self._batches)
