@@ -88,6 +88,10 @@ class OrderedGroups:
             lambda rows: rows.distinct(),
         )
 
+    def where(self, condition: ColumnLike) -> "OrderedGroups":
+        """Keep the rows that meet the condition."""
+        return self._step(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+
     def running(self, **columns: Running) -> "OrderedGroups":
         """Add running aggregates, each from the group's first row to the current one."""
         totals = {name: column.aggregate(column.value) for name, column in columns.items()}
