@@ -77,11 +77,18 @@ def test_no_pair_is_lost_when_items_share_boilerplate(splitting_spark, min_cover
     assert tuples(found.select("doc_id", "item_id", "coverage")) == expected
 
 
+def test_short_items_and_those_without_spaces_are_found_where_they_are_quoted(spark):
+    tests = [(1, "Who wrote Hamlet?"), (2, "水的沸点是多少摄氏度"), (3, "Define entropy")]
+    docs = [(1, "Quiz: who wrote Hamlet, and when?"), (2, "请问水的沸点是多少摄氏度呢"), (3, "Who wrote it? Hamlet. Entropy: define 水的")]
+    found = benchmark_overlaps(documents(spark, [*docs, (4, "define entropy")]), items(spark, tests))
+    assert tuples(found.select("doc_id", "item_id", "coverage")) == [(1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd = [(1, None), (2, ""), (3, "one"), (4, prose(30, seed=8)), (4, prose(30, seed=8)), (None, prose(30, seed=11))]
     benchmark = with_clashing_columns(items(spark, [*odd, (4, prose(30, seed=10))]))
     kept = drop_contaminated(odd_documents(spark), benchmark)
-    leaked = {prose(90, seed) for seed in (8, 10, 11)}
+    leaked = {"one", *(prose(90, seed) for seed in (8, 10, 11))}
     assert kept.columns == odd_documents(spark).columns
     assert sorted(row.text or "" for row in kept.collect()) == sorted(t or "" for _, t in ODD_ROWS if t not in leaked)
     assert drop_contaminated(odd_documents(spark), items(spark, [])).count() == len(ODD_ROWS)

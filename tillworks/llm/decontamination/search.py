@@ -14,9 +14,11 @@ from tillworks.llm.common.matching import filter_by_key, join_on_hash
 from tillworks.llm.common.rows import ROW_KEY, row_key, stored
 from tillworks.llm.common.texts import or_empty, window_words, word_windows
 from tillworks.llm.decontamination.tiling import Tile, tiles_from_hits
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, union_all
 
-WORD = r"[\p{L}\p{N}]+"
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
 # A seed that more items hold is boilerplate, such as the wording of a question template.
 COMMON_SEED_ITEMS = 8
 
@@ -26,17 +28,32 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Every pair of a document and an item (`item_id`, `text`) of which it covers `min_coverage` or more.
 
-    Words are runs of letters and digits, in lower case. Coverage is the share of the item's words that
-    lie in tiles of at least `min_tile_words` words, in whatever order the document has them. Returns
-    the document's key and `doc_id`, the `item_id`, the `coverage` and the `tiles`, placed in words.
+    Words are runs of letters and digits, in lower case; in a script without spaces, each character is one.
+    Coverage is the share of the item's words that lie in tiles of at least `min_tile_words` words, in
+    whatever order the document has them. A shorter item is one tile, so it counts where it is quoted whole.
+    Returns the document's key and `doc_id`, the `item_id`, the `coverage` and the `tiles`, placed in words.
 
-    A null text is empty, and an item shorter than a tile matches nothing. Exact copies of a row count
-    once on either side. Ids may be null or shared, and other columns are ignored.
+    A null text is empty, and an item without words matches nothing. Exact copies of a row count once on
+    either side. Ids may be null or shared, and other columns are ignored. A very long text is searched
+    whole, and an empty table on either side gives no rows.
     """
     if not 0 < min_coverage <= 1 or min_tile_words < 1:
         raise ValueError("min_coverage must be above 0 and at most 1, and min_tile_words positive.")
     items = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", _words().alias("words"))
-    items = stored(items.where(F.size("words") >= min_tile_words).dropDuplicates(["item_key"]))
+    items = stored(items.where(F.size("words") > 0).dropDuplicates(["item_key"]))
+    tile_words = F.least(F.size("words"), F.lit(min_tile_words))
+    widths = items.agg(F.collect_set(tile_words)).first()[0] or [min_tile_words]
+    return union_all(_overlaps(docs, items.where(tile_words == width), min_coverage, width) for width in widths)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_tile_words: int = 4
+) -> DataFrame:
+    """The rows of `docs`, unchanged, that have none of the `benchmark_overlaps`."""
+    return filter_by_key(docs, benchmark_overlaps(docs, benchmark, min_coverage, min_tile_words), "anti")
+
+
+def _overlaps(docs: DataFrame, items: DataFrame, min_coverage: float, min_tile_words: int) -> DataFrame:
     seeds = _seeds(items.select("item_key", F.size("words").alias("size"), "words"), min_tile_words)
     pairs = stored(_candidate_pairs(docs, seeds, min_coverage, min_tile_words))
 
@@ -52,13 +69,6 @@ def benchmark_overlaps(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_tile_words: int = 4
-) -> DataFrame:
-    """The rows of `docs`, unchanged, that have none of the `benchmark_overlaps`."""
-    return filter_by_key(docs, benchmark_overlaps(docs, benchmark, min_coverage, min_tile_words), "anti")
-
-
 def _candidate_pairs(docs: DataFrame, item_seeds: DataFrame, min_coverage: float, width: int) -> DataFrame:
     """Every word of a tile lies in one of its seeds, so a document covers at most `width` words per hit."""
     doc_seeds = _seeds(docs.select(*row_key(docs), _words().alias("words")), width).drop("place")
