@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 from tests.support.tables import frame
 from tillworks.llm import jobs
-from tillworks.llm.common.tokenizers import read_tokenizer
+from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
 from tillworks.llm.token_counts import joined_fields, sections_matching, with_token_counts
 
 SECTIONED = "text string, parts array<struct<name: string, start: int, end: int>>"
@@ -77,3 +77,18 @@ def test_the_job_attributes_every_token_to_a_line(spark, tiny_data, token_spans)
         assert [text[line.start : line.end] for line in row.sections] == text.splitlines(keepends=True)
         assert row.n_tokens == len(token_spans(text)) == sum(line.tokens for line in row.sections)
     assert not texts
+
+
+def test_long_runs_of_white_space_keep_the_tokens_that_the_pattern_gives(monkeypatch):
+    tokenizer = BytePairTokenizer(read_tokenizer(None, BYTE_PAIR_RANKS))
+    text = "\n" * 30_001 + "one" + " \n\u00a0" * 20_000 + " two\x1c" + "\n" * 30_000 + "\x1d!" + "\n" * 30_001
+    split_by_hand = tokenizer.encode(text)
+    monkeypatch.setattr("tillworks.llm.common.tokenizers._SAFE_CHARS", len(text))
+    assert split_by_hand == tokenizer.encode(text)
+
+
+def test_megabytes_of_one_character_are_counted_whole(spark):
+    texts = [f"a{character * 2_000_000}z" for character in " \nb"]
+    counted = with_token_counts(documents(spark, enumerate(texts)), F.col("text"), F.array())
+    totals = [row.tokens.total for row in counted.orderBy("doc_id").collect()]
+    assert totals[0] == 2_000_001 and all(1_000_000 <= total <= 1_000_003 for total in totals[1:])

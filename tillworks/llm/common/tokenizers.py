@@ -2,6 +2,8 @@
 
 import base64
 import os
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +14,9 @@ SENTENCE_PIECES = "piece_bpe_32k.model"
 
 # How byte-pair vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher keeps a step back for each character of a run of white space, and has room for only so many.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{10000,}")
+_SAFE_CHARS = 100_000
 
 
 def read_tokenizer(path: str | None, default_name: str) -> bytes:
@@ -25,14 +30,21 @@ class BytePairTokenizer:
     """A byte-level tokenizer from a rank file. The strings of special tokens are ordinary text to it."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self._rank_file, ranks = rank_file, _read_ranks(rank_file)
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._byte_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._byte_lengths[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, text: str) -> list[int]:
         """The token ids of the whole text."""
-        return self._encoding.encode_ordinary(text)
+        tokens, done = [], 0
+        for blank in _LONG_BLANK.finditer(text) if len(text) > _SAFE_CHARS else ():
+            # As in the pattern, the last character of the run goes with what follows it.
+            end = blank.end() - (blank.end() < len(text))
+            tokens += self._encoding.encode_ordinary(text[done : blank.start()])
+            tokens += self._unsplit.encode_ordinary(text[blank.start() : end])
+            done = end
+        return tokens + self._encoding.encode_ordinary(text[done:])
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends, in code points. A token with part of a character spans all of it."""
@@ -42,3 +54,11 @@ class BytePairTokenizer:
             return ends - lengths, ends
         begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return begun[ends - lengths] - 1, begun[ends - 1]
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=_read_ranks(self._rank_file), special_tokens={})
+
+
+def _read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}

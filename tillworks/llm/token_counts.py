@@ -54,7 +54,8 @@ def with_token_counts(
     `rule`; one that touches none is `unassigned`. Sections and unassigned always add up to the total.
 
     A null text is empty, a null array has no sections, and a section that is empty or lacks a bound
-    gets no tokens. Rows are counted one by one, so ids and repeated rows do not matter.
+    gets no tokens. Rows are counted one by one, so ids and repeated rows do not matter. A very long text
+    is encoded whole, and an empty table gives no rows.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}.")
