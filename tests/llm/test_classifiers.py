@@ -1,5 +1,9 @@
 """The quality and toxicity classifiers. The insults and labels here are made up for the tests."""
 
+import math
+import random
+import re
+import unicodedata
 import zlib
 
 import numpy as np
@@ -13,7 +17,7 @@ from tillworks.llm import jobs
 from tillworks.llm.common.fitting import fit_logistic, labelled_sample, sigmoid
 from tillworks.llm.quality.classifier import fit_quality, with_quality
 from tillworks.llm.quality.rules import fit_rules, holds
-from tillworks.llm.toxicity import Lexicon, fit_lexicon, with_toxicity
+from tillworks.llm.toxicity import SEED_TERMS, Lexicon, fit_lexicon, with_toxicity
 
 LABELS = "doc_id long, label int"
 JOBS = [(jobs.quality_scores, "quality", 5, 0, 0.3), (jobs.toxicity_scores, "toxic", 3, 1, 0.7)]
@@ -89,6 +93,55 @@ def test_rules_learn_a_conjunction_and_compile_to_the_same_scores(spark):
     assert "Python" not in final_plan(scored)
 
 
+def test_the_statistics_match_plain_counting(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("aab É7.,'-#😀  \n\t", k=draw.randint(0, 60))) for _ in range(150)]
+
+    def statistics(text):
+        words, lines, chars = text.split(), [line for line in text.split("\n") if line], max(len(text), 1)
+        per_word, per_line = max(len(words), 1), max(len(lines), 1)
+        return [
+            len(text),
+            len(words),
+            len(text) / per_word,
+            len(words) / per_line,
+            sum(len(word) in (2, 3) for word in words) / per_word,
+            len(set(words)) / per_word,
+            len(set(lines)) / per_line,
+            len("\n".join(set(lines))) / chars,
+            sum(unicodedata.category(character) == "Lu" for character in text) / chars,
+            sum(map(str.isdigit, text)) / chars,
+            sum(not (character.isalnum() or character.isspace() or character in ".,'-") for character in text) / chars,
+            text.count(".") / per_word,
+        ]
+
+    docs = documents(spark, enumerate(texts))
+    for row in with_quality(docs, fit_quality(docs, frame(spark, LABELS, []))).collect():
+        assert list(row.statistics) == pytest.approx(statistics(row.text))
+
+
+def test_toxicity_matches_a_plain_search_for_each_term(spark):
+    draw = random.Random(6)
+    words = ["bad", "b4d", "BÁD", "badge", "apple", "apples", "so", "rude", "ruder", "crude"]
+    texts = ["".join(draw.choice(words) + draw.choice([" ", ", ", "\n"]) for _ in range(draw.randint(0, 12))) for _ in range(150)]
+
+    def score(text):
+        plain = " ".join(re.findall(r"\w+", text.lower().replace("4", "a").replace("á", "a")))
+        weights = {r"\bbad\b(?! apple)": 1.5, r"\brude": 2.0, r"\bso bad\b": 0.5}
+        total = sum(weight * len(re.findall(pattern, plain)) for pattern, weight in weights.items())
+        return 1 / (1 + math.exp(2 - total / (1 + len(plain.split()) / 10)))
+
+    lexicon = Lexicon({"bad": 1.5, "rude*": 2.0, "so bad": 0.5}, bias=-2, exceptions=["bad apple*"], pivot_words=10)
+    assert toxicity(spark, lexicon, texts) == pytest.approx(list(map(score, texts)))
+
+
+def test_signs_and_accents_hide_no_insult_and_longer_words_are_none(spark):
+    toxic = ["you idiot moron", "you @idiot @moron", "stop!idiot stop!moron", "you ídiot möron", "@id!ot $tupid", "idi\U000e0041ot jerk"]
+    clean = ["Shiitake and shitake, Dumbledore and Dumbo", "\U00020000trash \U00020000jerk"]
+    scores = toxicity(spark, Lexicon(dict.fromkeys(SEED_TERMS, 4), bias=-4), toxic + clean)
+    assert min(scores[: len(toxic)]) > 0.9 > 0.1 > max(scores[len(toxic) :])
+
+
 def test_disguises_do_not_hide_a_term(spark):
     disguised = ["idiot", "IDIOTS!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "id​iot", "𝐢𝐝𝐢𝐨𝐭", "id!ot", "tr@sh", "7r45h$$$"]
     scores = toxicity(spark, Lexicon({"idiot*": 9, "trash": 9}, bias=-4), [*disguised, "trashed", "nonidiot", "4 51"])

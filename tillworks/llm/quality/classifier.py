@@ -56,7 +56,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_
 def with_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add the text's `statistics` and its quality `score` from 0 to 1, in one pass without Python.
 
-    Each row is scored by its text alone, so ids and repeated rows do not matter. A null text is empty.
+    Each row is scored by its whole text alone, however long, so ids and repeated rows do not matter. A null
+    text is empty, and an empty table gives no rows.
     """
     measured = docs.withColumn("statistics", once(text_statistics(or_empty())))
     return measured.withColumn("score", model.score(F.col("statistics")))

@@ -1,6 +1,6 @@
 """Scoring toxicity with a weighted lexicon.
 
-Texts are folded so that look-alike letters and digits cannot hide a word. One Aho-Corasick automaton
+Texts are folded so that look-alike letters, accents and digits cannot hide a word. One Aho-Corasick automaton
 then finds all terms and exception phrases in a single pass. The weights of the terms that lie in no
 exception are summed, normalised by the text's length and turned into a probability.
 """
@@ -9,6 +9,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -23,16 +24,16 @@ from tillworks.llm.common.texts import decodable
 
 # Common insults in English, German, French and Spanish, from which training starts.
 SEED_TERMS = (
-    "asshole*", "bastard*", "bitch*", "clown*", "cretin*", "disgusting", "dumb*", "fuck*", "idiot*", "imbecil*",
-    "jerk", "kill yourself", "loser*", "moron*", "pathetic", "scum*", "shit*", "shut up", "stupid*", "trash",
-    "worthless",
+    "asshole*", "bastard*", "bitch*", "clown*", "cretin*", "disgusting", "dumb", "dumbass*", "dumber", "dumbest",
+    "fuck*", "idiot*", "imbecil*", "jerk", "kill yourself", "loser*", "moron*", "pathetic", "scum*", "shit",
+    "shithead*", "shits", "shitty", "shut up", "stupid*", "trash", "worthless",
     "abschaum", "arschloch", "dummkopf", "trottel", "versager",
-    "abruti*", "connard*", "crétin*", "imbécile*", "salaud*",
-    "cabrón", "estúpid*", "gilipollas", "imbécil", "pendej*",
+    "abruti*", "connard*", "salaud*",
+    "cabrón", "estúpid*", "gilipollas", "pendej*",
 )
 # Harmless phrases that hold one of those words.
 EXCEPTIONS = (
-    "circus clown*", "clown fish", "clownfish*", "dumb terminal*", "dumb waiter*", "dumbbell*", "idiot proof",
+    "circus clown*", "clown fish", "clownfish*", "dumb terminal*", "dumb waiter*", "idiot proof",
     "pathetic fallacy", "pond scum", "soap scum", "trash bag*", "trash bin*", "trash can*", "trash collection",
     "winners and losers",
 )
@@ -43,10 +44,11 @@ LOOK_ALIKES = {
     "j": "јЈ", "k": "кКκΚ", "l": "ӏ", "m": "мМΜ", "n": "ηΝ", "o": "оОοΟ0", "p": "рРρΡ", "s": "ѕЅ5",
     "t": "тТτΤ7", "u": "υ", "v": "ν", "w": "ԝω", "x": "хХχΧ", "y": "уУΥ", "z": "Ζ",
 }
-# Signs that pass for a letter when the word goes on after them; otherwise they are punctuation.
+# Signs that may stand for a letter when a word goes on after them. They may always be punctuation.
 SIGNS = {"@": "a", "$": "s", "!": "i"}
 
-_FOLDED_CODE_POINTS = 0x20000
+# Beyond these code points, Unicode has only ideographs, and then tags and private ones.
+_FOLDED_CODE_POINTS, _IDEOGRAPHS_END = 0x20000, 0x40000
 _INVISIBLE, _SPACE = 0, ord(" ")
 _STEM_LENGTHS = range(4, 10)
 _MIN_TOXIC_USES = 3
@@ -70,7 +72,11 @@ class Lexicon:
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the toxicity `score` from 0 to 1. Each row is scored by its text alone; a null text is empty."""
+    """Add the toxicity `score` from 0 to 1.
+
+    Each row is scored by its whole text alone, however long, so ids and repeated rows do not matter. A null
+    text is empty, and an empty table gives no rows.
+    """
     prefer_small_batches(docs.sparkSession)
     return docs.withColumn("score", toxicity_score(lexicon))
 
@@ -92,10 +98,10 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from at most `max_training_rows` of the `labels` (`doc_id`, `label`).
 
-    Spark counts the words and word stems of that sample, and those most typical of toxic documents
-    join the seeds. A non-negative lasso then weighs them and drops what the others explain. The seeds
-    also share one weight, so that a seed which the sample lacks still counts. Without both toxic and
-    clean examples, the result is the seeds at a default weight.
+    Spark counts the words and word stems of that sample, and the `max_learned_terms` most typical of
+    toxic documents join the seeds; that number bounds the size of the model. A non-negative lasso then weighs
+    them and drops what the others explain. The seeds also share one weight, so that a seed which the sample
+    lacks still counts. Without both toxic and clean examples, the result is the seeds at a default weight.
     """
     prefer_small_batches(docs.sparkSession)
     sample = stored(labelled_sample(docs, labels, max_training_rows))
@@ -118,6 +124,13 @@ def fit_lexicon(
     return Lexicon(kept, round(bias, 4), exceptions)
 
 
+class Reading(NamedTuple):
+    """A folded text, which starts and ends with a space, and the original place of each of its characters."""
+
+    text: str
+    places: np.ndarray
+
+
 class Folding:
     """Reduces a text to lower-case words between single spaces, with look-alikes made one letter."""
 
@@ -127,7 +140,8 @@ class Folding:
         def fold(character: str) -> int:
             if unicodedata.category(character) in ("Cf", "Mn"):
                 return _INVISIBLE
-            usual = unicodedata.normalize("NFKC", character)[0]
+            bare = (part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
+            usual = (unicodedata.normalize("NFC", "".join(bare)) or character)[0]
             letter = plain.get(character) or plain.get(usual) or usual.lower()[0]
             # A 1 may stand for an i or an l, so the two are not told apart.
             return ord(letter.replace("l", "i")) if letter.isalnum() else _SPACE
@@ -136,15 +150,27 @@ class Folding:
         self._signs = np.array([ord(SIGNS.get(chr(code), "\0")) for code in range(128)], np.uint8)
 
     def __call__(self, text: str) -> str:
-        """The folded text, which starts and ends with a space."""
+        """The first of the `readings`."""
+        return self.readings(text)[0].text
+
+    def readings(self, text: str) -> list[Reading]:
+        """The text with its signs as letters; and if it has any, with only those inside words, and with none."""
         codes = np.frombuffer(f" {unicodedata.normalize('NFC', text)} ".encode("utf-32-le"), np.uint32)
         letters = self._table.take(codes, mode="clip")
+        beyond = np.flatnonzero(codes >= _FOLDED_CODE_POINTS)
+        letters[beyond] = np.where(codes[beyond] < _IDEOGRAPHS_END, codes[beyond], _INVISIBLE)
         signs = self._signs.take(codes, mode="clip").nonzero()[0]
         signs = signs[letters[signs + 1] > _SPACE]
-        letters[signs] = self._signs[codes[signs]]
-        letters = letters[letters != _INVISIBLE]
-        in_word = letters != _SPACE
-        return " " + letters[1:][in_word[1:] | in_word[:-1]].tobytes().decode("utf-32-le")
+
+        def reading(as_letters: np.ndarray) -> Reading:
+            spelled = letters.copy()
+            spelled[as_letters] = self._signs[codes[as_letters]]
+            places = np.flatnonzero(spelled != _INVISIBLE)
+            in_word = spelled[places] != _SPACE
+            places = places[np.append(True, in_word[1:] | in_word[:-1])]
+            return Reading(spelled[places].tobytes().decode("utf-32-le"), places)
+
+        return list(map(reading, [signs, signs[letters[signs - 1] != _SPACE], signs[:0]] if len(signs) else [signs]))
 
     def pattern(self, term: str) -> str:
         """What a term or phrase looks like inside a folded text."""
@@ -170,19 +196,23 @@ def _term_rates(terms: Sequence[str], exceptions: Sequence[str], pivot_words: in
         for texts in batches:
             rows = []
             for value in texts:
-                folded = fold(value.as_py())
-                norm = 1 + (folded.count(" ") - 1) / pivot_words
-                rows.append([(term, count / norm) for term, count in _count_terms(automaton, folded).items()])
+                readings = fold.readings(value.as_py())
+                norm = 1 + (readings[0].text.count(" ") - 1) / pivot_words
+                rows.append([(term, count / norm) for term, count in _count_terms(automaton, readings).items()])
             yield pa.array(rows, pa.list_(pa.struct([("term", pa.int32()), ("rate", pa.float64())])))
 
     return rates(decodable())
 
 
-def _count_terms(automaton: ahocorasick.Automaton, folded: str) -> Counter:
-    matches = list(automaton.iter(folded)) if len(automaton) else []
-    excused = {at for last, (size, numbers) in matches if not numbers for at in range(last - size + 2, last + 1)}
-    # Patterns begin with a space, so the word itself starts one place later.
-    return Counter(term for last, (size, numbers) in matches if last - size + 2 not in excused for term in numbers)
+def _count_terms(automaton: ahocorasick.Automaton, readings: list[Reading]) -> Counter:
+    """A term counts once at each place where some reading has it outside every exception."""
+    uses = set()
+    for folded, places in readings if len(automaton) else ():
+        # Patterns begin with a space, so the word itself starts one place later.
+        matches = [(last - size + 2, last, numbers) for last, (size, numbers) in automaton.iter(folded)]
+        excused = {at for first, last, numbers in matches if not numbers for at in range(first, last + 1)}
+        uses.update((places[first], term) for first, _, numbers in matches if first not in excused for term in numbers)
+    return Counter(term for _, term in sorted(uses))
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
