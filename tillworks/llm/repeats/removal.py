@@ -9,6 +9,7 @@ Before that, the segments are reduced by their hashes, so that only bytes in dou
 - an anchor whose segments all have copies needs no sorting.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -36,7 +37,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
     Returns a row for every input row: `doc_id`, `n_bytes`, the bytes that are `kept` (a cut may fall
     inside a character) and the maximal `removed` byte ranges, with exclusive ends. A null text is
     empty. Repeated rows are documents of their own, and so repeat each other. Ids may be null or
-    shared, and other columns are ignored. `space` bounds the memory of a shard's task.
+    shared, and other columns are ignored. A very long text is handled whole, and an empty table gives no
+    rows. `space` bounds the memory of a shard's task.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
@@ -63,7 +65,7 @@ def _repeated_ranges(texts: DataFrame, windows: shards.Windows, space: Workspace
     own_bytes = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))
     variants = stored(texts.join(in_doubt, ROW_KEY).withColumn("bytes", own_bytes))
     searched = Colocated.by(variants, ["anchor"]).step(
-        partial(_search_shards, windows=windows, space=space), partial(_search_crowded, windows=windows)
+        partial(_search_shards, windows=windows, space=space), partial(_search_crowded, windows=windows, space=space)
     )
     return searched.rows().unionByName(shared.where("copies > 1").select(*ROW_KEY, "start", "end"))
 
@@ -97,14 +99,11 @@ def _search_shards(variants: DataFrame, windows: shards.Windows, space: Workspac
     )
 
 
-def _search_crowded(variants: DataFrame, windows: shards.Windows) -> DataFrame:
-    """An anchor in too many different surroundings for one shard is split into single windows."""
-    single = variants.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
-        *ROW_KEY,
-        "anchor",
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.xxhash64(F.substring("bytes", F.col("shift") + 1, windows.length)).alias("digest"),
-    )
-    recurring = single.groupBy("anchor", "digest").count().where("count > 1")
-    found = lookup(single, recurring, ["anchor", "digest"], "semi")
-    return found.select(*ROW_KEY, "start", (F.col("start") + windows.length).alias("end"))
+def _search_crowded(variants: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
+    """Segments whose anchor is in too many surroundings for one shard are sharded anew, by longer anchors."""
+    if windows.anchor_length == windows.length:
+        return _search_shards(variants, windows, space)
+    as_texts = variants.selectExpr("anchor AS id_key", "digest AS text_key", "bytes")
+    inner = _repeated_ranges(as_texts, replace(windows, lengthened=windows.lengthened + 1), space)
+    placed = inner.toDF("anchor", "digest", "first", "last").join(variants, ["anchor", "digest"])
+    return placed.selectExpr(*ROW_KEY, "start + first AS start", "start + last AS end")

@@ -31,13 +31,14 @@ _SEGMENTS_PER_BATCH = 100_000
 
 @dataclass(frozen=True)
 class Windows:
-    """The sizes that follow from the `length` of a window."""
+    """The sizes that follow from the `length` of a window, and from how often its anchor was `lengthened`."""
 
     length: int
+    lengthened: int = 0
 
     @property
     def anchor_length(self) -> int:
-        return (3 * self.length + 3) // 4
+        return self.length - self.length // 4 ** (1 + self.lengthened)
 
     @property
     def symbols(self) -> int:
