@@ -48,8 +48,8 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFr
 
 def rows_at_maximum(rows: DataFrame, measure: str) -> DataFrame:
     """Every row that reaches the largest `measure`."""
-    rows = materialize(rows)
-    return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())
+    # Taking the measure from the whole row gives both readers of `rows` one plan, whose shuffles Spark runs once.
+    return rows.where(F.col(measure) == rows.agg(F.max_by(F.struct("*"), measure)[measure]).scalar())
 
 
 def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -70,6 +70,18 @@ def with_dense_rank(rows: DataFrame, measure: str, keys: Sequence[str] = ()) ->
     return ranked.withColumn("place", F.col("place").cast("int")).drop("_level")
 
 
+def with_count_rank(totals: DataFrame, count: str, keys: Sequence[str] = ()) -> DataFrame:
+    """`with_dense_rank` for the result of an aggregation whose measure is a count. It runs and stores nothing.
+
+    It takes n² / 2 things to make n different counts, so a trillion rows give under 1.5 million. One window
+    therefore ranks them at any size of input, and the rows themselves stay spread out.
+    """
+    # The digest decides nothing. It gives both readers of `totals` one plan, whose shuffles Spark runs once.
+    levels = totals.groupBy(*keys, count).agg(F.expr("max(hash(struct(*))) AS digest")).where(present("digest"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(count)))
+    return lookup(totals, levels.select(*keys, count, place.alias("place")), [*keys, count])
+
+
 def with_count_below(rows: DataFrame, bound: str, values: DataFrame, name: str) -> DataFrame:
     """Add `name`: how many of the one-column `values` are below the row's `bound`; 0 for a null bound.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.model.schemas import FAVORITE_TO_PRODUCT, FILLED
 from tillworks.model.views import Tables
 from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import with_dense_rank
+from tillworks.operators.ranking import with_count_rank
 from tillworks.sources.tables import Source, open_tables
 
 
@@ -26,7 +26,7 @@ def favorite_ranking(
     """
     tables = open_tables(spark, data)
     listings = _listings(tables, tables["product_docs"], ["product_name"], ["kind", "product_code"], own_store)
-    return with_dense_rank(_pair_counts(listings, ["product_name"], once_per_customer), "pair_count")
+    return with_count_rank(_pair_counts(listings, ["product_name"], once_per_customer), "pair_count")
 
 
 def filling_ranking(
@@ -43,7 +43,7 @@ def filling_ranking(
         .selectExpr("*", "filling.filling_name", "filling.ingredients.ingredient_name AS ingredient_names")
     )
     listings = _listings(tables, fillings, ["filling_name"], ["ingredient_names"], own_store)
-    return with_dense_rank(_pair_counts(listings, ["filling_name"], once_per_customer), "pair_count")
+    return with_count_rank(_pair_counts(listings, ["filling_name"], once_per_customer), "pair_count")
 
 
 def both_rankings(tables: Tables) -> DataFrame:
@@ -55,7 +55,7 @@ def both_rankings(tables: Tables) -> DataFrame:
         .where((F.col("ranking") == "product") | (F.col("kind") == FILLED))
     )
     group = ["ranking", "label"]
-    return with_dense_rank(_pair_counts(_listings(tables, labelled, group), group), "pair_count", ["ranking"])
+    return with_count_rank(_pair_counts(_listings(tables, labelled, group), group), "pair_count", ["ranking"])
 
 
 def _listings(

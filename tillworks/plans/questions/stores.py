@@ -9,7 +9,7 @@ from tillworks.functions.columns import present
 from tillworks.functions.numbers import share_percent
 from tillworks.model import views
 from tillworks.model.constraints import BUSINESS_DATE
-from tillworks.operators.ranking import with_dense_rank
+from tillworks.operators.ranking import with_count_rank
 from tillworks.sources.tables import Source, open_table, open_tables
 
 
@@ -54,7 +54,7 @@ def store_size_ranks(spark: SparkSession, data: Source) -> DataFrame:
     """Rank all stores by their number of customers; equal numbers share a place."""
     tables = open_tables(spark, data)
     sizes = _for_every_store(tables, tables["store_customers"], F.count("*").alias("customers"))
-    return with_dense_rank(sizes, "customers")
+    return with_count_rank(sizes, "customers")
 
 
 def store_histories(
