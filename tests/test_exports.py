@@ -15,6 +15,7 @@ from tillworks.plans.documents.maintenance import product_docs_maintenance
 from tillworks.plans.documents.rankings import favorite_ranking
 from tillworks.plans.loads import exchange
 from tillworks.plans.marts.customer_layout import customer_key_layout
+from tillworks.plans.questions.customers import frequent_buyers
 from tillworks.sources.destination import Destination
 from tillworks.sources.formats import read_files
 from tillworks.sources.tables import open_table
@@ -79,6 +80,28 @@ def test_no_writer_of_the_layout_gets_much_more_than_an_even_share(spark, tmp_pa
     assert work.most_written_by_one_task <= 1.5 * len(purchases) / 12
 
 
+def test_a_report_over_the_layout_has_even_tasks_and_one_customer_costs_a_few_pages(spark, tmp_path, output_dir):
+    session = spark.newSession()
+    for name, value in {"spark.sql.files.maxPartitionBytes": "64k", "parquet.page.row.count.limit": "200"}.items():
+        session.conf.set(name, value)
+    purchases = [(n, 2 * n if n % 3 else 0) for n in range(48_000)]
+    customers = [(customer, "A") for customer in {customer for _, customer in purchases}]
+    data = write_tables(tmp_path / "data", {"purchases": purchases, "store_customers": customers})
+    customer_key_layout(session, data, output_dir, 12)
+
+    def work_of(name, rows):
+        (tmp_path / name).mkdir()
+        return measure(session, tmp_path / name, lambda: rows().collect())
+
+    def of_customer(customer):
+        return lambda: open_table(session, output_dir, "purchases").where(f"customer_id = {customer}")
+
+    assert work_of("report", lambda: frequent_buyers(session, output_dir)).most_read_by_one_task < len(purchases) / 10
+    assert tuples(frequent_buyers(session, output_dir)) == tuples(frequent_buyers(session, data)) == [(0, 16_000)]
+    assert 0 < work_of("known", of_customer(40_000)).rows_read <= 400
+    assert work_of("unknown", of_customer(40_001)).rows_read == 0
+
+
 def test_publishing_among_extracts_hides_only_the_published_table(spark, awkward_data, tmp_path, output_dir):
     folder = str(shutil.copytree(awkward_data, tmp_path / "extracts"))
     changed = records(product_docs_maintenance(spark, folder, folder))

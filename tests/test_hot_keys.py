@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.plans import final_plan, measure
 from tests.support.results import tuples
 from tests.support.tables import frame
-from tillworks.operators import colocation
+from tillworks.operators import colocation, reduction
 from tillworks.operators.colocation import Colocated, find_hot_keys
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import OrderedGroups, running_max, running_min, running_sum
@@ -121,11 +121,12 @@ def test_colocated_steps_share_one_shuffle_and_spread_the_hot_key(cluster_like):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("broadcast_bytes", [0, colocation.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, reduction.MAX_BROADCAST_BYTES])
 def test_a_colocated_join_takes_any_number_of_rows_per_key(splitting_spark, events, monkeypatch, how, broadcast_bytes):
-    monkeypatch.setattr(colocation, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(reduction, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = frame(splitting_spark, SCHEMA, events)
-    table = frame(splitting_spark, "key string, label int", [(key, n) for key in ("hot", "k1", None) for n in range(30)])
+    labels = [(key, n) for key in ("hot", "k1", None) for n in range(30)]
+    table = frame(splitting_spark, "key string, label int", labels)
     assert tuples(Colocated.by(rows, ["key"]).join(table, how).rows()) == tuples(rows.join(table, "key", how))
 
 
@@ -134,13 +135,15 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(either_spark, events, how):
     left = frame(either_spark, SCHEMA, events + [("copies", 1, 1)] * 30).withColumn("also", F.lit(1))
     keys = ["hot"] * 25 + ["copies"] * 9 + ["k1"] * 40 + ["only here"] * 20 + [None] * 20 + ["k2", "k3", "rare"]
     right = frame(either_spark, "key string, also int, label int", [(key, 1, n % 4) for n, key in enumerate(keys)])
-    joined = salted_join(left.withColumn("tags", F.create_map(F.lit(1), "step")), right, ["key", "also"], how).drop("tags")
+    with_a_map = left.withColumn("tags", F.create_map(F.lit(1), "step"))
+    joined = salted_join(with_a_map, right, ["key", "also"], how).drop("tags")
     assert joined.columns[:4] == left.columns
     assert tuples(joined) == tuples(left.join(right, ["key", "also"], how).select(*joined.columns))
 
 
 def test_a_key_that_is_hot_on_both_sides_makes_even_tasks(cluster_like, tmp_path):
-    left, right = (cluster_like.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
+    ids = cluster_like.range(0, 3000, 1, 6)
+    left, right = (ids.selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
 
     def work_of(name, join):
         (folder := tmp_path / name).mkdir()

@@ -7,6 +7,7 @@ tasks before any shuffle and meet the other table by broadcast or, if it has too
 join. All routes give the same rows.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, key_hash, key_hash_in, present
 from tillworks.operators.joins import lookup
-from tillworks.operators.salting import MAX_HOT_KEYS, SAMPLES_PER_HOT_KEY, salted_join
+from tillworks.operators.reduction import fits_broadcast
+from tillworks.operators.salting import MAX_HOT_KEYS, SAMPLES_PER_HOT_KEY, salt, salted_join
 from tillworks.runtime.scratch import materialize
 from tillworks.runtime.session import hot_key_rows, is_small
 
-MAX_BROADCAST_BYTES = 64 << 20
-# About what a row takes in a broadcast table besides its values.
-_BYTES_PER_ROW = 64
+# The metadata under which the key column of a bucketed table lists the values that outweigh a bucket.
+HEAVY_KEYS = "heavy_keys"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -52,11 +53,24 @@ class Colocated:
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> "Colocated":
         """Start with `rows`. Hot keys are looked for in `like`, if that is a cheaper stand-in."""
+        if len(keys) == 1 and (heavy := rows.schema[keys[0]].metadata.get(HEAVY_KEYS)):
+            return cls._by_bucket_key(rows, keys[0], json.loads(heavy))
         is_hot = find_hot_keys(rows if like is None else like, keys)
         if is_hot is None:
             return cls(list(keys), rows)
         return cls(list(keys), rows.where(~is_hot), rows.where(is_hot), is_hot)
 
+    @classmethod
+    def _by_bucket_key(cls, rows: DataFrame, key: str, heavy: list) -> "Colocated":
+        """One task reads a whole bucket, unless a shuffle follows the scan; so heavy keys are read apart.
+
+        Their condition names values, and so lets the bucketed scan skip their sorted runs.
+        """
+        is_heavy = F.isnull(key) | F.col(key).isin([value for value in heavy if value is not None])
+        also_hot = find_hot_keys(rows.where(~is_heavy), [key])
+        is_hot = is_heavy if also_hot is None else is_heavy | also_hot
+        return cls([key], rows.where(~is_hot), rows.where(is_hot).repartition(salt(rows)), is_hot)
+
     def distinct(self) -> "Colocated":
         """Reduce exact copies to one."""
         return self.step(lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
@@ -106,7 +120,6 @@ class Colocated:
         if how in ("semi", "anti"):
             return rows.join(F.broadcast(partners.distinct()), self.keys, how)
         partners = materialize(partners)
-        size = partners.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW)).first()[0]
-        if (size or 0) <= MAX_BROADCAST_BYTES:
+        if fits_broadcast(partners):
             return rows.join(F.broadcast(partners), self.keys, how)
         return salted_join(materialize(rows), partners, self.keys, how)

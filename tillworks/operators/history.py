@@ -24,7 +24,9 @@ def validity_periods(changes: DataFrame, keys: Sequence[str], order: str, time:
     return periods.where(present(value)).select(*keys, "version_no", value, *bounds)
 
 
-def counts_within(periods: DataFrame, events: DataFrame, keys: Sequence[str], time: str, **conditions: Column) -> DataFrame:
+def counts_within(
+    periods: DataFrame, events: DataFrame, keys: Sequence[str], time: str, **conditions: Column
+) -> DataFrame:
     """Add to each period, for each condition, the number of its key's events that meet it within the period.
 
     A period runs from `valid_from` to before `valid_to`, or for ever if that is null. Periods must differ, but

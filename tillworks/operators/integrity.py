@@ -9,8 +9,10 @@ from tillworks.functions.columns import any_of, holds, names_where, present
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.ordered import OrderedGroups, running_count
+from tillworks.operators.reduction import lookup_rare
 from tillworks.operators.rules import Check, ForeignKey, GroupCap, Required, Rule, Unique
 from tillworks.runtime.scratch import materialize
+from tillworks.runtime.session import is_small
 
 FAILED_RULES = "failed_rules"
 
@@ -71,11 +73,15 @@ def with_failed_rules(
 
     Foreign keys are judged against `parents`. A repeated key fails all the rows that share it. With
     `drop_copies`, exact copies are reduced to one before any rule is judged.
+
+    Valid rows are shuffled once at most, by their primary key. Rules on other columns are judged on those
+    columns alone, and only the offending keys are joined back.
     """
     different = rows.distinct() if drop_copies else rows
     broken: dict[str, Column] = {}
     marks: dict[tuple[str, ...], DataFrame] = {}
-    primary_key: tuple[str, ...] = ()
+    primary_key = next((rule.columns for rule in rules if isinstance(rule, Unique) and rule.primary), ())
+    is_large = not is_small(rows)
 
     def is_among(keys: DataFrame, rule: Unique | ForeignKey | GroupCap) -> Column:
         marked = keys.select(*rule.columns, F.lit(True).alias(f"_{rule.name}"))
@@ -89,11 +95,13 @@ def with_failed_rules(
         match rule:
             case Required() | Check():
                 broken[rule.name] = F.expr(rule.broken_when)
+            case ForeignKey() if is_large and rule.columns != primary_key[:1] and not is_small(parents[rule.parent]):
+                lacks_parent = is_among(missing_parents(rows, parents[rule.parent], rule), rule)
+                broken[rule.name] = F.expr(rule.only_where) & lacks_parent
             case ForeignKey():
                 has_parent = is_among(_parent_keys(parents[rule.parent], rule), rule)
                 broken[rule.name] = F.expr(rule.only_where) & present(*rule.columns) & ~has_parent
             case Unique(primary=True):
-                primary_key = rule.columns
                 broken[f"{rule.name}_repeated"] = F.col("_sharers") > 1
                 broken[f"{rule.name}_key_incomplete"] = ~present(*rule.columns)
             case Unique():
@@ -104,8 +112,11 @@ def with_failed_rules(
     judged = different
     if primary_key:
         judged = _by_primary_key(rows, primary_key, marks.pop(primary_key[:1], None), drop_copies)
-    for columns, marked in marks.items():
-        judged = lookup(judged, marked, columns)
+    if is_large:
+        judged = lookup_rare(judged, marks)
+    else:
+        for columns, marked in marks.items():
+            judged = lookup(judged, marked, columns)
 
     for cap in (rule for rule in rules if isinstance(rule, GroupCap) and rule.admit_by):
         applies = present(*cap.columns) & ~holds(any_of([F.lit(False), *broken.values()]))

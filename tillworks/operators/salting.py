@@ -55,8 +55,9 @@ def plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     spark = left.sparkSession
     threshold = hot_key_rows(spark)
     rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
-    sides = {side: rows.select(*keys).where(present(*keys)).sample(rate, side) for side, rows in enumerate([left, right])}
-    height, width = (F.greatest((F.count_if(F.col("_side") == side) - _CHANCE_DRAWS) / rate, F.lit(1)) for side in sides)
+    sides = {n: rows.select(*keys).where(present(*keys)).sample(rate, seed=n) for n, rows in enumerate([left, right])}
+    draws = (F.count_if(F.col("_side") == side) for side in sides)
+    height, width = (F.greatest((drawn - _CHANCE_DRAWS) / rate, F.lit(1)) for drawn in draws)
     cells = F.least(F.ceil(height * width / threshold), F.lit(CELLS_PER_PARTITION * shuffle_partitions(spark)))
     bands = F.greatest(F.least(F.round(F.sqrt(cells * height / width)), cells, height), F.lit(1)).cast("int")
     lanes = F.least(F.ceil(cells / bands), width).cast("int")
@@ -75,15 +76,16 @@ def _in_cells(rows: DataFrame, grids: DataFrame, keys: list[str], salted: str, c
     """Each row with one value of `salted` and every value of `copied`. Rows with a null key are scattered."""
     own, across = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (salted, copied))
     return (
-        rows.withColumn("_salt", _salt(rows))
+        rows.withColumn("_salt", salt(rows))
         .join(grids, keys, "left")
-        .withColumns({salted: F.when(present(*keys), F.pmod("_salt", own)).otherwise(F.col("_salt")), "_copied": across > 1})
+        .withColumn(salted, F.when(present(*keys), F.pmod("_salt", own)).otherwise(F.col("_salt")))
+        .withColumn("_copied", across > 1)
         .withColumn(copied, F.explode(F.sequence(F.lit(0), across - 1).cast("array<long>")))
         .drop("_salt", "_bands", "_lanes")
     )
 
 
-def _salt(rows: DataFrame) -> Column:
+def salt(rows: DataFrame) -> Column:
     """A number that a retried task gives a row again, and that differs between copies in different partitions."""
     hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     return F.xxhash64(F.spark_partition_id(), *hashable)

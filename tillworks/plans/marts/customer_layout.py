@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
@@ -23,7 +23,8 @@ def customer_key_layout(
 ) -> DataFrame:
     """Store customers and purchases bucketed by customer, and report each store's activity from them.
 
-    Jobs that take `output_dir` as their data join the two on customer_id without a shuffle.
+    Jobs that take `output_dir` as their data join the two on customer_id without a shuffle, read a heavy
+    buyer's purchases with many tasks, and find one customer's in a few pages of one bucket.
     `buckets` defaults to the session's number of shuffle partitions.
     """
     tables = open_tables(spark, data)
@@ -31,12 +32,16 @@ def customer_key_layout(
     draft = Destination(spark, output_dir).draft()
     purchases = tables["purchases"]
     heavy = frequent_values(purchases, ["customer_id"], max(1 / buckets, LEAST_HEAVY_SHARE))
-    draft.notes[HEAVY_BUYERS] = [int(row.category) for row in heavy.collect()]
-    arranged = {
-        "store_customers": tables["store_customers"].repartition(buckets, "customer_id"),
-        "purchases": _spread_over_writers(purchases, draft.notes[HEAVY_BUYERS], buckets),
-    }
-    in_parallel(spark, lambda name: draft.write_bucketed(name, arranged[name], "customer_id", buckets), arranged)
+    draft.notes[HEAVY_BUYERS] = buyers = [int(row.category) for row in heavy.collect()]
+    apart = F.isnull("customer_id") | F.col("customer_id").isin(buyers)
+    share = purchases.agg(F.avg(apart.cast("int"))).first()[0] or 0
+    # Purchases without a buyer may outweigh a bucket too.
+    outweighing = [*buyers, None] if buyers or share * buckets >= 1 else []
+    arranged = [
+        ("store_customers", tables["store_customers"].repartition(buckets, "customer_id"), "customer_id", buckets),
+        ("purchases", _spread_over_writers(purchases, apart, share, buckets), "customer_id", buckets, outweighing),
+    ]
+    in_parallel(spark, lambda table: draft.write_bucketed(*table), arranged)
     return store_activity(draft.publish())
 
 
@@ -64,10 +69,8 @@ def store_activity(layout: Version) -> DataFrame:
     )
 
 
-def _spread_over_writers(purchases: DataFrame, heavy_buyers: list[int], buckets: int) -> DataFrame:
-    """One task for each bucket, and for heavy or missing buyers as many more as their share calls for."""
-    apart = F.isnull("customer_id") | F.col("customer_id").isin(heavy_buyers)
-    share = purchases.agg(F.avg(apart.cast("int"))).first()[0]
+def _spread_over_writers(purchases: DataFrame, apart: Column, share: float, buckets: int) -> DataFrame:
+    """One task for each bucket, and for the rows `apart` as many more as their share calls for."""
     usual = purchases.where(~apart).repartition(buckets, "customer_id")
     return usual.union(purchases.where(apart).repartition(math.ceil(share * buckets))) if share else usual
 

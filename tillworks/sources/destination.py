@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import quoted
-from tillworks.operators.colocation import Step
+from tillworks.operators.colocation import HEAVY_KEYS, Step
 from tillworks.operators.ranking import last_per_key
 from tillworks.runtime import files
 from tillworks.runtime.scratch import shared_folder
@@ -54,7 +54,7 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     # The names of the changes that the table already includes.
     applied: list[str] = field(default_factory=list)
-    # For a bucketed table: its `catalog_name`, `key` and number of `buckets`.
+    # For a bucketed table: its `catalog_name`, `key`, number of `buckets` and `heavy` keys.
     layout: dict[str, Any] = field(default_factory=dict)
     # Every file is kept in the order of these columns, so that a filter on them skips most of it.
     sorted_by: list[str] = field(default_factory=list)
@@ -103,7 +103,7 @@ class Version(Mapping[str, DataFrame]):
         """The changes that a table already includes; none if there is no such table."""
         return self.stored[name].applied if name in self.stored else []
 
-    def _from_catalog(self, name: str, catalog_name: str, key: str, buckets: int) -> DataFrame:
+    def _from_catalog(self, name: str, catalog_name: str, key: str, buckets: int, heavy: Sequence = ()) -> DataFrame:
         """Spark knows buckets only from its catalog, so the table is declared there unless it is already."""
         spark, folder = self.home.spark, next(iter(self.stored[name].folders))
         if spark.catalog.tableExists(catalog_name) and spark.catalog.getTable(catalog_name).description != folder:
@@ -117,7 +117,8 @@ class Version(Mapping[str, DataFrame]):
             """,
             {"path": self.paths(name)[0]},
         )
-        return spark.table(catalog_name)
+        table = spark.table(catalog_name)
+        return table.withMetadata(key, {HEAVY_KEYS: json.dumps(heavy)}) if heavy else table
 
     def _scan(self, table: StoredTable, narrow: Step = lambda rows: rows) -> DataFrame:
         paths = [files.literally(self.home.locate(folder)) for folder in table.folders]
@@ -161,17 +162,20 @@ class Draft(Version):
         spark = self.home.spark
         in_parallel(spark, lambda name: self.write(name, tables[name], file_format=file_format, export=export), tables)
 
-    def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
+    def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int, heavy: Sequence = ()) -> None:
         """Replace a table with one that is bucketed and sorted by `key`, for joins without a shuffle.
 
         Every task writes a file for each bucket that it holds, so `rows` should come partitioned by the
-        key. The table has one name in the catalog for this destination, whatever its version.
+        key. The table has one name in the catalog for this destination, whatever its version. Bloom filters
+        let a search for one key skip row groups. Readers are told the `heavy` values, which outweigh a bucket.
         """
         folder, unpublished = self._new_folder(name), f"{name}_{uuid.uuid4().hex}"
-        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(unpublished, "parquet", path=self.home.path(folder))
+        indexed = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        writer = rows.write.options(**indexed).bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(unpublished, "parquet", path=self.home.path(folder))
         self.home.spark.sql(f"DROP TABLE {unpublished}")
         catalog_name = f"{name}_by_{key}_{hashlib.sha256(self.home.root.encode()).hexdigest()[:16]}"
-        layout = {"catalog_name": catalog_name, "key": key, "buckets": buckets}
+        layout = {"catalog_name": catalog_name, "key": key, "buckets": buckets, "heavy": list(heavy)}
         self.stored[name] = StoredTable(rows.schema.json(), {folder: 1}, layout=layout)
 
     def route(
