@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import present
+from tillworks.functions.times import day_of
 from tillworks.model.constraints import CUSTOMERS_PER_STORE, FAVORITE_OF_CUSTOMER, INGREDIENTS_PER_FILLING
 from tillworks.model.views import Tables
 from tillworks.operators import integrity
 from tillworks.operators.colocation import Colocated
-from tillworks.operators.joins import union_tagged
+from tillworks.operators.joins import lookup, union_tagged
 from tillworks.operators.rules import GroupCap
 from tillworks.plans.checks import consistency
 from tillworks.runtime.scratch import materialize
@@ -50,10 +52,11 @@ def offending_rows(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
 
 
 def _sales_findings(tables: Tables) -> dict[str, DataFrame]:
-    """The three checks on sales, from one pass over the purchases and one over the lines."""
-    buyers = tables["store_customers"].selectExpr("customer_id", "store_id AS customer_store_id")
+    """The three checks on sales, from one pass over the purchases and one over the lines. Only offenders are stored."""
+    customers = tables["store_customers"].select("customer_id", "store_id")
+    buyers = lookup(customers, tables["stores"].select("store_id", "opened_on"), ["store_id"])
     by_buyer = Colocated.by(tables["purchases"].drop("received_at"), ["customer_id"])
-    headers = materialize(by_buyer.distinct().join(buyers, "left").rows())
+    headers = by_buyer.distinct().join(buyers.withColumnRenamed("store_id", "customer_store_id"), "left").rows()
 
     lines = Colocated.by(tables["purchase_lines"], ["purchase_id"])
     # A purchase that is hot has lines, so only the others can turn out to be empty.
@@ -62,10 +65,14 @@ def _sales_findings(tables: Tables) -> dict[str, DataFrame]:
         lambda usual: usual.withColumn("has_line", F.lit(True)).join(ordinary, "purchase_id", "right"),
         lambda hot: lines.join(headers).hot.withColumn("has_line", F.lit(True)),
     )
-    suspects = materialize(paired.rows().where("has_line IS NULL OR store_id <> customer_store_id").distinct())
-    with_store = headers.withColumnRenamed("customer_store_id", "store_id")
+    foreign_line = F.when(F.col("store_id") != F.col("customer_store_id"), F.struct(*lines.usual.columns))
+    is_early = day_of("purchased_at") < F.col("opened_on")
+    judged = paired.rows().select(*headers.columns, "has_line", foreign_line.alias("foreign_line"))
+    offenders = materialize(judged.where(~present("has_line") | present("foreign_line") | is_early).distinct())
+    early = offenders.where(is_early).withColumnRenamed("customer_store_id", "store_id")
+    foreign = offenders.where(present("foreign_line"))
     return {
-        "lines_from_other_stores": suspects.where("has_line").select(*lines.usual.columns, "customer_store_id"),
-        "empty_purchases": suspects.where("has_line IS NULL").select("purchase_id", "customer_id", "purchased_at"),
-        "purchases_before_opening": consistency.before_opening(with_store, tables["stores"]),
+        "lines_from_other_stores": foreign.select("foreign_line.*", "customer_store_id"),
+        "empty_purchases": offenders.where("has_line IS NULL").select("purchase_id", "customer_id", "purchased_at"),
+        "purchases_before_opening": early.select("purchase_id", "store_id", "purchased_at", "opened_on").distinct(),
     }
