@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,6 +101,7 @@ def test_a_later_run_takes_in_what_the_tables_have_gained(spark, awkward_data, t
     published = Destination(spark, output_dir).current().number
     job(spark, str(folder), output_dir)
     assert Destination(spark, output_dir).current().number == published
+    assert not any(str(folder) in record.read_text() for record in Path(output_dir).rglob("*.json"))
 
 
 def test_a_command_that_comes_after_later_ones_is_refused_where_order_matters(spark, tmp_path, output_dir):

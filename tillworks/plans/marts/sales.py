@@ -1,6 +1,5 @@
 """The wide sales table, and figures that are kept current from sales."""
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -72,16 +71,17 @@ def incremental_monthly_revenue(
     """
     tables = open_tables(spark, data)
     destination = Destination(spark, output_dir)
-    notes = destination.current().notes
-    unread = [unread_part(tables, name, notes.get(MERGED_FILES, [])) for name in ("purchases", "purchase_lines")]
-    changed, stamps = [rows for rows, _ in unread if rows is not None], [stamp for _, own in unread for stamp in own]
+    merged_files = destination.current().get(MERGED_FILES)
+    unread = [unread_part(tables, name, merged_files) for name in ("purchases", "purchase_lines")]
+    changed, stamps = ([part for part in parts if part is not None] for parts in zip(*unread))
     if not changed:
         return destination.current()[MONTHLY_REVENUE]
 
     arrived = tables["purchases"]
-    if notes.get(MERGED_FILES):
+    if merged_files is not None:
         arrived = narrowing_to(union_all(changed), "purchase_id")(arrived)
-    inputs = hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16] if stamps else uuid.uuid4().hex
+    known_by_files = len(stamps) == len(unread)
+    inputs = union_all(stamps).selectExpr("bit_xor(xxhash64(*))").first()[0] if known_by_files else uuid.uuid4().hex
     for batch_no, (since, until) in enumerate(pairwise([None, *sorted(cutoffs), None]), 1):
         purchases = arrived
         if since:
@@ -92,7 +92,8 @@ def incremental_monthly_revenue(
         merge_revenue_batch(destination, batch_no, purchases, views.priced_lines(tables), change)
 
     draft = destination.draft()
-    draft.notes[MERGED_FILES] = notes.get(MERGED_FILES, []) + stamps
+    if stamps:
+        draft.append(MERGED_FILES, union_all(stamps))
     return draft.publish()[MONTHLY_REVENUE]
 
 

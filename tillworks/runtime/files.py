@@ -4,16 +4,24 @@ import json
 import posixpath
 import re
 import uuid
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 HEAD_BYTES = 65_536
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,11 +54,15 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
-def data_files(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The non-empty data files under `paths`, each with a stamp that changes when it is rewritten."""
+def file_stamps(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The non-empty data files that are under `paths` now: each `path`, and what changes when it is rewritten."""
     found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    listing = found.selectExpr("path", "length", "unix_millis(modificationTime)")
-    return {path: f"{path} {size} {modified}" for path, size, modified in sorted(listing.collect())}
+    return found.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def data_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths of the `file_stamps`, in order."""
+    return sorted(row.path for row in file_stamps(spark, paths).collect())
 
 
 def entries(spark: SparkSession, folder: str) -> dict[str, bool]:

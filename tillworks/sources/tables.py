@@ -1,6 +1,6 @@
 """Opening the tables that a job reads."""
 
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ class Folder(Mapping[str, DataFrame]):
         self.spark = spark
         self.published = Destination(spark, root).current()
         self._root = root
+        self._extracts: dict[str, str | None] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -52,8 +53,10 @@ class Folder(Mapping[str, DataFrame]):
         """Where the table's extract lies; None if there is none, or a published table hides it."""
         if name in self.published:
             return None
-        paths = (f"{self._root}/{name}.{file_format}" for file_format in FILE_FORMATS)
-        return next((path for path in paths if files.exists(self.spark, path)), None)
+        if not self._extracts.get(name):
+            paths = (f"{self._root}/{name}.{file_format}" for file_format in FILE_FORMATS)
+            self._extracts[name] = next((path for path in paths if files.exists(self.spark, path)), None)
+        return self._extracts[name]
 
     def read_extract(self, name: str, paths: list[str]) -> DataFrame:
         """The rows in these files or folders of an extract."""
@@ -80,16 +83,17 @@ def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: tables[name] for name in names}
 
 
-def unread_part(tables: Tables, name: str, read_before: Collection[str]) -> tuple[DataFrame | None, list[str]]:
-    """The rows of a table's new or rewritten files, None if there are none, and the stamps of those files.
+def unread_part(tables: Tables, name: str, read_before: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of a table's new or rewritten files, None if there are none, and the `file_stamps` of those files.
 
-    A job that keeps these stamps passes them as `read_before` on its next run. Only an extract is known
-    by its files; any other table counts as unread every time.
+    A job that stores these stamps passes them as `read_before` on its next run. Only an extract is known
+    by its files; any other table has no stamps, and counts as unread every time.
     """
-    path = tables.extract(name) if isinstance(tables, Folder) else None
-    stamps = files.data_files(tables.spark, [path]) if path else {}
-    if not path or not read_before:
-        return tables[name], list(stamps.values())
-    known = set(read_before)
-    unread = {files.literally(file): stamp for file, stamp in stamps.items() if stamp not in known}
-    return tables.read_extract(name, list(unread)) if unread else None, list(unread.values())
+    if not (path := tables.extract(name) if isinstance(tables, Folder) else None):
+        return tables[name], None
+    stamps = files.file_stamps(tables.spark, [path])
+    if read_before is None:
+        return tables[name], stamps
+    stamps = stamps.join(read_before, stamps.columns, "anti")
+    unread = [files.literally(row.path) for row in stamps.collect()]
+    return tables.read_extract(name, unread) if unread else None, stamps

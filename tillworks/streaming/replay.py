@@ -26,7 +26,7 @@ class Feed:
     """An inbox in the destination through which a table reaches a stream.
 
     Each run stages the rows of the table's new or rewritten files, as reduced by `needed`, in `batches`
-    deliveries that follow the column `order`. A journal entry then records those files. Rows may so
+    deliveries that follow the column `order`. A journal entry then names a table of those files. Rows may so
     come twice, which the streams allow for; rows that leave the table are not taken back.
 
     If `batches` is None, `order` numbers the deliveries itself, from 0. A number that no row has is an empty
@@ -51,7 +51,8 @@ class Feed:
         self._journal = []
         while files.exists(self.spark, self._next_entry()):
             self._journal.append(files.read_json(self.spark, self._next_entry()))
-        unread, self._stamps = unread_part(tables, name, [stamp for run in self._journal for stamp in run["files"]])
+        stamps = [f"{self._folder}/{run['stamps']}" for run in self._journal if run["stamps"]]
+        unread, self._stamps = unread_part(tables, name, self.spark.read.parquet(*stamps) if stamps else None)
         self._rows = None if unread is None else needed(unread)
         self._schema = needed(tables[name]).schema
 
@@ -79,7 +80,11 @@ class Feed:
         numbered, numbers = self._plan_deliveries()
         if not numbers:
             return
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder}/{staged}")
+        writers = {staged: numbered.write.partitionBy("delivery")}
+        stamps = None if self._stamps is None else f"{staged}-files"
+        if stamps:
+            writers[stamps] = self._stamps.write
+        in_parallel(self.spark, lambda folder: writers[folder].parquet(f"{self._folder}/{folder}"), writers)
         folders = [f"{staged}/delivery={number}" for number in numbers]
         # Even an empty table makes one batch, which creates the stream's tables.
         for folder in folders[:1] if self._batches else folders:
@@ -87,7 +92,7 @@ class Feed:
                 self._rows.limit(0).write.parquet(f"{self._folder}/{folder}")
         files.make_folder(self.spark, f"{self._folder}/rows")
         deliveries = [*self._undelivered(), *folders]
-        entry = {"files": self._stamps, "deliveries": deliveries, "next_number": numbers.stop}
+        entry = {"stamps": stamps, "deliveries": deliveries, "next_number": numbers.stop}
         files.create_json(self.spark, self._next_entry(), entry)
         self._journal.append(entry)
 
@@ -109,7 +114,7 @@ class Feed:
         position, order_type = F.col(self._order), self._schema[self._order].dataType
         if self._batches is None:
             first = self._journal[-1]["next_number"] if self._journal else 0
-            numbered = self._rows.withColumn("delivery", F.greatest(position, F.lit(0))).where(F.col("delivery") >= first)
+            numbered = self._rows.withColumn("delivery", F.greatest(position, F.lit(0))).where(f"delivery >= {first}")
             return numbered, range(first, (numbered.agg(F.max("delivery")).first()[0] or 0) + 1)
         passed = (F.when(position > F.lit(cut).cast(order_type), 1).otherwise(0) for cut in self._find_cuts())
         return self._rows.withColumn("delivery", sum(passed, F.lit(0))), range(self._batches)
