@@ -51,7 +51,8 @@ def test_types_merge_over_files_with_different_headers_and_no_value_changes(spar
 
 def test_any_table_and_column_names_load_and_a_rerun_replaces_them(spark, tmp_path, output_dir):
     folder = tmp_path / "delivery"
-    write_csv(folder / "Price list [2].CSV.gz", [["a.b", "`", "reason", "fields"], ["0.0004", "é", "x", "2"], ["0.0004", "", "", "3"]], gzip.open)
+    prices = [["a.b", "`", "reason", "fields"], ["0.0004", "é", "x", "2"], ["0.0004", "", "", "3"]]
+    write_csv(folder / "Price list [2].CSV.gz", prices, gzip.open)
     write_csv(folder / "visits" / "a.csv", [["id", "ID", "id", ""], [1, "1970-01-03", "x", 5], ["too short"]])
     write_csv(folder / "visits" / "b.csv", [["ID"], ["1969-12-31"], [""]])
     (folder / "no files").mkdir()
@@ -83,7 +84,8 @@ def test_a_table_cannot_take_the_place_of_a_quarantine(spark, tmp_path):
 def test_a_report_runs_on_tables_that_were_loaded_without_their_schemas(spark, tiny_data, tmp_path, output_dir):
     for name in ("products", "purchase_lines"):
         table = pq.read_table(f"{tiny_data}/{name}.parquet")
-        write_csv(tmp_path / "delivery" / f"{name}.csv", [table.column_names, *(row.values() for row in table.to_pylist())])
+        rows = [table.column_names, *(row.values() for row in table.to_pylist())]
+        write_csv(tmp_path / "delivery" / f"{name}.csv", rows)
     csv_schemaless_load(spark, str(tmp_path / "delivery"), output_dir)
     assert tuples(top_by_volume(spark, output_dir)) == tuples(top_by_volume(spark, tiny_data))
 

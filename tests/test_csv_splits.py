@@ -20,6 +20,7 @@ from tillworks.sources.tables import open_tables
 
 SCHEMA = "id bigint, name string, code string, note string"
 TEXTS = [*HARD_TEXTS[:-1], "a\n\nb\n", ",\n", '"\n"', "7,looks,like,a record", *["plain"] * 25]
+ANY_FIELD = st.text('a,"\r\n', max_size=6)
 
 
 def session_with_splits(spark, split_bytes):
@@ -51,7 +52,7 @@ def write_damaged_file(path, records, seed):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.integers(1, 3).flatmap(lambda width: st.lists(st.tuples(*[st.text('a,"\r\n', max_size=6)] * width), min_size=1)))
+@given(st.integers(1, 3).flatmap(lambda width: st.lists(st.tuples(*[ANY_FIELD] * width), min_size=1)))
 def test_valid_csv_is_always_read_as_such(rows):
     records = [as_record(row).encode() for row in rows]
     assert in_one_piece(b"\r\n".join(records).split(b"\n"), len(rows[0]), 1000) == records
@@ -80,7 +81,8 @@ def test_a_start_that_is_certain_is_one_of_the_whole_file_whatever_it_holds(text
 def test_where_the_file_is_divided_changes_nothing(spark, tmp_path, output_dir, split_bytes, records):
     verdicts = write_damaged_file(tmp_path / "large [1].csv", records, seed=records)
     session = session_with_splits(spark, split_bytes)
-    found = csv_large_file_load(session, str(tmp_path / "large*.csv"), output_dir, "things", SCHEMA, max_record_bytes=200)
+    path = str(tmp_path / "large*.csv")
+    found = csv_large_file_load(session, path, output_dir, "things", SCHEMA, max_record_bytes=200)
     assert tuples(found) == verdicts
     stored = open_tables(spark, output_dir)
     assert stored["things"].columns == ["id", "name", "code", "note"]
@@ -108,13 +110,15 @@ def test_an_unclosed_quote_in_the_last_column_costs_only_its_own_record(spark, t
     lines = ["id,note", *(f'{number},"open' if number == 1 else f"{number},fine" for number in range(1000))]
     (tmp_path / "notes.csv").write_text("\n".join(lines))
     records = read_delivery(session_with_splits(spark, 2000), [str(tmp_path)], "id int, note string")
-    assert tuples(records.groupBy("record_text", "reason").count()) == [(None, None, 999), ('1,"open', "broken quote", 1)]
+    outcomes = records.groupBy("record_text", "reason").count()
+    assert tuples(outcomes) == [(None, None, 999), ('1,"open', "broken quote", 1)]
     with pytest.raises(SparkRuntimeException, match="broken quote"):
         read_strictly(spark, [str(tmp_path)], "id int, note string").count()
 
 
 def test_a_header_may_end_differently_from_the_records_and_span_lines(spark, tmp_path):
-    (tmp_path / "mixed.csv").write_bytes(b'id,"two\nlines",note\r\n' + b"".join(b'%d,x,5" pipe\n\n' % n for n in range(100)))
+    records = b"".join(b'%d,x,5" pipe\n\n' % n for n in range(100))
+    (tmp_path / "mixed.csv").write_bytes(b'id,"two\nlines",note\r\n' + records)
     assert tuples(read_strictly(spark, [str(tmp_path)], "id int, note string")) == [(n, '5" pipe') for n in range(100)]
 
 
@@ -127,7 +131,9 @@ def test_other_faults_are_named_and_numbered(spark, tmp_path):
     assert tuples(records.select("record_no", "reason")) == list(enumerate(reasons, 1))
 
 
-@pytest.mark.parametrize("content", [b"id,note\r1,a\r2,b\r", b'id,"note\n1,a\n', b"\nid\n1\n", b"caf\xe9\n1\n", b"a," * 40_000], ids=len)
+@pytest.mark.parametrize(
+    "content", [b"id,note\r1,a\r2,b\r", b'id,"note\n1,a\n', b"\nid\n1\n", b"caf\xe9\n1\n", b"a," * 40_000], ids=len
+)
 def test_a_file_without_a_readable_header_is_refused(spark, tmp_path, content):
     (tmp_path / "odd.csv").write_bytes(content)
     with pytest.raises(UnreadableHeader, match="odd.csv"):

@@ -37,7 +37,7 @@ def test_counts_within_overlapping_open_and_reversed_periods_match_a_loop(either
 
 
 def test_a_price_lasts_until_it_changes_or_is_removed(spark, tmp_path, output_dir):
-    changes = [("SET", "5"), ("SET", "5.00"), ("GET", None), ("SET", "6.5"), ("SET", "n/a"), ("DEL", None), ("SET", "6.5")]
+    changes = zip(["SET", "SET", "GET", "SET", "SET", "DEL", "SET"], ["5", "5.00", None, "6.5", "n/a", None, "6.5"])
     log = [command(n, "price:A:N1", op, payload, second=10 * n, ttl=1) for n, (op, payload) in enumerate(changes)]
     sales = {0: Decimal(5), 29: Decimal(4), 30: None, 40: Decimal(1), 999: Decimal(7)}
     tables = {
@@ -62,7 +62,7 @@ def test_only_running_offers_are_mailed_and_only_within_their_store(spark, tmp_p
     ]
     customers = [
         {"customer_id": n, "store_id": store, "email": email, "favorite_code": "N1"}
-        for n, (store, email) in enumerate([("A", "one@post.example"), ("A", ""), ("A", None), ("B", "two@post.example")])
+        for n, (store, email) in enumerate(zip("AAAB", ["one@post.example", "", None, "two@post.example"]))
     ]
     data = write_tables(tmp_path, {"kv_commands": log, "store_customers": customers})
     assert tuples(offer_mailing(spark, data)) == [(0, "one@post.example", "A", "N1", "running", True)]
@@ -82,7 +82,7 @@ def test_a_document_gets_one_finding_for_each_field_and_problem(spark, tmp_path)
         ],
         "customer_docs": [
             {**customer, "doc_id": 5, "store_id": "A", "favorite_code": "D", "birth_date": "2023-02-29"},
-            {**customer, "doc_id": 6, "store_id": "a", "favorite_code": "D", "address": {"street_name": "Via", "door_number": 1}},
+            {**customer, "doc_id": 6, "store_id": "a", "favorite_code": "D", "address": ("Via", 1, None, None)},
         ],
     }
     found = {}

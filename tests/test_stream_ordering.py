@@ -30,7 +30,8 @@ def one_by_one(batches, hold_batches):
         seq, _, key, *_ = row
         is_late = any(other[0] > seq for batch in batches[: max(first_batch[row] - hold_batches, 0)] for other in batch)
         positions[key] += not is_late
-        verdicts.append((seq, key, "late" if is_late else "released", copies[row] - 1, None if is_late else positions[key]))
+        verdict, position = ("late", None) if is_late else ("released", positions[key])
+        verdicts.append((seq, key, verdict, copies[row] - 1, position))
     return verdicts
 
 
@@ -64,7 +65,8 @@ def test_verdicts_match_a_plain_model_across_stops(spark, output_dir, monkeypatc
     found = tuples(ordering.stream_command_ordering(spark, data, output_dir, hold_batches=hold_batches))
     assert found == one_by_one(batches, hold_batches)
     assert len(found) + sum(row[3] for row in found) == len(arrivals)
-    assert Destination(spark, output_dir).current().notes[ordering.LATE_COUNT] == sum(row[2] == "late" for row in found) > 0
+    reported = Destination(spark, output_dir).current().notes[ordering.LATE_COUNT]
+    assert reported == sum(row[2] == "late" for row in found) > 0
 
 
 def test_the_stored_log_only_grows_at_its_end_and_holds_whole_commands(spark, tmp_path):
@@ -104,8 +106,9 @@ def test_swapped_files_give_the_batch_answer_if_commands_are_held(spark, tmp_pat
 
 
 def test_a_command_from_far_in_the_past_revokes_a_lapse_only_if_it_is_the_next_write(spark, tmp_path):
+    first_writes = [(1, "settled", 60), (2, "open", 60), (3, "long", 9000)]
     batches = [
-        [command(1, "settled", "SET", "x", ttl=60), command(2, "open", "SET", "x", ttl=60), command(3, "long", "SET", ttl=9000)],
+        [command(seq, key, "SET", ttl=ttl) for seq, key, ttl in first_writes],
         [command(4, "other", "GET", second=5000)],
         [command(5, "settled", "DEL", second=6000), command(6, "long", "DEL", second=6000)],
         [command(7, "other", "GET", second=8000)],
@@ -113,7 +116,8 @@ def test_a_command_from_far_in_the_past_revokes_a_lapse_only_if_it_is_the_next_w
         [command(9, "settled", "DEL", second=1), command(10, "open", "DEL", second=1)],
     ]
     *_, before, last = versions_after(spark, tmp_path, cache.follow_deadlines, batches)
-    assert [[row[1] for row in tuples(cache.stored_lapses(version))] for version in (before, last)] == [["settled", "open"], ["settled"]]
+    lapsed = [[row[1] for row in tuples(cache.stored_lapses(version))] for version in (before, last)]
+    assert lapsed == [["settled", "open"], ["settled"]]
 
 
 def test_a_batch_of_lapses_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):

@@ -40,7 +40,8 @@ def price_history_build(spark: SparkSession, data: Source, output_dir: str | Non
     lines = lines_of(tables["purchase_lines"], tables["purchases"].where(present("purchased_at")), "purchased_at")
     sales = materialize(lines.rows().select(*PRODUCT_KEY, "purchased_at", F.col("unit_price").alias("price_per_kg")))
     everything = F.lit(True)
-    sold = counts_within(periods, sales, PRODUCT_KEY, "purchased_at", line_count=everything, priced=present("price_per_kg"))
+    counts = {"line_count": everything, "priced": present("price_per_kg")}
+    sold = counts_within(periods, sales, PRODUCT_KEY, "purchased_at", **counts)
     matching = counts_within(periods, sales, [*PRODUCT_KEY, "price_per_kg"], "purchased_at", at_price=everything)
     version = [*PRODUCT_KEY, "version_no"]
     history = sold.join(matching.select(*version, "at_price"), version).select(
@@ -59,7 +60,8 @@ def offer_mailing(spark: SparkSession, data: Source, at: datetime | None = None)
     tables = open_tables(spark, data)
     log = tables["kv_commands"]
     values = lifetimes_at(log.where(is_cache_key("entry_key", "offer", 2)), moment(at) if at else end_of_log(log))
-    offers = values.where("key_state IN ('live', 'permanent')").select(*_product_of_key(), F.col("payload").alias("offer"))
+    running = values.where("key_state IN ('live', 'permanent')")
+    offers = running.select(*_product_of_key(), F.col("payload").alias("offer"))
     readers = tables["store_customers"].where("email <> ''").select("customer_id", "email", "store_id", "favorite_code")
     letters = salted_join(readers, materialize(offers), ["store_id"])
     return letters.withColumn("is_favorite", F.expr("favorite_code <=> product_code")).drop("favorite_code")

@@ -139,7 +139,8 @@ def _column_report(table: DataFrame) -> DataFrame:
     measures = {}
     for field in table.schema:
         (original, repeat), kind = heading_of(field), F.lit(TYPE_NAMES[type(field.dataType)])
-        measures[field.name if repeat else original] = {"column_type": kind, "total_rows": F.count("*"), **_control_figures(field)}
+        shown = field.name if repeat else original
+        measures[shown] = {"column_type": kind, "total_rows": F.count("*"), **_control_figures(field)}
     return aggregate_per_column(table, measures)
 
 

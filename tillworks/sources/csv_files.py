@@ -54,7 +54,8 @@ class CsvFiles:
     @property
     def headings(self) -> list[Heading]:
         """The columns of all files, in the order of the widest header and then of their first appearance."""
-        return list(dict.fromkeys(heading for header in sorted(self.by_header, key=len, reverse=True) for heading in header))
+        widest_first = sorted(self.by_header, key=len, reverse=True)
+        return list(dict.fromkeys(heading for header in widest_first for heading in header))
 
     def records(self, numbered: bool = False) -> DataFrame:
         """Every record after the headers: its `source_file`, `record_text`, and `fields` for `text_of`.
@@ -152,8 +153,9 @@ def _seams(framed: DataFrame) -> DataFrame:
 def _numbered(records: DataFrame) -> DataFrame:
     """A prefix sum over the sizes of a file's splits turns places into numbers. The header gets 0."""
     so_far = Window.partitionBy("source_file").orderBy("split")
-    offsets = records.groupBy(*_SPLIT).count().select(*_SPLIT, (F.sum("count").over(so_far) - F.col("count")).alias("before"))
-    return lookup(records, materialize(offsets), _SPLIT).withColumn("record_no", F.expr("before + place")).drop("before")
+    before = F.sum("count").over(so_far) - F.col("count")
+    offsets = materialize(records.groupBy(*_SPLIT).count().select(*_SPLIT, before.alias("before")))
+    return lookup(records, offsets, _SPLIT).withColumn("record_no", F.expr("before + place")).drop("before")
 
 
 def _unquoted(field: Column) -> Column:

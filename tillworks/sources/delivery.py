@@ -72,7 +72,8 @@ def typed_columns(source: CsvFiles, schema: StructType) -> tuple[list[Column], C
     values = {field.name: _converted(texts[field.name], field) for field in schema}
     unreadable = names_where({name: texts[name].isNotNull() & value.isNull() for name, value in values.items()})
     complaint = F.concat(F.lit("unconvertible "), F.nullif(F.array_join(unreadable, ", "), F.lit("")))
-    return [values[field.name].alias(field.name, metadata=field.metadata) for field in schema], F.coalesce(REASON, complaint)
+    named = [values[field.name].alias(field.name, metadata=field.metadata) for field in schema]
+    return named, F.coalesce(REASON, complaint)
 
 
 def _declared(source: CsvFiles, schema: StructType | str) -> StructType:
@@ -87,5 +88,8 @@ def _converted(text: Column, field: StructField) -> Column:
     kind = field.dataType
     if isinstance(kind, StringType):
         return text
-    form = rf"-?[0-9]+(\.(?=[0-9])[0-9]{{0,{kind.scale}}}0*)?" if isinstance(kind, DecimalType) else _FORMS[kind.typeName()]
+    if isinstance(kind, DecimalType):
+        form = rf"-?[0-9]+(\.(?=[0-9])[0-9]{{0,{kind.scale}}}0*)?"
+    else:
+        form = _FORMS[kind.typeName()]
     return F.when(matches(text, form), text.try_cast(kind))

@@ -95,7 +95,8 @@ def text_schema(headings: Iterable[Heading]) -> StructType:
         original = heading[0]
         numbered = (f"{original}_{number}" for number in count(2) if f"{original}_{number}".lower() not in spoken_for)
         name = next(name for name in chain([original], numbered) if name and name.lower() not in fields)
-        fields[name.lower()] = StructField(name, StringType(), True, {} if heading == (name, 0) else {_HEADING: _as_text(heading)})
+        metadata = {} if heading == (name, 0) else {_HEADING: _as_text(heading)}
+        fields[name.lower()] = StructField(name, StringType(), True, metadata)
     return StructType(list(fields.values()))
 
 
@@ -112,4 +113,5 @@ def _as_text(heading: Heading) -> str:
 def _fits(text: Column, whole: Column) -> Column:
     is_number = matches(text, _NUMBER) & whole.try_cast("bigint").isNotNull()
     as_number = F.when(text == whole, int(Fits.INTEGER | Fits.DECIMAL)).otherwise(int(Fits.DECIMAL))
-    return F.when(is_number, as_number).when(parse_date(text).isNotNull(), int(Fits.DATE)).otherwise(int(Fits.TEXT_ONLY))
+    as_other = F.when(parse_date(text).isNotNull(), int(Fits.DATE)).otherwise(int(Fits.TEXT_ONLY))
+    return F.when(is_number, as_number).otherwise(as_other)

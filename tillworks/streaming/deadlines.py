@@ -66,9 +66,10 @@ def _concerned(draft: Draft, writes: DataFrame, since: datetime, before: datetim
 def _last_writes(judged: DataFrame) -> DataFrame:
     """The new state of each key that the batch has written. Only a value that can lapse keeps its payload."""
     write = F.struct("seq", "op", "issued_at", F.expr("if(expires_at IS NULL, NULL, payload) AS payload"), "expires_at")
+    seq_if_new = F.when(F.isnull("announced"), F.col("seq"))
     return (
         judged.groupBy("entry_key")
-        .agg(F.max_by(write, F.expr("if(announced IS NULL, seq, NULL)")).alias("last"), F.max("horizon").alias("horizon"))
+        .agg(F.max_by(write, seq_if_new).alias("last"), F.max("horizon").alias("horizon"))
         .where("last IS NOT NULL")
         .select("entry_key", "last.*", "horizon", _second("last.expires_at").alias("due_second"))
     )

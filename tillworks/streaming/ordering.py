@@ -55,7 +55,11 @@ class Reordering:
 
 
 def stream_command_ordering(
-    spark: SparkSession, data: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES, hold_batches: int = 1
+    spark: SparkSession,
+    data: Source,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    hold_batches: int = 1,
 ) -> DataFrame:
     """Put commands that arrive shuffled and repeated back in order, and tell repeats from late commands.
 
@@ -73,7 +77,10 @@ def stream_command_ordering(
 
 
 def follow_order(
-    commands: DataFrame, destination: Destination, every: str | None = None, reordering: Reordering = Reordering(1, True)
+    commands: DataFrame,
+    destination: Destination,
+    every: str | None = None,
+    reordering: Reordering = Reordering(hold_batches=1, set_late_aside=True),
 ) -> StreamingQuery:
     """Append each command, whole and once, to `ordered_commands`, never a lower seq after a higher one."""
     return follow_in_order(RELEASED, commands, destination, None, every, reordering)
@@ -97,7 +104,12 @@ def verdicts(version: Version) -> DataFrame:
 
 
 def follow_in_order(
-    name: str, commands: DataFrame, destination: Destination, consume: Consumer | None, every: str | None, reordering: Reordering
+    name: str,
+    commands: DataFrame,
+    destination: Destination,
+    consume: Consumer | None,
+    every: str | None,
+    reordering: Reordering,
 ) -> StreamingQuery:
     """Start a stream that hands `consume` each command once, in batches that follow seq order.
 
@@ -153,7 +165,9 @@ def _new_arrivals(batch: DataFrame, draft: Draft, set_late_aside: bool) -> tuple
     return new.where(~below_watermark), highest
 
 
-def _release(waiting: DataFrame, draft: Draft, consume: Consumer | None, marks: list[int | None], hold_batches: int) -> None:
+def _release(
+    waiting: DataFrame, draft: Draft, consume: Consumer | None, marks: list[int | None], hold_batches: int
+) -> None:
     ripe = max(len(marks) - hold_batches, 0)
     watermark = _highest([draft.notes.get(WATERMARK), *marks[:ripe]])
     draft.notes |= {WATERMARK: watermark, _WAITING_MARKS: marks[ripe:]}
