@@ -55,6 +55,23 @@ def test_clustered_vectors_of_any_length_need_few_probes(spark):
     assert index.recall_by_probes(queries, 20)[5] == pytest.approx(measured)
 
 
+def test_parts_go_on_growing_when_one_sample_cannot_teach_them_all(spark):
+    candidates = []
+    for count in (3000, 48_000):
+        draw = np.random.default_rng(count)
+        topics = draw.normal(size=(16, 24))[draw.integers(16, size=count // 100)]
+        centres = topics + draw.normal(size=topics.shape)
+        matrix = centres[draw.integers(len(centres), size=count)] + 0.25 * draw.normal(size=(count, 24))
+        points = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype("f4").tolist()))
+        table, asked = vectors(spark, points.items()), range(0, count, count // 100)
+        index = PartitionIndex.build(table, max_training_vectors=2048)
+        found = index.search(table.where(table.vec_id.isin(*asked)), 20, probes=3).collect()
+        assert index.sizes.sum() == count and recall(found, brute_force(points, asked, 20)) >= 0.9
+        candidates.append(np.sort(index.sizes)[-3:].sum())
+    assert len(index.sizes) > 3 * len(index.router.branches)
+    assert candidates[1] < 6 * candidates[0]
+
+
 def test_a_hot_vector_is_searched_in_blocks_with_ties_to_the_smaller_id(spark):
     points = {n: point if n % 3 else [0.1] * 24 for n, point in enumerate(clustered(600).tolist())}
     table = vectors(spark, points.items())

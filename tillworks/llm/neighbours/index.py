@@ -2,7 +2,8 @@
 
 Vectors and queries are frames of `vec_id` and `embedding`. A row takes no part if its id or vector is
 null, or if the vector is zero or has a null or non-finite component. A shorter vector counts as padded
-with zeros. Of several rows with one id, the one with the least vector stands. Other columns are ignored.
+with zeros. Of several rows with one id, the one with the least vector stands. Other columns are ignored,
+and an empty table on either side gives no rows.
 """
 
 import logging
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.common.batches import as_lists, offsets_of
 from tillworks.llm.common.rows import bounded_sample, stored
-from tillworks.llm.neighbours.router import Router
+from tillworks.llm.neighbours.router import Router, RouterTree
 from tillworks.llm.neighbours.scoring import MATCHES, as_matrix, best_matches
 from tillworks.operators.ranking import top_k_per_group
 
 _LOG = logging.getLogger(__name__)
 
 _TRAINING_VECTORS_PER_PART = 64
+_RANKS_AT_ONCE = 1 << 21
+_ROUTERS = "part long, weights array<double>, biases array<double>"
 
 
 @dataclass(frozen=True)
@@ -31,33 +34,60 @@ class PartitionIndex:
     """Every vector with its `part`, the router that assigned it, and the number of vectors in each part."""
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     sizes: np.ndarray
 
     @classmethod
     def build(
         cls, vectors: DataFrame, parts: int | None = None, max_training_vectors: int = 16_384
     ) -> "PartitionIndex":
-        """Fit the router on at most `max_training_vectors` vectors, and file all of them by it.
+        """Fit each router on at most `max_training_vectors` vectors, and file all vectors by them.
 
-        By default there are about half the root of the row count in parts, as far as the sample allows.
+        By default there are about half the root of the row count in parts. If one sample cannot teach that
+        many, every part is divided again by a router that a task fits on a sample of that part.
         """
         rows = stored(usable_vectors(vectors))
         count, dimensions = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         sample = as_matrix(bounded_sample(rows, "vec_id", max_training_vectors).toArrow()["embedding"], dimensions)
-        router = Router.fit(sample, parts or min(math.isqrt(count) // 2, len(sample) // _TRAINING_VECTORS_PER_PART))
+        parts, per_router = parts or math.isqrt(count) // 2, len(sample) // _TRAINING_VECTORS_PER_PART
+        root = Router.fit(sample, min(parts, per_router))
+        index = cls._filed(rows, RouterTree(root, [Router.undivided(dimensions)] * len(root.biases)))
+        if parts <= per_router or count == len(sample):
+            return index
+        divisions = np.clip(np.round(index.sizes * parts / count), 1, max(per_router, 1)).astype(int)
+        return cls._filed(rows, RouterTree(root, index._fit_branches(divisions, max_training_vectors)))
 
+    @classmethod
+    def _filed(cls, rows: DataFrame, router: RouterTree) -> "PartitionIndex":
         @F.arrow_udf("int")
         def likeliest_part(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.logits(as_matrix(embeddings, dimensions)).argmax(axis=1), pa.int32())
+            return pa.array(router.likeliest_parts(as_matrix(embeddings, len(router.root.weights))), pa.int32())
 
         filed = stored(rows.withColumn("part", likeliest_part("embedding")))
-        return cls(filed, router, _rows_per_part(filed, len(router.biases)))
+        return cls(filed, router, _rows_per_part(filed, router.offsets[-1]))
+
+    def _fit_branches(self, divisions: np.ndarray, max_training_vectors: int) -> list[Router]:
+        """For each part, a router that divides it in as many parts as `divisions` says."""
+        dimensions = self.dimensions
+
+        def fit(sample: pa.Table) -> pa.Table:
+            part = sample["part"][0].as_py()
+            router = Router.fit(as_matrix(sample["embedding"], dimensions), divisions[part])
+            return pa.table({"part": [part], "weights": [router.weights.ravel()], "biases": [router.biases]})
+
+        wanted = np.minimum(4 * _TRAINING_VECTORS_PER_PART * divisions, max_training_vectors)
+        draw = F.xxhash64(F.lit(2), "vec_id")
+        thinned = self.rows.where(F.pmod(draw, _per_part(np.maximum(self.sizes // wanted, 1))) == 0)
+        samples = top_k_per_group(thinned, ["part"], [draw], max_training_vectors).groupBy("part")
+        branches = list(self.router.branches)
+        for part, weights, biases in samples.applyInArrow(fit, _ROUTERS).toPandas().itertuples(index=False):
+            branches[part] = Router(np.reshape(weights, (dimensions, -1)), np.asarray(biases))
+        return branches
 
     @property
     def dimensions(self) -> int:
         """The length of the longest vector."""
-        return len(self.router.weights)
+        return len(self.router.root.weights)
 
     def recall_by_probes(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
         """The recall with 1, 2, ... parts probed, measured for a sample of the queries against brute force."""
@@ -85,8 +115,7 @@ class PartitionIndex:
         asked = usable_vectors(queries).toDF("query_id", "query")
         routed = stored(asked.withColumn("part", self._probed_parts(k, probes))).withColumn("part", F.explode("part"))
         vector_blocks, query_blocks = (
-            F.lit((sizes // block_rows + 1).tolist())[F.col("part")]
-            for sizes in (self.sizes, _rows_per_part(routed, len(self.sizes)))
+            _per_part(sizes // block_rows + 1) for sizes in (self.sizes, _rows_per_part(routed, len(self.sizes)))
         )
         cell, dimensions = ["part", "vector_block", "query_block"], self.dimensions
         asking = routed.withColumn("query_block", _one_of(query_blocks, "query_id"))
@@ -102,19 +131,25 @@ class PartitionIndex:
     def _probed_parts(self, k: int, probes: int) -> Column:
         router, sizes, dimensions = self.router, self.sizes, self.dimensions
 
-        @F.arrow_udf("array<int>")
-        def probed_parts(queries: pa.Array) -> pa.Array:
+        def route(queries: pa.Array) -> pa.Array:
             ranked = router.ranked_parts(as_matrix(queries, dimensions))
             held = sizes[ranked]
             probed = (held > 0) & ((np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= k))
             return as_lists(ranked[probed].astype(np.int32), offsets_of(probed.sum(axis=1)))
 
+        @F.arrow_udf("array<int>")
+        def probed_parts(queries: pa.Array) -> pa.Array:
+            step = _RANKS_AT_ONCE // len(sizes)
+            return pa.concat_arrays([route(queries[start : start + step]) for start in range(0, len(queries), step)])
+
         return probed_parts("query")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, target_recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, target_recall: float = 0.95, parts: int | None = None
+) -> DataFrame:
     """Index the vectors, measure how many parts reach the `target_recall`, and `search` with that many."""
-    index = PartitionIndex.build(vectors)
+    index = PartitionIndex.build(vectors, parts)
     recall = index.recall_by_probes(queries, k)
     probes = int(recall[:-1].searchsorted(target_recall)) + 1
     _LOG.info("Probing %d of %d parts, for a measured recall of %.3f.", probes, len(recall), recall[probes - 1])
@@ -137,6 +172,11 @@ def _rows_per_part(rows: DataFrame, parts: int) -> np.ndarray:
     return np.array([counts.get(part, 0) for part in range(parts)])
 
 
+def _per_part(numbers: np.ndarray) -> Column:
+    """The number of a row's `part`. As JSON, a long list crosses to the JVM in one call."""
+    return F.from_json(F.lit(str(numbers.tolist())), "array<long>")[F.col("part")]
+
+
 def _one_of(blocks: Column, id_column: str) -> Column:
     return F.pmod(F.xxhash64(id_column), blocks).cast("int")
 

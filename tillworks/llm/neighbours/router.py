@@ -6,7 +6,9 @@ space partitions for nearest neighbor search", 2020).
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -32,20 +34,52 @@ class Router:
         points = np.unique(_directions(sample), axis=0)
         parts = max(min(parts, len(points)), 1)
         if parts == 1:
-            return cls(np.zeros((sample.shape[1], 1)), np.zeros(1))
+            return cls.undivided(sample.shape[1])
         graph = neighbour_graph(points, min(GRAPH_DEGREE, len(points) - 1))
         part_of = balanced_parts(points, graph, parts)
         # The target is where a point's neighbours lie, which is what a query needs to know.
         targets = _tally(np.arange(len(points))[:, None], np.column_stack([part_of, part_of[graph]]), parts)
         return cls(*_fit_softmax(points, (targets / targets.sum(axis=1, keepdims=True)).astype(np.float32)))
 
+    @classmethod
+    def undivided(cls, dimensions: int) -> "Router":
+        """The router with one part."""
+        return cls(np.zeros((dimensions, 1)), np.zeros(1))
+
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and part, a number that rises with the part's probability."""
         return _directions(vectors) @ self.weights + self.biases
 
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router whose every part is divided by a router of its own. The parts of those are numbered in one run."""
+
+    root: Router
+    branches: Sequence[Router]
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """The number of each branch's first part, followed by the number of all parts."""
+        return np.cumsum([0, *(len(branch.biases) for branch in self.branches)])
+
+    def likeliest_parts(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the most probable part of its most probable branch."""
+        chosen = self.root.logits(vectors).argmax(axis=1)
+        parts = self.offsets[chosen]
+        for number in np.unique(chosen):
+            parts[chosen == number] += self.branches[number].logits(vectors[chosen == number]).argmax(axis=1)
+        return parts
+
     def ranked_parts(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all parts from the most probable to the least."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        logits, sizes = self._all_branches.logits(vectors), np.diff(self.offsets)
+        per_branch = self.root.logits(vectors) - np.logaddexp.reduceat(logits, self.offsets[:-1], axis=1)
+        return np.argsort(-(logits + per_branch.repeat(sizes, axis=1)), axis=1, kind="stable")
+
+    @cached_property
+    def _all_branches(self) -> Router:
+        return Router(*(np.hstack(arrays) for arrays in zip(*map(astuple, self.branches))))
 
 
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
