@@ -23,6 +23,7 @@ from tillworks.llm.search.maxscore import PairLists, best_in_shard, kth_best
 from tillworks.llm.search.postings import DIRECTORY, PAIR_LISTS, TERM_LISTS, CorpusSize, invert, shards_in
 from tillworks.operators.joins import lookup, union_all
 from tillworks.operators.ranking import top_k_per_group
+from tillworks.runtime.session import shuffle_partitions
 
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -69,7 +70,8 @@ class LexicalIndex:
         length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
         directories = lists.where(F.col("term") == DIRECTORY)
         shards, documents, terms = directories.agg(F.count("*"), F.sum("holders"), F.sum(length)).first()
-        return cls(lists, CorpusSize(documents or 0, terms or 0), max(1, math.ceil(shards / size.shards)), size)
+        groups = max(math.ceil(shards / size.shards), min(shards, shuffle_partitions(docs.sparkSession)), 1)
+        return cls(lists, CorpusSize(documents or 0, terms or 0), groups, size)
 
     def with_pairs(self, expected_queries: DataFrame) -> "LexicalIndex":
         """The index with pair lists for the terms that these queries read one after the other.
@@ -102,6 +104,9 @@ class LexicalIndex:
         if self.pair_lists is not None:
             pairs = self.pair_lists.join(_neighbouring_terms(weighted), ["term", "partner"])
             lists = union_all([lists, pairs.withColumn("group", self._group())])
+            # Spark takes quadratic time to hand Python a long run of null lists.
+            filled = {name: F.coalesce(name, F.array()) for name, kind in lists.dtypes if kind.startswith("array")}
+            lists = lists.withColumns(filled).fillna({"partner": ""})
 
         def search_group(lists: pa.Table, block: pa.Table) -> pa.Table:
             return _first_per_query(_stacked(list(_search_shards(lists, block, corpus, k))), block, k)
@@ -152,7 +157,8 @@ def _neighbouring_terms(weighted: DataFrame) -> DataFrame:
 def _search_shards(lists: pa.Table, block: pa.Table, corpus: CorpusSize, k: int) -> Iterator[pa.Table]:
     """The hits of each shard. What a query has found so far sets the score that later shards must reach."""
     queries = [list(zip(*entries)) for entries in zip(block["terms"].to_pylist(), block["weights"].to_pylist())]
-    leaders, is_term_list = [np.empty(0, np.int64)] * len(queries), pc.is_valid(lists["docs"])
+    leaders = [np.empty(0, np.int64)] * len(queries)
+    is_term_list = pc.greater(pc.list_value_length(lists["docs"]), 0)
     pair_rows = lists.filter(pc.invert(is_term_list))
     for shard in shards_in(lists.filter(is_term_list), corpus):
         pairs = _pair_lists(pair_rows.filter(pc.equal(pair_rows["shard"], shard.number)))
