@@ -22,7 +22,7 @@ from tillworks.llm.common.fitting import fit_logistic, labelled_sample, probabil
 from tillworks.llm.common.rows import stored
 from tillworks.llm.common.texts import decodable
 
-# Common insults in English, German, French and Spanish, from which training starts.
+# Common insults in English, German, French and Spanish, from which training may start.
 SEED_TERMS = (
     "asshole*", "bastard*", "bitch*", "clown*", "cretin*", "disgusting", "dumb", "dumbass*", "dumber", "dumbest",
     "fuck*", "idiot*", "imbecil*", "jerk", "kill yourself", "loser*", "moron*", "pathetic", "scum*", "shit",
@@ -100,14 +100,15 @@ def fit_lexicon(
 
     Spark counts the words and word stems of that sample, and the `max_learned_terms` most typical of
     toxic documents join the seeds; that number bounds the size of the model. A non-negative lasso then weighs
-    them and drops what the others explain. The seeds also share one weight, so that a seed which the sample
-    lacks still counts. Without both toxic and clean examples, the result is the seeds at a default weight.
+    them and drops what the others explain. In a second fit the seeds and the surviving terms also share
+    one weight, so that a term counts even if the sample has it seldom or never. Without both toxic and clean
+    examples, the result is the seeds, or for want of any the `SEED_TERMS`, at a default weight.
     """
     prefer_small_batches(docs.sparkSession)
     sample = stored(labelled_sample(docs, labels, max_training_rows))
     rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, rows):
-        return Lexicon(dict.fromkeys(seeds, _SEED_WEIGHT), _SEED_BIAS, exceptions)
+        return Lexicon(dict.fromkeys(seeds or SEED_TERMS, _SEED_WEIGHT), _SEED_BIAS, exceptions)
 
     terms = _without_overlaps(seeds, _telling_terms(sample, toxic / rows, 10 * max_learned_terms))
     terms = terms[: len(seeds) + max_learned_terms]
@@ -116,10 +117,14 @@ def fit_lexicon(
     found = table["rates"].combine_chunks()
     features = np.zeros((rows, len(terms) + 1), np.float32)
     features[found.value_parent_indices(), found.flatten().field("term")] = found.flatten().field("rate")
-    features[:, -1] = features[:, : len(seeds)].sum(axis=1)
 
-    bias, weights = fit_logistic(features, table["label"].to_numpy(), lasso=0.3, ridge=0.02, non_negative=True)
-    weights[: len(seeds)] += weights[-1]
+    def fit_with_one_weight_for(sharers: np.ndarray) -> tuple[float, np.ndarray]:
+        features[:, -1] = features[:, :-1] @ sharers
+        bias, weights = fit_logistic(features, table["label"].to_numpy(), lasso=0.3, ridge=0.02, non_negative=True)
+        return bias, weights[:-1] + weights[-1] * sharers
+
+    is_seed = np.arange(len(terms)) < len(seeds)
+    bias, weights = fit_with_one_weight_for(is_seed | (fit_with_one_weight_for(is_seed)[1] > 0))
     kept = {term: weight for term, weight in zip(terms, weights.round(4).tolist()) if weight}
     return Lexicon(kept, round(bias, 4), exceptions)
 
