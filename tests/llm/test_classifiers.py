@@ -123,7 +123,8 @@ def test_the_statistics_match_plain_counting(spark):
 def test_toxicity_matches_a_plain_search_for_each_term(spark):
     draw = random.Random(6)
     words = ["bad", "b4d", "BÁD", "badge", "apple", "apples", "so", "rude", "ruder", "crude"]
-    texts = ["".join(draw.choice(words) + draw.choice([" ", ", ", "\n"]) for _ in range(draw.randint(0, 12))) for _ in range(150)]
+    spaced = [word + gap for word in words for gap in (" ", ", ", "\n")]
+    texts = ["".join(draw.choices(spaced, k=draw.randint(0, 12))) for _ in range(150)]
 
     def score(text):
         plain = " ".join(re.findall(r"\w+", text.lower().replace("4", "a").replace("á", "a")))
@@ -136,7 +137,8 @@ def test_toxicity_matches_a_plain_search_for_each_term(spark):
 
 
 def test_signs_and_accents_hide_no_insult_and_longer_words_are_none(spark):
-    toxic = ["you idiot moron", "you @idiot @moron", "stop!idiot stop!moron", "you ídiot möron", "@id!ot $tupid", "idi\U000e0041ot jerk"]
+    toxic = ["you idiot moron", "you @idiot @moron", "stop!idiot stop!moron", "you ídiot möron", "@id!ot $tupid"]
+    toxic += ["idi\U000e0041ot jerk"]
     clean = ["Shiitake and shitake, Dumbledore and Dumbo", "\U00020000trash \U00020000jerk"]
     scores = toxicity(spark, Lexicon(dict.fromkeys(SEED_TERMS, 4), bias=-4), toxic + clean)
     assert min(scores[: len(toxic)]) > 0.9 > 0.1 > max(scores[len(toxic) :])

@@ -79,7 +79,8 @@ def test_no_pair_is_lost_when_items_share_boilerplate(splitting_spark, min_cover
 
 def test_short_items_and_those_without_spaces_are_found_where_they_are_quoted(spark):
     tests = [(1, "Who wrote Hamlet?"), (2, "水的沸点是多少摄氏度"), (3, "Define entropy")]
-    docs = [(1, "Quiz: who wrote Hamlet, and when?"), (2, "请问水的沸点是多少摄氏度呢"), (3, "Who wrote it? Hamlet. Entropy: define 水的")]
+    docs = [(1, "Quiz: who wrote Hamlet, and when?"), (2, "请问水的沸点是多少摄氏度呢")]
+    docs += [(3, "Who wrote it? Hamlet. Entropy: define 水的")]
     found = benchmark_overlaps(documents(spark, [*docs, (4, "define entropy")]), items(spark, tests))
     assert tuples(found.select("doc_id", "item_id", "coverage")) == [(1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)]
 

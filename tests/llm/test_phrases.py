@@ -31,7 +31,8 @@ def prefix_counts(paths):
 
 
 def spelled(phrases):
-    return {b"".join(words).decode(): count for words, count in zip(phrases.as_lists().to_pylist(), phrases.counts.tolist())}
+    texts = (b"".join(words).decode() for words in phrases.as_lists().to_pylist())
+    return dict(zip(texts, phrases.counts.tolist()))
 
 
 def by_plain_counting(rows, min_count, max_words=4):
@@ -40,7 +41,8 @@ def by_plain_counting(rows, min_count, max_words=4):
         for piece in re.split(rb"[.,;:!?\n\v\f\r]", (text or "").encode().lower()):
             words = tuple(word.decode() for word in re.findall(rb"[^ \t]+", piece))
             spans = ((start, start + width) for start in range(len(words)) for width in range(max_words + 1))
-            counts.update(("und" if lang is None else lang, words[start:end]) for start, end in spans if end <= len(words))
+            phrases = (words[start:end] for start, end in spans if end <= len(words))
+            counts.update(("und" if lang is None else lang, phrase) for phrase in phrases)
     candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
     absorbed = {
         (lang, words[start:end])
@@ -51,7 +53,8 @@ def by_plain_counting(rows, min_count, max_words=4):
     }
     found = []
     for lang, words in candidates.keys() - absorbed:
-        a, cuts = counts[lang, words], [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        a = counts[lang, words]
+        cuts = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
         score, _, left, right = min((2_000_000 * a // (left + right), k, left, right) for k, left, right in cuts)
         found.append((lang, " ".join(words), a, left, right, counts[lang, ()], score))
     return sorted(found)
@@ -67,7 +70,7 @@ def test_a_transducer_counts_every_prefix_with_the_fewest_states(paths):
     counts, built = prefix_counts(paths), automaton_of(paths)
     assert spelled(phrase_counts(built)) == counts
     futures = {
-        frozenset((longer[len(phrase) :], count) for longer, count in counts.items() if longer.startswith(phrase) and longer != phrase)
+        frozenset((longer[len(phrase) :], n) for longer, n in counts.items() if re.match(f"{phrase}.", longer))
         for phrase in ["", *counts]
     }
     assert len(built.degrees) == len(futures)
@@ -93,10 +96,11 @@ def test_counts_beyond_the_exact_range_of_a_double_survive():
 
 
 @pytest.mark.parametrize("size", [MergeSize(), MergeSize(shard_bytes=2000, task_bytes=2500, fan_out=3)])
-def test_one_round_of_uniting_and_three_give_the_plain_counts(either_spark, size):
+def test_uniting_on_one_level_and_on_three_give_the_plain_counts(either_spark, size):
     draw = random.Random(2)
     words = ["a", "B", "b", "c", "É", "é", "d\x00", "New York", "on the other hand", "e.", "f,g", "\t", "h\n"]
-    rows = [(draw.choice(["en", "a", "", "und", None]), " ".join(draw.choices(words, k=draw.randint(0, 90)))) for _ in range(250)]
+    langs = ["en", "a", "", "und", None]
+    rows = [(draw.choice(langs), " ".join(draw.choices(words, k=draw.randint(0, 90)))) for _ in range(250)]
     found = find_collocations(texts(either_spark, rows).repartition(3), min_count=5, size=size)
     assert sorted(map(tuple, found.collect())) == by_plain_counting(rows, 5)
 

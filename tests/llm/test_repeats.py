@@ -103,7 +103,8 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_the_job_reports_digests_of_what_is_left(spark, tiny_data):
     rows = jobs.read_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
     expected = {
-        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"), removed)
+        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
+        + (kept.decode(errors="replace"), removed)
         for doc_id, size, kept, removed in brute_force(rows, 400)
     }
     found = jobs.repeated_passages(spark, tiny_data).collect()

@@ -77,7 +77,8 @@ def test_bounds_hold_and_skipping_loses_no_document(texts, weights, k, needed):
     shard = shard_of(texts)
     query = [entry for entry in weights.items() if entry[0] in shard.list_of]
     pairs = pair_lists(shard, query)
-    for place, (paired, single) in enumerate(zip(remaining_bounds(query, shard, pairs), remaining_bounds(query, shard, {}))):
+    bounds = zip(remaining_bounds(query, shard, pairs), remaining_bounds(query, shard, {}))
+    for place, (paired, single) in enumerate(bounds):
         highest = max(plain_scores(shard, query[place:]).values(), default=0)
         assert highest <= paired <= single
         assert highest == paired or len(query) - place > 2

@@ -5,6 +5,8 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,31 @@ def test_random_keys_have_about_uniform_p_values(spark, encoding):
     assert sum(p < 0.5 for p in values) / len(values) == pytest.approx(0.5, abs=0.1)
 
 
+@pytest.mark.parametrize("alphabet", [digits + "abcdef", digits + ascii_uppercase + ascii_lowercase])
+def test_the_four_p_values_match_their_textbook_formulas(spark, alphabet):
+    draw, k = random.Random(8), len(alphabet)
+    tokens = [alphabet[9:11] + "a" + "".join(draw.choices(alphabet, k=draw.randint(20, 90))) for _ in range(60)]
+
+    def chi_squared_tail(statistic, freedom):
+        half, shape = statistic / 2 + 1e-12, freedom / 2
+        return 1 - sum(math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in range(400))
+
+    def uniformity(token, kind):
+        expected = {name: size * len(token) / k for name, size in Counter(map(kind, alphabet)).items()}
+        seen = Counter(map(kind, token))
+        return chi_squared_tail(sum((seen[name] - due) ** 2 / due for name, due in expected.items()), len(expected) - 1)
+
+    for token, found in documents(spark, enumerate(tokens)).select("text", randomness_tests(F.col("text"))).collect():
+        pairs = list(pairwise(alphabet.index(symbol) - (k - 1) / 2 for symbol in token))
+        runs = sum(1 if one * other < 0 else -1 for one, other in pairs)
+        serial = sum(one * other for one, other in pairs) * 12 / (k * k - 1)
+        tails = [math.erfc(abs(total) / math.sqrt(2 * len(pairs))) for total in (runs, serial)]
+        assert [found.symbols, found.runs, found.serial] == pytest.approx([uniformity(token, str), *tails], abs=0.001)
+        # The cube-root approximation is rough with one or two degrees of freedom.
+        by_class = uniformity(token, lambda symbol: (symbol.islower(), symbol.isupper()))
+        assert found.classes == pytest.approx(by_class, abs=0.055)
+
+
 def test_each_test_catches_its_own_kind_of_order(spark):
     tokens = {
         "symbols": "0a0a00aa0aa0a00a" * 2,

@@ -23,9 +23,11 @@ def by_all_windows(rows, width):
             first_holder.setdefault(window, doc_id)
     outcomes = Counter()
     for doc_id, words in docs:
-        copied = [start for start, window in windows_of(words, width) if doc_id is not None and first_holder[window] < doc_id]
+        windows = [] if doc_id is None else windows_of(words, width)
+        copied = [start for start, window in windows if first_holder[window] < doc_id]
         removed = frozenset(start + step for start in copied for step in range(width))
-        outcomes[doc_id, len(words), removed, tuple(word for place, word in enumerate(words) if place not in removed)] += 1
+        kept = tuple(word for place, word in enumerate(words) if place not in removed)
+        outcomes[doc_id, len(words), removed, kept] += 1
     return outcomes
 
 
@@ -33,7 +35,8 @@ def outcomes(cleaned):
     found = Counter()
     for doc_id, n_words, removed, text in cleaned.collect():
         assert all(one.end < other.start for one, other in zip(removed, removed[1:]))
-        found[doc_id, n_words, frozenset(place for span in removed for place in range(*span)), tuple(text.encode().split())] += 1
+        places = frozenset(place for span in removed for place in range(*span))
+        found[doc_id, n_words, places, tuple(text.encode().split())] += 1
     return found
 
 
@@ -64,7 +67,7 @@ def test_random_texts_of_few_different_words(spark, width, block_windows, letter
 
 def test_only_the_first_of_many_holders_keeps_a_passage(splitting_spark):
     passage = prose(40, seed=-1)
-    rows = [(number, f"{prose(number % 7, seed=number + 9)} {passage}\n{prose(5, seed=number + 999)}") for number in range(400)]
+    rows = [(n, f"{prose(n % 7, seed=n + 9)} {passage}\n{prose(5, seed=n + 999)}") for n in range(400)]
     cleaned = remove_copied_passages(documents(splitting_spark, rows[::-1]).repartition(6))
     assert outcomes(cleaned) == by_all_windows(rows, 13)
 
@@ -75,7 +78,8 @@ def test_the_white_space_between_kept_words_stays(spark):
 
 
 def test_odd_rows(spark):
-    later = [(20, ODD_ROWS[5][1]), (21, "x " * 50_000), (22, "x " * 20), (23, prose(90, seed=10)), (24, prose(90, seed=11))]
+    later = [(20, ODD_ROWS[5][1]), (21, "x " * 50_000), (22, "x " * 20)]
+    later += [(23, prose(90, seed=10)), (24, prose(90, seed=11))]
     later += [(None, prose(90, seed=8)), (25, prose(30, seed=9)), (25, prose(30, seed=9))]
     docs = odd_documents(spark).unionByName(documents(spark, later), allowMissingColumns=True)
     assert outcomes(remove_copied_passages(docs)) == by_all_windows(ODD_ROWS + later, 13)

@@ -57,7 +57,8 @@ class BytePairTokenizer:
 
     @cached_property
     def _unsplit(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=_read_ranks(self._rank_file), special_tokens={})
+        ranks = _read_ranks(self._rank_file)
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
 
 def _read_ranks(rank_file: bytes) -> dict[bytes, int]:

@@ -17,7 +17,9 @@ from tillworks.llm.decontamination.tiling import Tile, tiles_from_hits
 from tillworks.operators.joins import lookup, union_all
 
 # The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
-_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿々-ヿ㐀-鿿豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+)
 WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
 # A seed that more items hold is boilerplate, such as the wording of a question template.
 COMMON_SEED_ITEMS = 8

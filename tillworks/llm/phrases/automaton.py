@@ -104,7 +104,8 @@ class Automaton:
         numbers = [self.degrees, self.labels, self.weights, np.diff(self.targets, prepend=0)]
         narrow = [values.astype(np.min_scalar_type(-int(np.abs(values).max()) - 1)) for values in numbers]
         columns = [as_lists(values, [0, len(values)]) for values in (self.words, *narrow)]
-        record, sink = pa.record_batch(columns, ["words", "degrees", "labels", "weights", "steps"]), pa.BufferOutputStream()
+        record = pa.record_batch(columns, ["words", "degrees", "labels", "weights", "steps"])
+        sink = pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         with pa.ipc.new_stream(sink, record.schema, options=options) as writer:
             writer.write(record)

@@ -60,8 +60,8 @@ class PhraseCounts:
         self._max_words, self._min_count, self._size = max_words, min_count, size
         total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         self._tasks = math.ceil(total_bytes / size.task_bytes)
-        self._rounds = next(rounds for rounds in count(1) if size.fan_out**rounds >= self._tasks)
-        self._cuts = _even_cuts(texts, total_bytes, size.fan_out**self._rounds, max_words)
+        self._levels = next(levels for levels in count(1) if size.fan_out**levels >= self._tasks)
+        self._cuts = _even_cuts(texts, total_bytes, size.fan_out**self._levels, max_words)
 
         def unite(rows: pa.Table) -> pa.Table:
             return _transducer_rows(union(_automata(rows), min_count), [], rows["range"][0].as_py(), 0)
@@ -106,20 +106,20 @@ class PhraseCounts:
             first_range, lot = rows["range"][0].as_py() * fan_out, rows["lot"][0].as_py()
             return _transducer_rows(union(_automata(rows)), cuts, first_range, lot)
 
-        outermost = [[bytes(word) for word in cut] for row in self._cuts_in_round(0).collect() for cut in row.cuts]
+        outermost = [[bytes(word) for word in cut] for row in self._cuts_at_level(0).collect() for cut in row.cuts]
         build = partial(_build, cuts=outermost, max_words=self._max_words, shard_bytes=self._size.shard_bytes)
         transducers = texts.select("lang", "text").mapInArrow(build, _TRANSDUCERS)
-        for number in range(1, self._rounds):
+        for number in range(1, self._levels):
             lots = F.lit(math.ceil(self._tasks / fan_out**number)).cast("long")
             dealt = transducers.withColumn("lot", F.pmod(F.xxhash64("range", "origin"), lots))
-            inner = self._cuts_in_round(number).withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+            inner = self._cuts_at_level(number).withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
             tasks = dealt.groupBy("range", "lot").cogroup(inner.groupBy("range", "lot"))
             transducers = tasks.applyInArrow(refine, _TRANSDUCERS)
         return transducers
 
-    def _cuts_in_round(self, number: int) -> DataFrame:
-        """For each `range` of the round before, the fewer than `fan_out` ascending `cuts` that divide it."""
-        outer, inner = (self._size.fan_out ** (self._rounds - done) for done in (number, number + 1))
+    def _cuts_at_level(self, number: int) -> DataFrame:
+        """For each `range` of the level before, the fewer than `fan_out` ascending `cuts` that divide it."""
+        outer, inner = (self._size.fan_out ** (self._levels - done) for done in (number, number + 1))
         chosen = self._cuts.where(f"number % {inner} = 0 AND number % {outer} <> 0")
         grouped = chosen.groupBy(F.expr(f"number div {outer}").alias("range"))
         return grouped.agg(F.sort_array(F.collect_list("path")).cast("array<array<binary>>").alias("cuts"))
@@ -131,7 +131,8 @@ def _even_cuts(texts: DataFrame, total_bytes: int, ranges: int, max_words: int)
     drawn = texts.select("lang", "text", F.explode(F.array_repeat(F.lit(0), draws.cast("int"))))
     excerpt = F.substring("text", (F.rand(1) * F.length("text")).cast("int"), _SAMPLE_CHARS)
     piece = ascii_lower(F.regexp_extract(excerpt, f"[ \t{BREAKS}]+([^{BREAKS}]*)", 1))
-    sample = stored(drawn.select(F.concat(F.array("lang"), F.slice(F.split(piece, "[ \t]+"), 1, max_words)).alias("path")))
+    path = F.concat(F.array("lang"), F.slice(F.split(piece, "[ \t]+"), 1, max_words))
+    sample = stored(drawn.select(path.alias("path")))
     placed = OrderedGroups.of(sample, [], ["path"]).numbered("place").rows()
     number = F.floor(F.col("place") * (ranges / (sample.count() + 1))).alias("number")
     return stored(placed.groupBy(number).agg(F.min("path").alias("path")))

@@ -79,7 +79,9 @@ def with_token_ids(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Add the `token_ids` of `text`, their number `n_tokens`, and whether they make a `round_trip` to it.
 
     A null text is empty, and bytes that are not UTF-8 are replaced by U+FFFD. Rows are encoded one by
-    one, so ids and repeated rows do not matter.
+    one, so ids and repeated rows do not matter, and an empty table gives no rows. A very long text is
+    encoded whole; a word that no piece boundary cuts, such as one letter repeated, takes about a minute
+    for each million characters.
     """
     prefer_small_batches(docs.sparkSession)
     added = StructType.fromDDL("token_ids array<int>, n_tokens int, round_trip boolean")

@@ -56,7 +56,8 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     Positions count code points from 0, and `end` is exclusive. Matches of one kind are leftmost and do
     not overlap; those of different kinds may. An assignment's span is its value alone. A random token
     is left out if a known shape already covers it. A null or empty text has no secrets. Repeated rows
-    each get their result and each count towards the cutoffs. The texts are read twice and never shuffled.
+    each get their result and each count towards the cutoffs. The texts, however long, are read whole,
+    twice, and never shuffled. An empty table gives no rows.
     """
     return docs.withColumn("secrets", once(secret_spans(or_empty(), randomness_cutoffs(docs, false_discovery_rate))))
 

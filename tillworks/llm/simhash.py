@@ -36,7 +36,8 @@ def near_duplicate_groups(
     Links chain, and a document reaches itself. Texts without words, null ones included, have the
     fingerprint 0 and link like any other. Exact copies of a row give one row. A null id joins its
     component but never names it. Other columns are ignored. A bucket of more than `max_bucket`
-    different fingerprints is split by a further family of masks, which changes no result.
+    different fingerprints is split by a further family of masks, which changes no result. A very long
+    text is fingerprinted whole, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, radius, max_bucket).select("doc_id", "fingerprint", "component_id")
 

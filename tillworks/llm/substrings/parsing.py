@@ -80,4 +80,4 @@ def parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
         blocks = batch.select(["id_key", "text_key", "start"]).take(np.repeat(range(len(batch)), list(map(len, found))))
         spans = np.array([span for spans in found for span in spans], np.int64).reshape(-1, 2)
         starts, ends = spans.T + blocks["start"].to_numpy()
-        yield pa.record_batch({"id_key": blocks["id_key"], "text_key": blocks["text_key"], "start": starts, "end": ends})
+        yield pa.record_batch([*blocks.columns[:2], starts, ends], ["id_key", "text_key", "start", "end"])

@@ -40,7 +40,8 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 13, block_windows:
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(*row_key(docs), "doc_id", or_empty().cast("binary").alias("text"))
     shared = stored(_shared_blocks(texts.where("doc_id IS NOT NULL").drop("doc_id"), min_words, block_windows))
-    spans = _with_references(shared, min_words).mapInArrow(partial(parsing.parse_blocks, min_words=min_words), parsing.SPANS)
+    parse = partial(parsing.parse_blocks, min_words=min_words)
+    spans = _with_references(shared, min_words).mapInArrow(parse, parsing.SPANS)
     packed = F.expr("shiftleft(start, 32) + (end - start)")
     per_text = stored(spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans")))
     cut = F.arrow_udf(blocks.remove_words, blocks.REMAINDER)("text", "spans")
@@ -66,7 +67,8 @@ def _with_references(shared: DataFrame, min_words: int) -> DataFrame:
     find = partial(blocks.find_holders, min_words=min_words)
     holders = shared.select("id_key", "block", "text").mapInArrow(find, blocks.HOLDERS)
     same_window = Window.partitionBy("key")
-    first_block = F.when(F.min("doc_id").over(same_window) < F.col("doc_id"), F.min_by("block", "doc_id").over(same_window))
+    is_later = F.col("doc_id") > F.min("doc_id").over(same_window)
+    first_block = F.when(is_later, F.min_by("block", "doc_id").over(same_window))
     links = holders.select("block", F.coalesce("reference", first_block).alias("reference"))
     links = stored(links.where("reference IS NOT NULL").distinct())
 
