@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the other
 tables. Its result is written to the cluster's shared folder and read back, so the loss of an executor
-never repeats an earlier stage. Every stage reads a null text as empty, accepts null or shared ids and
-an empty table, and passes extra columns through.
+never repeats an earlier stage. Every stage reads a null text as empty and a very long one whole,
+accepts null or shared ids, gives no rows for an empty table, and passes extra columns through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
