@@ -1,7 +1,7 @@
 """Loading CSV without a declared schema. The files, with their deliberate faults, are made up for the tests."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -10,7 +10,7 @@ import pytest
 from tests.support.results import tuples
 from tests.test_delivery import write_csv
 from tillworks.plans.loads.delivered import csv_schemaless_load
-from tillworks.plans.reports.sales import top_by_volume
+from tillworks.plans.reports.sales import seasonality, top_by_volume
 from tillworks.sources.formats import read_csv_by_name
 from tillworks.sources.tables import open_table, open_tables
 
@@ -31,6 +31,9 @@ MERGES = [
     ("2024-02-29", "", "date"),
     ("2024-02-29", "2023-02-29", "string"),
     ("2024-02-29", "2024", "string"),
+    ("2026-03-08 02:30:00", "2026-01-02T03:04:05.000006", "timestamp_ntz"),
+    ("2026-03-08 02:30:00", "2026-01-02 03:04:05.0000006", "string"),
+    ("2026-03-08 02:30:00", "2026-01-02", "string"),
     ("", "", "string"),
 ]
 
@@ -43,6 +46,7 @@ def test_types_merge_over_files_with_different_headers_and_no_value_changes(spar
     table = read_csv_by_name(spark, str(tmp_path))
     assert table.dtypes == [("file", "bigint"), *zip(names, types)]
     readers = {"bigint": int, "decimal": Decimal, "date": date.fromisoformat, "string": str}
+    readers["timestamp_ntz"] = datetime.fromisoformat
     assert tuples(table) == [
         (file, *(readers[kind.partition("(")[0]](text) if text else None for text, kind in zip(texts, types)))
         for file, texts in enumerate([first, second], 1)
@@ -82,12 +86,13 @@ def test_a_table_cannot_take_the_place_of_a_quarantine(spark, tmp_path):
 
 
 def test_a_report_runs_on_tables_that_were_loaded_without_their_schemas(spark, tiny_data, tmp_path, output_dir):
-    for name in ("products", "purchase_lines"):
+    for name in ("products", "purchases", "purchase_lines"):
         table = pq.read_table(f"{tiny_data}/{name}.parquet")
         rows = [table.column_names, *(row.values() for row in table.to_pylist())]
         write_csv(tmp_path / "delivery" / f"{name}.csv", rows)
-    csv_schemaless_load(spark, str(tmp_path / "delivery"), output_dir)
-    assert tuples(top_by_volume(spark, output_dir)) == tuples(top_by_volume(spark, tiny_data))
+    csv_schemaless_load(spark, str(tmp_path / "delivery"), output_dir, find_times=True)
+    for report in (top_by_volume, seasonality):
+        assert tuples(report(spark, output_dir)) == tuples(report(spark, tiny_data))
 
 
 def test_an_extract_that_is_not_declared_opens_with_the_types_of_its_content(spark, tmp_path):

@@ -13,8 +13,10 @@ from tests.support.results import tuples
 from tests.test_destination import HARD_TEXTS
 from tillworks.plans.loads.delivered import DELIVERED_TABLES, csv_delivery_load
 from tillworks.plans.reports import sales
+from tillworks.runtime.scratch import scratch_scope
 from tillworks.sources.delivery import MissingColumn, read_delivery, read_strictly
 from tillworks.sources.destination import Destination
+from tillworks.sources.tables import open_tables
 
 
 def write_csv(path, rows, opener=open, encoding="utf-8", **dialect):
@@ -87,6 +89,13 @@ def test_reports_run_on_a_delivery_and_on_the_tables_loaded_from_it(spark, tiny_
         assert original == loaded == delivered
 
 
+def test_a_table_that_is_first_opened_for_one_batch_can_be_read_in_the_next(spark, delivery):
+    tables = open_tables(spark, delivery)
+    with scratch_scope():
+        products = tables["products"].count()
+    assert tables["products"].count() == products
+
+
 def test_a_header_without_a_declared_column_stops_the_whole_load(spark, delivery, output_dir):
     write_csv(delivery / "purchases.csv", [("purchase_id", "customer_id", "received_at")])
     with pytest.raises(MissingColumn, match="purchases.csv lacks purchased_at"):

@@ -9,11 +9,12 @@ from tillworks.functions.columns import ColumnLike, as_column
 
 KEY_SEPARATOR = ":"
 
-# The written forms that count as a number, a price and a date.
+# The written forms that count as a number, a price, a date and a time.
 INTEGER_PATTERN = "-?[0-9]+"
 DECIMAL_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
 PRICE_PATTERN = r"[0-9]{1,8}(\.[0-9]{1,2})?"
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME_PATTERN = DATE_PATTERN + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
 # The most characters that may stand before the @ of an address.
 MAX_LOCAL_PART = 64

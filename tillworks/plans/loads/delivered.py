@@ -81,13 +81,16 @@ def csv_large_file_load(
     return union_tagged(verdicts, "verdict").select("record_no", "verdict", *loaded[table].columns)
 
 
-def csv_schemaless_load(spark: SparkSession, data: str, output_dir: str | None = None) -> DataFrame:
+def csv_schemaless_load(
+    spark: SparkSession, data: str, output_dir: str | None = None, find_times: bool = False
+) -> DataFrame:
     """Load CSV files of unknown columns into typed tables, without a declared schema and without losing a value.
 
     Each `<table>.csv` file or folder in `data`, and each folder `<table>`, becomes a table. Its files may
     differ in their headers: columns are matched by exact name, and are null where a file lacks them. Every
-    column gets the narrowest type that holds all its values exactly. A record that does not fit its own
-    header goes to `<table>_quarantine`.
+    column gets the narrowest type that holds all its values exactly: 'integer', 'decimal', 'date', with
+    `find_times` also 'time', or else 'text'. A record that does not fit its own header goes to
+    `<table>_quarantine`.
 
     Returns each column's `column_type`, with the table's `total_rows`, the column's `filled_rows` and its
     `control_total`: the sum of its numbers, of its texts' lengths, or of its days since 1970.
@@ -100,7 +103,8 @@ def csv_schemaless_load(spark: SparkSession, data: str, output_dir: str | None =
 
     def load(name: str) -> None:
         with scratch_scope():
-            records, (values, _) = sources[name].records(), typed_columns(sources[name], infer_schema(sources[name]))
+            values, _ = typed_columns(sources[name], infer_schema(sources[name], find_times))
+            records = sources[name].records()
             draft.write(name, records.where(F.isnull(REASON)).select(*values))
             draft.write(quarantine_of(name), records.where(F.isnotnull(REASON)).select(*EVIDENCE))
 

@@ -62,7 +62,7 @@ def file_stamps(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def data_files(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths of the `file_stamps`, in order."""
-    return sorted(row.path for row in file_stamps(spark, paths).collect())
+    return sorted({row.path for row in file_stamps(spark, paths).collect()})
 
 
 def entries(spark: SparkSession, folder: str) -> dict[str, bool]:

@@ -33,7 +33,8 @@ FRAMED = "source_file string, split long, header int, width int, role int, place
 # The `place` of a COUNT is the number of a split's records; a split that is never certain has none.
 RECORD, HEAD, CONTEXT, TAIL, COUNT = range(5)
 
-_ROWS_PER_BATCH = 8192
+_BYTES_PER_BATCH = 1 << 20
+_ROWS_AT_ONCE = 128
 _RECORDS_AHEAD = 2
 _IN_QUOTES = rb'(?:[^"]++|"")*+'
 _FIELD = rb'(?:"%s"|[^",]*+)' % _IN_QUOTES
@@ -94,8 +95,10 @@ class Lines:
         if not _ENDS_QUOTED(self._line(start)):
             return start + 1
         cuts, end = self._follow_quotes(start + 1)
-        likeliest = max([end, *cuts] if self._is_whole(start, end) else cuts, key=self._support)
-        return likeliest if self._support(likeliest) else end or cuts[0]
+        support, cut = max(zip(map(self._support, cuts), cuts), key=itemgetter(0))
+        if not support or (self._is_whole(start, end) and self._support(end) >= support):
+            return end or cut
+        return cut
 
     def _is_whole(self, start: int, end: int | None) -> bool:
         return bool(end) and _field_count(b"".join(islice(self.ahead, start, end))) == self._width
@@ -191,10 +194,18 @@ def _values(parts: Iterable[pa.RecordBatch], name: str) -> Iterator[bytes]:
     return chain.from_iterable(part[name].to_numpy(zero_copy_only=False) for part in parts)
 
 
+def _next_batch(texts: Iterator[bytes]) -> list[bytes]:
+    rows, size = [], 0
+    while size < _BYTES_PER_BATCH and (more := list(islice(texts, _ROWS_AT_ONCE))):
+        rows += more
+        size += len(more) + sum(map(len, more))
+    return rows
+
+
 def _framed(origin: dict, role: int, texts: Iterable[bytes], place: int = 0) -> Iterator[pa.RecordBatch]:
     texts, shared = iter(texts), {**origin, "role": role}
     types = dict(zip([*ORIGIN, "role"], [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]))
-    while rows := list(islice(texts, _ROWS_PER_BATCH)):
+    while rows := _next_batch(texts):
         columns = {name: pa.repeat(pa.scalar(shared[name], kind), len(rows)) for name, kind in types.items()}
         yield pa.record_batch({**columns, "place": place + np.arange(len(rows)), "text": pa.array(rows, pa.binary())})
         place += len(rows)

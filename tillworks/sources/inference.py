@@ -12,12 +12,23 @@ from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, StructField, StructType
-
-from tillworks.functions.text import matches, parse_date
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from tillworks.functions.text import TIME_PATTERN, matches, parse_date
 from tillworks.sources.csv_files import REASON, CsvFiles, Heading
 
-TYPE_NAMES = {LongType: "integer", DecimalType: "decimal", DateType: "date", StringType: "text"}
+TYPE_NAMES = {
+    LongType: "integer", DecimalType: "decimal", DateType: "date", TimestampNTZType: "time", StringType: "text"
+}
 
 _MAX_PRECISION = 38
 # Leading zeros are part of a code, so a number has none to spare.
@@ -32,6 +43,7 @@ class Fits(IntFlag):
     INTEGER = 1
     DECIMAL = 2
     DATE = 4
+    TIME = 8
 
 
 @dataclass(frozen=True)
@@ -47,19 +59,22 @@ class Evidence:
         return Evidence(self.fits & other.fits, max(self.digits, other.digits), max(self.places, other.places))
 
     def narrowest_type(self) -> DataType:
-        """The first of bigint, decimal, date and string that holds every value exactly."""
+        """The first of bigint, decimal, date, time without a zone, and string that holds every value exactly."""
         if Fits.INTEGER in self.fits:
             return LongType()
         if Fits.DECIMAL in self.fits and self.digits + self.places <= _MAX_PRECISION:
             return DecimalType(self.digits + self.places, self.places)
-        return DateType() if Fits.DATE in self.fits else StringType()
+        if Fits.DATE in self.fits:
+            return DateType()
+        return TimestampNTZType() if Fits.TIME in self.fits else StringType()
 
 
-def infer_schema(source: CsvFiles) -> StructType:
+def infer_schema(source: CsvFiles, find_times: bool = True) -> StructType:
     """The `text_schema` with each column's narrowest type, from all values of all readable records.
 
     Values are not trimmed. A number has no surplus leading zeros, and its whole part fits 64 bits. A date
-    is a real day written YYYY-MM-DD. A column without values is text.
+    is a real day written YYYY-MM-DD, and a time, if `find_times`, is one followed by HH:MM:SS and up to six
+    places. A column without values is text.
     """
     values = source.records().where(F.isnull(REASON)).select("header", F.posexplode("fields").alias("place", "text"))
     whole = F.substring_index("text", ".", 1)
@@ -67,7 +82,7 @@ def infer_schema(source: CsvFiles) -> StructType:
         values.where("text <> ''")
         .groupBy("header", "place")
         .agg(
-            F.bit_and(_fits(F.col("text"), whole)),
+            F.bit_and(_fits(F.col("text"), whole, find_times)),
             F.max(F.length(whole) - whole.startswith("-").cast("int")),
             F.max(F.greatest(F.length("text") - F.length(whole) - 1, F.lit(0))),
         )
@@ -110,8 +125,11 @@ def _as_text(heading: Heading) -> str:
     return "{}#{}".format(*heading)
 
 
-def _fits(text: Column, whole: Column) -> Column:
+def _fits(text: Column, whole: Column, find_times: bool) -> Column:
     is_number = matches(text, _NUMBER) & whole.try_cast("bigint").isNotNull()
     as_number = F.when(text == whole, int(Fits.INTEGER | Fits.DECIMAL)).otherwise(int(Fits.DECIMAL))
-    as_other = F.when(parse_date(text).isNotNull(), int(Fits.DATE)).otherwise(int(Fits.TEXT_ONLY))
-    return F.when(is_number, as_number).otherwise(as_other)
+    as_other = F.when(parse_date(text).isNotNull(), int(Fits.DATE))
+    if find_times:
+        is_time = matches(text, TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
+        as_other = as_other.when(is_time, int(Fits.TIME))
+    return F.coalesce(F.when(is_number, as_number), as_other, F.lit(int(Fits.TEXT_ONLY)))

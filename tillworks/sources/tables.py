@@ -1,6 +1,7 @@
 """Opening the tables that a job reads."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,8 @@ class Folder(Mapping[str, DataFrame]):
         self._root = root
         self._extracts: dict[str, str | None] = {}
         self._opened: dict[str, DataFrame] = {}
+        # What is stored to open a table must last as long as this object, whichever `scratch_scope` asks first.
+        self._context = copy_context()
 
     def __getitem__(self, name: str) -> DataFrame:
         # Opening a table lists its files, so it is done once, and only for tables that are used.
@@ -35,7 +38,7 @@ class Folder(Mapping[str, DataFrame]):
             if name in self.published:
                 self._opened[name] = self.published[name]
             elif path := self.extract(name):
-                self._opened[name] = self.read_extract(name, [path])
+                self._opened[name] = self._context.copy().run(self.read_extract, name, [path])
             else:
                 raise KeyError(f"There is no table {name} in {self._root}")
         return self._opened[name]
