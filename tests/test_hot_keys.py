@@ -162,6 +162,11 @@ def test_an_outer_salted_join_scatters_the_rows_without_a_key(cluster_like):
     assert largest_task_share(salted_join(rows, rows.withColumnRenamed("step", "other"), ["key"], "full")) < 0.05
 
 
+def test_a_colocated_join_matches_a_hot_key_of_a_narrower_type(cluster_like):
+    table = cluster_like.range(2).selectExpr("int(id) AS key")
+    assert Colocated.by(a_third_on_one_key(cluster_like), ["key"]).join(table).rows().count() == 10_001
+
+
 def test_only_the_hottest_keys_are_listed(splitting_spark, events, monkeypatch):
     monkeypatch.setattr(colocation, "MAX_HOT_KEYS", 2)
     rows = frame(splitting_spark, SCHEMA, events)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnLike, key_hash, key_hash_in, present
 from tillworks.operators.joins import lookup
-from tillworks.operators.reduction import fits_broadcast
+from tillworks.operators.reduction import fits_broadcast, with_key_types
 from tillworks.operators.salting import MAX_HOT_KEYS, SAMPLES_PER_HOT_KEY, salt, salted_join
 from tillworks.runtime.scratch import materialize
 from tillworks.runtime.session import hot_key_rows, is_small
@@ -88,9 +88,11 @@ class Colocated:
         if how in ("semi", "anti"):
             table = table.select(*self.keys)
         columns = [*self.usual.columns, *(name for name in table.columns if name not in self.keys)]
-        for_usual = table if self.is_hot is None else table.where(~self.is_hot)
+        if self.is_hot is None:
+            return self.step(lambda rows: rows.join(table, self.keys, how).select(*columns))
+        table = with_key_types(table, self.usual, self.keys)
         return self.step(
-            lambda rows: rows.join(for_usual, self.keys, how).select(*columns),
+            lambda rows: rows.join(table.where(~self.is_hot), self.keys, how).select(*columns),
             lambda rows: self._join_hot(rows, table, how).select(*columns),
         )
 

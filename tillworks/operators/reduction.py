@@ -1,6 +1,6 @@
 """Joins with tables that few rows match, without shuffling the rows that have no match."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def with_key_types(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table with its keys in the types that `rows` has for them, so that equal keys have equal hashes."""
+    wanted = {name: rows.schema[name].dataType for name in keys}
+    casts = {name: F.col(name).try_cast(kind) for name, kind in wanted.items() if kind != table.schema[name].dataType}
+    return table.withColumns(casts) if casts else table
+
+
 def lookup_rare(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """A left `lookup` in each of the tables, by the columns under which it is listed.
 
@@ -32,9 +39,7 @@ def lookup_rare(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) ->
     """
     large = {}
     for keys, table in tables.items():
-        # A hash depends on the type, so keys are hashed as the rows have them.
-        as_in_rows = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in keys}
-        table = materialize(table.withColumns(as_in_rows))
+        table = materialize(with_key_types(table, rows, keys))
         if fits_broadcast(table):
             rows = lookup(rows, F.broadcast(table), keys)
         else:
