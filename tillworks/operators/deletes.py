@@ -1,8 +1,8 @@
 """Deletes that follow foreign keys: cascading, blocked, or clearing references."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,17 @@ from tillworks.operators.colocation import Colocated
 from tillworks.operators.joins import JoinKeys, mark_matches, union_all
 from tillworks.operators.rules import ForeignKey, OnDelete, RuleBook, parents_first, rules_of_kind
 from tillworks.runtime.scratch import materialize
+from tillworks.runtime.threads import in_parallel
 
 CLEARED = "cleared"
 
 
 @dataclass(frozen=True)
 class Deletion:
-    """The rows that a delete takes from each table it reaches, and the rows it leaves there."""
+    """The rows that a delete takes from each table it reaches, and the rows it leaves there.
+
+    Of rows that a cascade takes from a parent table, only the columns that children refer to are kept.
+    """
 
     removed: Mapping[str, DataFrame]
     remaining: Mapping[str, DataFrame]
@@ -27,13 +31,16 @@ class Deletion:
 def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condition: Column) -> Deletion:
     """Delete the rows of `table` that meet the condition, and their children along CASCADE keys.
 
-    A row goes only through a deleted parent; one whose parent was missing already stays. The rows that
+    A row goes only through a deleted parent; one whose parent was missing already stays. The keys that
     go from a table with children of its own are stored, so that no level is computed twice.
     """
     removed = {table: tables[table].where(condition)}
     remaining = {table: tables[table].where(~holds(condition))}
-    parents = {key.parent for _, key in rules_of_kind(rules, ForeignKey)}
-    for child in chain.from_iterable(parents_first(rules)):
+    referenced = defaultdict(dict)
+    for _, key in rules_of_kind(rules, ForeignKey):
+        referenced[key.parent] |= dict.fromkeys(key.on.values())
+
+    def follow_keys_of(child: str) -> None:
         taken = []
         for key in rules[child]:
             if isinstance(key, ForeignKey) and key.on_delete is OnDelete.CASCADE and key.parent in removed:
@@ -42,7 +49,11 @@ def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condit
                 taken.append(by_parent.join(gone, "semi").rows())
                 remaining[child] = by_parent.join(gone, "anti").rows()
         if taken:
-            removed[child] = materialize(union_all(taken)) if child in parents else union_all(taken)
+            rows = union_all(taken)
+            removed[child] = materialize(rows.select(*referenced[child])) if child in referenced else rows
+
+    for wave in parents_first(rules):
+        in_parallel(tables[table].sparkSession, follow_keys_of, wave)
     return Deletion(removed, remaining)
 
 
@@ -82,4 +93,4 @@ def set_null(tables: Mapping[str, DataFrame], rules: RuleBook, deletion: Deletio
 
 
 def _removed_keys(removed: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
-    return removed[key.parent].select(*key.on.values()).toDF(*key.columns).distinct()
+    return removed[key.parent].select(*key.on.values()).toDF(*key.columns)
