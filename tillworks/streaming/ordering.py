@@ -63,8 +63,8 @@ def stream_command_ordering(
 ) -> DataFrame:
     """Put commands that arrive shuffled and repeated back in order, and tell repeats from late commands.
 
-    The log is replayed in the batches that its column `arrival_batch` names, or without that column in
-    `batches` parts by issued_at. Its end releases all that is still held. Returns the `verdicts`.
+    The log is replayed in `batches` parts by issued_at; one that is given as a frame with a column
+    `arrival_batch` is replayed in those batches. Its end releases all that is still held. Returns the `verdicts`.
     """
     tables, destination = open_tables(spark, data), Destination(spark, output_dir)
     cutting = (None, ARRIVAL_BATCH) if ARRIVAL_BATCH in tables["kv_commands"].columns else (batches, "issued_at")
