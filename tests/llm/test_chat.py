@@ -9,7 +9,7 @@ from tests.support.results import tuples
 from tests.support.tables import frame
 from tillworks.llm import jobs
 from tillworks.llm.chat.template import read_turns
-from tillworks.llm.chat.windows import chat_windows, summarize_windows
+from tillworks.llm.chat.windows import chat_windows, summarize_formatting, summarize_windows
 from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
 
 
@@ -57,6 +57,42 @@ def test_a_very_long_conversation_keeps_budget_and_context_however_it_is_split(s
         assert history and history == list(read_turns(before.text))[-len(history) :]
 
 
+def test_windows_end_where_a_plain_packer_ends_them(spark):
+    draw, budget, history = random.Random(3), 90, 30
+    tokenizer = BytePairTokenizer(read_tokenizer(None, BYTE_PAIR_RANKS))
+    marked = {"system": "[SYS]{}[/SYS]\n", "user": "[INST]{}[/INST]\n", "assistant": "<s>{}</s>\n"}
+
+    def size(texts):
+        return len(tokenizer.encode("".join(texts)))
+
+    rows, expected = [], []
+    for conv_id in range(25):
+        roles = ["system"] * (conv_id % 2) + draw.choices(["user", "assistant"], k=draw.randint(1, 25))
+        said = [(role, prose(draw.choice([0, 1, 3, 6, 40]), seed=draw.randrange(999))) for role in roles]
+        rows += [(conv_id, turn, *entry) for turn, entry in enumerate(said)]
+        texts = [marked[role].format(text) for role, text in said]
+        system, window = texts[: conv_id % 2], texts[:1]
+        for turn in range(1, len(texts)):
+            if size([*window, texts[turn]]) > budget:
+                expected.append((conv_id, "".join(window)))
+                recalled = texts[len(system) : turn]
+                while recalled and (size(recalled) > history or size([*system, *recalled, texts[turn]]) > budget):
+                    recalled.pop(0)
+                window = system + recalled
+            window.append(texts[turn])
+        expected.append((conv_id, "".join(window)))
+    windows = chat_windows(conversations(spark, rows), budget, history).orderBy("conv_id", "token_offset")
+    assert [(window.conv_id, window.text) for window in windows.collect()] == expected
+
+
+def test_reading_back_in_place_takes_forged_marks_and_megabytes_of_spaces(either_spark):
+    rows = [(-1, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(["user", "assistant"])]
+    rows += [(1, 0, "assistant", " " * 1_200_000)]
+    rows += [(2, turn, "assistant", prose(300, seed=turn)) for turn in range(30)]
+    found = summarize_formatting(conversations(either_spark, rows))
+    assert tuples(found.drop("formatted_chars")) == list(summaries(rows))
+
+
 def test_no_text_or_role_can_forge_a_mark(spark):
     draw = random.Random(0)
     parts = [

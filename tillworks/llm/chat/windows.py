@@ -22,6 +22,7 @@ from tillworks.llm.chat import template
 from tillworks.llm.common.batches import prefer_small_batches
 from tillworks.llm.common.texts import decodable
 from tillworks.llm.common.tokenizers import BYTE_PAIR_RANKS, BytePairTokenizer, read_tokenizer
+from tillworks.operators.joins import union_all
 from tillworks.operators.ordered import OrderedGroups, running_min, running_sum
 
 WINDOWS = (
@@ -47,8 +48,33 @@ def chat_windows(
 
     A null role or text is empty. Turns without a number come last. Rows with the same number are all
     kept, ordered by role and then by a hash of the text. Rows with a null `conv_id` form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table gives no windows.
     """
+    return union_all(_packed(turns, budget, history, tokenizer_path))
+
+
+def summarize_formatting(
+    turns: DataFrame, budget: int = 2048, history: int = 512, tokenizer_path: str | None = None
+) -> DataFrame:
+    """`summarize_windows` of the `chat_windows`. An ordinary conversation is read back in the task that packs it."""
+    together, *scattered = _packed(turns, budget, history, tokenizer_path)
+    in_place = _map_groups(together, ["conv_id"], "token_offset", _summarize, SUMMARIES)
+    return union_all([in_place, *map(summarize_windows, scattered)])
+
+
+def summarize_windows(windows: DataFrame) -> DataFrame:
+    """Read every conversation back from its windows alone, as `SUMMARIES` that can be held against the input.
+
+    `turns_sha256` digests each turn's role, a line break, its text and a line break. `loss_chars` and
+    `loss_sha256` are of all text under the loss mask, unescaped. A digest must see its conversation in
+    order, so the windows stream through it one at a time.
+    """
+    needed = windows.select("conv_id", "token_offset", "text", "n_repeated", "loss_spans")
+    return _map_groups(needed.repartition("conv_id"), ["conv_id"], "token_offset", _summarize, SUMMARIES)
+
+
+def _packed(turns: DataFrame, budget: int, history: int, tokenizer_path: str | None) -> list[DataFrame]:
+    """The windows of the conversations that each lie in one task, and then those of any longer ones."""
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget.")
     prefer_small_batches(turns.sparkSession)
@@ -59,23 +85,11 @@ def chat_windows(
         through=running_sum("tokens"),
         opener=running_min(F.struct(*order, F.when(is_system, F.struct("text", "tokens")).alias("system"))),
     )
-    # An ordinary conversation lies in one task already. Only those that were sliced need regrouping.
-    chapters = _in_chapters(placed.whole, budget, history)
+    parts = [_in_chapters(placed.whole, budget, history)]
     if placed.sliced is not None:
-        chapters = chapters.union(_in_chapters(placed.sliced, budget, history).repartition("conv_id", "chapter"))
+        parts.append(_in_chapters(placed.sliced, budget, history).repartition("conv_id", "chapter"))
     pack = partial(_pack_chapter, budget=budget, history=history)
-    return _map_groups(chapters, ["conv_id", "chapter"], "through", pack, WINDOWS)
-
-
-def summarize_windows(windows: DataFrame) -> DataFrame:
-    """Read every conversation back from its windows alone, as `SUMMARIES` that can be held against the input.
-
-    `turns_sha256` digests each turn's role, a line break, its text and a line break. `loss_chars` and
-    `loss_sha256` are of all text under the loss mask, unescaped. A digest must see its conversation in
-    order, so the windows stream through it one at a time.
-    """
-    needed = windows.select("conv_id", "token_offset", "text", "n_repeated", "loss_spans")
-    return _map_groups(needed.repartition("conv_id"), ["conv_id"], "token_offset", _summarize, SUMMARIES)
+    return [_map_groups(chapters, ["conv_id", "chapter"], "through", pack, WINDOWS) for chapters in parts]
 
 
 def _rendered(turns: DataFrame, rank_file: bytes) -> DataFrame:
