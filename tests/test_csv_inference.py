@@ -78,6 +78,18 @@ def test_any_table_and_column_names_load_and_a_rerun_replaces_them(spark, tmp_pa
     assert tuples(loaded["visits_quarantine"].drop("source_file")) == [("too short", "wrong field count")]
 
 
+def test_no_files_and_a_header_alone_give_no_rows(spark, tmp_path):
+    assert read_csv_by_name(spark, str(tmp_path), "id int").collect() == []
+    assert csv_schemaless_load(spark, str(tmp_path)).collect() == []
+    write_csv(tmp_path / "visits.csv", [["id"]])
+    assert tuples(csv_schemaless_load(spark, str(tmp_path))) == [("visits", "id", "text", 0, 0, 0)]
+
+
+def test_a_table_of_many_columns_loads(spark, tmp_path):
+    write_csv(tmp_path / "wide.csv", [[f"c{n}" for n in range(300)], range(300)])
+    assert sorted(row.control_total for row in csv_schemaless_load(spark, str(tmp_path)).collect()) == list(range(300))
+
+
 def test_a_table_cannot_take_the_place_of_a_quarantine(spark, tmp_path):
     for name in ("visits", "visits_quarantine"):
         write_csv(tmp_path / f"{name}.csv", [["id"], [1]])

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from tillworks.functions.columns import names_where
 from tillworks.functions.text import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, matches
 from tillworks.sources.csv_files import MAX_RECORD_BYTES, REASON, CsvFiles
 from tillworks.sources.inference import heading_of, infer_schema
@@ -45,9 +44,9 @@ def read_delivery(
         MissingColumn: before any record is read.
     """
     source = CsvFiles(spark, paths, max_record_bytes)
-    values, reason = typed_columns(source, _declared(source, schema))
+    records, values = typed_records(source, _declared(source, schema), numbered)
     evidence = (F.when(F.isnotnull(REASON), F.col(name)).alias(name) for name in EVIDENCE)
-    return source.records(numbered).withColumn(REASON, reason).select(*values, *evidence, *["record_no"] * numbered)
+    return records.select(*values, *evidence, *["record_no"] * numbered)
 
 
 def read_strictly(spark: SparkSession, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
@@ -61,19 +60,26 @@ def read_strictly(spark: SparkSession, paths: list[str], schema: StructType | st
 
 def strict_table(source: CsvFiles, schema: StructType) -> DataFrame:
     """The records as rows of `schema`. A bad one fails the query that meets it."""
-    values, reason = typed_columns(source, schema)
-    complaint = F.concat_ws(": ", "source_file", reason, "record_text")
-    return source.records().where(F.isnull(F.assert_true(F.isnull(reason), complaint))).select(*values)
-
-
-def typed_columns(source: CsvFiles, schema: StructType) -> tuple[list[Column], Column]:
-    """Expressions over the source's records: each field's value, and the reason if a record is bad."""
-    texts = {field.name: source.text_of(heading_of(field)) for field in schema}
-    values = {field.name: _converted(texts[field.name], field) for field in schema}
-    unreadable = names_where({name: texts[name].isNotNull() & value.isNull() for name, value in values.items()})
-    complaint = F.concat(F.lit("unconvertible "), F.nullif(F.array_join(unreadable, ", "), F.lit("")))
-    named = [values[field.name].alias(field.name, metadata=field.metadata) for field in schema]
-    return named, F.coalesce(REASON, complaint)
+    records, values = typed_records(source, schema)
+    refusal = F.assert_true(F.isnull(REASON), F.concat_ws(": ", "source_file", REASON, "record_text"))
+    # No later filter can get past a generator and hide a record from the check.
+    return records.select(F.inline(F.array(F.when(F.isnull(refusal), F.struct(*values)))))
+
+
+def typed_records(source: CsvFiles, schema: StructType, numbered: bool = False) -> tuple[DataFrame, list[Column]]:
+    """The records, with a `reason` also where a value does not convert, and the columns of `schema` among them."""
+    texts = [source.text_of(heading_of(field)) for field in schema]
+    values = {f"value_{place}": field for place, field in enumerate(schema)}
+    converted = (_converted(text, field).alias(name) for text, (name, field) in zip(texts, values.items()))
+    unreadable = (
+        F.when(F.isnull(name) & text.isNotNull(), field.name)
+        for text, (name, field) in zip(texts, values.items())
+        if not isinstance(field.dataType, StringType)
+    )
+    complaint = F.concat(F.lit("unconvertible "), F.nullif(F.concat_ws(", ", *unreadable), F.lit("")))
+    # In two steps, the generated code stays within the size that the JVM compiles.
+    records = source.records(numbered).select("*", *converted).withColumn(REASON, F.coalesce(REASON, complaint))
+    return records, [F.col(name).alias(field.name, metadata=field.metadata) for name, field in values.items()]
 
 
 def _declared(source: CsvFiles, schema: StructType | str) -> StructType:
