@@ -35,6 +35,8 @@ class Running:
     value: Column
     aggregate: Callable[[ColumnLike], Column]
     combine: Callable[[Column, Column], Column]
+    # A value that may be of any size is not broadcast unless Spark has measured it.
+    unbounded: bool = False
 
 
 def running_sum(value: ColumnLike) -> Running:
@@ -47,9 +49,9 @@ def running_count(condition: Column) -> Running:
     return running_sum(F.when(condition, 1).otherwise(0))
 
 
-def running_min(value: ColumnLike) -> Running:
+def running_min(value: ColumnLike, unbounded: bool = False) -> Running:
     """The least non-null value so far."""
-    return Running(as_column(value), F.min, F.least)
+    return Running(as_column(value), F.min, F.least, unbounded)
 
 
 def running_max(value: ColumnLike) -> Running:
@@ -104,7 +106,8 @@ class OrderedGroups:
             earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
             carried = {name: column.aggregate(name).over(earlier) for name, column in columns.items()}
             combined = {name: part.combine(F.col(name), F.col(f"_carried_{name}")) for name, part in columns.items()}
-            return self._with_carried(rows, so_far(self._within(_SLICE)), totals, carried, combined)
+            unbounded = any(column.unbounded for column in columns.values())
+            return self._with_carried(rows, so_far(self._within(_SLICE)), totals, carried, combined, unbounded)
 
         return self._step(lambda rows: rows.withColumns(so_far(self._within())), in_slices)
 
@@ -143,7 +146,13 @@ class OrderedGroups:
         return self._step(lambda rows: rows.withColumn(name, shift(value).over(self._within())), in_slices)
 
     def _with_carried(
-        self, rows: DataFrame, local: Columns, summary: Columns, carried: Columns, combined: Columns
+        self,
+        rows: DataFrame,
+        local: Columns,
+        summary: Columns,
+        carried: Columns,
+        combined: Columns,
+        unbounded: bool = False,
     ) -> DataFrame:
         """Add columns to sliced rows, given four forms of each.
 
@@ -154,7 +163,7 @@ class OrderedGroups:
         per_slice = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in summary.items()))
         inherited = per_slice.withColumns(carried).toDF(*(f"_carried_{name}" for name in per_slice.columns))
         same_slice = F.expr(" AND ".join(f"`{name}` <=> `_carried_{name}`" for name in slice_key))
-        joined = rows.withColumns(local).join(F.broadcast(inherited), same_slice, "left")
+        joined = rows.withColumns(local).join(inherited if unbounded else F.broadcast(inherited), same_slice, "left")
         return joined.withColumns(combined).drop(*inherited.columns)
 
     def _step(self, whole: Step, sliced: Step) -> "OrderedGroups":

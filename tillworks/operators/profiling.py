@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ OUTLIER_REACH = Decimal("1.5")
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """One row per table: its `table_name` and number of rows."""
-    counts = {table: rows.agg(F.count("*").alias(name)) for table, rows in tables.items()}
-    return union_tagged(counts, "table_name")
+    count = F.count("*")
+    counts = (rows.select(F.lit(table), count) for table, rows in tables.items())
+    return reduce(lambda one, other: one.union(other), counts).toDF("table_name", name)
 
 
 def row_counts_by_stage(stages: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
