@@ -79,12 +79,10 @@ def _packed(turns: DataFrame, budget: int, history: int, tokenizer_path: str | N
         raise ValueError("history must be at least 0 and less than the budget.")
     prefer_small_batches(turns.sparkSession)
     order = ["unnumbered", "turn", "role", "tie"]
-    is_system = F.col("role") == template.SYSTEM
+    system = F.when(F.col("role") == template.SYSTEM, F.struct("text", "tokens"))
     rendered = _rendered(turns, read_tokenizer(tokenizer_path, BYTE_PAIR_RANKS))
-    placed = OrderedGroups.of(rendered, ["conv_id"], order).running(
-        through=running_sum("tokens"),
-        opener=running_min(F.struct(*order, F.when(is_system, F.struct("text", "tokens")).alias("system"))),
-    )
+    opener = running_min(F.struct(*order, system.alias("system")), unbounded=True)
+    placed = OrderedGroups.of(rendered, ["conv_id"], order).running(through=running_sum("tokens"), opener=opener)
     parts = [_in_chapters(placed.whole, budget, history)]
     if placed.sliced is not None:
         parts.append(_in_chapters(placed.sliced, budget, history).repartition("conv_id", "chapter"))
