@@ -81,6 +81,12 @@ def test_random_texts_match_brute_force(either_spark, min_bytes):
     assert outcome(documents(either_spark, rows), min_bytes, space=space) == Counter(brute_force(rows, min_bytes))
 
 
+def test_sorting_the_copies_too_changes_nothing(either_spark):
+    draw = random.Random(2)
+    rows = [(n, " ".join(prose(3, seed=draw.randrange(25)) for _ in range(n % 5))) for n in range(70)]
+    assert outcome(documents(either_spark, rows), 20, sort_all=True) == Counter(brute_force(rows, 20))
+
+
 def test_a_passage_must_reach_the_length_and_stay_within_a_document(either_spark):
     passage = prose(200, seed=1).replace("é", "e")
     rows = [(n, f"{prose(n % 7, seed=n)}{n}{passage[:400]}{n}{prose(n % 5, seed=-n)}") for n in range(40)]

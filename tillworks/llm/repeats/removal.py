@@ -28,7 +28,9 @@ from tillworks.runtime.session import shuffle_partitions
 _SYMBOLS_PER_SHARD = 2**27
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Workspace()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, space: Workspace = Workspace(), sort_all: bool = False
+) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes that also starts anywhere else.
 
     Texts are read as UTF-8. The other occurrence may overlap this one or lie in the same document, but
@@ -38,7 +40,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
     inside a character) and the maximal `removed` byte ranges, with exclusive ends. A null text is
     empty. Repeated rows are documents of their own, and so repeat each other. Ids may be null or
     shared, and other columns are ignored. A very long text is handled whole, and an empty table gives no
-    rows. `space` bounds the memory of a shard's task.
+    rows. `space` bounds the memory of a shard's task. With `sort_all`, copies of a segment go through the
+    suffix arrays too, which takes longer and gives the same result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
@@ -46,7 +49,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
     texts = docs.select(*row_key(docs), "doc_id", or_empty().cast("binary").alias("bytes"))
     # With the end in place of the length, the two halves would nearly cancel in a set's hash codes.
     packed = F.expr("shiftleft(bigint(start), 32) + (end - start)")
-    ranges = _repeated_ranges(texts.drop("doc_id"), shards.Windows(min_bytes), space)
+    search = _sorted_ranges if sort_all else _repeated_ranges
+    ranges = search(texts.drop("doc_id"), shards.Windows(min_bytes), space)
     per_text = ranges.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(packed)).alias("ranges"))
     # Only texts that lose something are handed to Python.
     cut = F.arrow_udf(shards.remove_ranges, shards.REMAINDER)(F.when(F.isnotnull("ranges"), F.col("bytes")), "ranges")
@@ -59,15 +63,40 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, space: Workspace = Wor
 
 def _repeated_ranges(texts: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
+    shared = _shared_segments(texts, windows)
+    searched = _search(_variants(shared.where("in_doubt"), texts), windows, space)
+    return searched.unionByName(shared.where("copies > 1").select(*ROW_KEY, "start", "end"))
+
+
+def _sorted_ranges(texts: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
+    """`_repeated_ranges`, with every shared segment sorted: once, or twice if it has copies."""
+    shared = _shared_segments(texts, windows)
+    # A variant stands for all its copies, so it is known by its content and placed at 0.
+    by_content = {"id_key": F.col("anchor"), "text_key": F.col("digest"), "start": F.lit(0)}
+    variants = _variants(shared, texts).withColumns(by_content)
+    twinned = variants.withColumn("digest", F.expr("explode(slice(array(digest, ~digest), 1, int(least(copies, 2))))"))
+    found = _search(twinned, windows, space).toDF("anchor", "digest", "first", "last").distinct()
+    return _placed(lookup(shared, found, ["anchor", "digest"], "inner"))
+
+
+def _shared_segments(texts: DataFrame, windows: shards.Windows) -> DataFrame:
     segments = stored(texts.mapInArrow(partial(shards.cut_into_segments, windows=windows), shards.SEGMENTS))
-    shared = stored(_shared(segments)).withColumn("end", F.col("start") + F.col("windows") + (windows.length - 1))
-    in_doubt = shared.where("in_doubt").dropDuplicates(["anchor", "digest"])
+    return stored(_shared(segments)).withColumn("end", F.col("start") + F.col("windows") + (windows.length - 1))
+
+
+def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """One of each different segment, with its `bytes`."""
     own_bytes = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))
-    variants = stored(texts.join(in_doubt, ROW_KEY).withColumn("bytes", own_bytes))
-    searched = Colocated.by(variants, ["anchor"]).step(
-        partial(_search_shards, windows=windows, space=space), partial(_search_crowded, windows=windows, space=space)
-    )
-    return searched.rows().unionByName(shared.where("copies > 1").select(*ROW_KEY, "start", "end"))
+    return stored(texts.join(segments.dropDuplicates(["anchor", "digest"]), ROW_KEY).withColumn("bytes", own_bytes))
+
+
+def _search(variants: DataFrame, windows: shards.Windows, space: Workspace) -> DataFrame:
+    usual, crowded = (partial(search, windows=windows, space=space) for search in (_search_shards, _search_crowded))
+    return Colocated.by(variants, ["anchor"]).step(usual, crowded).rows()
+
+
+def _placed(found: DataFrame) -> DataFrame:
+    return found.selectExpr(*ROW_KEY, "start + first AS start", "start + last AS end")
 
 
 def _shared(segments: DataFrame) -> DataFrame:
@@ -105,5 +134,4 @@ def _search_crowded(variants: DataFrame, windows: shards.Windows, space: Workspa
         return _search_shards(variants, windows, space)
     as_texts = variants.selectExpr("anchor AS id_key", "digest AS text_key", "bytes")
     inner = _repeated_ranges(as_texts, replace(windows, lengthened=windows.lengthened + 1), space)
-    placed = inner.toDF("anchor", "digest", "first", "last").join(variants, ["anchor", "digest"])
-    return placed.selectExpr(*ROW_KEY, "start + first AS start", "start + last AS end")
+    return _placed(inner.toDF("anchor", "digest", "first", "last").join(variants, ["anchor", "digest"]))
