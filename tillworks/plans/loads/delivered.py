@@ -17,7 +17,7 @@ from tillworks.runtime import files
 from tillworks.runtime.scratch import scratch_scope
 from tillworks.runtime.threads import in_parallel
 from tillworks.sources.csv_files import MAX_RECORD_BYTES, REASON, CsvFiles
-from tillworks.sources.delivery import EVIDENCE, read_delivery, typed_records
+from tillworks.sources.delivery import EVIDENCE, read_delivery, typed_values
 from tillworks.sources.destination import Destination, Draft, Version
 from tillworks.sources.formats import read_files
 from tillworks.sources.inference import TYPE_NAMES, heading_of, infer_schema
@@ -103,7 +103,8 @@ def csv_schemaless_load(
 
     def load(name: str) -> None:
         with scratch_scope():
-            records, values = typed_records(sources[name], infer_schema(sources[name], find_times))
+            records = sources[name].records()
+            values = typed_values(sources[name], infer_schema(sources[name], find_times))
             draft.write(name, records.where(F.isnull(REASON)).select(*values))
             draft.write(quarantine_of(name), records.where(F.isnotnull(REASON)).select(*EVIDENCE))
 

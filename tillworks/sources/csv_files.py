@@ -86,7 +86,7 @@ class CsvFiles:
         """A record's value in a column; null if it is empty, or the record's file has no such column."""
         places = [header.index(heading) if heading in header else -1 for header in self.by_header] or [-1]
         place = places[0] if len(set(places)) == 1 else f"get(array({', '.join(map(str, places))}), header)"
-        return F.expr(f"nullif(get(fields, {place}), '')")
+        return F.expr(f"if(get(fields, {place}) = '', NULL, get(fields, {place}))")
 
     @cached_property
     def _framed(self) -> DataFrame:

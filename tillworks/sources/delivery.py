@@ -44,7 +44,7 @@ def read_delivery(
         MissingColumn: before any record is read.
     """
     source = CsvFiles(spark, paths, max_record_bytes)
-    records, values = typed_records(source, _declared(source, schema), numbered)
+    records, values = _checked_records(source, _declared(source, schema), numbered)
     evidence = (F.when(F.isnotnull(REASON), F.col(name)).alias(name) for name in EVIDENCE)
     return records.select(*values, *evidence, *["record_no"] * numbered)
 
@@ -60,17 +60,23 @@ def read_strictly(spark: SparkSession, paths: list[str], schema: StructType | st
 
 def strict_table(source: CsvFiles, schema: StructType) -> DataFrame:
     """The records as rows of `schema`. A bad one fails the query that meets it."""
-    records, values = typed_records(source, schema)
+    records, values = _checked_records(source, schema)
     refusal = F.assert_true(F.isnull(REASON), F.concat_ws(": ", "source_file", REASON, "record_text"))
     # No later filter can get past a generator and hide a record from the check.
     return records.select(F.inline(F.array(F.when(F.isnull(refusal), F.struct(*values)))))
 
 
-def typed_records(source: CsvFiles, schema: StructType, numbered: bool = False) -> tuple[DataFrame, list[Column]]:
+def typed_values(source: CsvFiles, schema: StructType) -> list[Column]:
+    """The columns of `schema` as expressions over the source's records; null where a value does not convert."""
+    values = (_converted(source.text_of(heading_of(field)), field) for field in schema)
+    return [value.alias(field.name, metadata=field.metadata) for value, field in zip(values, schema)]
+
+
+def _checked_records(source: CsvFiles, schema: StructType, numbered: bool = False) -> tuple[DataFrame, list[Column]]:
     """The records, with a `reason` also where a value does not convert, and the columns of `schema` among them."""
     texts = [source.text_of(heading_of(field)) for field in schema]
     values = {f"value_{place}": field for place, field in enumerate(schema)}
-    converted = (_converted(text, field).alias(name) for text, (name, field) in zip(texts, values.items()))
+    converted = (value.alias(name) for value, name in zip(typed_values(source, schema), values))
     unreadable = (
         F.when(F.isnull(name) & text.isNotNull(), field.name)
         for text, (name, field) in zip(texts, values.items())
