@@ -77,6 +77,11 @@ def test_a_start_that_is_certain_is_one_of_the_whole_file_whatever_it_holds(text
         assert own == whole[before : before + len(own)]
 
 
+def test_a_cut_off_record_swallows_no_good_one_even_if_a_bad_one_follows_it():
+    records = [b'1,"cut', b"too short", b"3,good,good", b'4,"\n",good', b"5,good,good"]
+    assert in_one_piece(b"\n".join(records).split(b"\n"), 3, 1000) == records
+
+
 @pytest.mark.parametrize("split_bytes, records", [(160, 50), (900, 400), (1 << 20, 400)])
 def test_where_the_file_is_divided_changes_nothing(spark, tmp_path, output_dir, split_bytes, records):
     verdicts = write_damaged_file(tmp_path / "large [1].csv", records, seed=records)

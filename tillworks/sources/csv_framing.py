@@ -96,9 +96,11 @@ class Lines:
             return start + 1
         cuts, end = self._follow_quotes(start + 1)
         support, cut = max(zip(map(self._support, cuts), cuts), key=itemgetter(0))
-        if not support or (self._is_whole(start, end) and self._support(end) >= support):
-            return end or cut
-        return cut
+        if self._is_whole(start, end):
+            return cut if support and support > self._support(end) else end
+        # With the wrong number of fields it is still one record, unless it would swallow another.
+        is_one = end and not support and not any(self._is_whole(line, line + 1) for line in range(start + 1, end))
+        return end if is_one else cut
 
     def _is_whole(self, start: int, end: int | None) -> bool:
         return bool(end) and _field_count(b"".join(islice(self.ahead, start, end))) == self._width
