@@ -104,6 +104,16 @@ def test_a_later_run_takes_in_what_the_tables_have_gained(spark, awkward_data, t
     assert not any(str(folder) in record.read_text() for record in Path(output_dir).rglob("*.json"))
 
 
+@pytest.mark.parametrize("job", [cache.stream_latest, cache.stream_hash_records])
+def test_one_query_takes_all_deliveries_and_is_stopped_afterwards(spark, awkward_data, output_dir, monkeypatch, job):
+    start, started = cache.start_stream, []
+    monkeypatch.setattr(cache, "start_stream", lambda *stream: started.append(start(*stream)) or started[-1])
+    found = records(job(spark, awkward_data, output_dir, batches=5))
+    assert_same_rows(found, sql_records(awkward_data, equivalent_sql(job)))
+    assert [query.isActive for query in started] == [False]
+    assert Destination(spark, output_dir).current().number == 5
+
+
 def test_a_command_that_comes_after_later_ones_is_refused_where_order_matters(spark, tmp_path, output_dir):
     log = [command(1, "queue", "RPUSH", "first"), command(3, "queue", "LPOP")]
     cache.stream_queue(spark, write_tables(tmp_path, {"kv_commands": log}), output_dir, batches=1)

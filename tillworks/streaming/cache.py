@@ -1,6 +1,7 @@
 """Following the cache's command log: current values, records, queue dispatches and lapses."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillworks.sources.destination import Destination, Draft, Version
 from tillworks.sources.tables import Source, open_tables
 from tillworks.streaming.deadlines import LAPSES, REVOKED, announce_lapses
 from tillworks.streaming.ordering import Reordering, follow_in_order, release_held
-from tillworks.streaming.replay import DEFAULT_BATCHES, Feed, replay
+from tillworks.streaming.replay import DEFAULT_BATCHES, Feed, replay, replay_live
 from tillworks.streaming.runner import start_stream
 
 VALUES = "latest_values"
@@ -157,11 +158,12 @@ def _replay_log(
     data: Source,
     output_dir: str | None,
     batches: int,
-    follow: Callable[[DataFrame, Destination], StreamingQuery],
+    follow: Callable[..., StreamingQuery],
     needed: Step,
 ) -> Version:
     destination = Destination(spark, output_dir)
     order_matters = follow in (follow_queues, follow_deadlines)
     feed = Feed(open_tables(spark, data), "kv_commands", destination, batches, "seq", needed, order_matters)
-    replay([feed], lambda commands: follow(commands, destination))
+    run = replay if order_matters else replay_live
+    run([feed], partial(follow, destination=destination))
     return destination.current()

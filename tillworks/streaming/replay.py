@@ -16,6 +16,7 @@ from tillworks.sources.tables import unread_part
 
 DEFAULT_BATCHES = 3
 _CUT_ACCURACY_PER_BATCH = 20
+_AT_ONCE = "0 seconds"
 
 
 class OutOfOrder(Exception):
@@ -138,20 +139,39 @@ def replay(feeds: Sequence[Feed], follow: Callable[..., StreamingQuery]) -> None
     The query that `follow` starts on the feeds' streams runs only between deliveries, so it never sees
     half of one.
     """
-
-    def catch_up() -> None:
+    for _ in _deliveries(feeds):
         query = follow(*(feed.stream() for feed in feeds))
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def deliver_all() -> None:
+
+def replay_live(feeds: Sequence[Feed], follow: Callable[..., StreamingQuery]) -> None:
+    """`replay` under one query, which keeps its state store open from the first delivery to the last.
+
+    `follow` is also given its trigger, as `every`. Where moving a folder is not atomic, the query may see a
+    delivery in parts, so its result must not depend on how rows are batched or ordered.
+    """
+    query = None
+    try:
+        for _ in _deliveries(feeds):
+            query = query or follow(*(feed.stream() for feed in feeds), every=_AT_ONCE)
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
+
+
+def _deliveries(feeds: Sequence[Feed]) -> Iterator[None]:
+    """Pauses whenever the streams have something to catch up with."""
+
+    def deliver_all() -> Iterator[None]:
         while sum(feed.deliver() for feed in feeds):
-            catch_up()
+            yield
 
     if all(feed.is_resumed for feed in feeds):
-        catch_up()
-        deliver_all()
+        yield
+        yield from deliver_all()
     in_parallel(feeds[0].spark, Feed.stage, feeds)
-    deliver_all()
+    yield from deliver_all()
