@@ -41,6 +41,13 @@ def test_a_row_reached_by_two_cascades_is_removed_once(spark):
     assert tuples(deletion.remaining["children"]) == [(None, 9), (2, 2)]
 
 
+def test_a_cascade_does_not_wait_for_references_that_remove_nothing(spark):
+    rules = references(OnDelete.CASCADE, OnDelete.RESTRICT)
+    rules["parents"] = [ForeignKey(("id",), "children", OnDelete.SET_NULL, ("second",))]
+    deletion = deletes.cascade(family(spark), rules, "parents", F.col("id") == 1)
+    assert tuples(deletion.remaining["children"]) == [(None, 9), (2, 1), (2, 2)]
+
+
 @pytest.mark.parametrize(("rule", "blocking_rows"), [(OnDelete.RESTRICT, 2), (OnDelete.NO_ACTION, 1)])
 def test_only_restrict_counts_children_that_the_delete_itself_removes(spark, rule, blocking_rows):
     tables, rules = family(spark), references(OnDelete.CASCADE, rule)

@@ -36,14 +36,17 @@ def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condit
     """
     removed = {table: tables[table].where(condition)}
     remaining = {table: tables[table].where(~holds(condition))}
-    referenced = defaultdict(dict)
-    for _, key in rules_of_kind(rules, ForeignKey):
+    # A table waits only for the parents that can take rows from it.
+    referenced, cascading = defaultdict(dict), {name: [] for name in rules}
+    for child, key in rules_of_kind(rules, ForeignKey):
         referenced[key.parent] |= dict.fromkeys(key.on.values())
+        if key.on_delete is OnDelete.CASCADE:
+            cascading[child].append(key)
 
     def follow_keys_of(child: str) -> None:
         taken = []
-        for key in rules[child]:
-            if isinstance(key, ForeignKey) and key.on_delete is OnDelete.CASCADE and key.parent in removed:
+        for key in cascading[child]:
+            if key.parent in removed:
                 by_parent = Colocated.by(remaining.get(child, tables[child]), key.columns, like=tables[child])
                 gone = _removed_keys(removed, key)
                 taken.append(by_parent.join(gone, "semi").rows())
@@ -52,7 +55,7 @@ def cascade(tables: Mapping[str, DataFrame], rules: RuleBook, table: str, condit
             rows = union_all(taken)
             removed[child] = materialize(rows.select(*referenced[child])) if child in referenced else rows
 
-    for wave in parents_first(rules):
+    for wave in parents_first(cascading):
         in_parallel(tables[table].sparkSession, follow_keys_of, wave)
     return Deletion(removed, remaining)
 
