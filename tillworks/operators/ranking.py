@@ -79,7 +79,8 @@ def with_count_rank(totals: DataFrame, count: str, keys: Sequence[str] = ()) ->
     # The digest decides nothing. It gives both readers of `totals` one plan, whose shuffles Spark runs once.
     levels = totals.groupBy(*keys, count).agg(F.expr("max(hash(struct(*))) AS digest")).where(present("digest"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(count)))
-    return lookup(totals, levels.select(*keys, count, place.alias("place")), [*keys, count])
+    # The task that merges the other tasks' different counts also ranks them, which saves the window's shuffle.
+    return lookup(totals, levels.coalesce(1).select(*keys, count, place.alias("place")), [*keys, count])
 
 
 def with_count_below(rows: DataFrame, bound: str, values: DataFrame, name: str) -> DataFrame:

@@ -63,18 +63,17 @@ def _listings(
 ) -> DataFrame:
     """Per favourite and `group`: its `fans`, its product `documents`, and the `first` of those."""
     match = FAVORITE_TO_PRODUCT if own_store else {"favorite_code": "product_code"}
-    fans = tables["customer_docs"].groupBy(*match).agg(F.count("*").alias("fans"))
-    counted = products.groupBy(*match.values(), *group).agg(
-        F.count("*").alias("documents"), F.min_by(F.struct("doc_id", *shown), "doc_id").alias("first")
-    )
+    fans = tables["customer_docs"].groupBy(*match).agg(F.expr("count(*) AS fans"))
+    first = F.expr(f"min_by(struct({', '.join(['doc_id', *shown])}), doc_id) AS first")
+    counted = products.groupBy(*match.values(), *group).agg(F.expr("count(*) AS documents"), first)
     return lookup(counted, fans, {theirs: ours for ours, theirs in match.items()}, "inner")
 
 
 def _pair_counts(listings: DataFrame, group: list[str], once_per_customer: bool = False) -> DataFrame:
-    pairs = F.col("fans") if once_per_customer else F.col("fans") * F.col("documents")
+    pairs = "fans" if once_per_customer else "fans * documents"
     return (
         listings.groupBy(*group)
-        .agg(F.min_by("first", "first.doc_id").alias("first"), F.sum(pairs).alias("pair_count"))
-        .select(*group, "first.*", "pair_count")
+        .agg(F.expr("min_by(first, first.doc_id) AS first"), F.expr(f"sum({pairs}) AS pair_count"))
+        .selectExpr(*group, "first.*", "pair_count")
         .drop("doc_id")
     )
