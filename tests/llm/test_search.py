@@ -4,19 +4,24 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
 from tests.support.tables import frame
+from tillworks.llm.search import index as searching
+from tillworks.llm.search.dealing import ShardNumbers
 from tillworks.llm.search.index import LexicalIndex, TaskSize
 from tillworks.llm.search.maxscore import best_in_shard, remaining_bounds
-from tillworks.llm.search.postings import CorpusSize, Shard
+from tillworks.llm.search.postings import SHARD_BITS, CorpusSize, Shard
 
-TINY_TASKS = TaskSize(shard_bytes=1500, shards=3, query_terms=40)
+TINY_TASKS = TaskSize(shard_bytes=1500, shards=3, query_terms=40, wave_growth=6)
 
 
 def terms_of(text):
@@ -110,6 +115,37 @@ def test_any_division_of_the_work_and_any_pair_lists_give_the_exact_ranking(spar
         assert Counter(map(tuple, prepared.search(queries(spark, items), 7).collect())) == expected
 
 
+@given(st.lists(st.integers(0, 300), min_size=1, max_size=9), st.integers(2, 20))
+def test_waves_take_every_shard_once_and_start_small(sizes, growth):
+    waves = ShardNumbers(np.cumsum([0, *sizes])).waves(growth)
+    assert [number for wave in waves for number in wave] == list(range(sum(sizes)))
+    assert all(wave.stop < growth * (wave.start + 1) for wave in waves)
+
+
+def test_shards_of_uneven_and_empty_partitions_are_dealt_evenly(spark):
+    ids = [(partition << SHARD_BITS) + n for partition, size in enumerate([0, 30, 1, 0, 0, 2, 17]) for n in range(size)]
+    lists = frame(spark, "shard long, block long", [(shard, 0) for shard in ids])
+
+    def with_partition(shards, _):
+        return pa.table({"shard": shards["shard"], "partition": [TaskContext.get().partitionId()] * len(shards)})
+
+    tasks = ShardNumbers.of(lists).tasks(range(7, 47), 5, lists, spark.range(1).toDF("block"))
+    dealt = tasks.applyInArrow(with_partition, "shard long, partition long").collect()
+    assert sorted(row.shard for row in dealt) == ids[7:47]
+    assert Counter(row.partition for row in dealt) == dict.fromkeys(range(4), 10)
+
+
+def test_later_waves_forward_only_what_can_still_be_among_the_best(spark, monkeypatch):
+    rows, items = [(n, prose(30 + n % 50, seed=n)) for n in range(400)], [(n, prose(15, seed=n)) for n in range(5)]
+    index, rank, ranked = LexicalIndex.build(documents(spark, rows), TINY_TASKS), searching.top_k_per_group, []
+    monkeypatch.setattr(searching, "top_k_per_group", lambda hits, *by: ranked.append(hits.count()) or rank(hits, *by))
+    for growth in (1000, 12):
+        found = replace(index, size=replace(TINY_TASKS, wave_growth=growth)).search(queries(spark, items), 3)
+        assert Counter(map(tuple, found.collect())) == score_everything(rows, items, 3)
+    at_once, *in_waves = ranked
+    assert sum(in_waves) < at_once / 2
+
+
 def test_odd_documents_and_queries(spark):
     items = [(1, None), (2, "!?"), (3, "unknown"), (4, "ONE one straße İ 漢字"), (4, "Àb àb"), (None, prose(9, seed=11))]
     items += [(5, prose(20, seed=8))] * 2 + [(6, prose(5000, seed=6))]

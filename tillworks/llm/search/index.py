@@ -2,10 +2,12 @@
 
 The index is sharded by document, so it is built without a shuffle and no list is longer than a shard,
 however common its term. A search moves only the lists of the queries' terms. One task takes one block
-of queries to one group of shards, and forwards its k best documents for each query.
+of queries to one group of shards, and forwards at most its k best documents for each query.
+
+Shards are searched in waves of growing size. A query's k-th best score so far is the least that a document
+of the next wave needs, so every task skips from its first shard on, and most have nothing to forward.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,24 +15,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.common.batches import prefer_small_batches, run_heads
 from tillworks.llm.common.rows import ROW_KEY, row_key, stored
 from tillworks.llm.common.texts import ascii_lower, decodable
+from tillworks.llm.search.dealing import ShardNumbers
 from tillworks.llm.search.maxscore import PairLists, best_in_shard, kth_best
 from tillworks.llm.search.postings import DIRECTORY, PAIR_LISTS, TERM_LISTS, CorpusSize, invert, shards_in
 from tillworks.operators.joins import lookup, union_all
 from tillworks.operators.ranking import top_k_per_group
-from tillworks.runtime.session import shuffle_partitions
 
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # A term is paired with this many that follow it in a query, since a shard may lack the very next one.
 _PAIR_REACH = 2
 _PAIRS_AT_ONCE = 2000
-_TASK = ["group", "block"]
 _HITS = "id_key long, text_key long, item_id long, doc_id long, score long"
 
 
@@ -41,6 +42,12 @@ class TaskSize:
     shard_bytes: int = 4 << 20
     shards: int = 8
     query_terms: int = 20_000
+    # Each wave of a search multiplies the shards searched so far by this.
+    wave_growth: int = 16
+
+    def __post_init__(self) -> None:
+        if self.wave_growth < 2:
+            raise ValueError("wave_growth must be at least 2.")
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class LexicalIndex:
 
     term_lists: DataFrame
     corpus: CorpusSize
-    groups: int
+    shards: ShardNumbers
     size: TaskSize
     pair_lists: DataFrame | None = None
 
@@ -69,9 +76,8 @@ class LexicalIndex:
         lists = stored(texts.mapInArrow(partial(invert, shard_bytes=size.shard_bytes), TERM_LISTS))
         length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
         directories = lists.where(F.col("term") == DIRECTORY)
-        shards, documents, terms = directories.agg(F.count("*"), F.sum("holders"), F.sum(length)).first()
-        groups = max(math.ceil(shards / size.shards), min(shards, shuffle_partitions(docs.sparkSession)), 1)
-        return cls(lists, CorpusSize(documents or 0, terms or 0), groups, size)
+        documents, terms = directories.agg(F.sum("holders"), F.sum(length)).first()
+        return cls(lists, CorpusSize(documents or 0, terms or 0), ShardNumbers.of(directories), size)
 
     def with_pairs(self, expected_queries: DataFrame) -> "LexicalIndex":
         """The index with pair lists for the terms that these queries read one after the other.
@@ -85,8 +91,8 @@ class LexicalIndex:
             lots = [wanted[start : start + _PAIRS_AT_ONCE] for start in range(0, len(wanted), _PAIRS_AT_ONCE)]
             return _stacked([shard.intersect(lot) for shard in shards_in(lists, corpus) for lot in lots])
 
-        corpus, pairs = self.corpus, self._to_every_group(_neighbouring_terms(weighted))
-        tasks = self._lists_for(weighted).groupBy(*_TASK).cogroup(pairs.groupBy(*_TASK))
+        corpus, pairs = self.corpus, _neighbouring_terms(weighted)
+        tasks = self.shards.tasks(self.shards.all, self.size.shards, self._lists_for(weighted), pairs)
         return replace(self, pair_lists=stored(tasks.applyInArrow(intersect, PAIR_LISTS)))
 
     def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -103,7 +109,7 @@ class LexicalIndex:
         lists = self._lists_for(weighted)
         if self.pair_lists is not None:
             pairs = self.pair_lists.join(_neighbouring_terms(weighted), ["term", "partner"])
-            lists = union_all([lists, pairs.withColumn("group", self._group())])
+            lists = union_all([lists, pairs])
             # Spark takes quadratic time to hand Python a long run of null lists.
             filled = {name: F.coalesce(name, F.array()) for name, kind in lists.dtypes if kind.startswith("array")}
             lists = lists.withColumns(filled).fillna({"partner": ""})
@@ -111,10 +117,15 @@ class LexicalIndex:
         def search_group(lists: pa.Table, block: pa.Table) -> pa.Table:
             return _first_per_query(_stacked(list(_search_shards(lists, block, corpus, k))), block, k)
 
-        corpus = self.corpus
-        tasks = lists.groupBy(*_TASK).cogroup(self._to_every_group(weighted).groupBy(*_TASK))
-        order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-        best = top_k_per_group(tasks.applyInArrow(search_group, _HITS), ROW_KEY, order, k)
+        def best_after(wave: range, earlier: DataFrame | None) -> DataFrame:
+            tasks = self.shards.tasks(wave, self.size.shards, lists, _with_needed(weighted, earlier, k))
+            hits = tasks.applyInArrow(search_group, _HITS)
+            hits = hits if earlier is None else hits.unionByName(earlier.drop("place"))
+            return top_k_per_group(hits, ROW_KEY, [F.desc("score"), F.asc_nulls_last("doc_id")], k)
+
+        corpus, best = self.corpus, None
+        for wave in self.shards.waves(self.size.wave_growth):
+            best = best_after(wave, None if best is None else stored(best))
         return best.select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
     def _weighted(self, queries: DataFrame) -> DataFrame:
@@ -138,13 +149,15 @@ class LexicalIndex:
     def _lists_for(self, weighted: DataFrame) -> DataFrame:
         """For each block of queries, every shard's directory and its lists of the block's terms."""
         terms = weighted.select("block", F.explode(F.array_append("terms", DIRECTORY)).alias("term")).distinct()
-        return self.term_lists.drop("holders").join(stored(terms), "term").withColumn("group", self._group())
+        return self.term_lists.drop("holders").join(stored(terms), "term")
 
-    def _group(self) -> Column:
-        return F.pmod(F.xxhash64("shard"), F.lit(self.groups)).cast("int")
 
-    def _to_every_group(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(self.groups - 1))))
+def _with_needed(weighted: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Each query with the score that is `needed` to draw level with the last of its `k` best so far."""
+    if best is None:
+        return weighted.withColumn("needed", F.lit(1))
+    last = best.where(F.col("place") == k).select(*ROW_KEY, F.col("score").alias("needed"))
+    return lookup(weighted, last, ROW_KEY).fillna({"needed": 1})
 
 
 def _neighbouring_terms(weighted: DataFrame) -> DataFrame:
@@ -157,13 +170,13 @@ def _neighbouring_terms(weighted: DataFrame) -> DataFrame:
 def _search_shards(lists: pa.Table, block: pa.Table, corpus: CorpusSize, k: int) -> Iterator[pa.Table]:
     """The hits of each shard. What a query has found so far sets the score that later shards must reach."""
     queries = [list(zip(*entries)) for entries in zip(block["terms"].to_pylist(), block["weights"].to_pylist())]
-    leaders = [np.empty(0, np.int64)] * len(queries)
+    leaders, needed = [np.empty(0, np.int64)] * len(queries), block["needed"].to_pylist()
     is_term_list = pc.greater(pc.list_value_length(lists["docs"]), 0)
     pair_rows = lists.filter(pc.invert(is_term_list))
     for shard in shards_in(lists.filter(is_term_list), corpus):
         pairs = _pair_lists(pair_rows.filter(pc.equal(pair_rows["shard"], shard.number)))
-        hits = [best_in_shard(query, shard, pairs, k, kth_best(best, k, 1)) for query, best in zip(queries, leaders)]
-        docs, scores = zip(*hits)
+        needed = [kth_best(best, k, least) for best, least in zip(leaders, needed)]
+        docs, scores = zip(*(best_in_shard(query, shard, pairs, k, least) for query, least in zip(queries, needed)))
         leaders = [np.sort(np.append(best, new))[-k:] if len(new) else best for best, new in zip(leaders, scores)]
         yield pa.table(
             {

@@ -20,6 +20,8 @@ PAIR_LISTS = "shard long, term string, partner string, impacts array<int>, partn
 
 # No term is empty. The list of this name has a shard's `doc_ids`, and their lengths as its `counts`.
 DIRECTORY = ""
+# A shard's id is its input partition, followed by its place there in this many bits.
+SHARD_BITS = 32
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _MAX_IMPACT = 1_000_000
@@ -42,7 +44,7 @@ class CorpusSize:
 def invert(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """The `TERM_LISTS` for rows of `doc_id` and `text`."""
     chunks = (batch[part] for batch in batches for part in byte_chunks(batch["text"], shard_bytes))
-    for shard, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
+    for shard, chunk in enumerate(chunks, TaskContext.get().partitionId() << SHARD_BITS):
         words = split_words(chunk["text"], _SEPARATORS, lower=True)
         filled = np.flatnonzero(words.lengths)
         if not (size := len(filled)):
