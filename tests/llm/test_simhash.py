@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
+from tests.support.plans import measure
 from tests.support.tables import frame
 from tillworks.llm import jobs
 from tillworks.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links, near_duplicate_groups
@@ -65,6 +66,14 @@ def test_links_connect_what_all_pairs_would(spark, radius, max_bucket):
     assert components(signed, edges.collect()) == components(signed, all_links(signed, radius))
 
 
+def test_filed_fingerprints_stay_on_the_executors(spark, tmp_path):
+    nodes = spark.range(2000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    edges = []
+    work = measure(spark, tmp_path, lambda: edges.extend(fingerprint_links(nodes, 4, 1024).collect()))
+    assert len(edges) == 1000
+    assert work.most_rows_broadcast == 0
+
+
 def test_the_job_matches_brute_force(spark, tiny_data):
     rows = jobs.read_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
     expected = {(doc_id, f"{value:016x}", lowest) for doc_id, value, lowest in brute_force(rows)}

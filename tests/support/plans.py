@@ -30,6 +30,7 @@ class Work(NamedTuple):
     rows_read: int
     most_read_by_one_task: int
     most_fetched_by_one_task: int
+    most_rows_broadcast: int
 
 
 def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
@@ -61,4 +62,16 @@ def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
         sum(read),
         max(read, default=0),
         max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
+        _most_rows_broadcast(events),
     )
+
+
+def _most_rows_broadcast(events: list[dict]) -> int:
+    nodes, counters = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], set()
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            counters |= {each["accumulatorId"] for each in node["metrics"] if each["name"] == "number of output rows"}
+    updates = (update for event in events for update in event.get("accumUpdates", []))
+    return max((value for counter, value in updates if counter in counters), default=0)

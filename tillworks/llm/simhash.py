@@ -19,7 +19,7 @@ from tillworks.llm.common.matching import filter_by_key
 from tillworks.llm.common.rows import ROW_KEY, row_key, stored
 from tillworks.llm.common.texts import or_empty, window_words, word_windows
 from tillworks.operators.components import connected_components
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import lookup, shuffled, union_all
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The family doubles with each bit of the radius.
@@ -93,7 +93,7 @@ def fingerprint_links(nodes: DataFrame, radius: int, max_bucket: int) -> DataFra
         filed = pending.mapInArrow(partial(_file_under_masks, radius=radius), "mask long, fingerprint long")
         filed = filed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = filed.groupBy("mask", "bits").count().where("count > 1")
-        colliding = stored(lookup(filed, sizes, ["mask", "bits"], "inner"))
+        colliding = stored(lookup(filed, shuffled(sizes), ["mask", "bits"], "inner"))
         buckets = colliding.where(~crowded).groupBy("mask", "bits").agg(F.collect_set("fingerprint").alias("members"))
         edges.append(buckets.mapInArrow(partial(_forests, radius=radius), "node long, neighbour long"))
         pending = colliding.where(crowded).select("mask", "fingerprint")
