@@ -90,3 +90,11 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose(2000, seed=1), prose(50, seed=2)
     rows = [(None, text), (5, text), (3, f"{text} more"), (7, other), (7, other), (8, None), (9, "")]
     assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()) == [3, 7, 8]
+
+
+def test_groups_are_named_without_broadcasting_a_row_per_document(spark, tmp_path):
+    rows = [(2 * n + again, prose(600, seed=n) + " more" * again) for n in range(20) for again in (0, 1)]
+    found = []
+    work = measure(spark, tmp_path, lambda: found.extend(near_duplicate_groups(documents(spark, rows)).collect()))
+    assert Counter((doc_id, value % 2**64, lowest) for doc_id, value, lowest in found) == brute_force(rows)
+    assert work.most_rows_broadcast == 0

@@ -124,9 +124,11 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int)
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     nodes = stored(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     linked = connected_components(fingerprint_links(nodes, radius, max_bucket)).toDF("fingerprint", "component")
-    nodes = nodes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    nodes = nodes.join(shuffled(linked), "fingerprint", "left")
+    nodes = nodes.withColumn("component", F.coalesce("component", "fingerprint"))
     names = nodes.groupBy("component").agg(F.min("first").alias("first"))
-    members = lookup(rows, lookup(nodes.drop("first"), names, ["component"]), ["fingerprint"])
+    named = lookup(nodes.drop("first"), shuffled(names), ["component"])
+    members = lookup(rows, shuffled(named), ["fingerprint"])
     return members.withColumns({"component_id": F.col("first.doc_id"), "is_first": precedence == F.col("first")})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import present
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, shuffled
 from tillworks.runtime.scratch import materialize
 
 # The first passes order nodes by id. That collapses a star around its lowest node at once, and stars
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes have fewer nodes, so composing from the last one keeps the joins small.
     components = merges.pop()
     for merged_into in reversed(merges):
-        onward = lookup(merged_into, components.toDF("component", "final"), ["component"])
+        onward = lookup(merged_into, shuffled(components.toDF("component", "final")), ["component"])
         components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(components) if merges else components
 
@@ -79,7 +79,7 @@ def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
-    moved = lookup(edges, merged_into.toDF("node", "one"), ["node"], "inner")
-    moved = lookup(moved, merged_into.toDF("neighbour", "other"), ["neighbour"], "inner")
+    moved = lookup(edges, shuffled(merged_into.toDF("node", "one")), ["node"], "inner")
+    moved = lookup(moved, shuffled(merged_into.toDF("neighbour", "other")), ["neighbour"], "inner")
     ends = [F.greatest("one", "other").alias("node"), F.least("one", "other").alias("neighbour")]
     return moved.where("one <> other").select(*ends).distinct()
