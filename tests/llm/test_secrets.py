@@ -29,9 +29,9 @@ SHAPES = {
 }
 
 
-def known_shapes(text):
+def known_shapes(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -154,7 +154,16 @@ def test_the_job_digests_known_shapes_without_python_or_a_shuffle(spark, sample_
     texts = dict(jobs.read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
     findings = jobs.secret_findings(spark, sample_data)
     for row in findings.collect():
-        spans = [":".join(map(str, span)) for span in known_shapes(texts.pop(row.doc_id))]
+        spans = [":".join(map(str, span)) for span in known_shapes(texts.pop(row.doc_id), whole_matches=True)]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(spans) <= set(row.spans.split(","))
     assert not texts and not re.search("Python|Arrow|Pandas|Exchange", final_plan(findings))
+
+
+def test_the_job_spans_a_whole_assignment_and_judges_it_by_its_value(spark, tmp_path):
+    texts = ["🙂 Password : 'hunter22'", "password = short", f"token={'ab12' * 6}"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:22", "", "assign:0:30,hex:6:30"]
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]

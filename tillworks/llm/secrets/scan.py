@@ -50,16 +50,18 @@ def randomness_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.02) -> C
     return dict(passing.groupBy("size").agg(F.min("level")).collect())
 
 
-def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFrame:
+def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.02, whole_assignments: bool = False) -> DataFrame:
     """Add `secrets`: structs of `kind`, `start` and `end`, ordered by start and then as in `KINDS`.
 
     Positions count code points from 0, and `end` is exclusive. Matches of one kind are leftmost and do
-    not overlap; those of different kinds may. An assignment's span is its value alone. A random token
-    is left out if a known shape already covers it. A null or empty text has no secrets. Repeated rows
-    each get their result and each count towards the cutoffs. The texts, however long, are read whole,
-    twice, and never shuffled. An empty table gives no rows.
+    not overlap; those of different kinds may. An assignment's span is its value alone or, with
+    `whole_assignments`, the whole match from the telling name on. A random token is left out if a known
+    shape already covers it. A null or empty text has no secrets. Repeated rows each get their result and
+    each count towards the cutoffs. The texts, however long, are read whole, twice, and never shuffled. An
+    empty table gives no rows.
     """
-    return docs.withColumn("secrets", once(secret_spans(or_empty(), randomness_cutoffs(docs, false_discovery_rate))))
+    cutoffs = randomness_cutoffs(docs, false_discovery_rate)
+    return docs.withColumn("secrets", once(secret_spans(or_empty(), cutoffs, whole_assignments)))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = 0.02) -> DataFrame:
@@ -80,12 +82,14 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate
     return docs.withColumn("text", once(let(found, redacted)))
 
 
-def secret_spans(text: Column, cutoffs: Cutoffs) -> Column:
+def secret_spans(text: Column, cutoffs: Cutoffs, whole_assignments: bool = False) -> Column:
     """The spans of `with_secrets` in a non-null text, under given cutoffs."""
 
-    def assigned_value(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
-        return match.withField("start", match["end"] - length)
+    def value_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
+
+    def value_alone(match: Column) -> Column:
+        return match.withField("start", match["end"] - value_length(match))
 
     def is_cleared(token: Column) -> Column:
         by_class = F.lit([cutoffs.get(size) for size in range(max(cutoffs, default=0) + 1)]).cast("array<int>")
@@ -98,9 +102,9 @@ def secret_spans(text: Column, cutoffs: Cutoffs) -> Column:
 
         return F.array_compact(F.zip_with(spans, _reached_before(spans), unless_covered))
 
-    values = F.transform(regex_matches(text, ASSIGNMENT), assigned_value)
+    assignments = F.filter(regex_matches(text, ASSIGNMENT), lambda match: value_length(match) >= MIN_ASSIGNED_CHARS)
     found = F.concat(
-        _tagged(F.filter(values, lambda value: value["end"] - value["start"] >= MIN_ASSIGNED_CHARS), "assign"),
+        _tagged(assignments if whole_assignments else F.transform(assignments, value_alone), "assign"),
         _tagged(regex_matches(text, ACCESS_KEY), "access"),
         _tagged(regex_matches(text, HEX_STRING), "hex"),
         _tagged(F.filter(regex_matches(text, CANDIDATE), lambda token: ~is_cleared(token["value"])), "random"),
