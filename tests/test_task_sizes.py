@@ -11,6 +11,7 @@ ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 JOBS = [
     "check_foreign_keys",
+    "database_bootstrap",
 ]
 
 
