@@ -12,6 +12,7 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 JOBS = [
     "check_foreign_keys",
     "database_bootstrap",
+    "normalized_export",
 ]
 
 
