@@ -13,6 +13,7 @@ JOBS = [
     "check_foreign_keys",
     "database_bootstrap",
     "normalized_export",
+    "favorite_prediction",
 ]
 
 
