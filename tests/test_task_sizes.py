@@ -14,6 +14,7 @@ JOBS = [
     "database_bootstrap",
     "normalized_export",
     "favorite_prediction",
+    "production_queue_feed",
 ]
 
 
