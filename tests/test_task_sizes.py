@@ -15,6 +15,7 @@ JOBS = [
     "normalized_export",
     "favorite_prediction",
     "production_queue_feed",
+    "favorite_vs_bought",
 ]
 
 
