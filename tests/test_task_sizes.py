@@ -16,6 +16,7 @@ JOBS = [
     "favorite_prediction",
     "production_queue_feed",
     "favorite_vs_bought",
+    "check_unique_keys",
 ]
 
 
