@@ -18,6 +18,7 @@ JOBS = [
     "favorite_vs_bought",
     "check_unique_keys",
     "dataset_load_atomic",
+    "top_by_volume",
 ]
 
 
