@@ -19,6 +19,7 @@ JOBS = [
     "check_unique_keys",
     "dataset_load_atomic",
     "top_by_volume",
+    "sales_load",
 ]
 
 
