@@ -20,6 +20,7 @@ JOBS = [
     "dataset_load_atomic",
     "top_by_volume",
     "sales_load",
+    "price_history_build",
 ]
 
 
