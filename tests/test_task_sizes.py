@@ -21,6 +21,7 @@ JOBS = [
     "top_by_volume",
     "sales_load",
     "price_history_build",
+    "ingredient_demand",
 ]
 
 
