@@ -22,6 +22,7 @@ JOBS = [
     "sales_load",
     "price_history_build",
     "ingredient_demand",
+    "largest_baskets",
 ]
 
 
