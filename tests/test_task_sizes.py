@@ -23,6 +23,7 @@ JOBS = [
     "price_history_build",
     "ingredient_demand",
     "largest_baskets",
+    "purchases_by_size",
 ]
 
 
