@@ -24,6 +24,7 @@ JOBS = [
     "ingredient_demand",
     "largest_baskets",
     "purchases_by_size",
+    "incremental_monthly_revenue",
 ]
 
 
