@@ -25,6 +25,7 @@ JOBS = [
     "largest_baskets",
     "purchases_by_size",
     "incremental_monthly_revenue",
+    "daily_kilos_refresh",
 ]
 
 
