@@ -26,6 +26,7 @@ JOBS = [
     "purchases_by_size",
     "incremental_monthly_revenue",
     "daily_kilos_refresh",
+    "basket_pairs",
 ]
 
 
