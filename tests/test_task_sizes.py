@@ -4,6 +4,9 @@ import pytest
 
 from tests.support.plans import measure
 from tillworks.jobs import all_jobs
+from tillworks.model.schemas import PRODUCT_KEY
+from tillworks.operators.colocation import Colocated
+from tillworks.plans.marts.sales import sales_fact_build
 from tillworks.runtime import session
 from tillworks.sources.tables import open_table
 
@@ -52,3 +55,16 @@ def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path,
         widths.append(fresh.conf.get(INITIAL_PARTITIONS, None))
     assert widths == [None, "21", "201"]
     assert fresh.conf.get(ADVISORY_SIZE) == "1g"
+
+
+def test_lines_meet_their_product_before_a_header_widens_them(spark, tiny_data, monkeypatch):
+    carried, join = {}, Colocated.join
+
+    def noting_the_columns(rows, *arguments):
+        carried[tuple(rows.keys)] = rows.usual.columns
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(Colocated, "join", noting_the_columns)
+    lines = open_table(spark, tiny_data, "purchase_lines")
+    assert sales_fact_build(spark, tiny_data).count() == lines.distinct().count()
+    assert carried[PRODUCT_KEY] == lines.columns

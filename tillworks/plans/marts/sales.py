@@ -38,9 +38,10 @@ def sales_fact_build(spark: SparkSession, data: Source, output_dir: str | None =
     )
     # Headers are completed first: there are fewer of them than lines.
     headers = Colocated.by(tables["purchases"].drop("received_at"), ["customer_id"]).distinct().join(buyers, "left")
-    lines = Colocated.by(tables["purchase_lines"], ["purchase_id"]).distinct().join(headers.rows(), "left")
-    by_product = Colocated.by(lines.rows(), PRODUCT_KEY, like=tables["purchase_lines"])
-    facts = by_product.join(tables["products"], "left").rows().select(
+    # A product adds fewer bytes to a line than a header does, so it is the one to carry through the next shuffle.
+    named = Colocated.by(tables["purchase_lines"], PRODUCT_KEY).distinct().join(tables["products"], "left")
+    by_purchase = Colocated.by(named.rows(), ["purchase_id"], like=tables["purchase_lines"])
+    facts = by_purchase.join(headers.rows(), "left").rows().select(
         *tables["purchase_lines"].columns,
         views.line_amount().alias("amount"),
         "customer_id",
