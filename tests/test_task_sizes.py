@@ -31,6 +31,8 @@ JOBS = [
     "daily_kilos_refresh",
     "basket_pairs",
 ]
+# A numbering of all rows is cut into slices only above these sizes, so they must shrink with the others.
+SLICED_FROM = {"purchases_by_size": {"spark.sql.autoBroadcastJoinThreshold": "10k", session.HOT_KEY_ROWS_SETTING: "50"}}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -41,6 +43,8 @@ def test_no_task_fetches_most_of_a_large_table(spark, sample_data, tmp_path, mon
     fresh = spark.newSession()
     fresh.conf.set("spark.sql.shuffle.partitions", "1")
     fresh.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    for setting, value in SLICED_FROM.get(name, {}).items():
+        fresh.conf.set(setting, value)
     work = measure(fresh, tmp_path, lambda: all_jobs()[name](fresh, sample_data).toArrow())
     assert work.most_fetched_by_one_task < open_table(fresh, sample_data, "purchase_lines").count() / 3
 
