@@ -49,6 +49,31 @@ def test_no_task_fetches_most_of_a_large_table(spark, sample_data, tmp_path, mon
     assert work.most_fetched_by_one_task < open_table(fresh, sample_data, "purchase_lines").count() / 3
 
 
+def share_of_one_task(spark, folder, monkeypatch, name, sales=100_000):
+    """Run a job on many sales of one store's one product; the largest share of them that a task fetches."""
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 32 << 10)
+    monkeypatch.setitem(session.TASK_SIZES, ADVISORY_SIZE, "16k")
+    sold = spark.range(sales).selectExpr(
+        "xxhash64(id) AS purchase_id",
+        "'ST-0000001' AS store_id",
+        "'N001' AS product_code",
+        "CAST(1 AS DECIMAL(10, 3)) AS quantity_kg",
+        "CAST(2 AS DECIMAL(10, 2)) AS unit_price",
+    )
+    sold.write.parquet(f"{folder}/purchase_lines.parquet")
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.shuffle.partitions", "1")
+    fresh.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    fresh.conf.set(session.HOT_KEY_ROWS_SETTING, "500")
+    work = measure(fresh, folder, lambda: all_jobs()[name](fresh, str(folder)).toArrow())
+    return work.most_fetched_by_one_task / sales
+
+
+def test_a_long_queue_is_cut_as_finely_as_its_table_needs(spark, tmp_path, monkeypatch):
+    assert share_of_one_task(spark, tmp_path, monkeypatch, "production_queue_feed") < 1 / 6
+
+
 def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 8000)
     fresh, widths = spark.newSession(), []

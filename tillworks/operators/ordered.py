@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from tillworks.functions.columns import ColumnLike, as_column, key_hash, key_hash_in
 from tillworks.operators.colocation import Step
 from tillworks.operators.joins import union_all
-from tillworks.runtime.session import hot_key_rows, is_small, shuffle_partitions
+from tillworks.runtime.session import hot_key_rows, initial_partitions, is_small
 
 # Bounds everything that is collected or broadcast: about this many cuts, and two summaries per cut.
 MAX_SLICES = 100_000
@@ -186,7 +186,8 @@ def _plan_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[Colu
     if is_small(points):
         return None
     total = points.count()
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    # One task holds a slice whole, so slices must become more as shuffles widen, and not longer.
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * initial_partitions(rows.sparkSession))
     slice_rows = max(hot_key_rows(rows.sparkSession), math.ceil(total / slices))
     if total <= slice_rows:
         return None
