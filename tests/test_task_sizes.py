@@ -74,6 +74,15 @@ def test_a_long_queue_is_cut_as_finely_as_its_table_needs(spark, tmp_path, monke
     assert share_of_one_task(spark, tmp_path, monkeypatch, "production_queue_feed") < 1 / 6
 
 
+def test_a_long_sales_history_is_cut_as_finely_as_its_table_needs(spark, tmp_path, monkeypatch):
+    start = "TIMESTAMP_NTZ '2026-01-01 00:00:00'"
+    times = ["xxhash64(id) AS purchase_id", f"timestampadd(SECOND, id, {start}) AS purchased_at"]
+    spark.range(100_000).selectExpr(*times).write.parquet(f"{tmp_path}/purchases.parquet")
+    price = ["'price:ST-0000001:N001' AS entry_key", "'SET' AS op", "'2.00' AS payload", f"{start} AS issued_at"]
+    spark.range(1).selectExpr("id AS seq", *price).write.parquet(f"{tmp_path}/kv_commands.parquet")
+    assert share_of_one_task(spark, tmp_path, monkeypatch, "price_history_build", sales=100_000) < 1 / 6
+
+
 def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 8000)
     fresh, widths = spark.newSession(), []
