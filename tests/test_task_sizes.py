@@ -74,6 +74,10 @@ def test_a_long_queue_is_cut_as_finely_as_its_table_needs(spark, tmp_path, monke
     assert share_of_one_task(spark, tmp_path, monkeypatch, "production_queue_feed") < 1 / 6
 
 
+def test_a_long_numbering_is_cut_as_finely_as_its_table_needs(spark, tmp_path, monkeypatch):
+    assert share_of_one_task(spark, tmp_path, monkeypatch, "purchases_by_size") < 1 / 6
+
+
 def test_a_long_sales_history_is_cut_as_finely_as_its_table_needs(spark, tmp_path, monkeypatch):
     start = "TIMESTAMP_NTZ '2026-01-01 00:00:00'"
     times = ["xxhash64(id) AS purchase_id", f"timestampadd(SECOND, id, {start}) AS purchased_at"]
