@@ -31,6 +31,7 @@ class Work(NamedTuple):
     most_read_by_one_task: int
     most_fetched_by_one_task: int
     most_rows_broadcast: int
+    rows_fetched: int
 
 
 def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
@@ -63,6 +64,7 @@ def measure(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
         max(read, default=0),
         max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
         _most_rows_broadcast(events),
+        sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
     )
 
 

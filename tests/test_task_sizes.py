@@ -5,7 +5,10 @@ import pytest
 from tests.support.plans import measure
 from tillworks.jobs import all_jobs
 from tillworks.model.schemas import PRODUCT_KEY
+from tillworks.operators import reduction
 from tillworks.operators.colocation import Colocated
+from tillworks.operators.integrity import with_failed_rules
+from tillworks.operators.rules import ForeignKey, Unique
 from tillworks.plans.marts.sales import sales_fact_build
 from tillworks.runtime import session
 from tillworks.sources.tables import open_table
@@ -87,6 +90,19 @@ def test_a_long_sales_history_is_cut_as_finely_as_its_table_needs(spark, tmp_pat
     assert share_of_one_task(spark, tmp_path, monkeypatch, "price_history_build", sales=100_000) < 1 / 6
 
 
+def test_rows_are_fetched_once_when_offenders_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reduction, "MAX_BROADCAST_BYTES", 0)
+    fresh, found = spark.newSession(), []
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The first 100 rows come twice, and one row in 50 has no parent.
+    rows = fresh.range(10_100).selectExpr("id % 10000 AS row_id", "id % 50 AS parent_id")
+    rules = [Unique("row", ("row_id",), primary=True), ForeignKey(("parent_id",), "parents")]
+    judged = with_failed_rules(rows, rules, {"parents": fresh.range(1, 50).toDF("parent_id")}, drop_copies=True)
+    work = measure(fresh, tmp_path, lambda: found.extend(judged.collect()))
+    assert sorted(found) == [(n, n % 50, [] if n % 50 else ["parent_id_not_in_parents"]) for n in range(10_000)]
+    assert work.rows_fetched == work.rows_shuffled < 11_000
+
+
 def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 8000)
     fresh, widths = spark.newSession(), []
