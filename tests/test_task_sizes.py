@@ -4,14 +4,18 @@ import pytest
 
 from tests.support.plans import measure
 from tillworks.jobs import all_jobs
+from tillworks.model.constraints import BUSINESS_DATE
 from tillworks.model.schemas import PRODUCT_KEY
 from tillworks.operators import reduction
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.integrity import with_failed_rules
 from tillworks.operators.rules import ForeignKey, Unique
+from tillworks.plans.loads.bootstrap import all_rules
+from tillworks.plans.loads.screening import screen
 from tillworks.plans.marts.sales import sales_fact_build
 from tillworks.runtime import session
-from tillworks.sources.tables import open_table
+from tillworks.sources.destination import Destination
+from tillworks.sources.tables import open_table, open_tables
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -103,6 +107,31 @@ def test_rows_are_fetched_once_when_offenders_are_too_many_to_broadcast(spark, t
     assert work.rows_fetched == work.rows_shuffled < 11_000
 
 
+@pytest.fixture
+def walk_ins(spark, empty_data, tmp_path, monkeypatch):
+    """A session, and tables with 60,000 purchases by unknown customers, half of them by the same one."""
+    # Kilobytes stand for megabytes, and the unknown customers are too many to broadcast.
+    for setting, size in session.TASK_SIZES.items():
+        monkeypatch.setitem(session.TASK_SIZES, setting, size.replace("m", "k"))
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 20 << 10)
+    monkeypatch.setattr(reduction, "MAX_BROADCAST_BYTES", 0)
+    purchases = spark.range(0, 60_000, 1, 12).selectExpr("xxhash64(id) AS purchase_id", "id % 2 * id AS customer_id")
+    purchases.write.parquet(f"{tmp_path}/purchases.parquet")
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fresh.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return fresh, {**open_tables(fresh, empty_data), "purchases": open_table(fresh, tmp_path, "purchases")}
+
+
+def test_tasks_share_the_screening_of_one_unknown_customer(walk_ins, tmp_path, output_dir):
+    fresh, tables = walk_ins
+    rules, draft = {"purchases": all_rules(tables, BUSINESS_DATE)["purchases"]}, Destination(fresh, output_dir).draft()
+    work = measure(fresh, tmp_path, lambda: screen(tables, rules, draft))
+    unknown = draft["purchases_quarantine"].where("array_contains(failed_rules, 'customer_id_not_in_store_customers')")
+    assert (draft["purchases"].count(), unknown.count()) == (0, 60_000)
+    assert work.most_fetched_by_one_task < 60_000 / 6
+
+
 def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 8000)
     fresh, widths = spark.newSession(), []
