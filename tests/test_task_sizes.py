@@ -10,6 +10,7 @@ from tillworks.operators import reduction
 from tillworks.operators.colocation import Colocated
 from tillworks.operators.integrity import with_failed_rules
 from tillworks.operators.rules import ForeignKey, Unique
+from tillworks.plans.loads.atomic import Offer, key_rules, load_all_or_nothing
 from tillworks.plans.loads.bootstrap import all_rules
 from tillworks.plans.loads.screening import screen
 from tillworks.plans.marts.sales import sales_fact_build
@@ -132,6 +133,15 @@ def test_tasks_share_the_screening_of_one_unknown_customer(walk_ins, tmp_path, o
     assert work.most_fetched_by_one_task < 60_000 / 6
 
 
+def test_tasks_share_the_refusal_of_a_load_with_one_unknown_customer(walk_ins, tmp_path, output_dir):
+    fresh, tables = walk_ins
+    rules, destination, offers = key_rules(("store_customers", "purchases")), Destination(fresh, output_dir), {}
+    work = measure(fresh, tmp_path, lambda: offers.update(load_all_or_nothing(tables, rules, destination)))
+    assert offers["purchases"] == Offer(rows=60_000, bad_rows=60_000)
+    assert not destination.current()
+    assert work.most_fetched_by_one_task < 60_000 / 6
+
+
 def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 8000)
     fresh, widths = spark.newSession(), []
