@@ -12,7 +12,7 @@ from tillworks.operators.integrity import with_failed_rules
 from tillworks.operators.rules import ForeignKey, Unique
 from tillworks.plans.loads.atomic import Offer, key_rules, load_all_or_nothing
 from tillworks.plans.loads.bootstrap import all_rules
-from tillworks.plans.loads.screening import screen
+from tillworks.plans.loads.screening import sales_load, screen
 from tillworks.plans.marts.sales import sales_fact_build
 from tillworks.runtime import session
 from tillworks.sources.destination import Destination
@@ -142,6 +142,13 @@ def test_tasks_share_the_refusal_of_a_load_with_one_unknown_customer(walk_ins, t
     assert work.most_fetched_by_one_task < 60_000 / 6
 
 
+def test_tasks_share_the_sales_load_of_one_unknown_customer(walk_ins, tmp_path, output_dir):
+    (fresh, tables), counts = walk_ins, []
+    work = measure(fresh, tmp_path, lambda: counts.extend(sales_load(fresh, tables, output_dir).collect()))
+    assert ("purchases", 60_000, 0, 60_000, 0) in counts
+    assert work.most_fetched_by_one_task < 60_000 / 6
+
+
 def test_shuffles_widen_with_the_table_and_own_task_sizes_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 8000)
     fresh, widths = spark.newSession(), []
